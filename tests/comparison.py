@@ -1,0 +1,69 @@
+"""Comparing a Spark result with the rows that DuckDB computes from the same tables."""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Collection
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR[]": "array<string>",
+    "BIGINT[]": "array<bigint>",
+}
+
+
+def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with Spark's names for their types, and the rows of a statement over a data folder."""
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+        result = connection.sql(statement)
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
+
+
+def assert_matches_sql(
+    frame: DataFrame, data_dir: str, statement: str, json_columns: Collection[str] = ()
+) -> list[tuple]:
+    """Check columns, types and rows, in any order; ``json_columns`` are compared by content."""
+    columns, expected = run_sql(data_dir, statement)
+    assert frame.dtypes == columns
+
+    def canonical(row):
+        return tuple(
+            json.dumps(json.loads(value, parse_int=float), sort_keys=True)
+            if name in json_columns and value is not None
+            else value
+            for name, value in zip(frame.columns, row)
+        )
+
+    assert_same_rows(map(canonical, frame.collect()), map(canonical, expected))
+    return expected
+
+
+def assert_same_rows(actual, expected) -> None:
+    """Check that two collections of rows are equal, up to order and floating-point noise."""
+    actual, expected = sorted(map(tuple, actual), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
+    for got, wanted in zip(actual, expected):
+        assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def _sort_key(row: tuple) -> tuple[str, str]:
+    exact = [value for value in row if not isinstance(value, float)]
+    return repr(exact), repr([round(value, 6) for value in row if isinstance(value, float)])
+
+
+def _same_value(got, wanted) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
+    return got == wanted
