@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.events import with_shot_details
 from touchline.functions.parsing import fields_of, with_document
+from touchline.operators.joins import stacked
 from touchline.operators.ranking import top_per_group
 from touchline.plans.teams.results import played_matches
 from touchline.registry import entry_point
@@ -19,11 +17,6 @@ from touchline.sources.tables import EVENTS, LINEUPS, RECORDS
 SKETCH_BITS = 14
 
 
-def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, null in the columns that their own frame lacks."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 @entry_point
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify a load: exact row counts, distinct counts and load times of the three tables, in one row."""
@@ -49,7 +42,7 @@ def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "count(DISTINCT country_id) AS n_countries",
         "count_if(cards_json != '[]') AS carded_rows",
     )
-    profiles = _stacked([records, events, lineups])
+    profiles = stacked([records, events, lineups])
     return profiles.selectExpr(*(f"max({figure}) AS {figure}" for figure in profiles.columns))
 
 
@@ -86,7 +79,7 @@ def bronze_top_values(spark: SparkSession, data_dir: str, size: int = 10) -> Dat
         sheets.selectExpr("'team' AS board", "team_name AS label"),
         lineups.selectExpr("'country' AS board", "country_name AS label"),
     ]
-    counts = _stacked(entries).groupBy("board", "label").agg(F.count("*").alias("n"))
+    counts = stacked(entries).groupBy("board", "label").agg(F.count("*").alias("n"))
     ranked = top_per_group(counts, ["board"], [F.desc("n"), F.asc_nulls_last("label")], size)
     return ranked.select("board", "rank_no", "label", "n")
 
@@ -104,7 +97,7 @@ def bronze_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         lineups.selectExpr("match_id", "player_id", "true AS is_listing"),
     ]
     players = (
-        _stacked(mentions)
+        stacked(mentions)
         .groupBy("match_id", "player_id")
         .agg(
             F.expr("count_if(NOT is_listing) AS event_rows"),
@@ -115,7 +108,7 @@ def bronze_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     records = RECORDS.read(spark, data_dir).selectExpr("match_id", "1 AS record_rows")
     counts = ("record_rows", "event_rows", "lineup_teams", "unlisted_events")
     return (
-        _stacked([records, sheets, players])
+        stacked([records, sheets, players])
         .groupBy("match_id")
         .agg(*(F.expr(f"zeroifnull(sum({count})) AS {count}") for count in counts))
         .where("record_rows = 0 OR event_rows = 0 OR lineup_teams != 2 OR unlisted_events > 0")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import fields_of
+from touchline.operators.joins import stacked
 from touchline.plans.archive.ingestion import BRONZE_LOADS
 from touchline.registry import entry_point
 from touchline.sources.landing import EVENT_FILES, FEED_FILES, LINEUP_FILES, MATCH_FILES
@@ -21,7 +20,7 @@ def raw_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     if not kinds:
         raise FileNotFoundError(f"no raw files under {data_dir}")
     return (
-        reduce(DataFrame.unionByName, (kind.read(spark, data_dir) for kind in kinds))
+        stacked(kind.read(spark, data_dir) for kind in kinds)
         .groupBy(F.regexp_extract("file_path", "(?s)^(.*)/", 1).alias("folder"))
         .agg(
             F.expr("count(*) AS n_files"),
@@ -35,7 +34,7 @@ def raw_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that a load would set aside, and why, so that they can be requested again."""
     rejected = (load.rejected(load.files.read(spark, data_dir)) for load in BRONZE_LOADS)
-    return reduce(DataFrame.unionByName, rejected).select("file_path", "landed_at", "n_bytes", "reason")
+    return stacked(rejected).select("file_path", "landed_at", "n_bytes", "reason")
 
 
 @entry_point
@@ -46,7 +45,7 @@ def raw_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
         for load in BRONZE_LOADS
     )
     return (
-        reduce(DataFrame.unionByName, records)
+        stacked(records)
         .select("folder", F.explode(fields_of("record")).alias("field_name", "value"))
         .where("NOT is_variant_null(value)")
         .groupBy("folder", "field_name")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.ml.states import TRAINING_STATES, write_training_states
+from touchline.operators.joins import stacked
 from touchline.plans.archive.ingestion import BRONZE_LOADS, EVENTS_LOAD, LINEUPS_LOAD, MATCHES_LOAD
 from touchline.plans.players.careers import CAREER_STATS, write_careers
 from touchline.plans.players.matchups import PLAYER_VS_TEAM, write_matchups
@@ -50,8 +51,7 @@ def rebuild_warehouse_from_files(
 
     for table in written:
         log.info("%s: %s", table.name, warehouse.describe(table))
-    sizes = (
+    return stacked(
         rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
         for table, rows in written.items()
     )
-    return reduce(DataFrame.unionByName, sizes)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.parsing import parse_json
 from touchline.functions.pitch import LENGTH, WIDTH, on_pitch, with_clean_location, zone_of
+from touchline.operators.joins import lookup
 from touchline.registry import entry_point
 from touchline.sources.storage import materialize
 from touchline.sources.tables import EVENTS, LINEUPS
@@ -44,7 +45,7 @@ def with_patterns(events: DataFrame, lineups: DataFrame) -> DataFrame:
     """Player events that have a place, with the ``role`` and ``zone`` that complete their pattern."""
     placed = with_clean_location(events).dropna(subset=["player_id", "location_x", "location_y"])
     return (
-        placed.join(starting_roles(lineups), ["match_id", "player_id"], "left")
+        lookup(placed, starting_roles(lineups), ["match_id", "player_id"])
         .fillna({"role": UNKNOWN_ROLE})
         .withColumn("zone", F.when(on_pitch(), zone_of(ZONE_SIZE)).otherwise(OFF_PITCH_ZONE))
     )
@@ -74,7 +75,8 @@ def event_anomaly_flags(spark: SparkSession, data_dir: str, max_share: float = 0
     place = ["location_x", "location_y"]
     patterned = with_patterns(EVENTS.read(spark, data_dir), LINEUPS.read(spark, data_dir))
     events = materialize(patterned.select(*event, *PATTERN, *place))
-    rare = pattern_rarity(events).where(F.col("tail_share") <= max_share)
+    # Once written, the patterns have a known size, so Spark broadcasts them instead of shuffling the events.
+    rare = materialize(pattern_rarity(events).where(F.col("tail_share") <= max_share))
     distance = f"hypot({LENGTH} - location_x, {WIDTH / 2} - location_y)"
     where = f"IF(zone = {OFF_PITCH_ZONE}, 'off the pitch', format_string('%.0f from goal', {distance}))"
     return events.join(rare, PATTERN).selectExpr(

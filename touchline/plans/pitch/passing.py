@@ -17,6 +17,7 @@ from touchline.functions.parsing import evaluated_once
 from touchline.functions.pitch import with_clean_location
 from touchline.functions.text import last_word
 from touchline.operators.graphs import betweenness
+from touchline.operators.joins import lookup
 from touchline.registry import entry_point
 from touchline.sources.storage import materialize
 from touchline.sources.tables import EVENTS
@@ -85,9 +86,9 @@ def with_receivers(passes: DataFrame, nodes: DataFrame, reach: float = REACH) ->
     nearest = f"""array_min(transform(filter(nearby, n -> n.player_id != player_id), n -> struct(
         rint(sqrt(pow(n.mean_x - end_x, 2) + pow(n.mean_y - end_y, 2)) / {TOLERANCE}) AS steps,
         n.player_name IS NULL AS unnamed, n.player_name AS name, n.player_id AS id)))"""
+    ends = passes.selectExpr("*", f"floor(end_x / {reach}) AS cell_x", f"floor(end_y / {reach}) AS cell_y")
     return (
-        passes.selectExpr("*", f"floor(end_x / {reach}) AS cell_x", f"floor(end_y / {reach}) AS cell_y")
-        .join(nearby, cell, "left")
+        lookup(ends, nearby, cell)
         .selectExpr("*", f"{nearest} AS nearest")
         .selectExpr(
             *passes.columns,

@@ -9,6 +9,7 @@ from touchline.functions.events import with_shot_details
 from touchline.functions.numbers import settled
 from touchline.functions.parsing import evaluated_once
 from touchline.functions.pitch import LENGTH, WIDTH, with_clean_location
+from touchline.operators.joins import lookup
 from touchline.plans.teams.results import current_matches
 from touchline.registry import entry_point
 from touchline.sources.tables import EVENTS, RECORDS
@@ -22,23 +23,18 @@ def mapped_shots(events: DataFrame, matches: DataFrame, include_shootout: bool =
     shots = events.where("event_type_name = 'Shot' AND location_x IS NOT NULL AND NOT isnan(location_x)")
     if not include_shootout:
         shots = shots.where(F.col("match_period") < SHOOTOUT_PERIOD)
-    return (
-        with_shot_details(with_clean_location(shots))
-        .withColumn("xg", evaluated_once("xg"))
-        .where("xg IS NOT NULL")
-        .join(matches.select("match_id", "away_team_id"), "match_id", "left")
-        .selectExpr(
-            "event_id",
-            "match_id",
-            "team_id",
-            "player_id",
-            f"IF(team_id = away_team_id, {LENGTH} - location_x, location_x) AS plot_x",
-            f"IF(team_id = away_team_id, {WIDTH} - location_y, location_y) AS plot_y",
-            "xg",
-            f"{MARKER_SIZE_PER_XG} * xg AS marker_size",
-            "is_goal",
-            "(team_id = away_team_id) IS TRUE AS is_mirrored",
-        )
+    shots = with_shot_details(with_clean_location(shots)).withColumn("xg", evaluated_once("xg"))
+    return lookup(shots.where("xg IS NOT NULL"), matches.select("match_id", "away_team_id"), ["match_id"]).selectExpr(
+        "event_id",
+        "match_id",
+        "team_id",
+        "player_id",
+        f"IF(team_id = away_team_id, {LENGTH} - location_x, location_x) AS plot_x",
+        f"IF(team_id = away_team_id, {WIDTH} - location_y, location_y) AS plot_y",
+        "xg",
+        f"{MARKER_SIZE_PER_XG} * xg AS marker_size",
+        "is_goal",
+        "(team_id = away_team_id) IS TRUE AS is_mirrored",
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import utc_now
+from touchline.operators.joins import lookup
 from touchline.plans.players.careers import APPEARANCE_TOTALS, CAREER_STATS, appearances, career_stats
 from touchline.registry import entry_point
 from touchline.sources.partitioned import DEFAULT_BUCKETS, BatchLog, BucketedTable
@@ -54,7 +55,7 @@ def refresh_careers(warehouse: Warehouse, events: DataFrame, last_run: datetime,
 
     mark = datetime.fromisoformat(careers.mark.read_text())
     fresh = ledger.write(appearances(events.where(_loaded_after(mark))), (mark - datetime.min) // _TICK)
-    history = materialize(ledger.read().join(fresh.select("player_id").distinct(), "player_id", "left_semi"))
+    history = materialize(lookup(ledger.read(), fresh.select("player_id").distinct(), ["player_id"], "left_semi"))
     careers.replace(history.select("player_id").distinct(), _careers_from(history))
     careers.mark.write_text(str(fresh.agg(F.max("ingestion_ts")).first()[0] or mark))
 

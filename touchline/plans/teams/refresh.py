@@ -23,8 +23,9 @@ _SIDES = ["team_id", "opponent_id"]
 
 def touched_pairs(records: DataFrame, new_records: DataFrame) -> DataFrame:
     """The pairs named in any version, old or new, of a match that has a new record."""
-    versions = records.join(new_records.select("match_id").distinct(), "match_id", "left_semi")
-    return team_results(versions).select(*_SIDES).distinct().toDF(*PAIR)
+    pairings = team_results(records).select("match_id", *_SIDES).distinct()
+    touched = pairings.join(new_records.select("match_id").distinct(), "match_id")
+    return touched.select(*_SIDES).distinct().toDF(*PAIR)
 
 
 def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,8 @@ from touchline.sources.storage import Location, fresh_folder
 
 log = logging.getLogger(__name__)
 
+NAMESPACES = ("bronze", "silver", "gold", "ml", "live")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -102,6 +105,24 @@ class Warehouse:
             f"TBLPROPERTIES ('quality' = {_quoted(table.quality)})"
         )
 
+    def attach(self) -> None:
+        """Add the stored tables that the catalog lacks; a session without a metastore starts with none."""
+        catalog = self.spark.catalog
+        for namespace in NAMESPACES:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
+            folder = Location(self.spark, f"{self.root}/{namespace}")
+            for child in folder.child_names():
+                name = f"{namespace}.`{child}`"
+                if catalog.tableExists(name):
+                    continue
+                try:
+                    catalog.createTable(name, (folder / child).full_path(), "parquet")
+                except AnalysisException as error:
+                    log.warning("%s is not attached: %s", name, error.getCondition())
+                    continue
+                if any(column.isPartition for column in catalog.listColumns(name)):
+                    catalog.recoverPartitions(name)
+
     def describe(self, table: Table) -> dict[str, str]:
         """The catalog's description of a table: column types, location, comment and properties."""
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table.name}").collect()
