@@ -38,12 +38,7 @@ def assert_matches_sql(
     assert frame.dtypes == columns
 
     def canonical(row):
-        return tuple(
-            json.dumps(json.loads(value, parse_int=float), sort_keys=True)
-            if name in json_columns and value is not None
-            else value
-            for name, value in zip(frame.columns, row)
-        )
+        return [_json_content(value) if name in json_columns else value for (name, _), value in zip(columns, row)]
 
     assert_same_rows(map(canonical, frame.collect()), map(canonical, expected))
     return expected
@@ -57,6 +52,20 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def job_name(value) -> str:
+    """Name a test case of a job and its statement after the job alone."""
+    return getattr(value, "__name__", "sql")
+
+
+def _json_content(text: str | None) -> str:
+    """A JSON text without its layout, its order of fields and its null fields."""
+
+    def filled(fields: dict) -> dict:
+        return {name: value for name, value in fields.items() if value is not None}
+
+    return json.dumps(json.loads(text or "null", parse_int=float, object_hook=filled), sort_keys=True)
+
+
 def _sort_key(row: tuple) -> tuple[str, str]:
     exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), repr([round(value, 6) for value in row if isinstance(value, float)])

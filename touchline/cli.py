@@ -23,6 +23,7 @@ def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="touchline", description="Football match analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in {**all_jobs(), "sql": sql}.items():
@@ -45,6 +46,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job in a session of its own."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from touchline.functions.parsing import parse_json, to_integer, to_number
 
+# Periods 1 and 2 are the halves, 3 and 4 extra time. The kicks of a shoot-out are ordinary shots.
+SHOOTOUT_PERIOD = 5
+
 _NAMED = "struct<name: string>"
 _SHOT = f"struct<xg: string, outcome: {_NAMED}>"
-_PASS = (
-    "struct<end_location: array<string>, outcome: string, goal_assist: boolean, "
-    "recipient: struct<id: string>>"
-)
+_PASS = "struct<end_location: array<string>, outcome: string, goal_assist: boolean, recipient: struct<id: string>>"
 _FOUL = f"struct<card: {_NAMED}>"
 
 

@@ -7,34 +7,51 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 _INTEGER = r"^-?[0-9]+\z"
 _NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
+# The types that Spark infers for a variant, with their names in JSON. All others are numbers.
+_JSON_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
-def _enclosed(text: Column | str) -> Column:
-    """Spark's parsers stop after the first value; inside brackets, trailing text is an error."""
-    return F.concat(F.lit('[{"v":'), text, F.lit("}]"))
+
+def _read_enclosed(text: Column | str, fields: str) -> Column:
+    """Parse a text as the ``value`` of an object whose last field is ``whole``.
+
+    Spark stops after the first JSON value and would not notice trailing text otherwise.
+    """
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}')), fields, _STRICT)
+
+
+def is_valid_json(text: Column | str) -> Column:
+    """Whether a text is one JSON value of any kind."""
+    return _read_enclosed(text, "whole boolean")["whole"].eqNullSafe(True)
 
 
 def parse_json(text: Column | str, data_type: str) -> Column:
     """Read the parts of a JSON text that ``data_type`` names and skip the rest.
 
-    The result is null for invalid JSON; a field of another shape is null on its own. Declare
-    numbers as strings and pass them to :func:`to_number` or :func:`to_integer`.
+    The result is null for invalid JSON; a field of another shape is null on its own. Spark keeps
+    what it could read in both cases, so a text that gave any trouble is read again to tell them
+    apart. Declare numbers as strings and pass them to :func:`to_number` or :func:`to_integer`.
     """
-    return F.get(F.from_json(_enclosed(text), f"array<struct<v: {data_type}>>", _STRICT_SYNTAX), 0)["v"]
 
+    def if_valid(parsed: Column) -> Column:
+        return F.when(parsed["whole"] & (parsed["trouble"].isNull() | is_valid_json(text)), parsed["value"])
 
-def with_document(frame: DataFrame, text: str) -> DataFrame:
-    """Add ``document``: the whole of a JSON text as a variant, null if the text is invalid.
+    parsed = _read_enclosed(text, f"value {data_type}, whole boolean, trouble string")
+    # As the argument of a lambda, the text is parsed once however often the result is mentioned.
+    return F.transform(F.array(parsed), if_valid)[0]
+
+
+def with_document(frame: DataFrame, text: str, data_type: str = "variant") -> DataFrame:
+    """Add ``document``: the whole of a JSON text as a variant or an array of them; null if it is not.
 
     A name that occurs twice in an object counts by its last value. Spark takes that choice
     only from the session, so it is set there.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    document = F.try_variant_get(F.try_parse_json(_enclosed(text)), "$[0].v", "variant")
-    return frame.withColumn("document", evaluated_once(document))
+    return frame.withColumn("document", evaluated_once(parse_json(text, data_type)))
 
 
 def evaluated_once(value: Column | str) -> Column:
@@ -51,14 +68,16 @@ def fields_of(document: Column | str, value_type: str = "variant") -> Column:
     return F.try_variant_get(document, "$", f"map<string, {value_type}>")
 
 
+def is_object(document: Column | str) -> Column:
+    """Whether a variant is a JSON object. Unlike :func:`fields_of`, this copies nothing."""
+    return F.try_variant_get(document, "$", "struct<unused: int>").isNotNull()
+
+
 def json_kind(document: Column | str) -> Column:
     """The JSON type of a variant: object, array, string, number, boolean or null."""
-    spark_type = F.regexp_extract(F.schema_of_variant(document), "^[A-Z]+", 0)
-    kinds = F.expr(
-        "map('OBJECT', 'object', 'ARRAY', 'array', 'STRING', 'string', 'BOOLEAN', 'boolean', "
-        "'VOID', 'null', 'BIGINT', 'number', 'DECIMAL', 'number', 'DOUBLE', 'number')"
-    )
-    return F.try_element_at(kinds, spark_type)
+    kinds = F.create_map(*(F.lit(name) for pair in _JSON_KINDS.items() for name in pair))
+    spark_type = F.substring_index(F.schema_of_variant(document), "<", 1)
+    return F.coalesce(F.try_element_at(kinds, spark_type), F.lit("number"))
 
 
 def string_at(document: Column | str, path: str) -> Column:

@@ -6,14 +6,17 @@ tests compare every job with its statement.
 
 
 def valid_json(text: str) -> str:
+    """The text if it is valid JSON, else null."""
     return f"(CASE WHEN json_valid({text}) THEN {text} END)"
 
 
 def json_text(path: str, document: str = "raw_json") -> str:
+    """The value at a path, as text."""
     return f"json_extract_string({valid_json(document)}, '$.{path}')"
 
 
 def json_number(path: str, document: str = "raw_json") -> str:
+    """The finite number at a path, quoted or not."""
     text = json_text(path, document)
     number = f"TRY_CAST({text} AS DOUBLE)"
     spelled_out = rf"regexp_full_match({text}, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')"
@@ -21,6 +24,7 @@ def json_number(path: str, document: str = "raw_json") -> str:
 
 
 def json_integer(path: str, document: str = "raw_json", data_type: str = "BIGINT") -> str:
+    """The integer at a path, quoted or not, if it fits the type."""
     text = json_text(path, document)
     return f"(CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS {data_type}) END)"
 
@@ -36,4 +40,5 @@ def units(part: str, whole: str, per_one: int) -> str:
 
 
 def last_word(name: str) -> str:
+    """The last word of a name; null if there is none."""
     return rf"nullif(regexp_extract({name}, '([^\s\pZ]+)[\s\pZ]*$', 1), '')"

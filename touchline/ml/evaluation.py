@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.ml.model import PROBABILITIES, Boosting, WinModel
 from touchline.ml.states import OUTCOMES, STATE, read_training_states
-from touchline.ml.training import latest_model, with_split
+from touchline.ml.store import SavedModel
+from touchline.ml.training import latest_model
+from touchline.operators.ranking import top_overall
 from touchline.operators.sequences import sums_before
 from touchline.plans.teams.results import played_matches
 from touchline.registry import entry_point
@@ -100,6 +101,21 @@ def calibration(predictions: DataFrame, bins: int) -> DataFrame:
     )
 
 
+def feature_importances(saved: SavedModel) -> DataFrame:
+    """Each feature's share of what the splits of all three ensembles gain, greatest first."""
+    features = list(saved.model.features)
+    splits = saved.splits()
+    unused = splits.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id)", "0D")
+    gains = (
+        splits.union(unused)
+        .groupBy(F.get(F.lit(features), "feature_no").alias("feature"))
+        .agg(F.sum("gain").alias("gain"))
+    )
+    share = F.zeroifnull(F.try_divide("gain", F.sum("gain").over(Window.partitionBy())))
+    importances = gains.select("feature", share.alias("importance"))
+    return top_overall(importances, [F.desc("importance"), "feature"], len(features))
+
+
 def newest_matches(played: DataFrame, one_in: int) -> DataFrame:
     """The ids of the newest of every ``one_in`` matches, by date and then id; ``played`` is read thrice."""
     dated = played.selectExpr("match_id", "match_date", "1 AS one")
@@ -110,8 +126,7 @@ def newest_matches(played: DataFrame, one_in: int) -> DataFrame:
 
 def _test_predictions(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
     saved = latest_model(spark, data_dir, warehouse_dir)
-    states = with_split(read_training_states(spark, data_dir), saved.card["split_cuts"])
-    return saved.model.predict(states.where("split = 'test'"))
+    return saved.model.predict(saved.test_states())
 
 
 @entry_point
@@ -137,16 +152,7 @@ def model_calibration_curve(
 @entry_point
 def model_feature_importance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank the ten features by their weight in the win model."""
-    weights = latest_model(spark, data_dir, warehouse_dir).model.importances()
-    features = sorted(weights, key=lambda feature: (-weights[feature], feature))
-    ranking = pa.table(
-        {
-            "feature": features,
-            "importance": [weights[feature] for feature in features],
-            "rank_no": pa.array(range(1, len(features) + 1), pa.int32()),
-        }
-    )
-    return spark.createDataFrame(ranking)
+    return feature_importances(latest_model(spark, data_dir, warehouse_dir))
 
 
 @entry_point

@@ -10,7 +10,7 @@ from touchline.functions.numbers import rounded
 from touchline.plans.teams.form import with_form_points
 from touchline.plans.teams.results import played_matches
 from touchline.registry import entry_point
-from touchline.sources.tables import EVENTS, RECORDS
+from touchline.sources.tables import RECORDS, read_events
 from touchline.sources.warehouse import Table, Warehouse
 
 LAST_MINUTE = 95
@@ -126,7 +126,7 @@ def training_states(records: DataFrame, events: DataFrame) -> DataFrame:
 def read_training_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training table if the data folder is a warehouse, else computed from the archive."""
     return Warehouse(spark, data_dir).read_or(
-        TRAINING_STATES, lambda: training_states(RECORDS.read(spark, data_dir), EVENTS.read(spark, data_dir))
+        TRAINING_STATES, lambda: training_states(RECORDS.read(spark, data_dir), read_events(spark, data_dir))
     )
 
 
@@ -141,13 +141,13 @@ def build_training_match_states(
 ) -> DataFrame:
     """Rebuild ``ml.training_match_states``: every played match at minutes 0 to 95, with its outcome."""
     warehouse = Warehouse(spark, warehouse_dir)
-    return write_training_states(warehouse, RECORDS.read(spark, data_dir), EVENTS.read(spark, data_dir))
+    return write_training_states(warehouse, RECORDS.read(spark, data_dir), read_events(spark, data_dir))
 
 
 @entry_point
 def training_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the training data: samples, mean score difference and mean xG per final outcome."""
-    states = labelled_states(played_matches(RECORDS.read(spark, data_dir)), EVENTS.read(spark, data_dir))
+    states = labelled_states(played_matches(RECORDS.read(spark, data_dir)), read_events(spark, data_dir))
     return states.groupBy("final_outcome").agg(
         F.count("*").alias("samples"),
         rounded(F.avg("current_score_diff"), 2).alias("avg_score_diff"),

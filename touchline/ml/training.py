@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.ml.model import PROBABILITIES, Boosting, WinModel
@@ -22,46 +21,51 @@ TEST_SHARE = 0.2
 SPLIT_SEED = 42
 
 
-def _draw() -> Column:
-    return seeded_draw(STATE, SPLIT_SEED)
-
-
-def with_split(states: DataFrame, cuts: Mapping[str, int]) -> DataFrame:
-    """Add ``split``. A model's card holds its three cuts, so any job can redo the split row by row."""
-    is_test = below_cut("final_outcome", _draw(), cuts)
+def with_split(states: DataFrame) -> DataFrame:
+    """Add ``split``: 'test' for exactly a fifth of each outcome's states, the same ones on every run."""
+    draw = seeded_draw(STATE, SPLIT_SEED)
+    is_test = below_cut("final_outcome", draw, stratified_cuts(states, "final_outcome", draw, TEST_SHARE))
     return states.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
-def train(states: DataFrame, store: ModelStore, boosting: Boosting = Boosting()) -> SavedModel:
-    """Split, fit, test and save. ``states`` are read several times and should be a written table."""
-    cuts = stratified_cuts(states, "final_outcome", _draw(), TEST_SHARE)
-    split = with_split(states, cuts)
-    model = WinModel.fit(split.where("split = 'train'"), boosting)
-    counts = split.selectExpr(
-        "count_if(split = 'train') AS train",
-        "count_if(split = 'test') AS test",
+def sample_counts(split_states: DataFrame) -> dict[str, dict[str, int]]:
+    """The states on either side of the split, per outcome, and with a null in each feature."""
+    counts = split_states.selectExpr(
+        *(f"count_if(split = '{side}') AS {side}" for side in ("train", "test")),
         *(f"count_if(final_outcome = '{outcome}') AS {outcome}" for outcome in OUTCOMES),
         *(f"count_if({feature} IS NULL) AS {feature}" for feature in FEATURES),
     ).first()
-    tested = model.predict(split.where("split = 'test'"))
-    facts = {
-        "parameters": asdict(boosting),
-        "trees": [ensemble.getNumTrees for ensemble in model.ensembles],
-        "split_cuts": cuts,
+    return {
         "samples": {side: counts[side] for side in ("train", "test")},
         "class_balance": {outcome: counts[outcome] for outcome in OUTCOMES},
         "null_counts": {feature: counts[feature] for feature in FEATURES},
-        "test_accuracy": tested.selectExpr("avg(int(predicted_outcome = final_outcome))").first()[0],
     }
-    saved = store.save(model, facts)
+
+
+def train(split_states: DataFrame, store: ModelStore, boosting: Boosting = Boosting()) -> SavedModel:
+    """Fit on the training states, measure accuracy on the test states and save a new version."""
+    model = WinModel.fit(split_states.where("split = 'train'"), boosting)
+    test_states = split_states.where("split = 'test'").drop("split")
+    accuracy = model.predict(test_states).selectExpr("avg(int(predicted_outcome = final_outcome))")
+    facts = {
+        "parameters": asdict(boosting),
+        "trees": [ensemble.getNumTrees for ensemble in model.ensembles],
+        **sample_counts(split_states),
+        "test_accuracy": accuracy.first()[0],
+    }
+    saved = store.save(model, facts, test_states)
     log.info("saved version %d of the win model: %s", saved.version, facts)
     return saved
 
 
+def _split_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_split(materialize(read_training_states(spark, data_dir)))
+
+
 def latest_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> SavedModel:
     """The newest saved win model; one is trained first if there is none."""
     store = ModelStore.for_data(spark, data_dir, warehouse_dir)
-    return store.latest() or train(materialize(read_training_states(spark, data_dir)), store)
+    return store.latest() or train(_split_states(spark, data_dir), store)
 
 
 @entry_point
@@ -69,9 +73,9 @@ def train_win_probability(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """Train and save a new version of the win model; return every state with its split and probabilities."""
-    states = materialize(read_training_states(spark, data_dir))
+    states = _split_states(spark, data_dir)
     saved = train(states, ModelStore.for_data(spark, data_dir, warehouse_dir), boosting)
-    return saved.model.predict(with_split(states, saved.card["split_cuts"])).selectExpr(
+    return saved.model.predict(states).selectExpr(
         *STATE,
         "final_outcome",
         f"int(array_position(array{OUTCOMES}, final_outcome) - 1) AS label",

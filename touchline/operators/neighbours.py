@@ -13,6 +13,7 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -55,8 +56,9 @@ def _cell_centres(vectors: DataFrame, total: int) -> np.ndarray:
     if total <= SAMPLE_SIZE:
         return np.zeros((1, 0))
     cells = min(MAX_CELLS, math.isqrt(total), total // MIN_CELL_SIZE)
-    clustering = KMeans(featuresCol="vector", k=max(cells, 2), initMode="random", maxIter=5, seed=_SEED)
-    return np.array(clustering.fit(vectors.select("vector").distinct()).clusterCenters())
+    points = vectors.select("vector").distinct().select(array_to_vector("vector").alias("features"))
+    clustering = KMeans(k=max(cells, 2), initMode="random", maxIter=5, seed=_SEED)
+    return np.array(clustering.fit(points).clusterCenters())
 
 
 def _depth_holding(count: int, cell_sizes: list[int], cells: int) -> int:

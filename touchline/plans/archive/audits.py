@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.events import with_shot_details
+from touchline.functions.events import SHOOTOUT_PERIOD, with_shot_details
 from touchline.functions.parsing import fields_of, with_document
 from touchline.operators.joins import stacked
 from touchline.operators.ranking import top_per_group
 from touchline.plans.teams.results import played_matches
 from touchline.registry import entry_point
-from touchline.sources.tables import EVENTS, LINEUPS, RECORDS
+from touchline.sources.tables import EVENTS, LINEUPS, RECORDS, read_events
 
 # 2 ** 14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -20,13 +20,13 @@ SKETCH_BITS = 14
 @entry_point
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify a load: exact row counts, distinct counts and load times of the three tables, in one row."""
-    records = RECORDS.read(spark, data_dir).selectExpr(
+    records = RECORDS.read_all(spark, data_dir).selectExpr(
         "count(*) AS match_rows",
         "count(DISTINCT match_id) AS n_matches",
         "count(DISTINCT competition_id) AS n_competitions",
         "count(DISTINCT season_id) AS n_seasons",
     )
-    events = EVENTS.read(spark, data_dir).selectExpr(
+    events = EVENTS.read_all(spark, data_dir).selectExpr(
         "count(*) AS event_rows",
         "count(DISTINCT match_id) AS event_matches",
         "count(DISTINCT event_type_name) AS event_types",
@@ -34,7 +34,7 @@ def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "min(ingestion_ts) AS first_ingestion_ts",
         "max(ingestion_ts) AS last_ingestion_ts",
     )
-    lineups = LINEUPS.read(spark, data_dir).selectExpr(
+    lineups = LINEUPS.read_all(spark, data_dir).selectExpr(
         "count(*) AS lineup_rows",
         "count(DISTINCT match_id) AS lineup_matches",
         "count(DISTINCT team_id) AS n_teams",
@@ -123,9 +123,9 @@ def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     and missing events are the usual causes.
     """
     goals = (
-        with_shot_details(EVENTS.read(spark, data_dir))
+        with_shot_details(read_events(spark, data_dir))
         .groupBy("match_id", "team_id")
-        .agg(F.expr("count_if(is_goal AND match_period <= 4) AS goals"))
+        .agg(F.expr(f"count_if(is_goal AND match_period < {SHOOTOUT_PERIOD}) AS goals"))
     )
     return (
         played_matches(RECORDS.read(spark, data_dir))
@@ -157,7 +157,7 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
     paths = F.flatten(F.map_values(F.transform_values(filled(fields_of("document")), with_children)))
     shapes = (
-        with_document(EVENTS.read(spark, data_dir), "raw_json")
+        with_document(read_events(spark, data_dir), "raw_json")
         .groupBy("event_type_name", paths.alias("paths"))
         .agg(F.count("*").alias("n_events"), F.min("ingestion_ts").alias("first_seen"))
     )

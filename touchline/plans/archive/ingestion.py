@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.parsing import fields_of, to_type, with_document
+from touchline.functions.parsing import fields_of, is_object, is_valid_json, to_type, with_document
 from touchline.registry import entry_point
 from touchline.session import run_concurrently
 from touchline.sources.landing import EVENT_FILES, LINEUP_FILES, MATCH_FILES, LandedFiles
+from touchline.sources.tables import spread_if_small
 from touchline.sources.warehouse import Table, Warehouse
 
 # Bronze columns: where each lies in the raw object, and its type.
@@ -133,19 +134,19 @@ class BronzeLoad:
     def _path_pattern(self) -> str:
         return f"^{self.files.folder}" + "/([0-9]+)" * len(self.path_ids) + r"\.json\z"
 
+    def read_files(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The landed files of this kind, good and bad."""
+        return spread_if_small(self.files.read(spark, data_dir), self.files.size(spark, data_dir), "file_path")
+
     def judge(self, files: DataFrame) -> DataFrame:
-        """Add each file's ``records`` and, for a file that cannot be loaded, the ``reason``."""
+        """Add ``document``, a file's array of records, and the ``reason`` why it cannot be loaded, if any."""
+        no_array = F.when(is_valid_json("body"), "not_an_array").otherwise("malformed_json")
         reason = (
             F.when(~F.col("file_path").rlike(self._path_pattern), "unexpected_path")
-            .when(F.expr("document IS NULL"), "malformed_json")
-            .when(F.expr("records IS NULL"), "not_an_array")
-            .when(F.exists("records", lambda record: fields_of(record).isNull()), "not_all_objects")
-        )
-        return (
-            with_document(files, "body")
-            .withColumn("records", F.try_variant_get("document", "$", "array<variant>"))
-            .withColumn("reason", reason)
+            .when(F.col("document").isNull(), no_array)
+            .when(~F.forall("document", is_object), "not_all_objects")
         )
+        return with_document(files, "body", "array<variant>").withColumn("reason", reason)
 
     def records(self, files: DataFrame) -> DataFrame:
         """One row per object of the good files, with the ids from its path."""
@@ -153,7 +154,7 @@ class BronzeLoad:
             F.regexp_extract("file_path", self._path_pattern, group).try_cast("bigint").alias(name)
             for group, name in enumerate(self.path_ids, start=1)
         )
-        good = self.judge(files).select(*ids, F.expr("IF(reason IS NULL, records, NULL) AS records"))
+        good = self.judge(files).select(*ids, F.expr("IF(reason IS NULL, document, NULL) AS records"))
         return good.selectExpr(*self.path_ids, "explode(records) AS record")
 
     def rejected(self, files: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ class BronzeLoad:
 
     def run(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
         """Replace the bronze table and its table of rejected files; return the former, read back."""
-        files = self.files.read(warehouse.spark, data_dir)
+        files = self.read_files(warehouse.spark, data_dir)
         writes = [
             lambda: warehouse.replace(self.table, self.flatten(self.records(files)), stamp="ingestion_ts"),
             lambda: warehouse.replace(self.rejects, self.rejected(files), stamp="ingestion_ts"),

@@ -33,7 +33,7 @@ def raw_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 @entry_point
 def raw_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that a load would set aside, and why, so that they can be requested again."""
-    rejected = (load.rejected(load.files.read(spark, data_dir)) for load in BRONZE_LOADS)
+    rejected = (load.rejected(load.read_files(spark, data_dir)) for load in BRONZE_LOADS)
     return stacked(rejected).select("file_path", "landed_at", "n_bytes", "reason")
 
 
@@ -41,7 +41,7 @@ def raw_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the schema of the raw files: each top-level field with its merged type and an example."""
     records = (
-        load.records(load.files.read(spark, data_dir)).select(F.lit(load.files.folder).alias("folder"), "record")
+        load.records(load.read_files(spark, data_dir)).select(F.lit(load.files.folder).alias("folder"), "record")
         for load in BRONZE_LOADS
     )
     return (

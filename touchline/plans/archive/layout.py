@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.registry import entry_point
-from touchline.sources.partitioned import BucketedTable
+from touchline.sources.partitioned import BucketedTable, buckets_for
 from touchline.sources.storage import partitions_for
 from touchline.sources.tables import EVENTS
 from touchline.sources.warehouse import Table, Warehouse
@@ -36,7 +36,7 @@ def reload_match(table: BucketedTable, events: DataFrame, match_id: int) -> None
 @entry_point
 def cluster_events_by_minute(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rewrite the events clustered by minute and type; return the timeline read from the copy."""
-    files = partitions_for(EVENTS.locate(spark, data_dir).size(), MIN_TIMELINE_FILES)
+    files = partitions_for(EVENTS.size(spark, data_dir), MIN_TIMELINE_FILES)
     clustered = clustered_by_minute(EVENTS.read(spark, data_dir), files)
     return (
         Warehouse(spark, warehouse_dir)
@@ -48,20 +48,22 @@ def cluster_events_by_minute(spark: SparkSession, data_dir: str, warehouse_dir:
 
 @entry_point
 def partition_events_by_match(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, match_id: int | None = None
 ) -> DataFrame:
-    """Store the events by match, reload the match with the greatest id, and summarise each match.
+    """Store the events by match, reload one match in place, and summarise each stored match.
 
-    A folder per match would not do for millions of matches, so matches share hash buckets that
-    grow in number with the table; within a bucket they are sorted, which lets readers skip the others.
+    The match to reload is ``match_id``, by default the greatest. A folder per match would not do
+    for millions of matches, so matches share hash buckets that grow in number with the table;
+    within a bucket they are sorted, which lets readers skip the others.
     """
     events = EVENTS.read(spark, data_dir)
-    buckets = partitions_for(EVENTS.locate(spark, data_dir).size(), MIN_MATCH_BUCKETS)
-    table = BucketedTable(Warehouse(spark, warehouse_dir), EVENTS_BY_MATCH, events.schema, "match_id", buckets)
+    buckets = buckets_for(EVENTS.size(spark, data_dir), MIN_MATCH_BUCKETS)
+    table = BucketedTable.by("match_id", Warehouse(spark, warehouse_dir), EVENTS_BY_MATCH, events.schema, buckets)
     table.overwrite(events)
-    last_match = events.agg(F.max("match_id")).first()[0]
-    if last_match is not None:
-        reload_match(table, events, last_match)
+    if match_id is None:
+        match_id = events.agg(F.max("match_id")).first()[0]
+    if match_id is not None:
+        reload_match(table, events, match_id)
     return (
         table.read()
         .groupBy("match_id")

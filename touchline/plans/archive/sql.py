@@ -145,6 +145,14 @@ SELECT * FROM (
 )
 """
 
+# The exact counts that the sketches estimate.
+DISTINCT_COUNTS = """
+SELECT coalesce(load_month, 'all') AS load_month, count(*) AS n_rows, count(DISTINCT event_id) AS n_events,
+       count(DISTINCT match_id) AS n_matches, count(DISTINCT player_id) AS n_players
+FROM (SELECT *, strftime(ingestion_ts, '%Y-%m') AS load_month FROM match_events) events
+GROUP BY ROLLUP (events.load_month) HAVING count(*) > 0
+"""
+
 TOP_VALUES = """
 SELECT board, row_number() OVER (PARTITION BY board ORDER BY n DESC, label NULLS LAST)::INT AS rank_no, label, n
 FROM (

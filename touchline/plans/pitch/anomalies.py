@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.parsing import parse_json
 from touchline.functions.pitch import LENGTH, WIDTH, on_pitch, with_clean_location, zone_of
 from touchline.operators.joins import lookup
+from touchline.plans.players.roles import starting_roles
 from touchline.registry import entry_point
 from touchline.sources.storage import materialize
 from touchline.sources.tables import EVENTS, LINEUPS
@@ -21,25 +21,6 @@ OFF_PITCH_ZONE = -1
 UNKNOWN_ROLE = "unknown"
 PATTERN = ["role", "event_type_name", "zone"]
 
-# Roles and the words of a position's name that give them; the first match wins.
-ROLES = {
-    "goalkeeper": "Goalkeeper",
-    "defender": "Back",
-    "midfielder": "Midfield",
-    "forward": "Wing|Forward|Striker",
-}
-
-
-def starting_roles(lineups: DataFrame) -> DataFrame:
-    """The role of each listed player in each match, by the first position that they took up."""
-    positions = parse_json("positions_json", "array<struct<position: string>>")
-    role = F.coalesce(*(F.when(F.col("position").rlike(words), name) for name, words in ROLES.items()))
-    return (
-        lineups.groupBy("match_id", "player_id")
-        .agg(F.max(F.get(positions, 0)["position"]).alias("position"))
-        .select("match_id", "player_id", role.alias("role"))
-    )
-
 
 def with_patterns(events: DataFrame, lineups: DataFrame) -> DataFrame:
     """Player events that have a place, with the ``role`` and ``zone`` that complete their pattern."""

@@ -20,7 +20,7 @@ from touchline.operators.graphs import betweenness
 from touchline.operators.joins import lookup
 from touchline.registry import entry_point
 from touchline.sources.storage import materialize
-from touchline.sources.tables import EVENTS
+from touchline.sources.tables import read_events
 
 NETWORK = ["match_id", "team_id"]
 NODE = [*NETWORK, "player_id"]
@@ -126,19 +126,19 @@ class PassNetworks:
 @entry_point
 def pass_network_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each team's key passers at their mean position, for every match."""
-    return key_passers(network_passes(EVENTS.read(spark, data_dir)))
+    return key_passers(network_passes(read_events(spark, data_dir)))
 
 
 @entry_point
 def pass_network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the strong passing links of every match and team, inferring each receiver."""
-    return PassNetworks.of(EVENTS.read(spark, data_dir)).links()
+    return PassNetworks.of(read_events(spark, data_dir)).links()
 
 
 @entry_point
 def pass_network_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how connected each key passer is: links and passes, outgoing and incoming."""
-    networks = PassNetworks.of(EVENTS.read(spark, data_dir))
+    networks = PassNetworks.of(read_events(spark, data_dir))
     ends = networks.links().unpivot([*NETWORK, "n_passes"], ["passer_id", "receiver_id"], "role", "player_id")
     return (
         ends.unionByName(networks.nodes.select(*NODE), allowMissingColumns=True)
@@ -155,7 +155,7 @@ def pass_network_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 @entry_point
 def pass_network_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each network's hubs: the key passers whom most shortest passing routes run through."""
-    networks = PassNetworks.of(EVENTS.read(spark, data_dir))
+    networks = PassNetworks.of(read_events(spark, data_dir))
     links = networks.links().withColumnsRenamed({"passer_id": "source", "receiver_id": "target"})
     scores = betweenness(links, NETWORK).withColumnRenamed("node", "player_id")
     return (
@@ -169,7 +169,7 @@ def pass_network_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 @entry_point
 def pass_receiver_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check inferred receivers against the passes that name theirs, for short passes and long balls."""
-    networks = PassNetworks.of(EVENTS.read(spark, data_dir))
+    networks = PassNetworks.of(read_events(spark, data_dir))
     labelled = networks.passes.dropna(subset=["recipient_id", "location_y", "end_y"])
     is_long = f"hypot(end_x - location_x, end_y - location_y) > {LONG_BALL} + {TOLERANCE}"
     return (

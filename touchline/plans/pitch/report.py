@@ -11,7 +11,7 @@ from touchline.plans.teams.results import current_matches
 from touchline.registry import entry_point
 from touchline.session import run_concurrently
 from touchline.sources.storage import materialize
-from touchline.sources.tables import EVENTS, RECORDS
+from touchline.sources.tables import RECORDS, read_events
 from touchline.sources.warehouse import Table, Warehouse
 
 TOUCH_HEATMAPS = Table("gold.touch_heatmaps", "gold", "Touches per match, player and hexagonal cell")
@@ -27,7 +27,7 @@ def match_pitch_report(
 ) -> DataFrame:
     """Write heatmaps, pass networks, shot maps and summaries of all matches; return the summaries."""
     warehouse = Warehouse(spark, warehouse_dir)
-    events = EVENTS.read(spark, data_dir)
+    events = read_events(spark, data_dir)
     matches = current_matches(RECORDS.read(spark, data_dir))
 
     def heatmaps() -> DataFrame:

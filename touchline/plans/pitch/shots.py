@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.events import with_shot_details
+from touchline.functions.events import SHOOTOUT_PERIOD, with_shot_details
 from touchline.functions.numbers import settled
 from touchline.functions.parsing import evaluated_once
 from touchline.functions.pitch import LENGTH, WIDTH, with_clean_location
 from touchline.operators.joins import lookup
 from touchline.plans.teams.results import current_matches
 from touchline.registry import entry_point
-from touchline.sources.tables import EVENTS, RECORDS
+from touchline.sources.tables import RECORDS, read_events
 
-SHOOTOUT_PERIOD = 5
 MARKER_SIZE_PER_XG = 1400
 
 
@@ -72,13 +71,13 @@ def match_summaries(events: DataFrame, shots: DataFrame, matches: DataFrame) ->
 def shot_map(spark: SparkSession, data_dir: str, include_shootout: bool = True) -> DataFrame:
     """Lay out the shots of every match on one pitch, with markers sized by xG."""
     matches = current_matches(RECORDS.read(spark, data_dir))
-    return mapped_shots(EVENTS.read(spark, data_dir), matches, include_shootout)
+    return mapped_shots(read_events(spark, data_dir), matches, include_shootout)
 
 
 @entry_point
 def player_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up every player's match: touches, and the count, goals and xG of their mapped shots."""
-    events = with_clean_location(EVENTS.read(spark, data_dir).where("player_id IS NOT NULL"))
+    events = with_clean_location(read_events(spark, data_dir).where("player_id IS NOT NULL"))
     return (
         with_shot_details(events)
         .selectExpr("*", "IF(location_x IS NULL, NULL, xg) AS mapped_xg")

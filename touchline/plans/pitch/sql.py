@@ -1,11 +1,12 @@
 """What the pitch jobs return, as DuckDB SQL over the input tables."""
 
-from touchline.functions.sql import json_integer, json_number, last_word, rounded
+from touchline.functions.sql import json_integer, json_number, json_text, last_word, rounded
 from touchline.plans.players.sql import detailed
 from touchline.plans.teams.sql import matches
 
 _PLACED = """(
-    SELECT *, nullif(location_x, 'NaN'::DOUBLE) AS x, nullif(location_y, 'NaN'::DOUBLE) AS y FROM match_events
+    SELECT *, IF(isnan(location_x), NULL, location_x) AS x, IF(isnan(location_y), NULL, location_y) AS y
+    FROM match_events
 )"""
 
 _MAPPED = f"""{detailed(_PLACED)},
@@ -120,3 +121,22 @@ SELECT match_id, count(*) AS total_events, {_side_summary("home")}, {_side_summa
        IF({rounded("home_xg", 9)} > {rounded("away_xg", 9)}, home_team_name, away_team_name) AS higher_xg_team
 FROM mapped JOIN current_matches USING (match_id) GROUP BY match_id, home_team_name, away_team_name
 """
+
+
+def _cell(x: str, y: str) -> str:
+    number = f"8 * least(floor({x} / 10), 11) + least(floor({y} / 10), 7)"
+    return f"(CASE WHEN isfinite({x} + {y}) AND {x} BETWEEN 0 AND 120 AND {y} BETWEEN 0 AND 80 THEN {number} END)::INT"
+
+
+# What expected threat is solved from: each shot and pass, with the cell that a completed pass reached.
+BALL_ACTIONS = f"""
+WITH {detailed()},
+actions AS (
+    SELECT *, {json_number("pass.end_location[0]")} AS end_x, {json_number("pass.end_location[1]")} AS end_y,
+           NOT is_shot AND {json_text("pass.outcome")} IS NULL AS is_completed
+    FROM detailed WHERE event_type_name IN ('Shot', 'Pass') AND match_period <= 4
+)
+SELECT {_cell("location_x", "location_y")} AS start_cell,
+       IF(is_completed, {_cell("end_x", "end_y")}, NULL) AS end_cell, is_goal
+FROM actions WHERE start_cell IS NOT NULL
+"""

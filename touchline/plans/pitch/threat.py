@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.events import with_pass_details, with_shot_details
+from touchline.functions.events import SHOOTOUT_PERIOD, with_pass_details, with_shot_details
 from touchline.functions.pitch import WIDTH, on_pitch, zone_count, zone_of
 from touchline.operators.graphs import success_chances
-from touchline.plans.pitch.shots import SHOOTOUT_PERIOD
 from touchline.registry import entry_point
-from touchline.sources.tables import EVENTS
+from touchline.sources.tables import read_events
 
 CELL_SIZE = 10
 
@@ -31,7 +30,7 @@ def ball_transitions(events: DataFrame) -> DataFrame:
 def expected_threat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each pitch cell's threat: its chance of a goal, directly or after completed passes."""
     across = WIDTH // CELL_SIZE
-    return success_chances(ball_transitions(EVENTS.read(spark, data_dir)), zone_count(CELL_SIZE)).selectExpr(
+    return success_chances(ball_transitions(read_events(spark, data_dir)), zone_count(CELL_SIZE)).selectExpr(
         f"int(state DIV {across}) AS cell_x",
         f"pmod(state, {across}) AS cell_y",
         "steps AS n_actions",

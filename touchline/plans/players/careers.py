@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.events import with_pass_details, with_shot_details
 from touchline.registry import entry_point
-from touchline.sources.tables import EVENTS
+from touchline.sources.tables import read_events
 from touchline.sources.warehouse import Table, Warehouse
 
 CAREER_STATS = Table(
@@ -36,10 +36,10 @@ APPEARANCE_TOTALS = {
 }
 
 
-def appearances(events: DataFrame) -> DataFrame:
+def appearances(events: DataFrame, *also_by: str) -> DataFrame:
     """One row per match and player with an event, holding the totals of all periods."""
     detailed = with_pass_details(with_shot_details(events.where("player_id IS NOT NULL")))
-    return detailed.groupBy("match_id", "player_id").agg(
+    return detailed.groupBy("match_id", "player_id", *also_by).agg(
         F.expr("max(player_name) AS player_name"),
         F.expr("max(ingestion_ts) AS ingestion_ts"),
         *(F.expr(f"{total} AS {name}") for name, total in APPEARANCE_TOTALS.items()),
@@ -64,7 +64,7 @@ def career_stats(played: DataFrame) -> DataFrame:
 def read_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career totals: the stored table if the data folder is a warehouse, else computed from events."""
     return Warehouse(spark, data_dir).read_or(
-        CAREER_STATS, lambda: career_stats(appearances(EVENTS.read(spark, data_dir)))
+        CAREER_STATS, lambda: career_stats(appearances(read_events(spark, data_dir)))
     )
 
 
@@ -78,14 +78,14 @@ def build_player_career_stats(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild ``silver.player_career_stats``: matches, shots, goals, xG, pressures and dribbles."""
-    return write_careers(Warehouse(spark, warehouse_dir), EVENTS.read(spark, data_dir))
+    return write_careers(Warehouse(spark, warehouse_dir), read_events(spark, data_dir))
 
 
 @entry_point
 def player_passes_assists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each player's matches, attempted passes and goal assists."""
     return (
-        appearances(EVENTS.read(spark, data_dir))
+        appearances(read_events(spark, data_dir))
         .groupBy("player_id")
         .agg(
             F.expr("max(player_name) AS player_name"),

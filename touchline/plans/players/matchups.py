@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.plans.players.careers import appearances
 from touchline.plans.teams.results import current_matches
 from touchline.registry import entry_point
-from touchline.sources.tables import EVENTS, LINEUPS, RECORDS
+from touchline.sources.tables import LINEUPS, RECORDS, read_events
 from touchline.sources.warehouse import Table, Warehouse
 
 MATCHUP = ["player_id", "opponent_team_id"]
@@ -65,7 +65,7 @@ def matchups(events: DataFrame, lineups: DataFrame) -> DataFrame:
 def read_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matchups: the stored table if the data folder is a warehouse, else computed from events."""
     return Warehouse(spark, data_dir).read_or(
-        PLAYER_VS_TEAM, lambda: matchups(EVENTS.read(spark, data_dir), LINEUPS.read(spark, data_dir))
+        PLAYER_VS_TEAM, lambda: matchups(read_events(spark, data_dir), LINEUPS.read(spark, data_dir))
     )
 
 
@@ -78,7 +78,7 @@ def write_matchups(warehouse: Warehouse, events: DataFrame, lineups: DataFrame)
 def build_player_vs_team(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild ``silver.player_vs_team``; an appearance is a match with an event, not a squad listing."""
     warehouse = Warehouse(spark, warehouse_dir)
-    return write_matchups(warehouse, EVENTS.read(spark, data_dir), LINEUPS.read(spark, data_dir))
+    return write_matchups(warehouse, read_events(spark, data_dir), LINEUPS.read(spark, data_dir))
 
 
 @entry_point
@@ -86,7 +86,7 @@ def player_vs_team_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every matchup its passes, assists, scoring rates and the date of the last meeting."""
     dates = current_matches(RECORDS.read(spark, data_dir)).select("match_id", "match_date")
     return (
-        with_opponents(appearances(EVENTS.read(spark, data_dir)), LINEUPS.read(spark, data_dir))
+        with_opponents(appearances(read_events(spark, data_dir)), LINEUPS.read(spark, data_dir))
         .join(dates, "match_id", "left")
         .groupBy(*MATCHUP)
         .agg(

@@ -16,9 +16,9 @@ from touchline.functions.clock import utc_now
 from touchline.operators.joins import lookup
 from touchline.plans.players.careers import APPEARANCE_TOTALS, CAREER_STATS, appearances, career_stats
 from touchline.registry import entry_point
-from touchline.sources.partitioned import DEFAULT_BUCKETS, BatchLog, BucketedTable
+from touchline.sources.partitioned import MIN_BUCKETS, BatchLog, BucketedTable
 from touchline.sources.storage import materialize
-from touchline.sources.tables import EVENTS
+from touchline.sources.tables import read_events
 from touchline.sources.warehouse import Table, Warehouse
 
 APPEARANCE_LEDGER = Table(
@@ -47,7 +47,7 @@ def refresh_careers(warehouse: Warehouse, events: DataFrame, last_run: datetime,
     A table without a recorded mark is first built from the events loaded before ``last_run``.
     """
     ledger = BatchLog(warehouse, APPEARANCE_LEDGER, appearances(events).schema)
-    careers = BucketedTable(warehouse, CAREER_STATS, _careers_from(ledger.read()).schema, "player_id", buckets)
+    careers = BucketedTable.by("player_id", warehouse, CAREER_STATS, _careers_from(ledger.read()).schema, buckets)
     if not careers.mark.read_text():
         ledger.start_over(appearances(events.where(~_loaded_after(last_run - _TICK))))
         careers.overwrite(_careers_from(ledger.read()))
@@ -71,8 +71,8 @@ def refresh_career_stats(
     data_dir: str,
     warehouse_dir: str | None = None,
     last_run: str = "2024-07-01 00:00",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = MIN_BUCKETS,
 ) -> DataFrame:
     """Bring ``silver.player_career_stats`` up to date, touching only players with new events."""
     warehouse = Warehouse(spark, warehouse_dir)
-    return refresh_careers(warehouse, EVENTS.read(spark, data_dir), datetime.fromisoformat(last_run), buckets)
+    return refresh_careers(warehouse, read_events(spark, data_dir), datetime.fromisoformat(last_run), buckets)

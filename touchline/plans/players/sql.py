@@ -75,6 +75,69 @@ SELECT player_id, max(player_name) AS player_name, count(DISTINCT match_id) AS t
 FROM match_events WHERE player_id IS NOT NULL GROUP BY player_id
 """
 
+_RECORDED = f"""{detailed()},
+recorded AS (
+    SELECT * FROM detailed JOIN (
+        FROM match_records QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY last_updated DESC) = 1
+    ) USING (match_id)
+    WHERE player_id IS NOT NULL
+)"""
+
+_ATTACKING_TOTALS = f"""
+       count(DISTINCT match_id) AS matches, count(*) FILTER (is_shot) AS shots, count(*) FILTER (is_goal) AS goals,
+       coalesce(fsum(shot_xg), 0) AS xg, count(*) FILTER ({_IS_ASSIST}) AS assists,
+       goals / matches AS goals_per_match"""
+
+CAREER_SPLITS = f"""
+WITH {_RECORDED}
+SELECT player_id, competition_id, IF(team_id = home_team_id, 'home', 'away') AS venue, {_ATTACKING_TOTALS}
+FROM recorded WHERE team_id IN (home_team_id, away_team_id)
+GROUP BY GROUPING SETS ((player_id, competition_id), (player_id, venue))
+"""
+
+RECENT_FORM = f"""
+WITH {_RECORDED},
+aged AS (
+    SELECT *, dense_rank() OVER (PARTITION BY player_id ORDER BY match_date DESC, match_id DESC) AS age
+    FROM recorded
+)
+SELECT player_id, span, min(match_date) AS first_match_date, max(match_date) AS last_match_date, {_ATTACKING_TOTALS}
+FROM (SELECT *, unnest([5, 10]) AS span FROM aged) WHERE age <= span GROUP BY player_id, span
+"""
+
+DEFENSIVE_ACTIONS = """
+SELECT player_id, max(player_name) AS player_name, count(DISTINCT match_id) AS total_matches,
+       count(*) FILTER (event_type_name = 'Duel') AS duels,
+       count(*) FILTER (event_type_name = 'Interception') AS interceptions,
+       count(*) FILTER (event_type_name = 'Clearance') AS clearances,
+       count(*) FILTER (event_type_name = 'Block') AS blocks,
+       count(*) FILTER (event_type_name = 'Ball Recovery') AS recoveries,
+       (duels + interceptions + clearances + blocks + recoveries) / total_matches AS actions_per_match
+FROM match_events WHERE player_id IS NOT NULL GROUP BY player_id
+"""
+
+GOALKEEPING = f"""
+WITH {detailed()},
+starts AS (
+    SELECT match_id, team_id, player_id, max(player_name) AS player_name
+    FROM (SELECT *, json_extract({valid_json("positions_json")}, '$[0]') AS opening FROM match_lineups)
+    WHERE {json_text("position", "opening")} = 'Goalkeeper' AND {json_text("from", "opening")} = '00:00'
+    GROUP BY ALL
+),
+kept AS (
+    SELECT starts.*, count(*) FILTER (faced) AS on_target, count(*) FILTER (faced AND is_goal) AS conceded,
+           coalesce(fsum(shot_xg) FILTER (faced), 0) AS xg
+    FROM starts JOIN detailed e USING (match_id),
+         LATERAL (SELECT e.team_id != starts.team_id AND match_period <= 4 AND outcome IN ('Goal', 'Saved') AS faced)
+    GROUP BY ALL
+)
+SELECT player_id, max(player_name) AS player_name, count(*) AS starts,
+       count(*) FILTER (conceded = 0) AS clean_sheets, sum(on_target - conceded)::BIGINT AS saves,
+       sum(conceded)::BIGINT AS goals_conceded, 100 * saves / nullif(sum(on_target), 0) AS save_pct,
+       fsum(xg) - goals_conceded AS xg_prevented
+FROM kept GROUP BY player_id
+"""
+
 SCORER_BOARDS = f"""
 WITH {_CAREERS},
 entries AS (

@@ -13,7 +13,7 @@ from touchline.functions.clock import utc_now
 from touchline.plans.teams.head_to_head import H2H_RECORDS, PAIR, head_to_head
 from touchline.plans.teams.results import played_matches, team_results
 from touchline.registry import entry_point
-from touchline.sources.partitioned import DEFAULT_BUCKETS, BucketedTable
+from touchline.sources.partitioned import MIN_BUCKETS, BucketedTable
 from touchline.sources.storage import materialize
 from touchline.sources.tables import RECORDS
 from touchline.sources.warehouse import Warehouse
@@ -52,7 +52,7 @@ def refresh_pairs(warehouse: Warehouse, records: DataFrame, last_run: str, bucke
     version = F.col("last_updated")
     as_of_last_run = head_to_head(team_results(played_matches(records.where(version < last_run))))
     initial = as_of_last_run.withColumn("last_updated", utc_now())
-    table = BucketedTable(warehouse, H2H_RECORDS, initial.schema, "team_a_id", buckets)
+    table = BucketedTable.by("team_a_id", warehouse, H2H_RECORDS, initial.schema, buckets)
     if not table.mark.read_text():
         table.overwrite(initial)
         table.mark.write_text(last_run)
@@ -76,7 +76,7 @@ def refresh_h2h_records(
     data_dir: str,
     warehouse_dir: str | None = None,
     last_run: str = "2024-07-01",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = MIN_BUCKETS,
 ) -> DataFrame:
     """Bring ``silver.h2h_records`` up to date, touching only pairs whose matches have new records."""
     return refresh_pairs(Warehouse(spark, warehouse_dir), RECORDS.read(spark, data_dir), last_run, buckets)

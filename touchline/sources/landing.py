@@ -16,7 +16,7 @@ from touchline.functions.clock import as_utc
 from touchline.sources.storage import Location
 from touchline.sources.tables import SourceTable, stream_reader
 
-_PACKED_SCHEMA = "file_path string, body string, landed_at timestamp_ntz"
+PACKED_SCHEMA = "file_path string, body string, landed_at timestamp_ntz"
 _LOOSE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -29,7 +29,7 @@ class LandedFiles:
 
     @property
     def _packed(self) -> SourceTable:
-        return SourceTable(self.name, _PACKED_SCHEMA)
+        return SourceTable(self.name, PACKED_SCHEMA)
 
     def _is_packed(self, spark: SparkSession, data_dir: str) -> bool:
         return self._packed.locate(spark, data_dir).exists()
@@ -38,12 +38,18 @@ class LandedFiles:
         packed = self._packed.locate(spark, data_dir)
         return packed if packed.exists() else Location(spark, f"{data_dir}/{self.folder}")
 
+    def size(self, spark: SparkSession, data_dir: str) -> int:
+        """The stored bytes of all files."""
+        return self.locate(spark, data_dir).size()
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The files that are there now."""
         if self._is_packed(spark, data_dir):
             return _with_size(self._packed.read(spark, data_dir))
         return self._loose(spark, spark.read, data_dir)
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        """The files as they land. In a packed table, ``files_per_batch`` counts its Parquet files."""
         if self._is_packed(spark, data_dir):
             return _with_size(self._packed.stream(spark, data_dir, files_per_batch))
         return self._loose(spark, stream_reader(spark, _LOOSE_SCHEMA, files_per_batch), data_dir)

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.sources.storage import Location
+from touchline.sources.storage import Location, partitions_for
 from touchline.sources.warehouse import Table, Warehouse
 
-DEFAULT_BUCKETS = 8
+MIN_BUCKETS = 8
 # More folders than this slow down listing by more than smaller buckets save.
 MAX_BUCKETS = 16384
 
 
+def buckets_for(size: int, at_least: int = MIN_BUCKETS) -> int:
+    """How many buckets suit a table of about ``size`` bytes."""
+    return min(partitions_for(size, at_least), MAX_BUCKETS)
+
+
 class _PartitionedTable:
     """A table with one folder per value of an integer column."""
 
@@ -33,13 +38,14 @@ class _PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows, without the partition column."""
-        return self._scan([self.folder.path] if self.folder.exists() else [])
+        return self._scan([self.folder] if self.folder.exists() else [])
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths).drop(self.partition_column)
+    def _scan(self, folders: Sequence[Location]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*(folder.path for folder in folders)).drop(self.partition_column)
 
-    def _partition_path(self, value: int) -> str:
-        return f"{self.folder.path}/{self.partition_column}={value}"
+    def _partition(self, value: int) -> Location:
+        return self.folder / f"{self.partition_column}={value}"
 
     def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
@@ -58,10 +64,10 @@ class BatchLog(_PartitionedTable):
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and return it as read back."""
-        path = self._partition_path(batch_id)
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(path)
+        folder = self._partition(batch_id)
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(folder.path)
         self._announce([batch_id])
-        return self._scan([path])
+        return self._scan([folder])
 
     def start_over(self, rows: DataFrame) -> None:
         """Replace the whole log by ``rows``, as batch 0."""
@@ -70,44 +76,83 @@ class BatchLog(_PartitionedTable):
         self.spark.catalog.recoverPartitions(self.table.name)
 
 
+class Bucketing:
+    """Which bucket holds which key: by its hash, one of ``count`` open buckets.
+
+    The count is fixed on first use and read from ``folder`` from then on. A table that keeps
+    growing closes its open buckets now and then. Their keys are listed and stay where they are,
+    and new keys go to ``count`` new buckets, so changing a recent key never rewrites old history.
+    """
+
+    def __init__(self, folder: Location, key: str, count: int):
+        stored_count = folder / "count"
+        if not stored_count.read_text():
+            stored_count.write_text(str(count))
+        self.key = key
+        self.count = int(stored_count.read_text())
+        self._lists = folder / "closed"
+        lists = (self._lists / name for name in self._lists.child_names())
+        self._closed = [keys.path for keys in lists if (keys / "_SUCCESS").exists()]
+
+    @property
+    def open_buckets(self) -> range:
+        first = len(self._closed) * self.count
+        return range(first, first + self.count)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``bucket``."""
+        by_hash = F.pmod(F.xxhash64(self.key), self.count) + self.open_buckets.start
+        if not self._closed:
+            return rows.withColumn("bucket", by_hash)
+        schema = StructType([rows.schema[self.key]]).add("bucket", "long")
+        listed = rows.sparkSession.read.schema(schema).parquet(*self._closed)
+        return rows.join(listed, self.key, "left").select(*rows.columns, F.coalesce("bucket", by_hash).alias("bucket"))
+
+    def close(self, rows: DataFrame) -> None:
+        """Close the open buckets, which hold ``rows``."""
+        keys = self._lists / str(len(self._closed))
+        self.assign(rows.select(self.key).distinct()).write.mode("overwrite").parquet(keys.path)
+        self._closed.append(keys.path)
+
+
 class BucketedTable(_PartitionedTable):
-    """A table split by a hash of ``key``, so that changing a key rewrites one bucket of many.
+    """A table split by a key, so that changing a key rewrites one bucket of many.
 
-    The number of buckets is fixed when the table is first opened and read from its state
-    folder from then on. There must be one writer at a time.
+    There must be one writer at a time.
     """
 
     partition_column = "bucket"
 
-    def __init__(self, warehouse: Warehouse, table: Table, schema: StructType, key: str, buckets: int):
+    def __init__(self, warehouse: Warehouse, table: Table, schema: StructType, bucketing: Bucketing):
         super().__init__(warehouse, table, schema)
-        state = warehouse.state(table)
-        layout = state / "buckets"
-        if not layout.read_text():
-            layout.write_text(str(min(buckets, MAX_BUCKETS)))
-        self.key = key
-        self.buckets = int(layout.read_text())
-        self._staged = state / "staged"
-        self._pending = state / "pending"
+        self.bucketing = bucketing
+        self._staged = warehouse.state(table) / "staged"
+        self._pending = warehouse.state(table) / "pending"
         if unfinished := self._pending.read_text():
             self._publish([int(bucket) for bucket in unfinished.split()])
 
+    @classmethod
+    def by(cls, key: str, warehouse: Warehouse, table: Table, schema: StructType, buckets: int) -> BucketedTable:
+        """Open a table that is split by ``key``; ``buckets`` counts only the first time."""
+        return cls(warehouse, table, schema, Bucketing(warehouse.state(table) / "buckets", key, buckets))
+
+    def companion(self, table: Table, schema: StructType) -> BucketedTable:
+        """Open another table that puts every key into the same bucket as this one."""
+        return BucketedTable(self.warehouse, table, schema, self.bucketing)
+
     @property
     def mark(self) -> Location:
         """Where an incremental job notes how far it got; replacing the table clears the note."""
         return self.folder / "_mark"
 
-    def companion(self, table: Table, schema: StructType) -> BucketedTable:
-        """Open another table that puts every key into the same bucket as this one."""
-        return BucketedTable(self.warehouse, table, schema, self.key, self.buckets)
-
     def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that hold the keys of ``rows``: at most ``MAX_BUCKETS`` numbers."""
-        return sorted(row[0] for row in rows.select(self._bucket()).distinct().collect())
+        """The numbers of the buckets that hold the keys of ``rows``."""
+        buckets = self.bucketing.assign(rows.select(self.bucketing.key)).select("bucket").distinct()
+        return sorted(row.bucket for row in buckets.collect())
 
     def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
         """The rows of some buckets; the other folders are not even listed."""
-        return self._scan([folder.path for folder in self._stored(buckets)])
+        return self._scan(self._stored(buckets))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows that match ``keys``, which has the bucket key among its columns."""
@@ -137,7 +182,7 @@ class BucketedTable(_PartitionedTable):
         the table after such a stop finishes the overwrite from the staged copy.
         """
         stored = self._stored(buckets)
-        rows = change(self._scan([folder.path for folder in stored]))
+        rows = change(self._scan(stored))
         if not stored:
             self.write_buckets(buckets, rows)
             return
@@ -145,27 +190,32 @@ class BucketedTable(_PartitionedTable):
         self._pending.write_text(" ".join(map(str, buckets)))
         self._publish(buckets)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the stored rows that match ``keys`` and insert ``rows``, which match them too."""
-        self.rewrite(
-            self.buckets_of(keys),
-            lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows),
-        )
+    def replace(self, keys: DataFrame, rows: DataFrame) -> list[int]:
+        """Delete the stored rows that match ``keys`` and insert ``rows``, which match them too.
+
+        Returns the buckets that were rewritten.
+        """
+        buckets = self.buckets_of(keys)
+        self.rewrite(buckets, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows))
+        return buckets
+
+    def close_if_full(self, written: Sequence[int], max_bytes: int) -> None:
+        """Send new keys to new buckets from now on if an open one among ``written`` is over ``max_bytes``."""
+        open_buckets = self.bucketing.open_buckets
+        grown = self._stored([bucket for bucket in written if bucket in open_buckets])
+        if any(folder.size() > max_bytes for folder in grown):
+            self.bucketing.close(self.read_buckets(open_buckets))
 
     def _publish(self, buckets: Sequence[int]) -> None:
-        self.write_buckets(buckets, self._scan([self._staged.path]))
+        self.write_buckets(buckets, self._scan([self._staged]))
         self._pending.write_text("")
 
-    def _bucket(self) -> Column:
-        return F.expr(f"pmod(xxhash64({self.key}), {self.buckets}) AS {self.partition_column}")
-
     def _stored(self, buckets: Sequence[int]) -> list[Location]:
         if not self.folder.exists():
             return []
-        folders = (Location(self.spark, self._partition_path(bucket)) for bucket in buckets)
-        return [folder for folder in folders if folder.exists()]
+        return [folder for folder in map(self._partition, buckets) if folder.exists()]
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Unlike repartitioning, rebalancing spreads the bucket of a hot key over several tasks.
-        spread = rows.select(*self.schema.names, self._bucket()).hint("rebalance", self.partition_column)
-        self._save(spread.sortWithinPartitions(self.partition_column, self.key), overwrite_mode)
+        spread = self.bucketing.assign(rows.select(*self.schema.names)).hint("rebalance", "bucket")
+        self._save(spread.sortWithinPartitions("bucket", self.bucketing.key), overwrite_mode)

@@ -10,22 +10,33 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from touchline.sources.storage import Location
 
+SMALL_INPUT_BYTES = 16 * 1024 * 1024
+MIN_PARSE_TASK_BYTES = 64 * 1024
 
-def stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+
+def stream_reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
     """A reader of new files, oldest first; without a limit, one batch takes all that wait."""
     reader = spark.readStream.schema(schema)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-@dataclass(frozen=True)
-class SourceTable:
-    """A Parquet input with a declared schema, which spares Spark a job to infer it.
+def spread_if_small(rows: DataFrame, stored_bytes: int, key: str) -> DataFrame:
+    """Share a small input between the cores before its JSON is parsed.
 
-    Bronze tables keep rows whose ``required`` columns could not be read; jobs never see those.
+    A few megabytes of Parquet make one task, yet hold seconds of parsing. Anything larger has
+    enough splits of its own and is parsed where it is read, without a shuffle.
     """
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, stored_bytes // MIN_PARSE_TASK_BYTES)
+    return rows.repartition(tasks, key) if tasks > 1 and stored_bytes < SMALL_INPUT_BYTES else rows
+
+
+@dataclass(frozen=True)
+class SourceTable:
+    """A Parquet input with a declared schema, which spares Spark a job to infer it."""
 
     name: str
     schema: str
@@ -40,13 +51,24 @@ class SourceTable:
                 return in_warehouse
         return location
 
+    def size(self, spark: SparkSession, data_dir: str) -> int:
+        """The table's stored bytes."""
+        return self.locate(spark, data_dir).size()
+
     def usable(self, rows: DataFrame) -> DataFrame:
+        """Leave out the rows that bronze keeps although a ``required`` column could not be read."""
         return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in self.required) or "true")
 
+    def read_all(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Every stored row."""
+        return spark.read.schema(self.schema).parquet(self.locate(spark, data_dir).path)
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return self.usable(spark.read.schema(self.schema).parquet(self.locate(spark, data_dir).path))
+        """The usable rows."""
+        return self.usable(self.read_all(spark, data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of the table's files as they appear."""
         location = self.locate(spark, data_dir)
         # A stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{data_dir}/{{{self.name}.parquet}}" if location.is_file() else location.path
@@ -101,3 +123,8 @@ LIVE_FEED = SourceTable(
 )
 
 LEAGUES = SourceTable("league_teams", "team_id bigint, team_name string, league string, league_order int")
+
+
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived events, for a job that looks into their payloads."""
+    return spread_if_small(EVENTS.read(spark, data_dir), EVENTS.size(spark, data_dir), "match_id")

@@ -48,7 +48,7 @@ def track_current_events(
     ``prepare`` filters and parses deliveries on the stream. ``enrich`` is for joins: it runs on
     each batch, where adaptive execution can split a hot key.
     """
-    prepared = prepare(deliveries)
+    prepared = prepare(job.spread(deliveries, "event_id"))
     events = job.bucketed(table, enrich(prepared).schema)
     no_events = events.read_buckets([])
     tables = {view: events.companion(view, derive(no_events).schema) for view, derive in views.items()}
@@ -62,6 +62,7 @@ def track_current_events(
         touched = events.read_buckets(buckets)
         updates = [partial(tables[view].write_buckets, buckets, derive(touched)) for view, derive in views.items()]
         run_concurrently(job.spark, updates)
+        events.close_if_full(buckets, job.options.bucket_bytes)
 
     job.each_batch(table, prepared.unionByName(past_matches, allowMissingColumns=True), merge, "update")
     return {table: events, **tables}

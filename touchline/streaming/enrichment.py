@@ -16,7 +16,7 @@ from touchline.plans.teams.results import current_matches, read_results
 from touchline.registry import entry_point
 from touchline.session import run_concurrently
 from touchline.sources.storage import materialize
-from touchline.sources.tables import EVENTS, LINEUPS, LIVE_FEED, RECORDS
+from touchline.sources.tables import LINEUPS, LIVE_FEED, RECORDS, read_events
 from touchline.sources.warehouse import Table, Warehouse
 from touchline.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 
@@ -29,7 +29,7 @@ CAREER_FIGURES = ["total_goals", "total_shots", "total_xg", "avg_xg_per_shot", "
 def stored_careers(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """The warehouse's career table, built from the archive first if it is missing."""
     return warehouse.read_or(
-        CAREER_STATS, lambda: write_careers(warehouse, EVENTS.read(warehouse.spark, data_dir))
+        CAREER_STATS, lambda: write_careers(warehouse, read_events(warehouse.spark, data_dir))
     )
 
 
@@ -100,7 +100,7 @@ def stream_context_enrichment(
     def matchups() -> DataFrame:
         return warehouse.read_or(
             PLAYER_VS_TEAM,
-            lambda: write_matchups(warehouse, EVENTS.read(spark, data_dir), LINEUPS.read(spark, data_dir)),
+            lambda: write_matchups(warehouse, read_events(spark, data_dir), LINEUPS.read(spark, data_dir)),
         )
 
     history = run_concurrently(spark, [matches, form, matchups])

@@ -9,6 +9,7 @@ from touchline.functions.clock import utc_now
 from touchline.functions.parsing import (
     evaluated_once,
     fields_of,
+    is_object,
     json_kind,
     parse_json,
     string_at,
@@ -56,7 +57,7 @@ def captured_lines(lines: DataFrame) -> DataFrame:
     return with_document(lines, "raw_line").select(
         "file_path",
         "raw_line",
-        fields_of("document", "string").isNull().alias("is_malformed"),
+        (~is_object("document")).alias("is_malformed"),
         string_at("document", "$.event_id").alias("event_id"),
         string_at("document", "$.event_type_name").alias("event_type_name"),
         fields_of("document", "string").alias("fields"),
@@ -87,7 +88,8 @@ def field_tallies(lines: DataFrame) -> DataFrame:
         .groupBy("field_name", json_kind("value").alias("json_kind"), "file_path", "landed_at")
         .agg(F.count("*").alias("n_lines"))
     )
-    return _summed(per_file.selectExpr("*", "1 AS n_files", "landed_at AS first_landed_at", "landed_at AS last_landed_at"))
+    of_one_file = ["1 AS n_files", "landed_at AS first_landed_at", "landed_at AS last_landed_at"]
+    return _summed(per_file.selectExpr("*", *of_one_file))
 
 
 def _summed(tallies: DataFrame) -> DataFrame:
@@ -99,9 +101,13 @@ def _summed(tallies: DataFrame) -> DataFrame:
     )
 
 
+def _new_lines(job: StreamJob) -> DataFrame:
+    return feed_lines(job.spread(job.input, "file_path"))
+
+
 def _record_fields(job: StreamJob, table: Table) -> BatchLog:
     """Start logging each batch's field tallies. A file arrives in one batch, so they add up."""
-    lines = feed_lines(job.input)
+    lines = _new_lines(job)
     tallies = BatchLog(job.warehouse, table, field_tallies(lines).schema)
     job.each_batch(table, lines, lambda batch, batch_id: tallies.write(field_tallies(batch), batch_id))
     return tallies
@@ -114,7 +120,7 @@ def stream_bronze_ingest(
     """Capture every line of newly landed feed files in bronze, and keep a record of their schema."""
     job = StreamJob(spark, FEED_FILES, data_dir, warehouse_dir, options)
     _record_fields(job, FEED_LINE_SCHEMA)
-    lines = captured_lines(feed_lines(job.input)).withColumn("ingested_at", utc_now())
+    lines = captured_lines(_new_lines(job)).withColumn("ingested_at", utc_now())
     return job.run_into(FEED_LINES, lines).drop("fields", "ingested_at")
 
 
@@ -124,7 +130,7 @@ def stream_pitch_events(
 ) -> DataFrame:
     """Stream feed files into a typed table of pitch events."""
     job = StreamJob(spark, FEED_FILES, data_dir, warehouse_dir, options)
-    events = typed_events(feed_lines(job.input)).withColumn("ingested_at", utc_now())
+    events = typed_events(_new_lines(job)).withColumn("ingested_at", utc_now())
     return job.run_into(FEED_PITCH_EVENTS, pitch_events(events)).drop("ingested_at")
 
 

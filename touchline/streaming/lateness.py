@@ -12,8 +12,8 @@ from touchline.functions.events import with_shot_details
 from touchline.operators.sequences import maxima_before
 from touchline.registry import entry_point
 from touchline.session import cached
-from touchline.sources.partitioned import DEFAULT_BUCKETS, BucketedTable
-from touchline.sources.storage import materialize, partitions_for
+from touchline.sources.partitioned import BucketedTable, buckets_for
+from touchline.sources.storage import materialize
 from touchline.sources.tables import LIVE_FEED
 from touchline.sources.warehouse import Table, Warehouse
 from touchline.streaming.deliveries import current_events
@@ -61,6 +61,9 @@ def watermarked_counts(feed: DataFrame) -> DataFrame:
     """
     delay = f"{ALLOWED_LATENESS_MINUTES + 1} minutes"
     seen = _timely_sightings(feed).withColumn("clock", as_instant("window_start")).withWatermark("clock", delay)
+    # A stream drops duplicates only after the shuffle. Doing so per input task first keeps a flood
+    # of retries of one event away from any single task.
+    seen = seen.withColumn("task", F.spark_partition_id()).dropDuplicates().drop("task")
     arrivals = (
         feed.select(as_instant("ingestion_ts").alias("clock"), F.expr(f"{_IS_LATE} AS is_late"))
         .observe("lateness", F.count_if("is_late").alias("dropped_rows"))
@@ -82,7 +85,8 @@ def stream_watermarked_windows(
 
     def store(changed: DataFrame, _: int) -> None:
         with cached(changed):
-            table.replace(changed.select(*MINUTE), changed)
+            buckets = table.replace(changed.select(*MINUTE), changed)
+        table.close_if_full(buckets, options.bucket_bytes)
 
     job.each_batch(MINUTE_COUNTS, counts, store, "update")
     job.wait()
@@ -100,8 +104,8 @@ def reconcile_recent_match_state(
     warehouse = Warehouse(spark, warehouse_dir)
     feed = LIVE_FEED.read(spark, data_dir)
     as_streamed = minute_counts(_timely_sightings(feed))
-    buckets = partitions_for(LIVE_FEED.locate(spark, data_dir).size(), DEFAULT_BUCKETS)
-    table = BucketedTable(warehouse, MINUTE_COUNTS, as_streamed.schema, "match_id", buckets)
+    buckets = buckets_for(LIVE_FEED.size(spark, data_dir))
+    table = BucketedTable.by("match_id", warehouse, MINUTE_COUNTS, as_streamed.schema, buckets)
     if not warehouse.has(MINUTE_COUNTS) and not warehouse.checkpoint(MINUTE_COUNTS).exists():
         table.overwrite(as_streamed)
 

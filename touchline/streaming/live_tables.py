@@ -65,8 +65,8 @@ def stream_live_match_tables(
         # A catch-up run sees only what is there when it starts, so bronze must be complete first.
         job.wait()
 
-    bronze = stream_reader(spark, arrivals.schema, options.files_per_batch).parquet(job.warehouse.path(BRONZE))
-    job.append(QUARANTINE, quarantined(with_verdict(bronze)))
+    bronze = stream_reader(spark, arrivals.schema, options.batch_limit).parquet(job.warehouse.path(BRONZE))
+    job.append(QUARANTINE, quarantined(with_verdict(job.spread(bronze, "event_id"))))
     tables = track_current_events(
         job,
         bronze,

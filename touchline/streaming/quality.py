@@ -37,7 +37,8 @@ def with_verdict(deliveries: DataFrame) -> DataFrame:
     return (
         with_document(deliveries, "raw_json")
         .withColumn("sent_xg", to_number(F.try_variant_get("document", "$.shot.xg", "string")))
-        .selectExpr(*deliveries.columns, f"array_compact(array({broken})) AS broken_rules", f"coalesce({broken}) AS reason")
+        .withColumn("broken_rules", F.expr(f"array_compact(array({broken}))"))
+        .selectExpr(*deliveries.columns, "broken_rules", f"coalesce({broken}) AS reason")
     )
 
 
@@ -86,7 +87,7 @@ def stream_quarantine_events(
 ) -> DataFrame:
     """Send each delivery to the accepted or the quarantine table; return where each went and why."""
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
-    judged = with_verdict(job.input)
+    judged = with_verdict(job.spread(job.input, "event_id"))
     routes = {ACCEPTED: accepted, QUARANTINED: quarantined, RULE_COUNTS: rule_counts}
     logs = {table: BatchLog(job.warehouse, table, route(judged).schema) for table, route in routes.items()}
 
@@ -110,7 +111,7 @@ def stream_health_metrics(
 ) -> DataFrame:
     """Keep a table of the feed's throughput, quality and latency per hour."""
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
-    health = hourly_health(job.input)
+    health = hourly_health(job.spread(job.input, "event_id"))
     # A year has 8,760 hours, so every batch can simply rewrite all of them.
     job.each_batch(FEED_HEALTH, health, lambda hours, _: job.warehouse.replace(FEED_HEALTH, hours), "complete")
     job.wait()

@@ -12,31 +12,45 @@ from pyspark.sql.types import StructType
 
 from touchline.session import session_setting
 from touchline.sources.landing import LandedFiles
-from touchline.sources.partitioned import DEFAULT_BUCKETS, MAX_BUCKETS, BucketedTable
-from touchline.sources.storage import partitions_for
-from touchline.sources.tables import SourceTable
+from touchline.sources.partitioned import BucketedTable, buckets_for
+from touchline.sources.tables import SourceTable, spread_if_small
 from touchline.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+LIVE_FILES_PER_BATCH = 10
+
 
 @dataclass(frozen=True)
 class StreamOptions:
     """How a streaming job runs. None of this changes what it computes.
 
-    ``files_per_batch`` limits a micro-batch. With an ``interval`` the job keeps polling for new
-    files; without one it works off those that are there and stops. ``partitions`` is the number
-    of state partitions and table buckets: it is fixed on the first start and by default follows
-    the size of the waiting input.
+    Attributes:
+        interval: How often a live job looks for new files. Without it, the job catches up: it
+            works off the files that are there and stops.
+        files_per_batch: The most files that one micro-batch takes. By default a live job takes
+            10, and one that catches up takes all.
+        partitions: The number of state partitions and open table buckets. It is fixed on the
+            first start and by default follows the size of the waiting input.
+        bucket_megabytes: The size at which buckets stop taking new matches. It bounds what a
+            batch rewrites per live match, however long the table's history is.
     """
 
-    files_per_batch: int | None = None
     interval: str | None = None
+    files_per_batch: int | None = None
     partitions: int | None = None
+    bucket_megabytes: int = 32
+
+    @property
+    def batch_limit(self) -> int | None:
+        return self.files_per_batch or (LIVE_FILES_PER_BATCH if self.interval else None)
+
+    @property
+    def bucket_bytes(self) -> int:
+        return self.bucket_megabytes * 1024 * 1024
 
 
 CATCH_UP = StreamOptions()
-LIVE = StreamOptions(files_per_batch=10, interval="5 seconds", partitions=256)
 
 
 class StreamJob:
@@ -56,16 +70,19 @@ class StreamJob:
         self.spark = spark
         self.options = options
         self.warehouse = Warehouse(spark, warehouse_dir)
-        self.input = source.stream(spark, data_dir, options.files_per_batch)
-        self.partitions = options.partitions or min(
-            partitions_for(source.locate(spark, data_dir).size(), DEFAULT_BUCKETS), MAX_BUCKETS
-        )
+        self.input = source.stream(spark, data_dir, options.batch_limit)
+        self._input_bytes = source.size(spark, data_dir)
+        self.partitions = options.partitions or buckets_for(self._input_bytes)
         self._running: dict[Table, StreamingQuery] = {}
         self._reported: dict[Table, int] = {}
 
+    def spread(self, rows: DataFrame, key: str) -> DataFrame:
+        """Share the rows of a small catch-up run between the cores; a live run's size is not known."""
+        return rows if self.options.interval else spread_if_small(rows, self._input_bytes, key)
+
     def bucketed(self, table: Table, schema: StructType) -> BucketedTable:
         """Open a table that is bucketed by match, so that a batch rewrites only the live matches' part."""
-        return BucketedTable(self.warehouse, table, schema, "match_id", self.partitions)
+        return BucketedTable.by("match_id", self.warehouse, table, schema, self.partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Start appending a stream to a table; Spark's file sink commits each batch exactly once."""
