@@ -58,7 +58,7 @@ def test_the_card_and_a_validation_agree_with_the_training_run(spark, sample_dir
     card = training.latest_model(spark, sample_dir, model_dir).card
     report = evaluation.validate_win_probability(spark, sample_dir, model_dir).toPandas()
 
-    assert card["features"] == list(FEATURES)
+    assert list(card["features"]) == list(FEATURES)
     assert card["samples"] == trained.split.value_counts().to_dict()
     assert card["class_balance"] == trained.final_outcome.value_counts().to_dict()
     assert [card["test_accuracy"], *report.accuracy] == pytest.approx([accuracy(tested)] * 4)

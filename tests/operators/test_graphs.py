@@ -21,7 +21,9 @@ def count_all_shortest_paths(links):
     return scores
 
 
-def test_betweenness_equals_a_count_of_all_shortest_paths(spark):
+@pytest.mark.parametrize("links_per_task", [5, 1000])
+def test_betweenness_equals_a_count_of_all_shortest_paths(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr("touchline.operators.graphs.LINKS_PER_TASK", links_per_task)
     draw = random.Random(5)
     graphs = [draw.sample(list(itertools.permutations(range(9), 2)), size) for size in (1, 8, 15, 25, 72)]
     graphs.append([(node, (node + 1) % 70) for node in range(70)])

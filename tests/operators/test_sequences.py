@@ -7,7 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparison import assert_same_rows
-from touchline.operators.sequences import maxima_before, runs, sums_before, trailing_items
+from touchline.operators.sequences import maxima_before, numbered, runs, sums_before, trailing_items
+from touchline.session import session_setting
+
+
+@pytest.fixture(autouse=True)
+def many_blocks(spark):
+    """Keep Spark from merging these few rows into a single block."""
+    with (
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        session_setting(spark, "spark.sql.shuffle.partitions", "30"),
+    ):
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -26,13 +37,13 @@ def frame(spark, histories):
     return spark.createDataFrame(rows, "key int, day int, position int, label string")
 
 
-def test_runs_continue_across_days(frame, histories):
+def test_runs_continue_across_blocks(frame, histories):
     expected = []
     for key, history in histories.items():
         for label, run in groupby(history, key=lambda row: row[2]):
             rows = list(run)
-            expected.append((key, label, len(rows), rows[0][0], *rows[-1][:2]))
-    found = runs(frame, ["key"], "day", ["position"], "label").select("key", "label", "length", "first_day", "last.*")
+            expected.append((key, label, len(rows), *rows[0][:2], *rows[-1][:2]))
+    found = runs(frame, ["key"], ["day", "position"], "label").select("key", "label", "length", "first.*", "last.*")
     assert_same_rows(found.collect(), expected)
 
 
@@ -54,4 +65,8 @@ def test_scans_see_exactly_the_earlier_rows(frame, histories, scan, fold):
         for key, history in histories.items()
         for place, row in enumerate(history)
     ]
-    assert_same_rows(scan(frame, ["key"], F.col("day"), ["position"], {"before": "position"}).collect(), expected)
+    assert_same_rows(scan(frame, ["key"], ["day", "position"], {"before": "position"}).collect(), expected)
+
+
+def test_numbering_runs_through_all_blocks(spark):
+    assert sorted(numbered(spark.range(100), [F.desc("id")]).collect()) == [(n, 100 - n) for n in range(100)]

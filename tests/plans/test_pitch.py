@@ -1,5 +1,7 @@
 """The pitch jobs that SQL cannot state, against brute force and hand-made matches."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -21,6 +23,15 @@ def test_the_hub_is_the_passer_between_the_others(spark, make_data):
     ]
 
 
+def test_receivers_at_the_edge_of_a_grid_cell_and_at_equal_distances(spark):
+    places = [(2, "b", math.nextafter(15, 0), 5.0), (3, None, 60.0, 5.0), (4, "z", 60.0, 15.0), (5, "z", 65.0, 10.0)]
+    nodes = spark.createDataFrame(places, "player_id bigint, player_name string, mean_x double, mean_y double")
+    passes = spark.createDataFrame([(1, 20.0, 5.0), (2, 60.0, 10.0), (3, 60.0, None)], ["pass_no", "end_x", "end_y"])
+    network = ["*", "1L AS match_id", "1L AS team_id"]
+    found = passing.with_receivers(passes.selectExpr(*network, "1L AS player_id"), nodes.selectExpr(*network))
+    assert dict(found.select("pass_no", "receiver_id").collect()) == {1: 2, 2: 4, 3: None}
+
+
 def test_threat_is_the_limit_of_value_iteration(spark, data_dir):
     actions, goals, moves = np.zeros(96), np.zeros(96), np.zeros((96, 96))
     for start, end, is_goal in run_sql(data_dir, sql.BALL_ACTIONS)[1]:

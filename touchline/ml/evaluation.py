@@ -10,7 +10,7 @@ from touchline.ml.states import OUTCOMES, STATE, read_training_states
 from touchline.ml.store import SavedModel
 from touchline.ml.training import latest_model
 from touchline.operators.ranking import top_overall
-from touchline.operators.sequences import sums_before
+from touchline.operators.sequences import numbered, sums_before
 from touchline.plans.teams.results import played_matches
 from touchline.registry import entry_point
 from touchline.sources.storage import materialize
@@ -60,15 +60,15 @@ def probability_scores(predictions: DataFrame) -> DataFrame:
     """Per outcome, the ROC area, average precision and Brier score, and the log loss over all three.
 
     The two ranking measures need, for each probability, the states with a greater one. Those are
-    summed within narrow slices of probability, so no task sorts a whole outcome.
+    summed within ranges of probability, so no task sorts a whole outcome.
     """
-    levels = materialize(
+    levels = (
         _forecasts(predictions)
         .groupBy("outcome", "p")
         .agg(F.count_if("happened").alias("hits"), F.count_if(~F.col("happened")).alias("misses"))
     )
     above = {"hits_above": "hits", "misses_above": "misses"}
-    ranked = sums_before(levels, ["outcome"], F.expr("floor(-4096 * p)"), [F.desc("p")], above)
+    ranked = sums_before(levels, ["outcome"], [F.desc("p")], above)
     precision = "(hits_above + hits) / (hits_above + hits + misses_above + misses)"
     per_outcome = (
         ranked.unionByName(_outcomes(predictions.sparkSession), allowMissingColumns=True)
@@ -117,11 +117,9 @@ def feature_importances(saved: SavedModel) -> DataFrame:
 
 
 def newest_matches(played: DataFrame, one_in: int) -> DataFrame:
-    """The ids of the newest of every ``one_in`` matches, by date and then id; ``played`` is read thrice."""
-    dated = played.selectExpr("match_id", "match_date", "1 AS one")
-    total = dated.count()
-    numbered = sums_before(dated, [], F.col("match_date"), ["match_id"], {"older": "one"})
-    return numbered.where(F.col("older") >= total - total // one_in).select("match_id")
+    """The ids of the newest matches by date and then id: one in every ``one_in``, rounded down."""
+    ranked = numbered(played.select("match_id", "match_date"), [F.desc("match_date"), F.desc("match_id")])
+    return ranked.where(F.col("rank_no") <= played.count() // one_in).select("match_id")
 
 
 def _test_predictions(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
@@ -131,13 +129,20 @@ def _test_predictions(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 @entry_point
 def validate_win_probability(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Reload the win model and report its confusion matrix, precision and recall on its test states."""
+    """Reload the win model and report its confusion matrix, precision and recall on its test states.
+
+    There is one row per actual outcome, and a score whose divisor is zero is 0.
+    """
     return classification_report(_test_predictions(spark, data_dir, warehouse_dir))
 
 
 @entry_point
 def model_probability_scores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Score the win model's probabilities on its test states, per outcome."""
+    """Score the win model's probabilities on its test states, per outcome.
+
+    ROC area and average precision judge how well they rank states, and higher is better. The Brier
+    score and log loss judge how close they are, and lower is better.
+    """
     return probability_scores(_test_predictions(spark, data_dir, warehouse_dir))
 
 
@@ -145,13 +150,20 @@ def model_probability_scores(spark: SparkSession, data_dir: str, warehouse_dir:
 def model_calibration_curve(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, bins: int = 10
 ) -> DataFrame:
-    """Compare the win model's probabilities with how often each outcome happened in its test states."""
+    """Compare the win model's probabilities with how often each outcome happened in its test states.
+
+    In a well calibrated model ``observed_rate`` follows ``mean_predicted``. Both are null in an empty
+    bin.
+    """
     return calibration(_test_predictions(spark, data_dir, warehouse_dir), bins)
 
 
 @entry_point
 def model_feature_importance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rank the ten features by their weight in the win model."""
+    """Rank the ten features by their weight in the win model.
+
+    A weight is the feature's share of the improvement in fit that all splits bring.
+    """
     return feature_importances(latest_model(spark, data_dir, warehouse_dir))
 
 
@@ -164,7 +176,7 @@ def validate_on_unseen_matches(
     A split by state leaves minutes of every test match in the training data. This test shows
     what to expect of matches that have yet to be played.
     """
-    played = materialize(played_matches(RECORDS.read(spark, data_dir)).select("match_id", "match_date"))
+    played = played_matches(RECORDS.read(spark, data_dir))
     held_out = newest_matches(played, one_in).withColumn("is_held_out", F.lit(True))
     states = materialize(read_training_states(spark, data_dir).join(held_out, "match_id", "left"))
     model = WinModel.fit(states.where("is_held_out IS NULL"), boosting)

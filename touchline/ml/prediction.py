@@ -48,7 +48,10 @@ def example_states(spark: SparkSession) -> DataFrame:
 def win_probability_trajectories(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay every played match through the win model, minute by minute, and mark its turning point."""
+    """Replay every played match through the win model, minute by minute, and mark its turning point.
+
+    The turning point is the minute in which the home side's chance moved most.
+    """
     model = latest_model(spark, data_dir, warehouse_dir).model
     predictions = model.predict(read_training_states(spark, data_dir))
     return with_turning_points(predictions.select(*STATE, "current_score_diff", *PROBABILITIES))
@@ -58,7 +61,11 @@ def win_probability_trajectories(
 def predict_what_if_states(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, states: DataFrame | None = None
 ) -> DataFrame:
-    """Ask the win model about ``states``, rows of the ten features; by default about the example."""
+    """Ask the win model about ``states``, rows of the ten features; by default about the example.
+
+    The example is one state at every minute and score difference. A state gets the same answer alone as
+    among others.
+    """
     model = latest_model(spark, data_dir, warehouse_dir).model
     shown = ["match_minute", "current_score_diff"] if states is None else states.columns
     return model.predict(example_states(spark) if states is None else states).select(*shown, *PROBABILITIES)

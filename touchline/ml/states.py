@@ -76,8 +76,9 @@ def match_states(matches: DataFrame, incidents: DataFrame) -> DataFrame:
             F.expr("count_if(is_red_card) AS red_cards"),
         )
     )
+    # A shuffled join sizes its tasks by the incidents, which is what the many output rows follow.
     steps = matches.join(
-        minutes, F.expr("of_match = match_id AND team_id IN (home_team_id, away_team_id)"), "left"
+        minutes.hint("merge"), F.expr("of_match = match_id AND team_id IN (home_team_id, away_team_id)"), "left"
     ).selectExpr("*", "team_id = home_team_id AS is_home", "team_id = away_team_id AS is_away")
     in_order = Window.partitionBy("match_id").orderBy("at_minute", "team_id")
     running = {
@@ -139,14 +140,22 @@ def write_training_states(warehouse: Warehouse, records: DataFrame, events: Data
 def build_training_match_states(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild ``ml.training_match_states``: every played match at minutes 0 to 95, with its outcome."""
+    """Rebuild ``ml.training_match_states``: every played match at minutes 0 to 95, with its outcome.
+
+    The features are the score difference, each side's xG, shots and red cards so far, and its form
+    before the match day. A match without events has zeros. The outcome comes from the recorded score.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     return write_training_states(warehouse, RECORDS.read(spark, data_dir), read_events(spark, data_dir))
 
 
 @entry_point
 def training_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the training data: samples, mean score difference and mean xG per final outcome."""
+    """Check the training data: samples, mean score difference and mean xG per final outcome.
+
+    Home wins should show a positive mean difference and away wins a negative one; if not, labels and
+    events do not belong together.
+    """
     states = labelled_states(played_matches(RECORDS.read(spark, data_dir)), read_events(spark, data_dir))
     return states.groupBy("final_outcome").agg(
         F.count("*").alias("samples"),

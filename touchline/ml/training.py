@@ -72,7 +72,11 @@ def latest_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None)
 def train_win_probability(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, boosting: Boosting = Boosting()
 ) -> DataFrame:
-    """Train and save a new version of the win model; return every state with its split and probabilities."""
+    """Train and save a new version of the win model; return every state with its split and probabilities.
+
+    ``label`` is 0 for a home win, 1 for a draw and 2 for an away win. The version's card records the
+    parameters, class balance, null counts and test accuracy.
+    """
     states = _split_states(spark, data_dir)
     saved = train(states, ModelStore.for_data(spark, data_dir, warehouse_dir), boosting)
     return saved.model.predict(states).selectExpr(

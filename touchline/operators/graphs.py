@@ -1,4 +1,4 @@
-"""Measures on small graphs, many at a time: Spark builds and distributes them, numpy solves each."""
+"""Measures on graphs, many at a time: Spark builds and distributes them, numpy does the arithmetic."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+LINKS_PER_TASK = 4096
 _SOURCES_AT_ONCE = 64
 
 
@@ -16,22 +18,32 @@ def betweenness(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``links`` holds distinct pairs of ``source`` and ``target``; the result has the keys, ``node``
     and ``betweenness``. A task holds one graph's links at a time, and its memory is linear in them.
+    The searches of an unusually large graph, one from each node, are shared between several tasks.
     """
     key_types = ", ".join(f"{key} {links.schema[key].dataType.simpleString()}" for key in keys)
 
     def solve(graph: pa.Table) -> pa.Table:
         ends = np.concatenate([graph["source"].to_numpy(), graph["target"].to_numpy()])
         nodes, numbered = np.unique(ends, return_inverse=True)
-        scores = _path_shares(len(nodes), *np.split(numbered, 2))
+        starts = np.arange(graph["part"][0].as_py(), len(nodes), graph["parts"][0].as_py())
+        scores = _path_shares(len(nodes), *np.split(numbered, 2), starts)
         columns = {key: pa.repeat(graph[key][0], len(nodes)) for key in keys}
-        return pa.table({**columns, "node": nodes, "betweenness": scores})
+        return pa.table({**columns, "node": nodes, "share": scores})
 
-    graphs = links.select(*keys, "source", "target").groupBy(*keys)
-    return graphs.applyInArrow(solve, f"{key_types}, node bigint, betweenness double")
+    return (
+        links.select(*keys, "source", "target")
+        .withColumn("parts", F.ceil(F.count("*").over(Window.partitionBy(*keys)) / LINKS_PER_TASK))
+        .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        .repartition(*keys, "part")
+        .groupBy(*keys, "part")
+        .applyInArrow(solve, f"{key_types}, node bigint, share double")
+        .groupBy(*keys, "node")
+        .agg(F.sum("share").alias("betweenness"))
+    )
 
 
-def _path_shares(size: int, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
-    """Brandes' algorithm (2001), searching from a block of start nodes at once, one per column."""
+def _path_shares(size: int, tails: np.ndarray, heads: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Brandes' algorithm (2001) for the paths from ``starts``, a block of them at once, one per column."""
 
     def push(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         arrived = np.zeros_like(values)
@@ -39,8 +51,8 @@ def _path_shares(size: int, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
         return arrived
 
     scores = np.zeros(size)
-    for first in range(0, size, _SOURCES_AT_ONCE):
-        paths = np.eye(size, min(_SOURCES_AT_ONCE, size - first), -first)
+    for first in range(0, len(starts), _SOURCES_AT_ONCE):
+        paths = np.equal.outer(np.arange(size), starts[first : first + _SOURCES_AT_ONCE]).astype(float)
         levels = []
         frontier = paths
         while (frontier := push(frontier, tails, heads) * (paths == 0)).any():

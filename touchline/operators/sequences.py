@@ -1,8 +1,8 @@
 """Order-dependent figures over long histories.
 
 A plain window sends all rows of a key to one task, and one team can play a third of all
-matches. These operators first work within blocks of a key, such as a day, and then run a window
-over one short summary per block, so a task never sees more of a key than the calendar has days.
+matches. These operators first work within blocks of a history and then run a window over one
+short summary per block.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.ranking import Order, collect_ranked, top_per_group
+from touchline.sources.storage import materialize
 
 
 def trailing_items(
@@ -20,7 +21,8 @@ def trailing_items(
 ) -> DataFrame:
     """Per key and day, ``recent``: the last ``size`` items up to that day's end, newest first.
 
-    ``newest_first`` orders the rows within a day, and ``item`` is an SQL expression.
+    ``newest_first`` orders the rows within a day, and ``item`` is an SQL expression. The blocks
+    are days, so the window sees no more rows of a key than the calendar has days.
     """
     days = (
         top_per_group(frame, [*keys, day], newest_first, size)
@@ -32,63 +34,70 @@ def trailing_items(
     return days.select(*keys, day, recent.alias("recent"))
 
 
-def runs(frame: DataFrame, keys: Sequence[str], day: str, position: Sequence[str], label: str) -> DataFrame:
-    """Every unbroken run of one ``label`` in each key's history, ordered by day and position.
+def runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], label: str) -> DataFrame:
+    """Every unbroken run of one ``label`` in each key's history.
 
-    Returns the keys, the label, ``length``, ``first_day`` and ``last``, a struct of the day and
-    position of the run's last row. Only the first and the last run of a day can continue on
-    another day, so only those leave their day to be chained.
+    Returns the keys, the label, ``length``, and ``first`` and ``last``: the ``order`` columns of
+    the run's two ends. Only the first and the last run of a block can continue in another, so
+    only those leave their block to be chained.
     """
-    in_day = Window.partitionBy(*keys, day).orderBy(*position)
+    in_block = Window.partitionBy(*keys, "_block")
+    in_order = in_block.orderBy(*order)
+    place = F.struct(*order)
     pieces = (
-        frame.withColumn("_starts", ~F.lag(label).over(in_day).eqNullSafe(F.col(label)))
-        .withColumn("_piece", F.count_if("_starts").over(in_day))
-        .groupBy(*keys, day, "_piece", label)
-        .agg(F.count("*").alias("length"), F.max(F.struct(day, *position)).alias("last"))
-        .withColumn("_pieces", F.max("_piece").over(Window.partitionBy(*keys, day)))
-        .withColumn("_confined_to", F.expr(f"IF(_piece IN (1, _pieces), NULL, {day})"))
+        _in_blocks(frame.select(*keys, *order, label), keys, order)
+        .withColumn("_starts", ~F.lag(label).over(in_order).eqNullSafe(F.col(label)))
+        .withColumn("_piece", F.count_if("_starts").over(in_order))
+        .groupBy(*keys, "_block", "_piece", label)
+        .agg(F.count("*").alias("length"), F.min(place).alias("first"), F.max(place).alias("last"))
+        .withColumn("_pieces", F.max("_piece").over(in_block))
+        .withColumn("_confined_to", F.expr("IF(_piece IN (1, _pieces), NULL, _block)"))
     )
-    across_days = Window.partitionBy(*keys, "_confined_to").orderBy(day, "_piece")
+    across_blocks = Window.partitionBy(*keys, "_confined_to").orderBy("_block", "_piece")
     return (
-        pieces.withColumn("_previous", F.lag(label).over(across_days))
-        .withColumn("_run", F.expr(f"count_if(_piece > 1 OR NOT _previous <=> {label})").over(across_days))
+        pieces.withColumn("_previous", F.lag(label).over(across_blocks))
+        .withColumn("_run", F.expr(f"count_if(_piece > 1 OR NOT _previous <=> {label})").over(across_blocks))
         .groupBy(*keys, "_confined_to", "_run", label)
-        .agg(F.sum("length").alias("length"), F.min(day).alias("first_day"), F.max("last").alias("last"))
+        .agg(F.sum("length").alias("length"), F.min("first").alias("first"), F.max("last").alias("last"))
         .drop("_confined_to", "_run")
     )
 
 
-def sums_before(
-    frame: DataFrame, keys: Sequence[str], block: Column, order: Order, columns: Mapping[str, str]
-) -> DataFrame:
-    """Add, for each ``name: source`` in ``columns``, the sum over the key's earlier rows, or 0.
-
-    Rows are ordered by ``block``, which must take few values, and then by ``order``.
-    """
+def sums_before(frame: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, str]) -> DataFrame:
+    """Add, for each ``name: source`` in ``columns``, the sum over the key's earlier rows, or 0."""
 
     def add(left: Column, right: Column) -> Column:
         return F.zeroifnull(left) + F.zeroifnull(right)
 
-    return _scan(frame, keys, block, order, columns, F.sum, add)
+    return _scan(frame, keys, order, columns, F.sum, add)
 
 
-def maxima_before(
-    frame: DataFrame, keys: Sequence[str], block: Column, order: Order, columns: Mapping[str, str]
-) -> DataFrame:
+def maxima_before(frame: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, str]) -> DataFrame:
     """Like :func:`sums_before`, with the greatest earlier value, or null."""
-    return _scan(frame, keys, block, order, columns, F.max, F.greatest)
+    return _scan(frame, keys, order, columns, F.max, F.greatest)
+
+
+def numbered(frame: DataFrame, order: Order) -> DataFrame:
+    """Add ``rank_no``, which numbers all rows from 1."""
+    counted = sums_before(frame.withColumn("_one", F.lit(1)), [], order, {"_earlier": "_one"})
+    return counted.selectExpr(*frame.columns, "_earlier + 1 AS rank_no")
+
+
+def _in_blocks(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add ``_block``, which cuts the ordered rows into ranges of about equal size, however they are skewed."""
+    return frame.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
 
 
 def _scan(
     frame: DataFrame,
     keys: Sequence[str],
-    block: Column,
     order: Order,
     columns: Mapping[str, str],
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    blocked = frame.withColumn("_block", block)
+    # The ranges come from a sample. Written down, they are the same for both readers below.
+    blocked = materialize(_in_blocks(frame, keys, order))
     block_keys = [*keys, "_block"]
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

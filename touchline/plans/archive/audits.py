@@ -19,7 +19,11 @@ SKETCH_BITS = 14
 
 @entry_point
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verify a load: exact row counts, distinct counts and load times of the three tables, in one row."""
+    """Verify a load: exact row counts, distinct counts and load times of the three tables, in one row.
+
+    Row counts include repeats and old versions, and distinct counts leave out nulls. ``carded_rows``
+    are the listings whose array of cards is not empty.
+    """
     records = RECORDS.read_all(spark, data_dir).selectExpr(
         "count(*) AS match_rows",
         "count(DISTINCT match_id) AS n_matches",
@@ -48,7 +52,11 @@ def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @entry_point
 def bronze_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct events, matches and players per load month and for 'all', shuffling only sketches."""
+    """Estimate distinct events, matches and players per load month and for 'all', shuffling only sketches.
+
+    This is the cheap check for very large loads. The estimates are typically within 1%; ``n_rows`` is
+    exact.
+    """
     ids = {"approx_events": "event_id", "approx_matches": "match_id", "approx_players": "player_id"}
     months = (
         EVENTS.read(spark, data_dir)
@@ -71,7 +79,11 @@ def bronze_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @entry_point
 def bronze_top_values(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """Show the most frequent event types, the teams with most team sheets and the most listed countries."""
+    """Show the most frequent event types, the teams with most team sheets and the most listed countries.
+
+    Each of the three boards has up to ``size`` rows. Teams go by name here, so a renamed team shows up
+    twice, and a missing country is a label of its own.
+    """
     events, lineups = EVENTS.read(spark, data_dir), LINEUPS.read(spark, data_dir)
     sheets = lineups.select("team_name", "match_id").distinct()
     entries = [

@@ -223,7 +223,11 @@ BRONZE_LOADS = (MATCHES_LOAD, EVENTS_LOAD, LINEUPS_LOAD)
 
 @entry_point
 def ingest_matches_bronze(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild ``bronze.matches`` from the season files and return it with its structs flattened."""
+    """Rebuild ``bronze.matches`` from the season files and return it with its structs flattened.
+
+    Every delivered version of a match keeps its row; choosing the current one is left to the readers.
+    Competition and season come from the file's path, whatever its body says.
+    """
     return MATCHES_LOAD.run(Warehouse(spark, warehouse_dir), data_dir).selectExpr(
         "match_id",
         "match_date",
@@ -248,11 +252,19 @@ def ingest_matches_bronze(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 @entry_point
 def ingest_events_bronze(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild ``bronze.events`` from the per-match event files."""
+    """Rebuild ``bronze.events`` from the per-match event files.
+
+    The common fields become typed columns and the match id comes from the file's name. ``raw_json``
+    keeps the whole event, so a field that matters later needs no new load.
+    """
     return EVENTS_LOAD.run(Warehouse(spark, warehouse_dir), data_dir)
 
 
 @entry_point
 def ingest_lineups_bronze(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild ``bronze.lineups`` from the per-match team sheets."""
+    """Rebuild ``bronze.lineups`` from the per-match team sheets.
+
+    There is one row per listed player, unused substitutes and repeats included. Cards and positions
+    stay JSON arrays.
+    """
     return LINEUPS_LOAD.run(Warehouse(spark, warehouse_dir), data_dir)

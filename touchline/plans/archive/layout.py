@@ -35,7 +35,11 @@ def reload_match(table: BucketedTable, events: DataFrame, match_id: int) -> None
 
 @entry_point
 def cluster_events_by_minute(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rewrite the events clustered by minute and type; return the timeline read from the copy."""
+    """Rewrite the events clustered by minute and type; return the timeline read from the copy.
+
+    In ``gold.events_by_minute`` a query for a few minutes reads a few files. The timeline counts events
+    and matches per minute and type.
+    """
     files = partitions_for(EVENTS.size(spark, data_dir), MIN_TIMELINE_FILES)
     clustered = clustered_by_minute(EVENTS.read(spark, data_dir), files)
     return (

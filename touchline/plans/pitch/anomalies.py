@@ -51,7 +51,11 @@ def pattern_rarity(events: DataFrame) -> DataFrame:
 
 @entry_point
 def event_anomaly_flags(spark: SparkSession, data_dir: str, max_share: float = 0.005) -> DataFrame:
-    """Flag the rarest events of each role, at most ``max_share`` of them, and say why each is odd."""
+    """Flag the rarest events of each role, at most ``max_share`` of them, and say why each is odd.
+
+    A goalkeeper's long shot is the typical find. ``surprise_bits`` grows with rarity and can order a
+    review queue or a highlight reel.
+    """
     event = ["event_id", "match_id", "match_minute", "team_id", "player_id", "player_name"]
     place = ["location_x", "location_y"]
     patterned = with_patterns(EVENTS.read(spark, data_dir), LINEUPS.read(spark, data_dir))

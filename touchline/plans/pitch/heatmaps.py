@@ -22,5 +22,9 @@ def touch_cells(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @entry_point
 def player_touch_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every player's touches in hexagonal cells, over their whole career."""
+    """Count every player's touches in hexagonal cells, over their whole career.
+
+    A touch is any event of the player with a place on the pitch. ``share`` is a cell's part of all
+    their touches.
+    """
     return touch_cells(EVENTS.read(spark, data_dir), ["player_id"])

@@ -6,9 +6,10 @@ is nearest to where it ended.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.events import with_pass_details
@@ -17,7 +18,6 @@ from touchline.functions.parsing import evaluated_once
 from touchline.functions.pitch import with_clean_location
 from touchline.functions.text import last_word
 from touchline.operators.graphs import betweenness
-from touchline.operators.joins import lookup
 from touchline.registry import entry_point
 from touchline.sources.storage import materialize
 from touchline.sources.tables import read_events
@@ -31,6 +31,9 @@ MIN_LINK_PASSES = 3
 REACH = 15
 LONG_BALL = 30
 
+# A distance within reach takes 34 bits of a bigint, which leaves these for breaking ties.
+_NAME_RANK_BITS = 29
+
 
 def network_passes(events: DataFrame) -> DataFrame:
     """Passes in normal time that have a passer, a start and an end, completed or not."""
@@ -62,38 +65,46 @@ def key_passers(passes: DataFrame, min_passes: int = MIN_NODE_PASSES) -> DataFra
     )
 
 
-def with_receivers(passes: DataFrame, nodes: DataFrame, reach: float = REACH) -> DataFrame:
+def with_receivers(passes: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add ``receiver_id``: the other node nearest to the end of the pass, null if none is within reach.
 
-    Each node is listed in the nine grid cells around it, so a pass meets one short list, the
-    teammates near its end, and no row is multiplied. Ties go to the smaller name, then id.
+    Each node is listed in the nine grid cells around it, so a pass meets only the teammates near
+    its end. Ties go to the smaller name, then id. ``passes`` must have a unique ``pass_no``.
     """
-    cell = [*NETWORK, "cell_x", "cell_y"]
-    nearby = (
-        nodes.where("mean_y IS NOT NULL")
+    by_name = Window.partitionBy(*NETWORK).orderBy(F.asc_nulls_last("player_name"), "player_id")
+    receivers = (
+        nodes.dropna(subset=["mean_x", "mean_y"])
+        .withColumn("name_rank", F.row_number().over(by_name))
         .selectExpr("*", "explode(array(-1, 0, 1)) AS step_x")
         .selectExpr("*", "explode(array(-1, 0, 1)) AS step_y")
-        .selectExpr(
-            *NETWORK,
-            f"try_add(floor(mean_x / {reach}), step_x) AS cell_x",
-            f"try_add(floor(mean_y / {reach}), step_y) AS cell_y",
-            "struct(player_id, player_name, mean_x, mean_y) AS node",
+        .select(
+            _cell("mean_x", "mean_y", "step_x", "step_y").alias("nearby_cell"),
+            F.col("player_id").alias("receiver_id"),
+            "name_rank",
+            "mean_x",
+            "mean_y",
         )
-        .groupBy(*cell)
-        .agg(F.collect_list("node").alias("nearby"))
     )
     # Distances are counted in steps of the tolerance, so that noise in the means breaks no tie.
-    nearest = f"""array_min(transform(filter(nearby, n -> n.player_id != player_id), n -> struct(
-        rint(sqrt(pow(n.mean_x - end_x, 2) + pow(n.mean_y - end_y, 2)) / {TOLERANCE}) AS steps,
-        n.player_name IS NULL AS unnamed, n.player_name AS name, n.player_id AS id)))"""
-    ends = passes.selectExpr("*", f"floor(end_x / {reach}) AS cell_x", f"floor(end_y / {reach}) AS cell_y")
+    steps = F.expr(f"floor(sqrt(pow(mean_x - end_x, 2) + pow(mean_y - end_y, 2)) / {TOLERANCE} + 0.5)")
+    can_receive = F.expr("end_cell = nearby_cell AND receiver_id != player_id") & (steps < round(REACH / TOLERANCE))
+    # With distance and name in one number, Spark picks the nearest as it joins, without sorting.
+    nearest = F.min_by("receiver_id", F.shiftleft(steps, _NAME_RANK_BITS) + F.col("name_rank"))
     return (
-        lookup(ends, nearby, cell)
-        .selectExpr("*", f"{nearest} AS nearest")
-        .selectExpr(
-            *passes.columns,
-            f"IF(nearest.steps < {round(reach / TOLERANCE)}, nearest.id, NULL) AS receiver_id",
-        )
+        passes.withColumn("end_cell", _cell("end_x", "end_y"))
+        .join(receivers, can_receive, "left")
+        .groupBy("end_cell", *passes.columns)
+        .agg(nearest.alias("receiver_id"))
+        .drop("end_cell")
+    )
+
+
+def _cell(x: str, y: str, step_x: str = "0", step_y: str = "0") -> Column:
+    """The network and the grid cell, one reach wide, that lies so many steps from a point's own."""
+    return F.struct(
+        *NETWORK,
+        F.expr(f"try_add(floor({x} / {REACH}), {step_x}) AS x"),
+        F.expr(f"try_add(floor({y} / {REACH}), {step_y}) AS y"),
     )
 
 
@@ -105,39 +116,47 @@ class PassNetworks:
     nodes: DataFrame
 
     @classmethod
-    def of(cls, events: DataFrame) -> PassNetworks:
-        passes = materialize(network_passes(events))
-        return cls(passes, materialize(key_passers(passes)))
+    def of(cls, events: DataFrame, store_nodes: Callable[[DataFrame], DataFrame] = materialize) -> PassNetworks:
+        passes = materialize(network_passes(events).withColumn("pass_no", F.monotonically_increasing_id()))
+        return cls(passes, store_nodes(key_passers(passes)))
 
-    def links(self, min_passes: int = MIN_LINK_PASSES) -> DataFrame:
-        """Directed links between nodes with at least ``min_passes`` passes, and their line width."""
+    def links(self) -> DataFrame:
+        """Directed links between nodes, with their passes and a line width for drawing them."""
         return (
-            with_receivers(self.passes, self.nodes)
+            with_receivers(self.passes.select("pass_no", *NODE, "end_x", "end_y"), self.nodes)
             .groupBy(*NODE, "receiver_id")
             .agg(F.count("receiver_id").alias("n_passes"))
-            .where(F.col("n_passes") >= max(min_passes, 1))
+            .where(F.col("n_passes") >= MIN_LINK_PASSES)
             .join(self.nodes, NODE, "left_semi")
-            .selectExpr(
-                *NETWORK, "player_id AS passer_id", "receiver_id", "n_passes", "n_passes / 2 AS line_width"
-            )
+            .selectExpr(*NETWORK, "player_id AS passer_id", "receiver_id", "n_passes", "n_passes / 2 AS line_width")
         )
 
 
 @entry_point
 def pass_network_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each team's key passers at their mean position, for every match."""
+    """Place each team's key passers at their mean position, for every match.
+
+    A key passer attempted at least ten passes in normal time.
+    """
     return key_passers(network_passes(read_events(spark, data_dir)))
 
 
 @entry_point
 def pass_network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the strong passing links of every match and team, inferring each receiver."""
+    """Count the strong passing links of every match and team, inferring each receiver.
+
+    A link is at least three passes from one key passer to another, and each direction is a link of its
+    own.
+    """
     return PassNetworks.of(read_events(spark, data_dir)).links()
 
 
 @entry_point
 def pass_network_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how connected each key passer is: links and passes, outgoing and incoming."""
+    """Measure how connected each key passer is: links and passes, outgoing and incoming.
+
+    Degrees count links and strengths count the passes on them. A key passer without links has zeros.
+    """
     networks = PassNetworks.of(read_events(spark, data_dir))
     ends = networks.links().unpivot([*NETWORK, "n_passes"], ["passer_id", "receiver_id"], "role", "player_id")
     return (
@@ -154,7 +173,11 @@ def pass_network_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @entry_point
 def pass_network_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each network's hubs: the key passers whom most shortest passing routes run through."""
+    """Find each network's hubs: the key passers whom most shortest passing routes run through.
+
+    Every link has length 1, however many passes it carries. Passers who tie for the greatest positive
+    score are all hubs.
+    """
     networks = PassNetworks.of(read_events(spark, data_dir))
     links = networks.links().withColumnsRenamed({"passer_id": "source", "receiver_id": "target"})
     scores = betweenness(links, NETWORK).withColumnRenamed("node", "player_id")
@@ -168,7 +191,11 @@ def pass_network_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @entry_point
 def pass_receiver_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check inferred receivers against the passes that name theirs, for short passes and long balls."""
+    """Check inferred receivers against the passes that name theirs, for short passes and long balls.
+
+    Precision is over the passes that were given a receiver, recall over all that name one. The names
+    play no part in the inference.
+    """
     networks = PassNetworks.of(read_events(spark, data_dir))
     labelled = networks.passes.dropna(subset=["recipient_id", "location_y", "end_y"])
     is_long = f"hypot(end_x - location_x, end_y - location_y) > {LONG_BALL} + {TOLERANCE}"

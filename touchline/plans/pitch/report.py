@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.pitch.heatmaps import touch_cells
-from touchline.plans.pitch.passing import PassNetworks, key_passers, network_passes
+from touchline.plans.pitch.passing import PassNetworks
 from touchline.plans.pitch.shots import mapped_shots, match_summaries
 from touchline.plans.teams.results import current_matches
 from touchline.registry import entry_point
 from touchline.session import run_concurrently
-from touchline.sources.storage import materialize
 from touchline.sources.tables import RECORDS, read_events
 from touchline.sources.warehouse import Table, Warehouse
 
@@ -25,7 +26,11 @@ MATCH_SUMMARIES = Table("gold.match_summaries", "gold", "Shots, goals and xG of
 def match_pitch_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, include_shootout: bool = True
 ) -> DataFrame:
-    """Write heatmaps, pass networks, shot maps and summaries of all matches; return the summaries."""
+    """Write heatmaps, pass networks, shot maps and summaries of all matches; return the summaries.
+
+    A summary has both sides' shots, goals and xG. ``higher_xg_team`` is the home team only if its xG is
+    strictly greater.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     events = read_events(spark, data_dir)
     matches = current_matches(RECORDS.read(spark, data_dir))
@@ -34,9 +39,8 @@ def match_pitch_report(
         return warehouse.replace(TOUCH_HEATMAPS, touch_cells(events, ["match_id", "player_id"]))
 
     def networks() -> DataFrame:
-        passes = materialize(network_passes(events))
-        nodes = warehouse.replace(NETWORK_NODES, key_passers(passes))
-        return warehouse.replace(NETWORK_EDGES, PassNetworks(passes, nodes).links())
+        built = PassNetworks.of(events, store_nodes=partial(warehouse.replace, NETWORK_NODES))
+        return warehouse.replace(NETWORK_EDGES, built.links())
 
     def summaries() -> DataFrame:
         shots = warehouse.replace(SHOT_MAPS, mapped_shots(events, matches, include_shootout))

@@ -69,14 +69,21 @@ def match_summaries(events: DataFrame, shots: DataFrame, matches: DataFrame) ->
 
 @entry_point
 def shot_map(spark: SparkSession, data_dir: str, include_shootout: bool = True) -> DataFrame:
-    """Lay out the shots of every match on one pitch, with markers sized by xG."""
+    """Lay out the shots of every match on one pitch, with markers sized by xG.
+
+    The home team attacks to the right and the away team to the left. Shots of a match without a record
+    are not mirrored.
+    """
     matches = current_matches(RECORDS.read(spark, data_dir))
     return mapped_shots(read_events(spark, data_dir), matches, include_shootout)
 
 
 @entry_point
 def player_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up every player's match: touches, and the count, goals and xG of their mapped shots."""
+    """Sum up every player's match: touches, and the count, goals and xG of their mapped shots.
+
+    A touch is any event with both coordinates, on the pitch or not.
+    """
     events = with_clean_location(read_events(spark, data_dir).where("player_id IS NOT NULL"))
     return (
         with_shot_details(events)

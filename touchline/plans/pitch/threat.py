@@ -28,7 +28,11 @@ def ball_transitions(events: DataFrame) -> DataFrame:
 
 @entry_point
 def expected_threat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each pitch cell's threat: its chance of a goal, directly or after completed passes."""
+    """Estimate each pitch cell's threat: its chance of a goal, directly or after completed passes.
+
+    Shots and passes form a Markov chain over the 96 cells, in which a shot or a failed pass ends the
+    possession. Shoot-outs are left out.
+    """
     across = WIDTH // CELL_SIZE
     return success_chances(ball_transitions(read_events(spark, data_dir)), zone_count(CELL_SIZE)).selectExpr(
         f"int(state DIV {across}) AS cell_x",

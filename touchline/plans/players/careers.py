@@ -77,13 +77,21 @@ def write_careers(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 def build_player_career_stats(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild ``silver.player_career_stats``: matches, shots, goals, xG, pressures and dribbles."""
+    """Rebuild ``silver.player_career_stats``: matches, shots, goals, xG, pressures and dribbles.
+
+    There is one row per player id with an event. A shot without a readable xG adds 0, and both
+    finishing ratios are 0 for a player who never shot.
+    """
     return write_careers(Warehouse(spark, warehouse_dir), read_events(spark, data_dir))
 
 
 @entry_point
 def player_passes_assists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each player's matches, attempted passes and goal assists."""
+    """Give each player's matches, attempted passes and goal assists.
+
+    A pass counts whether it arrived or not. It is an assist only if its payload marks it as leading to
+    a goal.
+    """
     return (
         appearances(read_events(spark, data_dir))
         .groupBy("player_id")

@@ -25,7 +25,10 @@ def finishers(careers: DataFrame, min_goals: int, min_xg: float) -> DataFrame:
 
 @entry_point
 def top_scorer_boards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the leaders in goals, in xG, and in goals among players with more than 50 shots."""
+    """List the leaders in goals, in xG, and in goals among players with more than 50 shots.
+
+    The three boards hold 30, 10 and 20 players. They are ranked by exact figures and show rounded ones.
+    """
     boards = [
         Board("goals", 30, F.col("total_goals")),
         Board("xg", 10, settled("total_xg")),
@@ -46,7 +49,10 @@ def top_scorer_boards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @entry_point
 def best_shot_conversion(spark: SparkSession, data_dir: str, min_shots: int = 50, size: int = 20) -> DataFrame:
-    """List the regular shooters who turn the greatest share of their shots into goals."""
+    """List the regular shooters who turn the greatest share of their shots into goals.
+
+    ``min_shots`` keeps out players whose rate rests on a few lucky attempts.
+    """
     regulars = read_careers(spark, data_dir).where(F.col("total_shots") >= min_shots)
     return top_overall(regulars, [F.desc("shot_conversion_pct"), "player_id"], size).select(
         "rank_no",
@@ -62,7 +68,10 @@ def best_shot_conversion(spark: SparkSession, data_dir: str, min_shots: int = 50
 def goals_above_expected(
     spark: SparkSession, data_dir: str, min_shots: int = 100, size: int = 20
 ) -> DataFrame:
-    """List the high-volume shooters whose goals most exceed their xG."""
+    """List the high-volume shooters whose goals most exceed their xG.
+
+    ``overperformance_pct`` is that surplus per hundred shots.
+    """
     shooters = (
         read_careers(spark, data_dir)
         .where(F.col("total_shots") >= min_shots)
@@ -83,7 +92,10 @@ def goals_above_expected(
 def xg_over_under_performers(
     spark: SparkSession, data_dir: str, min_goals: int = 5, min_xg: float = 5, size: int = 10
 ) -> DataFrame:
-    """Show the players furthest above their xG and those furthest below it."""
+    """Show the players furthest above their xG and those furthest below it.
+
+    Both sides rank by goals minus xG at two decimals, so among few players one can be on both.
+    """
     sides = [Board("over", size, F.col("finishing_diff")), Board("under", size, -F.col("finishing_diff"))]
     judged = finishers(read_careers(spark, data_dir), min_goals, min_xg)
     return leaderboards(judged, sides, ["player_id"]).selectExpr(
@@ -95,7 +107,10 @@ def xg_over_under_performers(
 def clinical_finishers(
     spark: SparkSession, data_dir: str, min_goals: int = 30, min_xg: float = 5, size: int = 15
 ) -> DataFrame:
-    """List the established scorers with the most goals per expected goal."""
+    """List the established scorers with the most goals per expected goal.
+
+    Unlike goals minus xG, the ratio does not favour those who shoot most.
+    """
     judged = finishers(read_careers(spark, data_dir), min_goals, min_xg)
     return top_overall(judged, [F.desc("goal_per_xg"), "player_id"], size).select(
         "rank_no", *_PLAYER, "total_goals", "total_xg", "goal_per_xg"

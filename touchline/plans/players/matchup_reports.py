@@ -82,7 +82,10 @@ def _goal_matrix(regulars: DataFrame, players: DataFrame, opponents: int) -> Dat
 
 @entry_point
 def top_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the best scoring records against one opponent, over two or more and three or more matches."""
+    """List the best scoring records against one opponent, over two or more and three or more matches.
+
+    The two boards hold 10 and 20 matchups, by goals, and have no threshold on shots.
+    """
     boards = [
         Board("two_plus", 10, F.col("goals"), eligible="total_appearances >= 2"),
         Board("three_plus", 20, F.col("goals"), eligible="total_appearances >= 3"),
@@ -104,7 +107,10 @@ def top_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
 def favourite_opponents(
     spark: SparkSession, data_dir: str, min_shots: int = MIN_SHOTS, featured: str = FEATURED_PLAYER
 ) -> DataFrame:
-    """Rank each player's regular opponents by the goals scored against them."""
+    """Rank each player's regular opponents by the goals scored against them.
+
+    Each row also has the player's conversion, xG per shot and goals minus xG against that team.
+    """
     # A player has one row per opposing team here, however many events they have.
     by_goals = Window.partitionBy("player_id").orderBy(*_by_goals())
     return _regulars(spark, data_dir, min_shots).select(
@@ -123,7 +129,11 @@ def favourite_opponents(
 def matchup_goal_heatmap(
     spark: SparkSession, data_dir: str, min_shots: int = MIN_SHOTS, players: int = 10, opponents: int = 10
 ) -> DataFrame:
-    """Lay out the goals of the top scorers against the opponents conceding most, one row per cell."""
+    """Lay out the goals of the top scorers against the opponents conceding most, one row per cell.
+
+    Only regular matchups count, so a cell without one is 0. A chosen player or opponent that meets none
+    of the other chosen ones is left out.
+    """
     regulars = materialize(_regulars(spark, data_dir, min_shots).select(*MATCHUP, "goals"))
     return _goal_matrix(regulars, _goal_leaders(regulars, "player_id", players, "player_rank"), opponents)
 
@@ -138,7 +148,11 @@ def matchup_goal_heatmap_capped(
     players: int = 15,
     opponents: int = 10,
 ) -> DataFrame:
-    """Lay out the goals matrix, ranking the featured player by their best few matchups only."""
+    """Lay out the goals matrix, ranking the featured player by their best few matchups only.
+
+    The cap only decides which players are shown and in what order. Their cells hold all regular
+    matchups.
+    """
     flag = _is_featured(featured).alias("is_featured")
     regulars = materialize(_regulars(spark, data_dir, min_shots).select(*MATCHUP, "goals", flag))
     best_featured = regulars.where("is_featured").orderBy(*_by_goals()).limit(featured_matchups)
@@ -155,7 +169,10 @@ def matchup_top_combinations(
     featured_size: int = 4,
     others_size: int = 16,
 ) -> DataFrame:
-    """List the highest-scoring matchups, with a fixed number of places for the featured player."""
+    """List the highest-scoring matchups, with a fixed number of places for the featured player.
+
+    Places that one group cannot fill stay empty.
+    """
     regulars = _regulars(spark, data_dir, min_shots).withColumn("is_featured", _is_featured(featured))
     quotas = [
         Board("featured", featured_size, F.col("goals"), eligible="is_featured"),
@@ -189,7 +206,10 @@ def matchup_overperformers(
 def matchup_shot_efficiency(
     spark: SparkSession, data_dir: str, min_shots: int = 30, labelled: int = 5
 ) -> DataFrame:
-    """Set conversion against shot volume for heavily played matchups and label the best converters."""
+    """Set conversion against shot volume for heavily played matchups and label the best converters.
+
+    A label is the first eight characters of the player's last name, short enough for a scatter plot.
+    """
     figures = [*MATCHUP, "shots", "goals", "shot_conversion", "xg_per_shot"]
     heavy = materialize(_regulars(spark, data_dir, min_shots).select(*figures, "player_name"))
     best = heavy.orderBy(F.desc("shot_conversion"), *MATCHUP).limit(labelled)
@@ -208,7 +228,10 @@ def goals_per_match_histogram(
     featured_bins: int = 15,
     others_bins: int = 30,
 ) -> DataFrame:
-    """Compare the featured player's goals per match against each opponent with everyone else's."""
+    """Compare the featured player's goals per match against each opponent with everyone else's.
+
+    There is one row per cohort and bin, empty bins included. Each cohort's bins span its own range.
+    """
     cohort = F.when(_is_featured(featured), "featured").otherwise("others")
     regulars = _regulars(spark, data_dir, min_shots).withColumn("cohort", cohort)
     cohorts = distribution(regulars, ["cohort"], ratio("goals", "total_appearances"))
@@ -221,7 +244,10 @@ def goals_per_match_histogram(
 def top_scorer_xg_spread(
     spark: SparkSession, data_dir: str, min_shots: int = MIN_SHOTS, size: int = 10
 ) -> DataFrame:
-    """Show how steadily the top scorers beat their xG across opponents, best median first."""
+    """Show how steadily the top scorers beat their xG across opponents, best median first.
+
+    A row gives the extremes and quartiles of one player's goals minus xG over their regular matchups.
+    """
     regulars = materialize(_regulars(spark, data_dir, min_shots).select(*MATCHUP, "goals", "goals_minus_xg"))
     of_scorers = regulars.join(_goal_leaders(regulars, "player_id", size, "scorer_rank"), "player_id")
     spread = distribution(of_scorers, ["player_id", "total_goals"], F.col("goals_minus_xg"))
@@ -242,7 +268,10 @@ def top_scorer_xg_spread(
 def opponent_shot_breakdown(
     spark: SparkSession, data_dir: str, min_shots: int = MIN_SHOTS, size: int = 10
 ) -> DataFrame:
-    """Split the shots that the most shot-at opponents faced into goals and misses."""
+    """Split the shots that the most shot-at opponents faced into goals and misses.
+
+    Only regular matchups count, and a miss is any shot that is not a goal, saved and blocked ones too.
+    """
     opponents = (
         _regulars(spark, data_dir, min_shots)
         .groupBy("opponent_team_id")
@@ -259,7 +288,10 @@ def opponent_shot_breakdown(
 
 @entry_point
 def xg_per_shot_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare chance quality between classes of shot volume, as box plots of xG per shot."""
+    """Compare chance quality between classes of shot volume, as box plots of xG per shot.
+
+    Matchups beyond the last class are left out.
+    """
     category = F.coalesce(*(F.when(F.col("shots") <= most, name) for name, most in SHOT_CLASSES.items()))
     classed = _regulars(spark, data_dir, MIN_SHOTS).withColumn("shot_category", category)
     boxes = distribution(classed.dropna(subset="shot_category"), ["shot_category"], F.col("xg_per_shot"))

@@ -76,14 +76,21 @@ def write_matchups(warehouse: Warehouse, events: DataFrame, lineups: DataFrame)
 
 @entry_point
 def build_player_vs_team(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild ``silver.player_vs_team``; an appearance is a match with an event, not a squad listing."""
+    """Rebuild ``silver.player_vs_team``; an appearance is a match with an event, not a squad listing.
+
+    There is one row per player and opponent. Opponents come from the team sheets, so events of unlisted
+    players do not count; ``bronze_link_audit`` finds those.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     return write_matchups(warehouse, read_events(spark, data_dir), LINEUPS.read(spark, data_dir))
 
 
 @entry_point
 def player_vs_team_extended(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every matchup its passes, assists, scoring rates and the date of the last meeting."""
+    """Give every matchup its passes, assists, scoring rates and the date of the last meeting.
+
+    A match without a record counts in the totals but cannot give the date.
+    """
     dates = current_matches(RECORDS.read(spark, data_dir)).select("match_id", "match_date")
     return (
         with_opponents(appearances(read_events(spark, data_dir)), LINEUPS.read(spark, data_dir))

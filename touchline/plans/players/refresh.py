@@ -73,6 +73,11 @@ def refresh_career_stats(
     last_run: str = "2024-07-01 00:00",
     buckets: int = MIN_BUCKETS,
 ) -> DataFrame:
-    """Bring ``silver.player_career_stats`` up to date, touching only players with new events."""
+    """Bring ``silver.player_career_stats`` up to date, touching only players with new events.
+
+    New events are those loaded since the previous refresh, or since ``last_run`` the first time. The
+    result equals a full rebuild, and ``change_kind`` says whether each row was inserted, updated or
+    unchanged.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     return refresh_careers(warehouse, read_events(spark, data_dir), datetime.fromisoformat(last_run), buckets)

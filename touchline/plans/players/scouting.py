@@ -41,7 +41,11 @@ def location_profiles(events: DataFrame, min_events: int) -> DataFrame:
 def similar_players(
     spark: SparkSession, data_dir: str, min_events: int = 50, size: int = 5, recall: float = 0.98
 ) -> DataFrame:
-    """For each player, find those whose shot and pass locations are most alike, by cosine."""
+    """For each player, find those whose shot and pass locations are most alike, by cosine.
+
+    A profile counts a player's shots and passes in 24 zones, and players with fewer than ``min_events``
+    are left out. The similarities are exact; about ``recall`` of the true neighbours are found.
+    """
     profiles = location_profiles(EVENTS.read(spark, data_dir), min_events)
     found = nearest_neighbours(profiles.withColumnRenamed("player_id", "id"), size, recall)
     return found.selectExpr("id AS player_id", "rank_no", "neighbour AS similar_player_id", "similarity")

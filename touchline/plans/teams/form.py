@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.ranking import collect_ranked, top_per_group
 from touchline.operators.sequences import runs, trailing_items
-from touchline.plans.teams.results import newest_first, read_results, team_results
+from touchline.plans.teams.results import OLDEST_FIRST, newest_first, read_results, team_results
 from touchline.registry import entry_point
 from touchline.sources.warehouse import Table, Warehouse
 
@@ -77,20 +77,30 @@ def write_team_form(warehouse: Warehouse, results: DataFrame) -> DataFrame:
 
 @entry_point
 def build_team_form(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild ``silver.team_form`` and return it as a form table: most wins, then most goals first."""
+    """Rebuild ``silver.team_form`` and return it as a form table: most wins, then most goals first.
+
+    Form is a team's five newest played matches at either venue, or all of them if it has fewer.
+    ``form_string`` lists them newest first, and the team has the name that it last played under.
+    """
     form = write_team_form(Warehouse(spark, warehouse_dir), read_results(spark, data_dir))
     return form.orderBy(F.desc("last5_wins"), F.desc("last5_goals_scored"), "team_id")
 
 
 @entry_point
 def team_home_away_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each team's last five results at home and its last five away."""
+    """Give each team's last five results at home and its last five away.
+
+    There is one row per team and venue at which it has played.
+    """
     return recent_form(read_results(spark, data_dir), ["team_id", "venue"]).drop("team_name")
 
 
 @entry_point
 def team_form_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each team's form over five and ten matches as it stood after every date that it played."""
+    """Track each team's form over five and ten matches as it stood after every date that it played.
+
+    A row includes the matches of its own date and never those of a later one.
+    """
     match = "struct(result, goals_for, goals_against)"
     history = trailing_items(
         read_results(spark, data_dir), ["team_id"], "match_date", newest_first(), match, LONG_FORM_MATCHES
@@ -118,13 +128,15 @@ def team_form_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @entry_point
 def team_current_streak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the run of wins, draws or losses that each team is on, and the date when it began."""
-    position = ["match_id", "venue", "team_name"]
-    streaks = runs(read_results(spark, data_dir), ["team_id"], "match_date", position, "result")
+    """Give the run of wins, draws or losses that each team is on, and the date when it began.
+
+    A streak runs across venues and seasons. A match without a score neither extends nor breaks it.
+    """
+    streaks = runs(read_results(spark, data_dir), ["team_id"], [*OLDEST_FIRST, "team_name"], "result")
     return top_per_group(streaks, ["team_id"], [F.desc("last")], 1).selectExpr(
         "team_id",
         "last.team_name AS team_name",
         "result AS streak_result",
         "length AS streak_length",
-        "first_day AS streak_since",
+        "first.match_date AS streak_since",
     )

@@ -9,7 +9,7 @@ from touchline.functions.numbers import percent, rounded
 from touchline.operators.distribution import distribution, with_histogram
 from touchline.operators.ranking import collect_ranked, top_overall, top_per_group
 from touchline.operators.sequences import runs
-from touchline.plans.teams.results import in_newest_match, newest_first, read_results
+from touchline.plans.teams.results import OLDEST_FIRST, in_newest_match, newest_first, read_results
 from touchline.registry import entry_point
 from touchline.sources.warehouse import Table, Warehouse
 
@@ -78,16 +78,23 @@ def write_head_to_head(warehouse: Warehouse, results: DataFrame) -> DataFrame:
 
 @entry_point
 def build_h2h_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild ``silver.h2h_records``; each pairing appears twice, once from either side."""
+    """Rebuild ``silver.h2h_records``; each pairing appears twice, once from either side.
+
+    Meetings at both venues count. Teams go by id and have the names of their newest meeting, so
+    renaming one splits no record.
+    """
     return write_head_to_head(Warehouse(spark, warehouse_dir), read_results(spark, data_dir))
 
 
 @entry_point
 def h2h_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each pair's goals per match, recent results and both sides' longest winning runs."""
+    """Give each pair's goals per match, recent results and both sides' longest winning runs.
+
+    A draw or a loss between the two ends a run; their matches against other teams do not.
+    """
     results = read_results(spark, data_dir)
     longest = (
-        runs(_meetings(results), PAIR, "match_date", ["match_id", "venue"], "winner")
+        runs(_meetings(results), PAIR, OLDEST_FIRST, "winner")
         .groupBy(*PAIR)
         .agg(
             F.expr("max(IF(winner = 'A', length, 0)) AS longest_winning_streak_a"),
@@ -112,7 +119,11 @@ def h2h_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def h2h_rate_histograms(
     spark: SparkSession, data_dir: str, min_meetings: int = ESTABLISHED_MEETINGS, bins: int = 20
 ) -> DataFrame:
-    """Show how win, draw and loss rates are spread over established pairings, one row per bin."""
+    """Show how win, draw and loss rates are spread over established pairings, one row per bin.
+
+    Rates are percentages of a pair's meetings. Both directions of a pairing count, so wins and losses
+    mirror each other.
+    """
     counts = {"win_rate": "team_a_wins", "draw_rate": "draws", "loss_rate": "team_b_wins"}
     rates = (
         read_pairs(spark, data_dir)
@@ -127,7 +138,10 @@ def h2h_rate_histograms(
 
 @entry_point
 def team_dominance(spark: SparkSession, data_dir: str, min_matches: int = 20, size: int = 15) -> DataFrame:
-    """List the teams that win the greatest share of their matches."""
+    """List the teams that win the greatest share of their matches.
+
+    All opponents and both venues count, and the ranking goes by the percentage at one decimal.
+    """
     teams = (
         read_results(spark, data_dir)
         .groupBy("team_id")

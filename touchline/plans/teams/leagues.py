@@ -61,7 +61,10 @@ def most_played_pairs(
     overall_size: int = 20,
     league_size: int = 5,
 ) -> DataFrame:
-    """List the most played pairings: established ones overall, and any within each league."""
+    """List the most played pairings: established ones overall, and any within each league.
+
+    The boards are ``overall`` and ``league:<name>``. Both directions of a pairing can appear.
+    """
     boards = F.array(
         F.when(F.col("total_meetings") >= min_meetings, "overall"),
         F.when(F.col("same_league"), F.concat(F.lit("league:"), "league")),
@@ -79,7 +82,10 @@ def most_played_pairs(
 def league_top_rivalries(
     spark: SparkSession, data_dir: str, min_meetings: int = ESTABLISHED_MEETINGS, size: int = 3
 ) -> DataFrame:
-    """Find each league's most played rivalries and how often they were drawn."""
+    """Find each league's most played rivalries and how often they were drawn.
+
+    Both teams must belong to the league.
+    """
     return _top_rivalries(spark, data_dir, min_meetings, size).selectExpr(
         "league",
         "rank_no",
@@ -109,7 +115,11 @@ def league_rivalry_breakdown(
 def league_win_rate_box(
     spark: SparkSession, data_dir: str, min_meetings: int = ESTABLISHED_MEETINGS
 ) -> DataFrame:
-    """Compare leagues by a box plot of their rivalries' win rates and by their mean draw rate."""
+    """Compare leagues by a box plot of their rivalries' win rates and by their mean draw rate.
+
+    A rivalry belongs to the league of its team A, whose wins the rate counts. Each weighs the same,
+    however often it was played.
+    """
     rivalries = _rivalries(spark, data_dir, min_meetings).withColumn("draw_rate", share_of_meetings("draws"))
     boxes = distribution(rivalries, ["league"], share_of_meetings("team_a_wins"), also_average=["draw_rate"])
     places = LEAGUES.read(spark, data_dir).groupBy("league").agg(F.min("league_order").alias("league_order"))
@@ -136,7 +146,10 @@ def league_win_rate_box(
 def league_goal_patterns(
     spark: SparkSession, data_dir: str, min_meetings: int = ESTABLISHED_MEETINGS
 ) -> DataFrame:
-    """Compare leagues by the goals per meeting of their rivalries: in total, scored and conceded."""
+    """Compare leagues by the goals per meeting of their rivalries: in total, scored and conceded.
+
+    A rivalry belongs to the league of its team A, and goals are scored or conceded by that team.
+    """
     sides = {"goals_scored": _per_meeting("team_a_goals"), "goals_conceded": _per_meeting("team_b_goals")}
     rivalries = _rivalries(spark, data_dir, min_meetings).withColumns(sides)
     totals = _per_meeting("team_a_goals + team_b_goals")
@@ -156,7 +169,10 @@ def league_goal_patterns(
 def league_goal_extremes(
     spark: SparkSession, data_dir: str, min_meetings: int = 2, bins: int = 15
 ) -> DataFrame:
-    """Find each league's highest- and lowest-scoring rivalry, with a histogram of all between."""
+    """Find each league's highest- and lowest-scoring rivalry, with a histogram of all between.
+
+    Rivalries are measured in both teams' goals per meeting, and both teams must belong to the league.
+    """
     rivalries = (
         _rivalries(spark, data_dir, min_meetings)
         .where("same_league")

@@ -78,5 +78,10 @@ def refresh_h2h_records(
     last_run: str = "2024-07-01",
     buckets: int = MIN_BUCKETS,
 ) -> DataFrame:
-    """Bring ``silver.h2h_records`` up to date, touching only pairs whose matches have new records."""
+    """Bring ``silver.h2h_records`` up to date, touching only pairs whose matches have new records.
+
+    New records are those updated since the previous refresh, or since ``last_run`` the first time. The
+    result equals a full rebuild, so a pair whose only match was annulled disappears. ``change_kind``
+    says whether each row was inserted, updated or unchanged.
+    """
     return refresh_pairs(Warehouse(spark, warehouse_dir), RECORDS.read(spark, data_dir), last_run, buckets)

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.ranking import latest_per_key
-from touchline.operators.sequences import sums_before
+from touchline.operators.sequences import numbered
 from touchline.registry import entry_point
 from touchline.sources.tables import LEAGUES, RECORDS
 
 UNLISTED_LEAGUE = "Other"
 
+# The order of results. Teams do play twice on a date; the greater match id is then newer.
+OLDEST_FIRST = ["match_date", "match_id", "venue"]
+
 
 def current_matches(records: DataFrame) -> DataFrame:
     """The newest version of each match, played or not."""
@@ -47,18 +50,21 @@ def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_first() -> list[Column]:
-    """The order of results. Teams do play twice on a date; the greater match id is then newer."""
-    return [F.desc("match_date"), F.desc("match_id"), F.desc("venue")]
+    """The order in which recent results are picked."""
+    return [F.desc(column) for column in OLDEST_FIRST]
 
 
 def in_newest_match(column: str) -> Column:
     """Aggregate results to a column's value in the newest of them."""
-    return F.expr(f"max_by({column}, struct(match_date, match_id, venue))")
+    return F.max_by(column, F.struct(*OLDEST_FIRST))
 
 
 @entry_point
 def team_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every team under each name that it played as, with its league and match count."""
+    """List every team under each name that it played as, with its league and match count.
+
+    Only played matches count. A team that no league lists is in 'Other'.
+    """
     names = read_results(spark, data_dir).groupBy("team_id", "team_name").agg(F.count("*").alias("n_matches"))
     leagues = LEAGUES.read(spark, data_dir).select("team_id", "league")
     return (
@@ -70,12 +76,14 @@ def team_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @entry_point
 def competition_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank competitions, by name and country, by how many of their matches the archive holds."""
+    """Rank competitions, by name and country, by how many of their matches the archive holds.
+
+    Each match counts once, by its current record, whether it has been played or not.
+    """
     counts = (
         current_matches(RECORDS.read(spark, data_dir))
         .groupBy("competition.competition_name", "competition.country_name")
-        .agg(F.count("*").alias("match_count"), F.lit(1).alias("place"))
+        .agg(F.count("*").alias("match_count"))
     )
-    by_name = [F.asc_nulls_last("competition_name"), F.asc_nulls_last("country_name")]
-    ranked = sums_before(counts, [], -F.col("match_count"), by_name, {"ahead": "place"})
-    return ranked.selectExpr("int(ahead + 1) AS rank_no", "competition_name", "country_name", "match_count")
+    order = [F.desc("match_count"), F.asc_nulls_last("competition_name"), F.asc_nulls_last("country_name")]
+    return numbered(counts, order).selectExpr("int(rank_no) AS rank_no", *counts.columns)

@@ -12,31 +12,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-DEFAULT_SETTINGS = {
+# Settings that can only be made before a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Let jobs and micro-batches share compiled code instead of compiling the same plans again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression dominates plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split the partitions of a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A shuffled megabyte can stand for 96 times as many states to score; do not merge tasks too eagerly.
+    # A shuffled row can stand for 96 states to score; do not merge tasks too eagerly.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     # Streams remember every event id, which outgrows the heap; RocksDB keeps them on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Let jobs and micro-batches share compiled code instead of compiling the same plans again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every column expression dominates plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; ``settings`` override them."""
-    builder = SparkSession.builder.appName("touchline").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("touchline").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return with_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_defaults(spark: SparkSession) -> SparkSession:
+    """Give a running session the library's defaults for whatever its owner has not set."""
+    for key, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

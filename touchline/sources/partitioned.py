@@ -92,7 +92,7 @@ class Bucketing:
         self.count = int(stored_count.read_text())
         self._lists = folder / "closed"
         lists = (self._lists / name for name in self._lists.child_names())
-        self._closed = [keys.path for keys in lists if (keys / "_SUCCESS").exists()]
+        self._closed = [keys.path for keys in lists if (keys / "_complete").exists()]
 
     @property
     def open_buckets(self) -> range:
@@ -112,6 +112,7 @@ class Bucketing:
         """Close the open buckets, which hold ``rows``."""
         keys = self._lists / str(len(self._closed))
         self.assign(rows.select(self.key).distinct()).write.mode("overwrite").parquet(keys.path)
+        (keys / "_complete").claim()
         self._closed.append(keys.path)
 
 

@@ -69,15 +69,16 @@ class Location:
 def shared_folder(spark: SparkSession) -> str:
     """The library's corner of ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder. Spark ML
+    cuts the lineage of its iterations in the same place.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not root and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
-        root = context.getCheckpointDir()
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="touchline-"))
+    root = root or context.getCheckpointDir()
     return f"{root.rstrip('/')}/touchline"
 
 

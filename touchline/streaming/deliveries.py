@@ -77,7 +77,11 @@ def current_events(deliveries: DataFrame) -> DataFrame:
 def stream_upsert_events(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Merge the feed into a table on event id: corrections replace rows and replays change nothing."""
+    """Merge the feed into a table on event id: corrections replace rows and replays change nothing.
+
+    A delivery replaces the stored row as a whole if it arrived later, so the order in which files are
+    read does not matter.
+    """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
     tables = track_current_events(job, job.input, CURRENT_EVENTS, views={})
     job.wait()

@@ -61,7 +61,11 @@ def with_context(events: DataFrame, matches: DataFrame, form: DataFrame, matchup
 def stream_enriched_events(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Attach the player's career figures to every delivery as it arrives."""
+    """Attach the player's career figures to every delivery as it arrives.
+
+    The figures come from ``silver.player_career_stats``, which is built first if the warehouse lacks
+    it. Live events do not change them.
+    """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
     deliveries = job.input.select(
         "event_id",
@@ -86,7 +90,11 @@ def stream_enriched_events(
 def stream_context_enrichment(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Attach team form and the player's record against today's opponent to every delivery, for commentary."""
+    """Attach team form and the player's record against today's opponent to every delivery, for commentary.
+
+    The opponent is the other team in the match record. Where history has nothing to say, the columns
+    are null rather than 0.
+    """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
     warehouse = job.warehouse
 

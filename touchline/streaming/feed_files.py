@@ -117,7 +117,11 @@ def _record_fields(job: StreamJob, table: Table) -> BatchLog:
 def stream_bronze_ingest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Capture every line of newly landed feed files in bronze, and keep a record of their schema."""
+    """Capture every line of newly landed feed files in bronze, and keep a record of their schema.
+
+    A line that is not one JSON object is kept and marked ``is_malformed``. Nothing in a file can stop
+    the stream.
+    """
     job = StreamJob(spark, FEED_FILES, data_dir, warehouse_dir, options)
     _record_fields(job, FEED_LINE_SCHEMA)
     lines = captured_lines(_new_lines(job)).withColumn("ingested_at", utc_now())
@@ -128,7 +132,11 @@ def stream_bronze_ingest(
 def stream_pitch_events(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Stream feed files into a typed table of pitch events."""
+    """Stream feed files into a typed table of pitch events.
+
+    Quoted numbers are converted and values like '45+2' become null. Lines that are not JSON objects are
+    passed over.
+    """
     job = StreamJob(spark, FEED_FILES, data_dir, warehouse_dir, options)
     events = typed_events(_new_lines(job)).withColumn("ingested_at", utc_now())
     return job.run_into(FEED_PITCH_EVENTS, pitch_events(events)).drop("ingested_at")
@@ -138,7 +146,10 @@ def stream_pitch_events(
 def stream_schema_drift(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Track the feed's fields and their JSON types; a late ``first_landed_at`` shows a change."""
+    """Track the feed's fields and their JSON types; a late ``first_landed_at`` shows a change.
+
+    Types are taken as written, so a quoted number is a string.
+    """
     job = StreamJob(spark, FEED_FILES, data_dir, warehouse_dir, options)
     tallies = _record_fields(job, FEED_FIELDS)
     job.wait()

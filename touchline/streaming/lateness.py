@@ -78,7 +78,12 @@ def watermarked_counts(feed: DataFrame) -> DataFrame:
 def stream_watermarked_windows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Count events per match and clock minute, dropping deliveries that are over ten minutes late."""
+    """Count events per match and clock minute, dropping deliveries that are over ten minutes late.
+
+    Retries count once, but a goal stays counted if it is taken back; ``reconcile_recent_match_state``
+    repairs that. Each batch logs how many rows it dropped. Files must land in the order of their
+    deliveries.
+    """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
     counts = watermarked_counts(job.input)
     table = job.bucketed(MINUTE_COUNTS, counts.schema)
@@ -126,10 +131,13 @@ def reconcile_recent_match_state(
 
 @entry_point
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per day how far deliveries lag behind the newest event that had arrived before them."""
+    """Measure per day how far deliveries lag behind the newest event that had arrived before them.
+
+    ``beyond_watermark`` counts those that a ten-minute watermark on event time would lose.
+    """
     feed = LIVE_FEED.read(spark, data_dir)
     arrivals = feed.groupBy("ingestion_ts").agg(F.max("event_ts").alias("newest"))
-    marks = maxima_before(arrivals, [], minute_of("ingestion_ts"), ["ingestion_ts"], {"mark": "newest"})
+    marks = maxima_before(arrivals, [], ["ingestion_ts"], {"mark": "newest"})
     is_beyond = f"lag > {ALLOWED_LATENESS_MINUTES * 60}"
     return (
         feed.join(marks, "ingestion_ts")

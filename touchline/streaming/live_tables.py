@@ -56,7 +56,11 @@ def quick_win_probability(events: DataFrame) -> DataFrame:
 def stream_live_match_tables(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Run the live bronze, silver and gold tables in dependency order; return ``gold_win_probability``."""
+    """Run the live bronze, silver and gold tables in dependency order; return ``gold_win_probability``.
+
+    Bronze keeps every delivery, and those that break a quality rule also go to quarantine. Of the rest,
+    each event counts once, by its newest delivery, however late that comes.
+    """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
     careers = stored_careers(job.warehouse, data_dir)
     arrivals = job.input.withColumn("ingested_at", utc_now())

@@ -110,7 +110,11 @@ def _keep_current(job: StreamJob, table: Table, figures: Transform, inputs: Sequ
 def stream_live_match_state(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Keep events, shots, goals, possession and xG current for every match, minute and team."""
+    """Keep events, shots, goals, possession and xG current for every match, minute and team.
+
+    A shot on target is a goal or a save. Possession is the share of a team's events during which it had
+    the ball.
+    """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
     inputs = ["match_minute", "team_name", "period_clock", "is_on_target", "in_possession", *_SHOT]
     return _keep_current(job, MATCH_STATE, match_state, inputs)
@@ -129,7 +133,10 @@ def stream_live_scoreboard(
 def stream_shot_momentum(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Track each team's shots and xG over five-minute spans that start every minute."""
+    """Track each team's shots and xG over five-minute spans that start every minute.
+
+    Each shot lies in five spans, and spans without a shot have no row.
+    """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
     return _keep_current(job, SHOT_MOMENTUM, shot_momentum, ["event_ts", *_SHOT])
 
@@ -138,7 +145,11 @@ def stream_shot_momentum(
 def stream_model_scoring(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Score live matches with the saved win model; late events and corrections revise earlier minutes."""
+    """Score live matches with the saved win model; late events and corrections revise earlier minutes.
+
+    A match has a row for every minute up to its latest event. It needs a record, which names its teams
+    and date.
+    """
     model = latest_model(spark, data_dir, warehouse_dir).model
     records = RECORDS.read(spark, data_dir)
     fixtures = materialize(

@@ -85,7 +85,11 @@ def hourly_health(deliveries: DataFrame) -> DataFrame:
 def stream_quarantine_events(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Send each delivery to the accepted or the quarantine table; return where each went and why."""
+    """Send each delivery to the accepted or the quarantine table; return where each went and why.
+
+    Deliveries are judged one by one, so a correction can pass while the first version stays in
+    quarantine. ``live.quality_rule_counts`` has the tallies of each batch.
+    """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
     judged = with_verdict(job.spread(job.input, "event_id"))
     routes = {ACCEPTED: accepted, QUARANTINED: quarantined, RULE_COUNTS: rule_counts}
@@ -109,7 +113,11 @@ def stream_quarantine_events(
 def stream_health_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Keep a table of the feed's throughput, quality and latency per hour."""
+    """Keep a table of the feed's throughput, quality and latency per hour.
+
+    Latency is the seconds from an event to its arrival, and its percentiles are sketched. An hour is
+    ``quality_ok`` if over 99.5% of its deliveries pass the quality rules.
+    """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
     health = hourly_health(job.spread(job.input, "event_id"))
     # A year has 8,760 hours, so every batch can simply rewrite all of them.
