@@ -21,8 +21,9 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
-        # No result may depend on the session's zone, so the tests run in one with daylight saving.
+        # No result may depend on the time zone or the default charset, so the tests use awkward ones.
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
     }
     with build_session("local[4]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")

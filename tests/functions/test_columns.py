@@ -39,7 +39,7 @@ def test_a_percentage_of_nothing_is_null(spark):
 
 
 def test_last_word_splits_at_any_white_space(spark):
-    expected = {"Ada": "Ada", " de la  Ørsted\t\n": "Ørsted", "A B": "B", " ": None, "": None, None: None}
+    expected = {"Ada": "Ada", " de la  Ørsted\t\n": "Ørsted", "A\xa0B": "B", " ": None, "": None, None: None}
     names = spark.createDataFrame([(name,) for name in expected], "name string")
     assert dict(names.select("name", last_word("name")).collect()) == expected
 

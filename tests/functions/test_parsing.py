@@ -3,17 +3,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from touchline.functions.parsing import (
-    fields_of,
-    is_object,
-    is_valid_json,
-    json_kind,
-    parse_json,
-    string_at,
-    to_integer,
-    to_number,
-    with_document,
-)
+from touchline.functions.parsing import is_valid_json, merged_objects, parse_json, to_integer, to_number
+from touchline.functions.shapes import fields_in, paths_in, shape_of
 
 # A made-up payload, which the tests corrupt on purpose.
 PAYLOAD = '{"a":[1,{"b":null}],"shot":{"xg":0.5,"x":[true],"outcome":{"id":2,"name":"Goal"}},"z":"é\\n"}'
@@ -50,18 +41,25 @@ def read_strictly(text):
 
 
 def test_corrupted_payloads_are_read_as_a_strict_parser_reads_them(spark):
-    shot = parse_json("text", "struct<shot: struct<xg: string, outcome: struct<name: string>>>")["shot"]
+    shot = parse_json("text", "struct<shot: struct<xg: double, outcome: struct<name: string>>>")["shot"]
     read = texts(spark, corruptions(5000)).select(
         "text", is_valid_json("text"), shot["xg"].isNotNull(), shot["outcome"]["name"].eqNullSafe("Goal")
     )
     assert [text for text, *found in read.collect() if tuple(found) != read_strictly(text)] == []
 
 
-def test_only_valid_payloads_become_documents(spark):
-    read = with_document(texts(spark, corruptions(2000)), "text").selectExpr("text", "document IS NOT NULL")
+def test_a_shape_is_valid_exactly_if_its_text_is(spark):
+    read = texts(spark, corruptions(5000)).select("text", is_valid_json(shape_of("text")))
     assert [text for text, is_valid in read.collect() if is_valid != read_strictly(text)[0]] == []
 
 
+def test_a_field_that_does_not_fit_is_null_on_its_own(spark):
+    text = json.dumps({"a": "7", "b": {"c": "n/a", "d": [1, "2.5", {}]}, "e": "flat", "f": {"g": [None]}, "h": 1})
+    schema = "a int, b struct<c: int, d: array<double>>, e struct<x: int>, f string, h bigint"
+    (parsed,) = texts(spark, [text]).select(parse_json("text", schema)).first()
+    assert parsed == (7, (None, [1.0, 2.5, None]), None, '{"g":[null]}', 1)
+
+
 def test_numbers_must_be_spelled_out_and_finite(spark):
     numbers = {"1.5": 1.5, "-2e-1": -0.2, "7": 7.0}
     expected = {**numbers, **dict.fromkeys(["", " 1", "1\n", "1d", "0x1", "NaN", "Infinity", "1e999", "n/a", None])}
@@ -74,19 +72,33 @@ def test_integers_must_be_whole_and_in_range(spark):
 
 
 def test_json_kinds_are_told_as_written(spark):
-    expected = {
-        **dict.fromkeys(["1", "1.5", "1e3", "9" * 50], "number"),
-        **dict.fromkeys(['"1"', '"{}"'], "string"),
-        **dict.fromkeys(["{}", '{"unused": "x"}'], "object"),
+    kinds = {
+        **dict.fromkeys(["1", "-1.5", "1e3", "9" * 50], "number"),
+        **dict.fromkeys(['"1"', '"{}"', '""', '"true"', json.dumps('"\\' * 50_000)], "string"),
+        **dict.fromkeys(["true", "false"], "boolean"),
+        "{}": "object",
         "[{}]": "array",
-        "true": "boolean",
         "null": "null",
     }
-    rows = with_document(texts(spark, expected), "text").select("text", json_kind("document"), is_object("document"))
-    assert sorted(rows.collect()) == sorted((text, kind, kind == "object") for text, kind in expected.items())
-
-
-def test_a_repeated_name_counts_by_its_last_value(spark):
-    document = with_document(texts(spark, ['{"a": 1, "b": 2, "a": "last"}']), "text")
-    found = document.select(F.size(fields_of("document")), string_at("document", "$.a"), string_at("document", "$.b"))
-    assert found.first() == (2, "last", None)
+    expected = {f'{{"a" : {value}}}': kind for value, kind in kinds.items()}
+    assert dict(texts(spark, expected).select("text", fields_in(shape_of("text"))[0]["kind"]).collect()) == expected
+
+
+def test_paths_go_two_levels_deep_and_a_repeated_name_counts_by_its_last_value(spark):
+    text = '{"a": {"gone": 1}, "é 1": {"b": {"deep": 1}, "c": 1, "c": null}, "a": "last"}'
+    paths = texts(spark, [text]).select(F.inline(paths_in(shape_of("text")))).select("name", "kind")
+    assert sorted(paths.collect()) == [("a", "string"), ("é 1", "object"), ("é 1.b", "object"), ("é 1.c", "null")]
+
+
+def test_merging_drops_null_fields_but_nothing_inside_a_string(spark):
+    quoted = '{"a":null,"b":null}'
+    cases = [
+        ({"a": None, "b": None}, {}),
+        ({"a": None, "b": quoted, "c": None}, {"b": quoted}),
+        ({"a": {"b": None, "c": [None, {"d": None}]}}, {"a": {"c": [None, {}]}}),
+        ({}, {}),
+        ([1], {}),
+    ]
+    given = texts(spark, [json.dumps(value) for value, _ in cases])
+    merged = given.select(merged_objects(F.col("text"), F.lit('{"id":1}'))).collect()
+    assert [json.loads(text) for (text,) in merged] == [{**kept, "id": 1} for _, kept in cases]

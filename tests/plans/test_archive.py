@@ -71,11 +71,14 @@ def test_a_warehouse_can_be_rebuilt_from_loose_files_and_then_serves_reports(spa
     assert audits.bronze_profile(spark, warehouse_dir).first().lineup_rows == dict(sizes.collect())["bronze.lineups"]
 
 
-def test_raw_schemas_merge_the_types_of_all_records(spark, make_data):
-    files = [landed("events/1.json", [{"minute": 1, "shot": {"xg": "high"}}, {"minute": "45+1", "shot": None}])]
+def test_raw_schemas_show_every_type_that_a_field_has(spark, make_data):
+    files = [landed("events/1.json", [{"minute": 1, "shot": {"xg": "0.5"}}, {"minute": "45+1", "shot": None}])]
     assert sorted(landing.raw_file_schemas(spark, make_data(event_files=files)).collect()) == [
-        ("events", "minute", 2, "VARIANT", '"45+1"'),
-        ("events", "shot", 1, "OBJECT<xg: STRING>", '{"xg":"high"}'),
+        ("events", "minute", "number", 1),
+        ("events", "minute", "string", 1),
+        ("events", "shot", "null", 1),
+        ("events", "shot", "object", 1),
+        ("events", "shot.xg", "string", 1),
     ]
 
 

@@ -17,7 +17,7 @@ from tests.support.rows import delivery, event, landed, listing, record
 TEAMS = [1, 2, 3, 4, 5, 6, 7, 8, 2**40]
 MATCHES = [2**33 + 7 * number for number in range(150)]
 POSITIONS = ["Goalkeeper", "Left Back", "Left Midfield", "Center Forward"]
-NAMES = ["Ada Zorvane", "zorvane", "Émile  d'Ørsted ", "Kai Longsurnamed", "𝔘𝔫𝔦𝔠𝔬𝔡𝔢𝔫𝔞𝔪𝔢", "Ａ Wide", " ", None]
+NAMES = ["Ada Zorvane", "zorvane", "Émile  d'Ørsted ", "Kai\xa0Longsurnamed", "𝔘𝔫𝔦𝔠𝔬𝔡𝔢𝔫𝔞𝔪𝔢", "Ａ Wide", " ", None]
 XG_VALUES = [0.05, 0.125, 0.25, 0.5, 0.005, 0, 1, "0.25", "2.5e-1", 1.5, -0.25, "n/a", "", "NaN", None, [0.5], True]
 OUTCOMES = ["Goal", "Goal", "Goal", "Saved", "Off T", "goal", "Goal ", None]
 TYPES = ["Shot"] * 12 + ["Pass", "Pass", "Pressure", "Dribble", "Foul Committed", "Duel", "Block", "shot"]
@@ -114,7 +114,7 @@ class OddData:
                 "end_location": self._mostly(end, end[:1], [], None, "far", [None, 3], list(map(str, end))),
             },
             "foul_committed": {"card": {"name": self.pick(["Red Card", "Second Yellow"])}},
-            **self._mostly({}, {"shot.xg": 1}, {"nested": {"shot": {"xg": 1}}}),
+            **self._mostly({}, {"shot.xg": 1}, {"größe": {"é": 1}}, {"note": '{"a": 1}'}, {"old": {"shot": {"xg": 1}}}),
         }
         text = json.dumps(sections)
         return self._mostly(text, text[:-1], text[:60], f"{text}}}", f"{text} {text}", f"[{text}]", "null", "")
@@ -219,7 +219,9 @@ class OddData:
 
     def _files(self, folder: str, bodies: list[list[dict]]) -> list[dict]:
         text = json.dumps(bodies[0])
-        broken = ["", "[]", "null", text[:-1], f"{text}]", text + text, json.dumps(bodies[0][0]), f"[3, {text[1:]}"]
+        broken = ["", "[]", "null", text[:-1], f"{text}]", text + text, json.dumps(bodies[0][0]), f"[{text}]"]
+        for other in ("3", "null", '""', '"{}"', "[]"):
+            broken += [f"[{other}, {text[1:]}", f"{text[:-1]}, {other}]"]
         strays = ["1.json.tmp", "x1.json", "1/2/3.json"]
         return [
             *(landed(f"{folder}/{match}.json", body) for match, body in zip(MATCHES, bodies)),
@@ -231,5 +233,5 @@ class OddData:
     def _line(self, sent: dict) -> str:
         fields = {name: value for name, value in sent.items() if isinstance(value, str | int | None)}
         loose = {"match_minute": self._loose(12), "location_x": self._loose(33.5), "event_index": self._loose(2**31)}
-        text = json.dumps({**fields, **loose, **self._mostly({}, {"var": {"on": True}}, {"var": False})})
+        text = json.dumps({**fields, **loose, **self._mostly({}, {"var": {"on": True}}, {"vár": False})})
         return self._mostly(text, text[:-9], f"{text}\r", f"{text},", " \t\r", "", "feed restarted", "[1]", "null")

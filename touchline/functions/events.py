@@ -1,7 +1,7 @@
 """What an event's ``raw_json`` says about shots, passes, cards and possession.
 
-Each helper parses only the events of its own type, so combining them still reads a payload
-once, and Catalyst drops the parse altogether when a job uses none of its columns.
+Each helper parses only the events of its own type, and Catalyst drops a parse altogether when a
+job uses none of its columns.
 """
 
 from __future__ import annotations
@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.parsing import parse_json, to_integer, to_number
+from touchline.functions.parsing import parse_json
 
 # Periods 1 and 2 are the halves, 3 and 4 extra time. The kicks of a shoot-out are ordinary shots.
 SHOOTOUT_PERIOD = 5
+RED_CARD = "Red Card"
 
 _NAMED = "struct<name: string>"
-_SHOT = f"struct<xg: string, outcome: {_NAMED}>"
-_PASS = "struct<end_location: array<string>, outcome: string, goal_assist: boolean, recipient: struct<id: string>>"
+_SHOT = f"struct<xg: double, outcome: {_NAMED}>"
+_PASS = "struct<end_location: array<double>, outcome: string, recipient: struct<id: bigint>>"
+_ASSIST = "struct<goal_assist: boolean>"
 _FOUL = f"struct<card: {_NAMED}>"
 
 
@@ -25,9 +27,16 @@ def is_type(name: str) -> Column:
     return F.col("event_type_name").eqNullSafe(name)
 
 
-def _section(event_type: str, field: str, data_type: str) -> Column:
-    payload = F.when(is_type(event_type), F.col("raw_json"))
-    return parse_json(payload, f"struct<{field}: {data_type}>")[field]
+def _section(event_type: str, field: str, data_type: str, only_with: str | None = None) -> Column:
+    """A top-level field of the payloads of one event type; null for other events.
+
+    To look for something rare, give a text that it contains as ``only_with``. Payloads without that
+    text are not parsed, unless they have an escape that could spell it.
+    """
+    wanted = is_type(event_type)
+    if only_with:
+        wanted &= F.col("raw_json").contains(only_with) | F.col("raw_json").contains(r"\u00")
+    return F.when(wanted, parse_json("raw_json", f"{field} {data_type}")[field])
 
 
 def with_shot_details(events: DataFrame) -> DataFrame:
@@ -36,7 +45,7 @@ def with_shot_details(events: DataFrame) -> DataFrame:
         "is_shot": is_type("Shot"),
         "is_goal": F.expr("_shot.outcome.name <=> 'Goal'"),
         "is_on_target": F.expr("(_shot.outcome.name IN ('Goal', 'Saved')) IS TRUE"),
-        "xg": to_number(F.col("_shot.xg")),
+        "xg": F.col("_shot.xg"),
     }
     return events.withColumn("_shot", _section("Shot", "shot", _SHOT)).withColumns(details).drop("_shot")
 
@@ -45,18 +54,19 @@ def with_pass_details(events: DataFrame) -> DataFrame:
     """Add ``is_pass``, ``is_assist``, ``is_failed_pass``, ``end_x``, ``end_y`` and ``recipient_id``."""
     details = {
         "is_pass": is_type("Pass"),
-        "is_assist": F.expr("_pass.goal_assist IS TRUE"),
+        "is_assist": _section("Pass", "pass", _ASSIST, only_with="goal_assist")["goal_assist"].eqNullSafe(True),
         "is_failed_pass": F.expr("_pass.outcome IS NOT NULL"),
-        "end_x": to_number(F.get("_pass.end_location", 0)),
-        "end_y": to_number(F.get("_pass.end_location", 1)),
-        "recipient_id": to_integer(F.col("_pass.recipient.id")),
+        "end_x": F.get("_pass.end_location", 0),
+        "end_y": F.get("_pass.end_location", 1),
+        "recipient_id": F.col("_pass.recipient.id"),
     }
     return events.withColumn("_pass", _section("Pass", "pass", _PASS)).withColumns(details).drop("_pass")
 
 
 def is_sending_off() -> Column:
     """Whether the event is a foul punished with a straight red card."""
-    return _section("Foul Committed", "foul_committed", _FOUL)["card"]["name"].eqNullSafe("Red Card")
+    foul = _section("Foul Committed", "foul_committed", _FOUL, only_with=RED_CARD)
+    return foul["card"]["name"].eqNullSafe(RED_CARD)
 
 
 def is_in_possession() -> Column:

@@ -1,26 +1,43 @@
-"""Strict JSON parsing and forgiving typing: broken text has no fields, a bad value is null."""
+"""Strict JSON parsing and forgiving typing: broken text has no fields, a bad value is null.
+
+Spark's variant type is avoided on purpose. It decodes strings in the JVM's default charset, which
+garbles accented names on executors whose locale is not UTF-8.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, StringType, StructField, StructType
+
+# The two kinds of value token in JSON, as RFC 8259 defines them.
+JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 _INTEGER = r"^-?[0-9]+\z"
 _NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
-# The types that Spark infers for a variant, with their names in JSON. All others are numbers.
-_JSON_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-
 
-def _read_enclosed(text: Column | str, fields: str) -> Column:
-    """Parse a text as the ``value`` of an object whose last field is ``whole``.
+def parse_json(text: Column | str, schema: str) -> Column:
+    """Read the parts of a JSON text that ``schema`` names and skip the rest.
 
-    Spark stops after the first JSON value and would not notice trailing text otherwise.
+    The result is null for invalid JSON. In valid JSON, a field that does not fit its type is null
+    on its own, numbers may be quoted, and a string field takes any value as its JSON text.
     """
-    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}')), fields, _STRICT)
+    data_type = DataType.fromDDL(schema)
+
+    def typed_if_valid(parsed: Column) -> Column:
+        # Spark keeps what it could read after a syntax error just as after a misfit, so a text
+        # that gave any trouble is read again to tell the two apart.
+        is_valid = parsed["whole"] & (parsed["trouble"].isNull() | is_valid_json(text))
+        return F.when(is_valid, _typed(parsed["value"], data_type))
+
+    fields = f"value {_loosened(data_type).simpleString()}, whole boolean, trouble string"
+    return let(_read_enclosed(text, fields), typed_if_valid)
 
 
 def is_valid_json(text: Column | str) -> Column:
@@ -28,30 +45,33 @@ def is_valid_json(text: Column | str) -> Column:
     return _read_enclosed(text, "whole boolean")["whole"].eqNullSafe(True)
 
 
-def parse_json(text: Column | str, data_type: str) -> Column:
-    """Read the parts of a JSON text that ``data_type`` names and skip the rest.
+def merged_objects(*objects: Column) -> Column:
+    """The text of one JSON object with the fields of all ``objects``, without null fields at any depth."""
+    null_field = rf"\s*{JSON_STRING}\s*:\s*null\s*"
+    contents = (F.nullif(F.regexp_extract(text, r"(?s)^\{\s*(.*)\}\z", 1), F.lit("")) for text in objects)
 
-    The result is null for invalid JSON; a field of another shape is null on its own. Spark keeps
-    what it could read in both cases, so a text that gave any trouble is read again to tell them
-    apart. Declare numbers as strings and pass them to :func:`to_number` or :func:`to_integer`.
-    """
+    def without_nulls(text: Column) -> Column:
+        # Other strings are matched too, and put back, so that nothing inside them is touched.
+        cleared = F.regexp_replace(text, f",{null_field}|{null_field},?|({JSON_STRING})", "$1")
+        return F.when(text.contains("null"), cleared).otherwise(text)
 
-    def if_valid(parsed: Column) -> Column:
-        return F.when(parsed["whole"] & (parsed["trouble"].isNull() | is_valid_json(text)), parsed["value"])
+    return let(F.concat(F.lit("{"), F.concat_ws(",", *contents), F.lit("}")), without_nulls)
 
-    parsed = _read_enclosed(text, f"value {data_type}, whole boolean, trouble string")
-    # As the argument of a lambda, the text is parsed once however often the result is mentioned.
-    return F.transform(F.array(parsed), if_valid)[0]
 
+def to_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
+    """The integer that a text spells; null for ``'45+2'``, ``'n/a'``, fractions and overflow."""
+    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
 
-def with_document(frame: DataFrame, text: str, data_type: str = "variant") -> DataFrame:
-    """Add ``document``: the whole of a JSON text as a variant or an array of them; null if it is not.
 
-    A name that occurs twice in an object counts by its last value. Spark takes that choice
-    only from the session, so it is set there.
-    """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return frame.withColumn("document", evaluated_once(parse_json(text, data_type)))
+def to_number(text: Column) -> Column:
+    """The finite number that a text spells, else null."""
+    value = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing the value once however often the body mentions it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def evaluated_once(value: Column | str) -> Column:
@@ -63,42 +83,30 @@ def evaluated_once(value: Column | str) -> Column:
     return F.explode(F.array(value))
 
 
-def fields_of(document: Column | str, value_type: str = "variant") -> Column:
-    """The fields of a variant as a map; null unless it is a JSON object."""
-    return F.try_variant_get(document, "$", f"map<string, {value_type}>")
-
-
-def is_object(document: Column | str) -> Column:
-    """Whether a variant is a JSON object. Unlike :func:`fields_of`, this copies nothing."""
-    return F.try_variant_get(document, "$", "struct<unused: int>").isNotNull()
-
-
-def json_kind(document: Column | str) -> Column:
-    """The JSON type of a variant: object, array, string, number, boolean or null."""
-    kinds = F.create_map(*(F.lit(name) for pair in _JSON_KINDS.items() for name in pair))
-    spark_type = F.substring_index(F.schema_of_variant(document), "<", 1)
-    return F.coalesce(F.try_element_at(kinds, spark_type), F.lit("number"))
-
-
-def string_at(document: Column | str, path: str) -> Column:
-    """The JSON string at ``path`` of a variant; null for a value of any other type."""
-    value = F.try_variant_get(document, path, "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def to_integer(text: Column, data_type: str = "bigint") -> Column:
-    """The integer that a text spells; null for ``'45+2'``, ``'n/a'``, fractions and overflow."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
-
+def _read_enclosed(text: Column | str, fields: str) -> Column:
+    """Parse a text as the ``value`` of an object whose last field is ``whole``.
 
-def to_number(text: Column) -> Column:
-    """The finite number that a text spells, else null."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
+    Spark stops after the first JSON value and would not notice trailing text otherwise.
+    """
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}')), fields, _STRICT)
 
 
-def to_type(text: Column, data_type: str) -> Column:
-    """Convert loosely typed text to ``string``, ``double``, ``int`` or ``bigint``."""
-    if data_type == "string":
-        return text
-    return to_number(text) if data_type == "double" else to_integer(text, data_type)
+def _loosened(data_type: DataType) -> DataType:
+    """The same type with strings in place of numbers."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, _loosened(field.dataType)) for field in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_loosened(data_type.elementType))
+    return StringType() if isinstance(data_type, NumericType) else data_type
+
+
+def _typed(value: Column, data_type: DataType) -> Column:
+    """Convert a value of the loosened type to the type itself."""
+    if _loosened(data_type) == data_type:
+        return value
+    if isinstance(data_type, StructType):
+        fields = (_typed(value[field.name], field.dataType).alias(field.name) for field in data_type)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda element: _typed(element, data_type.elementType))
+    return to_integer(value, data_type) if isinstance(data_type, IntegralType) else to_number(value)

@@ -29,6 +29,12 @@ def json_integer(path: str, document: str = "raw_json", data_type: str = "BIGINT
     return f"(CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS {data_type}) END)"
 
 
+def json_kind(duckdb_type: str) -> str:
+    """JSON's own name for the type that DuckDB gives a JSON value."""
+    numeric = f"{duckdb_type} IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {numeric} THEN 'number' ELSE replace(lower({duckdb_type}), 'varchar', 'string') END"
+
+
 def rounded(value: str, digits: int) -> str:
     """A double rounded in decimal arithmetic, halves away from zero."""
     return f"round(({value})::DECIMAL(30, 9), {digits})::DOUBLE"

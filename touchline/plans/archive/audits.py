@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.events import SHOOTOUT_PERIOD, with_shot_details
-from touchline.functions.parsing import fields_of, with_document
+from touchline.functions.shapes import paths_in, shape_of
 from touchline.operators.joins import stacked
 from touchline.operators.ranking import top_per_group
 from touchline.plans.teams.results import played_matches
@@ -156,25 +156,16 @@ def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which payload fields, two levels deep, each event type carries, how often and since when.
 
-    Events share a handful of shapes, so they are counted per shape first and only the shapes are
-    exploded into paths. The null path stands for the event itself and gives each type's total.
+    Only payloads that are JSON objects count, and only fields that are not null. ``share`` is the
+    part of the type's events that have the field.
     """
-
-    def filled(fields):
-        return F.map_filter(fields, lambda _, value: ~F.is_variant_null(value))
-
-    def with_children(name, value):
-        children = F.transform(F.map_keys(filled(fields_of(value))), lambda key: F.concat_ws(".", name, key))
-        return F.array_prepend(F.coalesce(children, F.array()), name)
-
-    paths = F.flatten(F.map_values(F.transform_values(filled(fields_of("document")), with_children)))
-    shapes = (
-        with_document(read_events(spark, data_dir), "raw_json")
-        .groupBy("event_type_name", paths.alias("paths"))
-        .agg(F.count("*").alias("n_events"), F.min("ingestion_ts").alias("first_seen"))
-    )
+    paths = F.array_distinct(F.filter(paths_in("shape"), lambda field: field["kind"] != "null")["name"])
     return (
-        shapes.selectExpr("*", "explode(array_append(array_distinct(paths), NULL)) AS field_path")
+        read_events(spark, data_dir)
+        .groupBy("event_type_name", shape_of("raw_json").alias("shape"))
+        .agg(F.count("*").alias("n_events"), F.min("ingestion_ts").alias("first_seen"))
+        # The null path stands for the event itself and so gives each type's total.
+        .withColumn("field_path", F.explode(F.array_append(paths, None)))
         .groupBy("event_type_name", "field_path")
         .agg(F.sum("n_events").alias("n_events"), F.min("first_seen").alias("first_seen"))
         .withColumn("share", F.col("n_events") / F.max("n_events").over(Window.partitionBy("event_type_name")))

@@ -7,113 +7,102 @@ nothing is dropped: a value that does not fit its column becomes null.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.parsing import fields_of, is_object, is_valid_json, to_type, with_document
+from touchline.functions.parsing import evaluated_once, is_valid_json, merged_objects, parse_json
 from touchline.registry import entry_point
 from touchline.session import run_concurrently
 from touchline.sources.landing import EVENT_FILES, LINEUP_FILES, MATCH_FILES, LandedFiles
 from touchline.sources.tables import spread_if_small
 from touchline.sources.warehouse import Table, Warehouse
 
-# Bronze columns: where each lies in the raw object, and its type.
-MATCH_FIELDS = {
-    "match_id": ("match_id", "bigint"),
-    "match_date": ("match_date", "string"),
-    "kick_off": ("kick_off", "string"),
-    "home_team_id": ("home_team.home_team_id", "bigint"),
-    "home_team_name": ("home_team.home_team_name", "string"),
-    "away_team_id": ("away_team.away_team_id", "bigint"),
-    "away_team_name": ("away_team.away_team_name", "string"),
-    "home_score": ("home_score", "bigint"),
-    "away_score": ("away_score", "bigint"),
-    "match_status": ("match_status", "string"),
-    "match_week": ("match_week", "bigint"),
-    "last_updated": ("last_updated", "string"),
-}
-EVENT_FIELDS = {
-    "event_id": ("id", "string"),
-    "event_index": ("index", "int"),
-    "match_period": ("period", "int"),
-    "match_minute": ("minute", "int"),
-    "match_second": ("second", "int"),
-    "period_clock": ("timestamp", "string"),
-    "event_type_id": ("type.id", "bigint"),
-    "event_type_name": ("type.name", "string"),
-    "team_id": ("team.id", "bigint"),
-    "team_name": ("team.name", "string"),
-    "player_id": ("player.id", "bigint"),
-    "player_name": ("player.name", "string"),
-    "location_x": ("location[0]", "double"),
-    "location_y": ("location[1]", "double"),
-}
-TEAM_FIELDS = {"team_id": ("team_id", "bigint"), "team_name": ("team_name", "string")}
-PLAYER_FIELDS = {
-    "player_id": ("player_id", "bigint"),
-    "player_name": ("player_name", "string"),
-    "player_nickname": ("player_nickname", "string"),
-    "jersey_number": ("jersey_number", "int"),
-    "country_id": ("country.id", "bigint"),
-    "country_name": ("country.name", "string"),
-}
-
-# The nested objects that the bronze matches table keeps as structs.
+# The parts of the raw objects that become columns. A string field keeps an object or array as JSON.
 _ENTITY = "struct<id: bigint, name: string>"
-MATCH_OBJECTS = {
-    "competition": "struct<competition_id: bigint, competition_name: string, country_name: string>",
-    "competition_stage": _ENTITY,
-    "home_team": f"struct<home_team_id: bigint, home_team_name: string, country: {_ENTITY}>",
-    "away_team": f"struct<away_team_id: bigint, away_team_name: string, country: {_ENTITY}>",
-    "stadium": _ENTITY,
-    "referee": _ENTITY,
-}
+RAW_MATCH = f"""
+    match_id bigint, match_date string, kick_off string, home_score bigint, away_score bigint,
+    match_status string, match_week bigint, last_updated string,
+    competition struct<competition_id: bigint, competition_name: string, country_name: string>,
+    home_team struct<home_team_id: bigint, home_team_name: string, country: {_ENTITY}>,
+    away_team struct<away_team_id: bigint, away_team_name: string, country: {_ENTITY}>,
+    competition_stage {_ENTITY}, stadium {_ENTITY}, referee {_ENTITY}
+"""
+RAW_EVENT = f"""
+    id string, index int, period int, minute int, second int, timestamp string,
+    type {_ENTITY}, team {_ENTITY}, player {_ENTITY}, location array<double>
+"""
+RAW_TEAM_SHEET = "team_id bigint, team_name string, lineup array<string>"
+RAW_PLAYER = f"""
+    player_id bigint, player_name string, player_nickname string, jersey_number int,
+    country {_ENTITY}, cards string, positions string
+"""
 
 
-def _typed(record: str, fields: dict[str, tuple[str, str]]) -> list[Column]:
-    return [
-        to_type(F.expr(f"try_variant_get({record}, '$.{path}', 'string')"), data_type).alias(name)
-        for name, (path, data_type) in fields.items()
-    ]
+def _raw_json(record: str, *added_columns: str) -> Column:
+    """A record's non-null fields, unknown ones too, together with some columns, as JSON text."""
+    return merged_objects(F.col(record), F.to_json(F.struct(*added_columns))).alias("raw_json")
 
 
-def _raw_json(record: str, added_columns: Sequence[str]) -> Column:
-    """A record's non-null fields, unknown ones too, together with some columns, as JSON text."""
-    added = fields_of(F.to_variant_object(F.struct(*added_columns)))
-    own = F.map_filter(fields_of(record), lambda name, _: ~name.isin(*added_columns))
-    fields = F.coalesce(F.map_concat(added, own), added)
-    return F.to_json(F.map_filter(fields, lambda _, value: ~F.is_variant_null(value))).alias("raw_json")
+def _if_array(text: str) -> Column:
+    return F.when(F.col(text).startswith("["), F.col(text))
 
 
 def bronze_matches(records: DataFrame) -> DataFrame:
-    """One row per delivered version of a match; competition and season come from the path."""
-    from_path = ["competition_id", "season_id"]
-    nested = (
-        F.expr(f"try_variant_get(record, '$.{name}', '{shape}') AS {name}")
-        for name, shape in MATCH_OBJECTS.items()
+    """One row per delivered version of a match, with its nested objects and with both teams as flat columns."""
+    return records.withColumn("raw", parse_json("record", RAW_MATCH)).select(
+        "raw.*",
+        "competition_id",
+        "season_id",
+        "raw.home_team.home_team_id",
+        "raw.home_team.home_team_name",
+        "raw.away_team.away_team_id",
+        "raw.away_team.away_team_name",
+        _raw_json("record"),
     )
-    return records.select(*_typed("record", MATCH_FIELDS), *from_path, *nested, _raw_json("record", from_path))
 
 
 def bronze_events(records: DataFrame) -> DataFrame:
     """One flat row per event, with the whole event in ``raw_json`` for fields not yet known."""
-    event_id, *others = _typed("record", EVENT_FIELDS)
-    return records.select(event_id, "match_id", *others, _raw_json("record", ["match_id"]))
+    parsed = records.select("match_id", parse_json("record", RAW_EVENT).alias("raw"), _raw_json("record", "match_id"))
+    return parsed.selectExpr(
+        "raw.id AS event_id",
+        "match_id",
+        "raw.index AS event_index",
+        "raw.period AS match_period",
+        "raw.minute AS match_minute",
+        "raw.second AS match_second",
+        "raw.timestamp AS period_clock",
+        "raw.type.id AS event_type_id",
+        "raw.type.name AS event_type_name",
+        "raw.team.id AS team_id",
+        "raw.team.name AS team_name",
+        "raw.player.id AS player_id",
+        "raw.player.name AS player_name",
+        "get(raw.location, 0) AS location_x",
+        "get(raw.location, 1) AS location_y",
+        "raw_json",
+    )
 
 
 def bronze_lineups(records: DataFrame) -> DataFrame:
     """One row per player on a team sheet."""
-    listed = F.expr("explode(try_variant_get(record, '$.lineup', 'array<variant>')) AS player")
-    sheet = ["match_id", *TEAM_FIELDS]
-    return records.select("match_id", *_typed("record", TEAM_FIELDS), listed).select(
-        *sheet,
-        *_typed("player", PLAYER_FIELDS),
-        F.expr("to_json(try_variant_get(player, '$.cards', 'array<variant>')) AS cards_json"),
-        F.expr("to_json(try_variant_get(player, '$.positions', 'array<variant>')) AS positions_json"),
-        _raw_json("player", sheet),
+    team = ["match_id", "team_id", "team_name"]
+    sheets = records.select("match_id", F.inline(F.array(parse_json("record", RAW_TEAM_SHEET))))
+    players = sheets.select(*team, F.explode("lineup").alias("player"))
+    return players.withColumn("raw", parse_json("player", RAW_PLAYER)).select(
+        *team,
+        "raw.player_id",
+        "raw.player_name",
+        "raw.player_nickname",
+        "raw.jersey_number",
+        F.col("raw.country.id").alias("country_id"),
+        F.col("raw.country.name").alias("country_name"),
+        _if_array("raw.cards").alias("cards_json"),
+        _if_array("raw.positions").alias("positions_json"),
+        _raw_json("player", *team),
     )
 
 
@@ -139,23 +128,26 @@ class BronzeLoad:
         return spread_if_small(self.files.read(spark, data_dir), self.files.size(spark, data_dir), "file_path")
 
     def judge(self, files: DataFrame) -> DataFrame:
-        """Add ``document``, a file's array of records, and the ``reason`` why it cannot be loaded, if any."""
-        no_array = F.when(is_valid_json("body"), "not_an_array").otherwise("malformed_json")
+        """Add the ``reason`` why a file cannot be loaded, which is null for a good one."""
+        # Read as empty structs, the records are skipped over, which is far cheaper than building them.
+        is_good = F.forall(parse_json("body", "array<struct<unused: string>>"), lambda record: record.isNotNull())
         reason = (
             F.when(~F.col("file_path").rlike(self._path_pattern), "unexpected_path")
-            .when(F.col("document").isNull(), no_array)
-            .when(~F.forall("document", is_object), "not_all_objects")
+            .when(is_good, None)
+            .when(~is_valid_json("body"), "malformed_json")
+            .when(F.col("body").rlike(r"^\s*\["), "not_all_objects")
+            .otherwise("not_an_array")
         )
-        return with_document(files, "body", "array<variant>").withColumn("reason", reason)
+        return files.withColumn("reason", evaluated_once(reason))
 
     def records(self, files: DataFrame) -> DataFrame:
-        """One row per object of the good files, with the ids from its path."""
+        """One row per object of the good files: its JSON text as ``record``, and the ids from its path."""
         ids = (
             F.regexp_extract("file_path", self._path_pattern, group).try_cast("bigint").alias(name)
             for group, name in enumerate(self.path_ids, start=1)
         )
-        good = self.judge(files).select(*ids, F.expr("IF(reason IS NULL, document, NULL) AS records"))
-        return good.selectExpr(*self.path_ids, "explode(records) AS record")
+        good = self.judge(files).where("reason IS NULL").select(*ids, "body")
+        return good.select(*self.path_ids, F.explode(parse_json("body", "array<string>")).alias("record"))
 
     def rejected(self, files: DataFrame) -> DataFrame:
         """The files that cannot be loaded, whole, each with its reason."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.parsing import fields_of
+from touchline.functions.shapes import paths_in, shape_of
 from touchline.operators.joins import stacked
 from touchline.plans.archive.ingestion import BRONZE_LOADS
 from touchline.registry import entry_point
@@ -39,19 +39,19 @@ def raw_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @entry_point
 def raw_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the schema of the raw files: each top-level field with its merged type and an example."""
+    """Show the schema of the raw files: how many records have each field, with each JSON type.
+
+    Fields are listed two levels deep. One that has several types will lose values in a typed column.
+    """
     records = (
         load.records(load.read_files(spark, data_dir)).select(F.lit(load.files.folder).alias("folder"), "record")
         for load in BRONZE_LOADS
     )
     return (
         stacked(records)
-        .select("folder", F.explode(fields_of("record")).alias("field_name", "value"))
-        .where("NOT is_variant_null(value)")
-        .groupBy("folder", "field_name")
-        .agg(
-            F.expr("count(*) AS n_records"),
-            F.expr("schema_of_variant_agg(value) AS field_type"),
-            F.expr("min(to_json(value)) AS example"),
-        )
+        .groupBy("folder", shape_of("record").alias("shape"))
+        .agg(F.count("*").alias("n_records"))
+        .select("folder", "n_records", F.inline(paths_in("shape")))
+        .groupBy("folder", F.col("name").alias("field_path"), F.col("kind").alias("json_kind"))
+        .agg(F.sum("n_records").alias("n_records"))
     )

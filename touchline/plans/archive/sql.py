@@ -1,6 +1,6 @@
 """What the archive jobs return, as DuckDB SQL over the input tables."""
 
-from touchline.functions.sql import json_integer, json_number, json_text, valid_json
+from touchline.functions.sql import json_integer, json_kind, json_number, json_text, valid_json
 from touchline.plans.players.sql import CAREER_STATS, MATCHUPS, detailed
 from touchline.plans.teams.sql import HEAD_TO_HEAD, TEAM_FORM, matches
 
@@ -116,6 +116,23 @@ REJECTED_FILES = " UNION ALL ".join(
     for files in _PATHS
 )
 
+RAW_FIELDS = f"""
+WITH records AS (
+    SELECT 'matches' AS folder, o FROM {_objects("match_files")}
+    UNION ALL SELECT 'events', o FROM {_objects("event_files")}
+    UNION ALL SELECT 'lineups', o FROM {_objects("lineup_files")}
+),
+parents AS (SELECT folder, field.key AS field_path, field.type, field.value FROM records, json_each(o) field)
+SELECT folder, field_path, {json_kind("type")} AS json_kind, count(*) AS n_records
+FROM (
+    SELECT folder, field_path, type FROM parents
+    UNION ALL
+    SELECT folder, field_path || '.' || child.key, child.type
+    FROM (FROM parents WHERE type = 'OBJECT') parent, json_each(parent.value) child
+)
+GROUP BY ALL
+"""
+
 EVENT_TIMELINE = """
 SELECT match_minute, event_type_name, count(*) AS n_events, count(DISTINCT match_id) AS n_matches
 FROM match_events GROUP BY ALL

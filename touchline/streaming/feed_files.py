@@ -6,16 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import utc_now
-from touchline.functions.parsing import (
-    evaluated_once,
-    fields_of,
-    is_object,
-    json_kind,
-    parse_json,
-    string_at,
-    to_type,
-    with_document,
-)
+from touchline.functions.parsing import evaluated_once, parse_json
+from touchline.functions.shapes import fields_in, kind_of, shape_of
 from touchline.registry import entry_point
 from touchline.sources.landing import FEED_FILES
 from touchline.sources.partitioned import BatchLog
@@ -54,25 +46,26 @@ def feed_lines(files: DataFrame) -> DataFrame:
 
 def captured_lines(lines: DataFrame) -> DataFrame:
     """Lines as bronze keeps them. ``fields`` is a map, so it takes any field that the feed adds."""
-    return with_document(lines, "raw_line").select(
+    keys = ("event_id", "event_type_name")
+    schema = ", ".join(f"{key} string" for key in keys)
+    parsed = {
+        "fields": parse_json("raw_line", "map<string, string>"),
+        "values": parse_json("raw_line", schema),
+        "shapes": parse_json(shape_of("raw_line"), schema),
+    }
+    return lines.withColumns(parsed).select(
         "file_path",
         "raw_line",
-        (~is_object("document")).alias("is_malformed"),
-        string_at("document", "$.event_id").alias("event_id"),
-        string_at("document", "$.event_type_name").alias("event_type_name"),
-        fields_of("document", "string").alias("fields"),
+        F.col("fields").isNull().alias("is_malformed"),
+        *(F.when(kind_of(F.col("shapes")[key]) == "string", F.col("values")[key]).alias(key) for key in keys),
+        "fields",
     )
 
 
 def typed_events(lines: DataFrame) -> DataFrame:
     """The lines that are JSON objects, as typed events; a value that does not fit becomes null."""
-    as_text = ", ".join(f"{name}: string" for name in PITCH_EVENT_FIELDS)
-    typed = (to_type(F.col(f"line.{name}"), kind).alias(name) for name, kind in PITCH_EVENT_FIELDS.items())
-    return (
-        lines.select(evaluated_once(parse_json("raw_line", f"struct<{as_text}>")).alias("line"))
-        .where("line IS NOT NULL")
-        .select(*typed)
-    )
+    event = parse_json("raw_line", ", ".join(f"{name} {kind}" for name, kind in PITCH_EVENT_FIELDS.items()))
+    return lines.select(evaluated_once(event).alias("event")).where("event IS NOT NULL").select("event.*")
 
 
 def pitch_events(events: DataFrame) -> DataFrame:
@@ -83,10 +76,11 @@ def pitch_events(events: DataFrame) -> DataFrame:
 def field_tallies(lines: DataFrame) -> DataFrame:
     """Per top-level field and JSON type: its lines, its files and when those landed."""
     per_file = (
-        with_document(lines, "raw_line")
-        .select("file_path", "landed_at", F.explode(fields_of("document")).alias("field_name", "value"))
-        .groupBy("field_name", json_kind("value").alias("json_kind"), "file_path", "landed_at")
+        lines.groupBy("file_path", "landed_at", shape_of("raw_line").alias("shape"))
         .agg(F.count("*").alias("n_lines"))
+        .select("file_path", "landed_at", "n_lines", F.inline(fields_in("shape")))
+        .groupBy(F.col("name").alias("field_name"), F.col("kind").alias("json_kind"), "file_path", "landed_at")
+        .agg(F.sum("n_lines").alias("n_lines"))
     )
     of_one_file = ["1 AS n_files", "landed_at AS first_landed_at", "landed_at AS last_landed_at"]
     return _summed(per_file.selectExpr("*", *of_one_file))

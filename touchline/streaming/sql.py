@@ -1,6 +1,6 @@
 """What the live tables hold once the whole feed is in, as DuckDB SQL over the input tables."""
 
-from touchline.functions.sql import json_integer, json_number, json_text, valid_json
+from touchline.functions.sql import json_integer, json_kind, json_number, json_text, valid_json
 from touchline.ml.sql import match_states
 from touchline.plans.players.sql import CAREER_STATS, MATCHUPS, detailed
 from touchline.plans.teams.sql import TEAM_FORM, matches
@@ -81,9 +81,7 @@ fields AS (
     SELECT line_no, file_path, landed_at, field.key AS field_name, arg_max(field.type, field.id) AS type
     FROM feed_lines, json_each(o) field GROUP BY ALL
 )
-SELECT field_name,
-       CASE WHEN type = 'VARCHAR' THEN 'string' WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-            ELSE lower(type) END AS json_kind,
+SELECT field_name, {json_kind("type")} AS json_kind,
        count(*) AS n_lines, count(DISTINCT file_path) AS n_files,
        min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
 FROM fields GROUP BY ALL
