@@ -1,6 +1,8 @@
 from tests.support.rows import event
 from touchline.functions.events import is_in_possession, is_sending_off, with_pass_details, with_shot_details
+from touchline.session import session_setting
 from touchline.sources.tables import EVENTS
+from touchline.streaming.quality import with_verdict
 
 PAYLOAD = {
     "possession_team": {"name": "Team 1"},
@@ -30,3 +32,9 @@ def test_assists_and_red_cards_are_found_when_spelled_with_escapes(spark, make_d
     assert "goal_assist" not in escaped and "Red Card" not in escaped
     events = [event(kind, raw_json=escaped) for kind in ("Pass", "Foul Committed")]
     assert [row[3:5] for row in details(spark, make_data(match_events=events))] == [(True, False), (False, True)]
+
+
+def test_the_xg_field_can_have_another_name(spark, make_data):
+    events = EVENTS.read(spark, make_data(match_events=[event("Shot", {"shot": {"xg": 0.5, "provider_xg": 2}})]))
+    with session_setting(spark, "spark.touchline.xgField", "provider_xg"):
+        assert with_verdict(with_shot_details(events)).select("xg", "reason").first() == (2, "invalid_xg")

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from tests.support.comparison import assert_matches_sql, run_sql
-from tests.support.rows import listing, pass_between, shot
+from tests.support.rows import event, listing, pass_between, shot
 from touchline.plans.pitch import anomalies, passing, report, sql, threat
+from touchline.sources.tables import EVENTS
 
 
 def test_the_hub_is_the_passer_between_the_others(spark, make_data):
@@ -56,6 +57,23 @@ def test_a_long_shot_is_odd_for_a_goalkeeper_but_not_for_a_forward(spark, make_d
     assert flags.select("event_id", "reason").collect() == [("odd", "Shot by goalkeeper, 80 from goal")]
 
 
+def test_a_rare_type_and_an_unlisted_player_are_not_odd_in_themselves(spark, make_data):
+    events = [*[shot(player_id=9)] * 5000, event("Block", player_id=9), shot(player_id=99)]
+    data_dir = make_data(match_events=events, match_lineups=[listing(1, 1, 9)])
+    assert anomalies.event_anomaly_flags(spark, data_dir).isEmpty()
+
+
+def test_the_samples_goalkeeper_shots_head_a_short_list(spark, sample_dir):
+    keeper_shots = """
+        SELECT DISTINCT event_id FROM match_events JOIN match_lineups USING (match_id, player_id)
+        WHERE event_type_name = 'Shot' AND location_x + location_y IS NOT NULL AND positions_json LIKE '%Goalkeeper%'
+    """
+    _, expected = run_sql(sample_dir, keeper_shots)
+    flags = anomalies.event_anomaly_flags(spark, sample_dir).orderBy("surprise_bits", ascending=False)
+    assert expected and set(flags.select("event_id").take(len(expected))) == set(expected)
+    assert flags.count() < EVENTS.read(spark, sample_dir).count() / 200
+
+
 @pytest.mark.parametrize("job", [anomalies.event_anomaly_flags, passing.pass_network_betweenness])
 def test_no_events_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

@@ -23,6 +23,7 @@ STREAMS = [
     (match_figures.stream_shot_momentum, sql.SHOT_MOMENTUM),
     (lateness.stream_watermarked_windows, sql.TIMELY_MINUTE_COUNTS),
     (live_tables.stream_live_match_tables, sql.QUICK_WIN_PROBABILITY),
+    (live_tables.stream_live_tables_from_files, sql.QUICK_WIN_PROBABILITY_FROM_FILES),
 ]
 BATCH_JOBS = [
     (lateness.reconcile_recent_match_state, sql.RECONCILED_MINUTE_COUNTS),

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from tests.support.comparison import assert_matches_sql
-from tests.support.rows import delivery, event, shot
+from tests.support.rows import delivery, event, landed, shot
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import lateness, live_tables, quality, sql
 from touchline.streaming.feed_files import FEED_LINES, stream_bronze_ingest
@@ -75,6 +75,17 @@ def test_loose_feed_files_are_read_once_and_may_bring_new_fields(spark, tmp_path
     assert spark.table(FEED_LINES.name).where("fields.referee_view = 'true' AND ingested_at IS NOT NULL").count() == 1
 
 
+def test_a_later_line_corrects_an_earlier_one_and_unusable_lines_are_quarantined(spark, make_data):
+    sent = [shot(outcome="Goal", event_id="a"), shot(event_id="a"), shot(event_id="b", match_id="n/a")]
+    # The line of plain text is made up for the test.
+    body = "\n".join([*(json.dumps(line, default=str) for line in sent), "feed restarted"])
+    live_tables.stream_live_tables_from_files(spark, make_data(feed_files=[landed("live/batch_1.json", body)]))
+
+    assert spark.table(live_tables.LIVE_MATCH_STATE.name).select("shots", "goals").collect() == [(1, 0)]
+    quarantine = spark.table(live_tables.QUARANTINE.name).select("reason", "event_id", "unread_line")
+    assert sorted(quarantine.collect()) == [("malformed_json", None, "feed restarted"), ("missing_id", "b", None)]
+
+
 def test_a_live_job_takes_ten_files_at_a_time_unless_told_otherwise():
     assert StreamOptions().batch_limit is None
     assert StreamOptions(interval="5 seconds").batch_limit == 10

@@ -6,7 +6,7 @@ job uses none of its columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import parse_json
@@ -14,9 +14,9 @@ from touchline.functions.parsing import parse_json
 # Periods 1 and 2 are the halves, 3 and 4 extra time. The kicks of a shoot-out are ordinary shots.
 SHOOTOUT_PERIOD = 5
 RED_CARD = "Red Card"
+XG_FIELD_SETTING = "spark.touchline.xgField"
 
 _NAMED = "struct<name: string>"
-_SHOT = f"struct<xg: double, outcome: {_NAMED}>"
 _PASS = "struct<end_location: array<double>, outcome: string, recipient: struct<id: bigint>>"
 _ASSIST = "struct<goal_assist: boolean>"
 _FOUL = f"struct<card: {_NAMED}>"
@@ -27,6 +27,11 @@ def is_type(name: str) -> Column:
     return F.col("event_type_name").eqNullSafe(name)
 
 
+def xg_field(spark: SparkSession) -> str:
+    """The field of a payload's ``shot`` that holds its expected goals; data providers name it differently."""
+    return spark.conf.get(XG_FIELD_SETTING, "xg")
+
+
 def _section(event_type: str, field: str, data_type: str, only_with: str | None = None) -> Column:
     """A top-level field of the payloads of one event type; null for other events.
 
@@ -41,13 +46,15 @@ def _section(event_type: str, field: str, data_type: str, only_with: str | None
 
 def with_shot_details(events: DataFrame) -> DataFrame:
     """Add ``is_shot``, ``is_goal``, ``is_on_target`` and ``xg`` (null unless readable)."""
+    xg = xg_field(events.sparkSession)
+    shot = _section("Shot", "shot", f"struct<{xg}: double, outcome: {_NAMED}>")
     details = {
         "is_shot": is_type("Shot"),
         "is_goal": F.expr("_shot.outcome.name <=> 'Goal'"),
         "is_on_target": F.expr("(_shot.outcome.name IN ('Goal', 'Saved')) IS TRUE"),
-        "xg": F.col("_shot.xg"),
+        "xg": F.col("_shot")[xg],
     }
-    return events.withColumn("_shot", _section("Shot", "shot", _SHOT)).withColumns(details).drop("_shot")
+    return events.withColumn("_shot", shot).withColumns(details).drop("_shot")
 
 
 def with_pass_details(events: DataFrame) -> DataFrame:

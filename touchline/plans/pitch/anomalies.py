@@ -1,76 +1,74 @@
-"""Odd events: things that players in a role hardly ever do from that part of the pitch.
+"""Odd events: those done by an unlikely player or from an unlikely place.
 
-The model is the frequency of each pattern, an event type in a zone, among all events of a role.
-It has one row per role, type and zone, however large the archive is.
+A *pattern* is an event type, the player's role and a band of distance from the opponents' goal.
+The archive tells how usual each is. The model has one row per pattern, however large the archive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.pitch import LENGTH, WIDTH, on_pitch, with_clean_location, zone_of
+from touchline.functions.pitch import LENGTH, WIDTH
 from touchline.operators.joins import lookup
 from touchline.plans.players.roles import starting_roles
 from touchline.registry import entry_point
 from touchline.sources.storage import materialize
 from touchline.sources.tables import EVENTS, LINEUPS
 
-ZONE_SIZE = 20
-OFF_PITCH_ZONE = -1
-UNKNOWN_ROLE = "unknown"
-PATTERN = ["role", "event_type_name", "zone"]
+BAND_WIDTH = 20
+UNKNOWN_ROLE = "unlisted player"
+PATTERN = ["event_type_name", "role", "band"]
 
 
 def with_patterns(events: DataFrame, lineups: DataFrame) -> DataFrame:
-    """Player events that have a place, with the ``role`` and ``zone`` that complete their pattern."""
-    placed = with_clean_location(events).dropna(subset=["player_id", "location_x", "location_y"])
+    """Player events that have a place, with their ``role``, ``goal_distance`` and ``band``."""
+    placed = events.dropna(subset=["player_id", "location_x", "location_y"])
     return (
         lookup(placed, starting_roles(lineups), ["match_id", "player_id"])
         .fillna({"role": UNKNOWN_ROLE})
-        .withColumn("zone", F.when(on_pitch(), zone_of(ZONE_SIZE)).otherwise(OFF_PITCH_ZONE))
+        .withColumn("goal_distance", F.expr(f"hypot({LENGTH} - location_x, {WIDTH // 2} - location_y)"))
+        .withColumn("band", F.expr(f"floor(least(goal_distance, {LENGTH - 1}) / {BAND_WIDTH})"))
     )
 
 
-def pattern_rarity(events: DataFrame) -> DataFrame:
-    """Per pattern, its ``surprise_bits`` and ``tail_share``, the part of its role's events as rare or rarer."""
-    of_role = Window.partitionBy("role")
-    return (
-        events.groupBy(*PATTERN)
-        .agg(F.count("*").alias("pattern_events"))
-        .withColumn("role_events", F.sum("pattern_events").over(of_role))
-        .withColumn("as_rare", F.sum("pattern_events").over(of_role.orderBy("pattern_events")))
-        .selectExpr(
-            *PATTERN,
-            "pattern_events",
-            "log2(role_events / pattern_events) AS surprise_bits",
-            "as_rare / role_events AS tail_share",
-        )
-    )
+def pattern_surprise(events: DataFrame) -> DataFrame:
+    """Per pattern, how usual its role and its place are, and ``surprise_bits``, which combines the two.
+
+    ``role_share`` is the role's part of all events of the type. ``place_share`` is the band's part
+    of the type's events or of the role's, whichever is less. A type that is rare in itself
+    surprises nobody, and neither does a gap in the team sheets.
+    """
+
+    def share(of: str, among: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(among, of)) / F.sum("count").over(Window.partitionBy(among))
+
+    shares = {
+        "role_share": F.when(F.col("role") == UNKNOWN_ROLE, 1.0).otherwise(share("role", "event_type_name")),
+        "place_share": F.least(share("band", "event_type_name"), share("band", "role")),
+    }
+    patterns = events.groupBy(*PATTERN).count().withColumns(shares)
+    return patterns.selectExpr(*PATTERN, *shares, "-log2(role_share * place_share) AS surprise_bits")
 
 
 @entry_point
-def event_anomaly_flags(spark: SparkSession, data_dir: str, max_share: float = 0.005) -> DataFrame:
-    """Flag the rarest events of each role, at most ``max_share`` of them, and say why each is odd.
+def event_anomaly_flags(spark: SparkSession, data_dir: str, min_surprise_bits: float = 11) -> DataFrame:
+    """Flag events whose player and place are unusual for their type, and say why each is odd.
 
-    A goalkeeper's long shot is the typical find. ``surprise_bits`` grows with rarity and can order a
-    review queue or a highlight reel.
+    A goalkeeper's long shot is the typical find. Eleven bits of surprise are a chance of about one
+    in two thousand, and ``surprise_bits`` can order a review queue or a highlight reel.
     """
-    event = ["event_id", "match_id", "match_minute", "team_id", "player_id", "player_name"]
-    place = ["location_x", "location_y"]
+    event = ["event_id", "match_id", "match_minute", "team_id", "player_id", "player_name", "location_x", "location_y"]
     patterned = with_patterns(EVENTS.read(spark, data_dir), LINEUPS.read(spark, data_dir))
-    events = materialize(patterned.select(*event, *PATTERN, *place))
+    events = materialize(patterned.select(*event, *PATTERN, "goal_distance"))
     # Once written, the patterns have a known size, so Spark broadcasts them instead of shuffling the events.
-    rare = materialize(pattern_rarity(events).where(F.col("tail_share") <= max_share))
-    distance = f"hypot({LENGTH} - location_x, {WIDTH / 2} - location_y)"
-    where = f"IF(zone = {OFF_PITCH_ZONE}, 'off the pitch', format_string('%.0f from goal', {distance}))"
-    return events.join(rare, PATTERN).selectExpr(
+    odd = materialize(pattern_surprise(events).where(F.col("surprise_bits") >= min_surprise_bits))
+    return events.join(odd, PATTERN).selectExpr(
         *event,
-        "role",
         "event_type_name",
-        *place,
-        "pattern_events",
+        "role",
+        "role_share",
+        "place_share",
         "surprise_bits",
-        "tail_share",
-        f"concat(event_type_name, ' by ', role, ', ', {where}) AS reason",
+        "format_string('%s by %s, %.0f from goal', event_type_name, role, goal_distance) AS reason",
     )

@@ -16,9 +16,9 @@ from touchline.functions.clock import utc_now
 from touchline.operators.joins import lookup
 from touchline.plans.players.careers import APPEARANCE_TOTALS, CAREER_STATS, appearances, career_stats
 from touchline.registry import entry_point
-from touchline.sources.partitioned import MIN_BUCKETS, BatchLog, BucketedTable
+from touchline.sources.partitioned import BatchLog, BucketedTable, buckets_for
 from touchline.sources.storage import materialize
-from touchline.sources.tables import read_events
+from touchline.sources.tables import EVENTS, read_events
 from touchline.sources.warehouse import Table, Warehouse
 
 APPEARANCE_LEDGER = Table(
@@ -67,11 +67,7 @@ def refresh_careers(warehouse: Warehouse, events: DataFrame, last_run: datetime,
 
 @entry_point
 def refresh_career_stats(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    last_run: str = "2024-07-01 00:00",
-    buckets: int = MIN_BUCKETS,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, last_run: str = "2024-07-01 00:00"
 ) -> DataFrame:
     """Bring ``silver.player_career_stats`` up to date, touching only players with new events.
 
@@ -80,4 +76,5 @@ def refresh_career_stats(
     unchanged.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    buckets = buckets_for(EVENTS.size(spark, data_dir))
     return refresh_careers(warehouse, read_events(spark, data_dir), datetime.fromisoformat(last_run), buckets)

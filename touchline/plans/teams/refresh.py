@@ -13,7 +13,7 @@ from touchline.functions.clock import utc_now
 from touchline.plans.teams.head_to_head import H2H_RECORDS, PAIR, head_to_head
 from touchline.plans.teams.results import played_matches, team_results
 from touchline.registry import entry_point
-from touchline.sources.partitioned import MIN_BUCKETS, BucketedTable
+from touchline.sources.partitioned import BucketedTable, buckets_for
 from touchline.sources.storage import materialize
 from touchline.sources.tables import RECORDS
 from touchline.sources.warehouse import Warehouse
@@ -21,11 +21,27 @@ from touchline.sources.warehouse import Warehouse
 _SIDES = ["team_id", "opponent_id"]
 
 
+def _versions_of(records: DataFrame, matches: DataFrame) -> DataFrame:
+    """All records of some matches.
+
+    Once written, the ids have a known size. While they are few, Spark filters the records as it
+    scans them instead of shuffling them all.
+    """
+    return records.join(materialize(matches.select("match_id").distinct()), "match_id", "left_semi")
+
+
 def touched_pairs(records: DataFrame, new_records: DataFrame) -> DataFrame:
     """The pairs named in any version, old or new, of a match that has a new record."""
-    pairings = team_results(records).select("match_id", *_SIDES).distinct()
-    touched = pairings.join(new_records.select("match_id").distinct(), "match_id")
-    return touched.select(*_SIDES).distinct().toDF(*PAIR)
+    return team_results(_versions_of(records, new_records)).select(*_SIDES).distinct().toDF(*PAIR)
+
+
+def results_between(records: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The current results of some pairs, without working out those of the others."""
+
+    def of_pairs(matches: DataFrame) -> DataFrame:
+        return team_results(matches).join(pairs.toDF(*_SIDES), _SIDES, "left_semi")
+
+    return of_pairs(played_matches(_versions_of(records, of_pairs(records))))
 
 
 def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -60,8 +76,7 @@ def refresh_pairs(warehouse: Warehouse, records: DataFrame, last_run: str, bucke
     mark = table.mark.read_text()
     new_records = records.where(version >= mark)
     pairs = materialize(touched_pairs(records, new_records))
-    meetings = team_results(played_matches(records)).join(pairs.toDF(*_SIDES), _SIDES, "left_semi")
-    changes = materialize(_differences(table.lookup(pairs), head_to_head(meetings)))
+    changes = materialize(_differences(table.lookup(pairs), head_to_head(results_between(records, pairs))))
     upserts = changes.where("change_kind != 'deleted'").select("new.*", utc_now().alias("last_updated"))
     table.replace(changes.select(*PAIR), upserts)
     table.mark.write_text(new_records.agg(F.max(version)).first()[0] or mark)
@@ -72,11 +87,7 @@ def refresh_pairs(warehouse: Warehouse, records: DataFrame, last_run: str, bucke
 
 @entry_point
 def refresh_h2h_records(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    last_run: str = "2024-07-01",
-    buckets: int = MIN_BUCKETS,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, last_run: str = "2024-07-01"
 ) -> DataFrame:
     """Bring ``silver.h2h_records`` up to date, touching only pairs whose matches have new records.
 
@@ -84,4 +95,5 @@ def refresh_h2h_records(
     result equals a full rebuild, so a pair whose only match was annulled disappears. ``change_kind``
     says whether each row was inserted, updated or unchanged.
     """
+    buckets = buckets_for(RECORDS.size(spark, data_dir))
     return refresh_pairs(Warehouse(spark, warehouse_dir), RECORDS.read(spark, data_dir), last_run, buckets)

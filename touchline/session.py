@@ -53,12 +53,15 @@ def with_defaults(spark: SparkSession) -> SparkSession:
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one runtime setting for the duration of a ``with`` block."""
-    previous = spark.conf.get(key)
+    previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 @contextmanager

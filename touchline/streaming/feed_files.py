@@ -39,8 +39,8 @@ PITCH_EVENT_FIELDS = {
 
 
 def feed_lines(files: DataFrame) -> DataFrame:
-    """One row per line that is not blank, as ``raw_line``."""
-    lines = files.select("file_path", "landed_at", F.explode(F.split("body", "\n")).alias("raw_line"))
+    """One row per line that is not blank, as ``raw_line`` with its ``line_no``."""
+    lines = files.select("file_path", "landed_at", F.posexplode(F.split("body", "\n")).alias("line_no", "raw_line"))
     return lines.where(F.col("raw_line").rlike(r"[^ \t\r]"))
 
 
@@ -62,10 +62,28 @@ def captured_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_event(lines: DataFrame) -> DataFrame:
+    schema = ", ".join(f"{name} {kind}" for name, kind in PITCH_EVENT_FIELDS.items())
+    return lines.withColumn("event", evaluated_once(parse_json("raw_line", schema)))
+
+
 def typed_events(lines: DataFrame) -> DataFrame:
     """The lines that are JSON objects, as typed events; a value that does not fit becomes null."""
-    event = parse_json("raw_line", ", ".join(f"{name} {kind}" for name, kind in PITCH_EVENT_FIELDS.items()))
-    return lines.select(evaluated_once(event).alias("event")).where("event IS NOT NULL").select("event.*")
+    return _with_event(lines).where("event IS NOT NULL").select("event.*")
+
+
+def line_deliveries(lines: DataFrame) -> DataFrame:
+    """Every line as a delivery; one that is no JSON object has only nulls and its ``unread_line``.
+
+    A line arrived when its file landed. Each is put a microsecond after the one before it, so
+    that a correction wins even within one file.
+    """
+    return _with_event(lines).selectExpr(
+        "event.*",
+        "timestampadd(MICROSECOND, line_no, landed_at) AS ingestion_ts",
+        "file_path",
+        "IF(event IS NULL, raw_line, NULL) AS unread_line",
+    )
 
 
 def pitch_events(events: DataFrame) -> DataFrame:
@@ -95,13 +113,14 @@ def _summed(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _new_lines(job: StreamJob) -> DataFrame:
+def new_lines(job: StreamJob) -> DataFrame:
+    """The stream of lines of a job that reads feed files."""
     return feed_lines(job.spread(job.input, "file_path"))
 
 
 def _record_fields(job: StreamJob, table: Table) -> BatchLog:
     """Start logging each batch's field tallies. A file arrives in one batch, so they add up."""
-    lines = _new_lines(job)
+    lines = new_lines(job)
     tallies = BatchLog(job.warehouse, table, field_tallies(lines).schema)
     job.each_batch(table, lines, lambda batch, batch_id: tallies.write(field_tallies(batch), batch_id))
     return tallies
@@ -118,7 +137,7 @@ def stream_bronze_ingest(
     """
     job = StreamJob(spark, FEED_FILES, data_dir, warehouse_dir, options)
     _record_fields(job, FEED_LINE_SCHEMA)
-    lines = captured_lines(_new_lines(job)).withColumn("ingested_at", utc_now())
+    lines = captured_lines(new_lines(job)).withColumn("ingested_at", utc_now())
     return job.run_into(FEED_LINES, lines).drop("fields", "ingested_at")
 
 
@@ -132,7 +151,7 @@ def stream_pitch_events(
     passed over.
     """
     job = StreamJob(spark, FEED_FILES, data_dir, warehouse_dir, options)
-    events = typed_events(_new_lines(job)).withColumn("ingested_at", utc_now())
+    events = typed_events(new_lines(job)).withColumn("ingested_at", utc_now())
     return job.run_into(FEED_PITCH_EVENTS, pitch_events(events)).drop("ingested_at")
 
 

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.clock import utc_now
 from touchline.registry import entry_point
+from touchline.sources.landing import FEED_FILES
 from touchline.sources.tables import LIVE_FEED, stream_reader
 from touchline.sources.warehouse import Table
 from touchline.streaming.deliveries import track_current_events
 from touchline.streaming.enrichment import stored_careers, with_career
-from touchline.streaming.feed_files import pitch_events
+from touchline.streaming.feed_files import line_deliveries, new_lines, pitch_events
 from touchline.streaming.match_figures import match_state, with_live_details
-from touchline.streaming.quality import accepted, quarantined, with_verdict
+from touchline.streaming.quality import RULES, accepted, quarantined, with_verdict
 from touchline.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 
 BRONZE = Table("live.bronze_stream_events", "bronze", "Every delivery of the feed, as it arrived")
@@ -28,6 +29,9 @@ PITCH_EVENTS = Table("live.gold_pitch_events", "gold", "Every event with its pla
 LIVE_MATCH_STATE = Table("live.gold_live_match_state", "gold", "Figures per match, minute and team")
 WIN_PROBABILITY = Table("live.gold_win_probability", "gold", "A quick index of each team's hold on a minute")
 
+# Silver is kept by event and match, so a delivery that does not name both cannot enter it.
+SILVER_RULES = {**RULES, "missing_id": "event_id IS NULL OR match_id IS NULL"}
+
 # Weights of the quick index, per hundred events.
 SHOT_WEIGHT = 0.4
 POSSESSION_WEIGHT = 0.6
@@ -52,25 +56,16 @@ def quick_win_probability(events: DataFrame) -> DataFrame:
     )
 
 
-@entry_point
-def stream_live_match_tables(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
-) -> DataFrame:
-    """Run the live bronze, silver and gold tables in dependency order; return ``gold_win_probability``.
-
-    Bronze keeps every delivery, and those that break a quality rule also go to quarantine. Of the rest,
-    each event counts once, by its newest delivery, however late that comes.
-    """
-    job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
-    careers = stored_careers(job.warehouse, data_dir)
-    arrivals = job.input.withColumn("ingested_at", utc_now())
+def run_live_tables(job: StreamJob, deliveries: DataFrame, careers: DataFrame) -> DataFrame:
+    """Feed a stream of deliveries through all the tables; return ``gold_win_probability`` when the job ends."""
+    arrivals = deliveries.withColumn("ingested_at", utc_now())
     job.append(BRONZE, arrivals)
-    if not options.interval:
+    if not job.options.interval:
         # A catch-up run sees only what is there when it starts, so bronze must be complete first.
         job.wait()
 
-    bronze = stream_reader(spark, arrivals.schema, options.batch_limit).parquet(job.warehouse.path(BRONZE))
-    job.append(QUARANTINE, quarantined(with_verdict(job.spread(bronze, "event_id"))))
+    bronze = stream_reader(job.spark, arrivals.schema, job.options.files_per_batch).parquet(job.warehouse.path(BRONZE))
+    job.append(QUARANTINE, quarantined(with_verdict(job.spread(bronze, "event_id"), SILVER_RULES)))
     tables = track_current_events(
         job,
         bronze,
@@ -80,8 +75,34 @@ def stream_live_match_tables(
             LIVE_MATCH_STATE: live_match_state,
             WIN_PROBABILITY: quick_win_probability,
         },
-        prepare=lambda deliveries: with_live_details(accepted(with_verdict(deliveries))),
+        prepare=lambda rows: with_live_details(accepted(with_verdict(rows, SILVER_RULES))),
         enrich=lambda events: with_career(events, careers),
     )
     job.wait()
     return tables[WIN_PROBABILITY].read().drop("computed_at")
+
+
+@entry_point
+def stream_live_match_tables(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
+) -> DataFrame:
+    """Run the live bronze, silver and gold tables in dependency order; return ``gold_win_probability``.
+
+    Bronze keeps every delivery, and those that break a quality rule also go to quarantine. Of the rest,
+    each event counts once, by its newest delivery, however late that comes.
+    """
+    job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
+    return run_live_tables(job, job.input, stored_careers(job.warehouse, data_dir))
+
+
+@entry_point
+def stream_live_tables_from_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
+) -> DataFrame:
+    """Run the live tables straight from the feed's JSON files; return ``gold_win_probability``.
+
+    Use it in place of ``stream_live_match_tables`` where nothing turns the files into a typed feed
+    first. Lines that cannot be read, or that lack an event or match id, go to quarantine.
+    """
+    job = StreamJob(spark, FEED_FILES, data_dir, warehouse_dir, options)
+    return run_live_tables(job, line_deliveries(new_lines(job)), stored_careers(job.warehouse, data_dir))

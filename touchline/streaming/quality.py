@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import hour_of, seconds_between
+from touchline.functions.events import xg_field
 from touchline.functions.parsing import evaluated_once, is_valid_json, parse_json
 from touchline.registry import entry_point
 from touchline.session import cached, run_concurrently
@@ -24,19 +26,24 @@ FEED_HEALTH = Table("live.feed_health", "gold", "Throughput, quality and latency
 # What breaks each rule, in the order in which the rules are tried.
 RULES = {
     "malformed_json": "NOT is_json",
-    "invalid_xg": "payload.shot.xg < 0 OR payload.shot.xg > 1",
+    "invalid_xg": "sent_xg < 0 OR sent_xg > 1",
     "missing_player": "event_type_name IN ('Shot', 'Pass') AND player_id IS NULL",
 }
 MIN_PASS_PCT = 99.5
 LATENCY_PERCENTILES = (50, 95, 99)
 
 
-def with_verdict(deliveries: DataFrame) -> DataFrame:
-    """Add ``broken_rules`` and ``reason``, the first of them, which is null for a good delivery."""
-    broken = ", ".join(f"IF({breach}, '{rule}', NULL)" for rule, breach in RULES.items())
+def with_verdict(deliveries: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
+    """Add ``broken_rules`` and ``reason``, the first of them, which is null for a good delivery.
+
+    A rule is an SQL condition on the delivery's columns and on ``is_json`` and ``sent_xg``.
+    """
+    xg = xg_field(deliveries.sparkSession)
+    broken = ", ".join(f"IF({breach}, '{rule}', NULL)" for rule, breach in rules.items())
     return (
-        deliveries.withColumn("payload", evaluated_once(parse_json("raw_json", "shot struct<xg: double>")))
+        deliveries.withColumn("payload", evaluated_once(parse_json("raw_json", f"shot struct<{xg}: double>")))
         .withColumn("is_json", F.col("payload").isNotNull() | is_valid_json("raw_json"))
+        .withColumn("sent_xg", F.col("payload.shot")[xg])
         .withColumn("broken_rules", F.expr(f"array_compact(array({broken}))"))
         .selectExpr(*deliveries.columns, "broken_rules", f"coalesce({broken}) AS reason")
     )

@@ -31,7 +31,7 @@ class StreamOptions:
         files_per_batch: The most files that one micro-batch takes. By default a live job takes
             10, and one that catches up takes all.
         partitions: The number of state partitions and open table buckets. It is fixed on the
-            first start and by default follows the size of the waiting input.
+            first start. By default there is one per core, or more if much input is waiting.
         bucket_megabytes: The size at which buckets stop taking new matches. It bounds what a
             batch rewrites per live match, however long the table's history is.
     """
@@ -72,7 +72,7 @@ class StreamJob:
         self.warehouse = Warehouse(spark, warehouse_dir)
         self.input = source.stream(spark, data_dir, options.batch_limit)
         self._input_bytes = source.size(spark, data_dir)
-        self.partitions = options.partitions or buckets_for(self._input_bytes)
+        self.partitions = options.partitions or buckets_for(self._input_bytes, spark.sparkContext.defaultParallelism)
         self._running: dict[Table, StreamingQuery] = {}
         self._reported: dict[Table, int] = {}
 

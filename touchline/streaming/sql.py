@@ -7,9 +7,11 @@ from touchline.plans.teams.sql import TEAM_FORM, matches
 
 _LINES = f"""
 feed_lines AS (
-    SELECT *, row_number() OVER () AS line_no,
-           CASE WHEN json_type({valid_json("raw_line")}) = 'OBJECT' THEN raw_line END AS o
-    FROM (SELECT file_path, landed_at, unnest(string_split(body, chr(10))) AS raw_line FROM feed_files)
+    SELECT *, CASE WHEN json_type({valid_json("raw_line")}) = 'OBJECT' THEN raw_line END AS o
+    FROM (
+        SELECT file_path, landed_at, unnest(lines) AS raw_line, unnest(range(len(lines))) AS line_no
+        FROM (SELECT *, string_split(body, chr(10)) AS lines FROM feed_files)
+    )
     WHERE trim(raw_line, ' ' || chr(9) || chr(13)) != ''
 )"""
 
@@ -61,9 +63,8 @@ SELECT file_path, raw_line, o IS NULL AS is_malformed,
 FROM feed_lines
 """
 
-PITCH_EVENTS = f"""
-WITH {_LINES}
-SELECT o ->> '$.event_id' AS event_id, {json_integer("match_id", "o")} AS match_id,
+_TYPED_FIELDS = f"""
+       o ->> '$.event_id' AS event_id, {json_integer("match_id", "o")} AS match_id,
        {json_integer("match_period", "o", "INT")} AS match_period,
        {json_integer("match_minute", "o", "INT")} AS match_minute,
        {json_integer("match_second", "o", "INT")} AS match_second, o ->> '$.event_type_name' AS event_type,
@@ -72,9 +73,10 @@ SELECT o ->> '$.event_id' AS event_id, {json_integer("match_id", "o")} AS match_
        {json_integer("player_id", "o")} AS player_id, o ->> '$.player_name' AS player_name,
        {json_number("location_x", "o")} AS location_x, {json_number("location_y", "o")} AS location_y,
        o ->> '$.period_clock' AS period_clock, o ->> '$.raw_json' AS raw_json
-FROM feed_lines WHERE o IS NOT NULL
 """
 
+PITCH_EVENTS = f"WITH {_LINES} SELECT {_TYPED_FIELDS} FROM feed_lines WHERE o IS NOT NULL"
+
 FEED_FIELDS = f"""
 WITH {_LINES},
 fields AS (
@@ -132,6 +134,15 @@ SELECT match_id, match_minute AS current_minute, team_id, team_name, shots, poss
 FROM ({_match_state(f"(FROM {_JUDGED} WHERE reason IS NULL)")})
 """
 
+QUICK_WIN_PROBABILITY_FROM_FILES = f"""
+WITH {_LINES},
+live_feed AS (
+    SELECT {_TYPED_FIELDS}, event_type AS event_type_name, landed_at + to_microseconds(line_no) AS ingestion_ts
+    FROM feed_lines WHERE event_id IS NOT NULL AND match_id IS NOT NULL
+)
+FROM ({QUICK_WIN_PROBABILITY})
+"""
+
 SCOREBOARD = f"""
 WITH {detailed(f"({CURRENT_EVENTS})")}
 SELECT match_id, team_id, count(*) AS total_events, count(*) FILTER (is_shot) AS shots,
