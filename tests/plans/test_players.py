@@ -95,3 +95,9 @@ def test_refreshes_pick_up_where_the_last_one_ended_even_after_a_crash(spark, ma
     assert refreshed(events) == {3: "updated"}
     assert len(before - stored_files()) == 1
     assert refreshed(events) == {}
+
+
+def test_events_that_were_loaded_again_count_once(spark, make_data, warehouse_dir):
+    for reloaded_at in (datetime(2020, 1, 1), datetime(2025, 1, 1)):
+        data_dir = make_data(match_events=[shot(match_id=1), shot(match_id=2, ingestion_ts=reloaded_at)])
+        assert refresh.refresh_career_stats(spark, data_dir, warehouse_dir).first().total_shots == 2

@@ -140,8 +140,8 @@ def validate_win_probability(spark: SparkSession, data_dir: str, warehouse_dir:
 def model_probability_scores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Score the win model's probabilities on its test states, per outcome.
 
-    ROC area and average precision judge how well they rank states, and higher is better. The Brier
-    score and log loss judge how close they are, and lower is better.
+    ROC area and average precision show how well they rank states, and higher is better. The Brier
+    score and log loss show how close they are, and lower is better.
     """
     return probability_scores(_test_predictions(spark, data_dir, warehouse_dir))
 

@@ -127,7 +127,7 @@ class BronzeLoad:
         """The landed files of this kind, good and bad."""
         return spread_if_small(self.files.read(spark, data_dir), self.files.size(spark, data_dir), "file_path")
 
-    def judge(self, files: DataFrame) -> DataFrame:
+    def with_reason(self, files: DataFrame) -> DataFrame:
         """Add the ``reason`` why a file cannot be loaded, which is null for a good one."""
         # Read as empty structs, the records are skipped over, which is far cheaper than building them.
         is_good = F.forall(parse_json("body", "array<struct<unused: string>>"), lambda record: record.isNotNull())
@@ -146,12 +146,12 @@ class BronzeLoad:
             F.regexp_extract("file_path", self._path_pattern, group).try_cast("bigint").alias(name)
             for group, name in enumerate(self.path_ids, start=1)
         )
-        good = self.judge(files).where("reason IS NULL").select(*ids, "body")
+        good = self.with_reason(files).where("reason IS NULL").select(*ids, "body")
         return good.select(*self.path_ids, F.explode(parse_json("body", "array<string>")).alias("record"))
 
     def rejected(self, files: DataFrame) -> DataFrame:
         """The files that cannot be loaded, whole, each with its reason."""
-        return self.judge(files).where("reason IS NOT NULL").select(*files.columns, "reason")
+        return self.with_reason(files).where("reason IS NOT NULL").select(*files.columns, "reason")
 
     def run(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
         """Replace the bronze table and its table of rejected files; return the former, read back."""

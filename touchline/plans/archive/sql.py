@@ -11,7 +11,7 @@ _PATHS = {
 }
 
 
-def _judged(files: str) -> str:
+def _checked(files: str) -> str:
     return f"""(
     SELECT *, json_extract({valid_json("body")}, '$[*]') AS objects,
            CASE WHEN NOT regexp_full_match(file_path, '{_PATHS[files]}') THEN 'unexpected_path'
@@ -27,7 +27,7 @@ def _objects(files: str) -> str:
     """A row per object ``o`` of the good files, with the numbers in its path as ``ids``."""
     return f"""(
     SELECT regexp_extract_all(file_path, '[0-9]+')::BIGINT[] AS ids, unnest(objects) AS o
-    FROM {_judged(files)} WHERE reason IS NULL
+    FROM {_checked(files)} WHERE reason IS NULL
 )"""
 
 
@@ -112,7 +112,7 @@ GROUP BY folder
 """
 
 REJECTED_FILES = " UNION ALL ".join(
-    f"SELECT file_path, landed_at, strlen(body) AS n_bytes, reason FROM {_judged(files)} WHERE reason IS NOT NULL"
+    f"SELECT file_path, landed_at, strlen(body) AS n_bytes, reason FROM {_checked(files)} WHERE reason IS NOT NULL"
     for files in _PATHS
 )
 

@@ -26,6 +26,7 @@ CAREER_STATS = Table(
 )
 
 APPEARANCE_TOTALS = {
+    "events": "count(*)",
     "shots": "count_if(is_shot)",
     "goals": "count_if(is_goal)",
     "xg": "sum(coalesce(xg, 0))",

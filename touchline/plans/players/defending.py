@@ -65,7 +65,7 @@ def goalkeeper_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each goalkeeper's starts, clean sheets, saves and xG prevented.
 
     The keeper who starts a match answers for all of it, shoot-outs and own goals aside.
-    ``xg_prevented`` is the xG of the shots on target minus the goals. That xG is judged before
+    ``xg_prevented`` is the xG of the shots on target minus the goals. That xG is estimated before
     the ball is struck, so the figure runs negative and is meant for comparing keepers.
     """
     return (

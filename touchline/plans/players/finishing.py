@@ -14,7 +14,7 @@ _PLAYER = ["player_id", "player_name"]
 
 
 def finishers(careers: DataFrame, min_goals: int, min_xg: float) -> DataFrame:
-    """Players with enough goals and xG to judge, with ``finishing_diff`` and ``goal_per_xg``."""
+    """Players with enough goals and xG to compare, with ``finishing_diff`` and ``goal_per_xg``."""
     return careers.where((F.col("total_goals") >= min_goals) & (settled("total_xg") >= min_xg)).withColumns(
         {
             "finishing_diff": rounded(F.expr("total_goals - total_xg"), 2),
@@ -97,8 +97,8 @@ def xg_over_under_performers(
     Both sides rank by goals minus xG at two decimals, so among few players one can be on both.
     """
     sides = [Board("over", size, F.col("finishing_diff")), Board("under", size, -F.col("finishing_diff"))]
-    judged = finishers(read_careers(spark, data_dir), min_goals, min_xg)
-    return leaderboards(judged, sides, ["player_id"]).selectExpr(
+    scorers = finishers(read_careers(spark, data_dir), min_goals, min_xg)
+    return leaderboards(scorers, sides, ["player_id"]).selectExpr(
         "board AS side", "rank_no", *_PLAYER, "total_goals", "total_xg", "finishing_diff", "goal_per_xg"
     )
 
@@ -111,7 +111,7 @@ def clinical_finishers(
 
     Unlike goals minus xG, the ratio does not favour those who shoot most.
     """
-    judged = finishers(read_careers(spark, data_dir), min_goals, min_xg)
-    return top_overall(judged, [F.desc("goal_per_xg"), "player_id"], size).select(
+    scorers = finishers(read_careers(spark, data_dir), min_goals, min_xg)
+    return top_overall(scorers, [F.desc("goal_per_xg"), "player_id"], size).select(
         "rank_no", *_PLAYER, "total_goals", "total_xg", "goal_per_xg"
     )

@@ -1,4 +1,4 @@
-"""Keeping the career table up to date without reading the archive again.
+"""Keeping the career table up to date without parsing the archive again.
 
 Each run adds the appearances in its new events to a ledger and re-totals the players in them
 from that ledger. The run is identified by the mark that it started from and records the next
@@ -41,19 +41,28 @@ def _careers_from(ledger: DataFrame) -> DataFrame:
     return career_stats(whole_matches).withColumn("last_updated", utc_now())
 
 
+def _is_in_step(ledger: DataFrame, events: DataFrame, mark: datetime) -> bool:
+    """Whether the ledger has counted as many events as the archive now holds up to the mark."""
+    counted = ledger.where(~_loaded_after(mark)).agg(F.zeroifnull(F.sum("events"))).first()[0]
+    return counted == events.where(~_loaded_after(mark) & F.col("player_id").isNotNull()).count()
+
+
 def refresh_careers(warehouse: Warehouse, events: DataFrame, last_run: datetime, buckets: int) -> DataFrame:
     """Merge newly loaded events into the career table; return it with each row's ``change_kind``.
 
-    A table without a recorded mark is first built from the events loaded before ``last_run``.
+    A table without a recorded mark is first built from the events loaded before ``last_run``. It is
+    also built again if old events were removed or reloaded, which would otherwise count twice.
     """
     ledger = BatchLog(warehouse, APPEARANCE_LEDGER, appearances(events).schema)
     careers = BucketedTable.by("player_id", warehouse, CAREER_STATS, _careers_from(ledger.read()).schema, buckets)
-    if not careers.mark.read_text():
-        ledger.start_over(appearances(events.where(~_loaded_after(last_run - _TICK))))
+    recorded = careers.mark.read_text()
+    mark = datetime.fromisoformat(recorded) if recorded else last_run - _TICK
+    if not recorded or not _is_in_step(ledger.read(), events, mark):
+        careers.mark.write_text("")
+        ledger.start_over(appearances(events.where(~_loaded_after(mark))))
         careers.overwrite(_careers_from(ledger.read()))
-        careers.mark.write_text(str(last_run - _TICK))
+        careers.mark.write_text(str(mark))
 
-    mark = datetime.fromisoformat(careers.mark.read_text())
     fresh = ledger.write(appearances(events.where(_loaded_after(mark))), (mark - datetime.min) // _TICK)
     history = materialize(lookup(ledger.read(), fresh.select("player_id").distinct(), ["player_id"], "left_semi"))
     careers.replace(history.select("player_id").distinct(), _careers_from(history))

@@ -49,21 +49,21 @@ def with_verdict(deliveries: DataFrame, rules: Mapping[str, str] = RULES) -> Dat
     )
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(checked: DataFrame) -> DataFrame:
     """The deliveries that broke no rule, without the verdict."""
-    return judged.where("reason IS NULL").drop("broken_rules", "reason")
+    return checked.where("reason IS NULL").drop("broken_rules", "reason")
 
 
-def quarantined(judged: DataFrame) -> DataFrame:
+def quarantined(checked: DataFrame) -> DataFrame:
     """The deliveries that broke a rule, whole."""
-    return judged.where("reason IS NOT NULL")
+    return checked.where("reason IS NOT NULL")
 
 
-def rule_counts(judged: DataFrame) -> DataFrame:
+def rule_counts(checked: DataFrame) -> DataFrame:
     """How many deliveries passed and failed each rule."""
     failures = (f"count_if(array_contains(broken_rules, '{rule}')) AS {rule}" for rule in RULES)
-    per_rule = judged.selectExpr("count(*) AS judged", *failures).unpivot("judged", list(RULES), "rule", "failed")
-    return per_rule.selectExpr("rule", "judged - failed AS passed", "failed")
+    per_rule = checked.selectExpr("count(*) AS checked", *failures).unpivot("checked", list(RULES), "rule", "failed")
+    return per_rule.selectExpr("rule", "checked - failed AS passed", "failed")
 
 
 def hourly_health(deliveries: DataFrame) -> DataFrame:
@@ -94,20 +94,20 @@ def stream_quarantine_events(
 ) -> DataFrame:
     """Send each delivery to the accepted or the quarantine table; return where each went and why.
 
-    Deliveries are judged one by one, so a correction can pass while the first version stays in
+    Deliveries are checked one by one, so a correction can pass while the first version stays in
     quarantine. ``live.quality_rule_counts`` has the tallies of each batch.
     """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
-    judged = with_verdict(job.spread(job.input, "event_id"))
+    checked = with_verdict(job.spread(job.input, "event_id"))
     routes = {ACCEPTED: accepted, QUARANTINED: quarantined, RULE_COUNTS: rule_counts}
-    logs = {table: BatchLog(job.warehouse, table, route(judged).schema) for table, route in routes.items()}
+    logs = {table: BatchLog(job.warehouse, table, route(checked).schema) for table, route in routes.items()}
 
     def split(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             writes = [partial(logs[table].write, route(batch), batch_id) for table, route in routes.items()]
             run_concurrently(spark, writes)
 
-    job.each_batch(ACCEPTED, judged, split)
+    job.each_batch(ACCEPTED, checked, split)
     job.wait()
     good = logs[ACCEPTED].read().withColumn("destination", F.lit("accepted"))
     bad = logs[QUARANTINED].read().withColumn("destination", F.lit("quarantine"))

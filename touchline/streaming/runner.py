@@ -120,8 +120,11 @@ class StreamJob:
             self._running[table] = writer.start()
 
     def _report(self, table: Table, query: StreamingQuery) -> None:
-        for batch in query.recentProgress:
-            if batch.numInputRows and batch.batchId > self._reported.get(table, -1):
+        reported, latest = self._reported.get(table, -1), query.lastProgress
+        if latest is None or latest.batchId <= reported:
+            return
+        for batch in [latest] if latest.batchId == reported + 1 else query.recentProgress:
+            if batch.numInputRows and batch.batchId > reported:
                 self._reported[table] = batch.batchId
                 observed = {name: row.asDict() for name, row in batch.observedMetrics.items()}
                 log.info("%s: batch %d took %d ms %s", table.name, batch.batchId, batch.batchDuration, observed)

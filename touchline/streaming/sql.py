@@ -15,7 +15,7 @@ feed_lines AS (
     WHERE trim(raw_line, ' ' || chr(9) || chr(13)) != ''
 )"""
 
-_JUDGED = f"""(
+_CHECKED = f"""(
     SELECT *, CASE WHEN {valid_json("raw_json")} IS NULL THEN 'malformed_json'
                    WHEN {json_number("shot.xg")} NOT BETWEEN 0 AND 1 THEN 'invalid_xg'
                    WHEN event_type_name IN ('Shot', 'Pass') AND player_id IS NULL THEN 'missing_player'
@@ -92,7 +92,7 @@ FROM fields GROUP BY ALL
 DELIVERY_VERDICTS = f"""
 SELECT event_id, match_id, ingestion_ts, raw_json, IF(reason IS NULL, 'accepted', 'quarantine') AS destination,
        reason
-FROM {_JUDGED}
+FROM {_CHECKED}
 """
 
 # The job's percentiles are sketched. They equal these while an hour has no more than a few thousand rows.
@@ -101,7 +101,7 @@ SELECT date_trunc('hour', ingestion_ts) AS hour_start, count(*) AS n_rows, n_row
        100 * count(*) FILTER (reason IS NULL) / n_rows AS pass_pct, pass_pct > 99.5 AS quality_ok,
        quantile_disc(latency, 0.5) AS latency_p50, quantile_disc(latency, 0.95) AS latency_p95,
        quantile_disc(latency, 0.99) AS latency_p99
-FROM (SELECT *, (epoch_us(ingestion_ts) - epoch_us(event_ts)) / 1e6 AS latency FROM {_JUDGED})
+FROM (SELECT *, (epoch_us(ingestion_ts) - epoch_us(event_ts)) / 1e6 AS latency FROM {_CHECKED})
 GROUP BY hour_start
 """
 
@@ -131,7 +131,7 @@ MATCH_STATE = _match_state("live_feed")
 QUICK_WIN_PROBABILITY = f"""
 SELECT match_id, match_minute AS current_minute, team_id, team_name, shots, possession_events,
        (4 * shots + 6 * possession_events) / 1000 AS win_probability
-FROM ({_match_state(f"(FROM {_JUDGED} WHERE reason IS NULL)")})
+FROM ({_match_state(f"(FROM {_CHECKED} WHERE reason IS NULL)")})
 """
 
 QUICK_WIN_PROBABILITY_FROM_FILES = f"""
