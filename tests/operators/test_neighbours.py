@@ -25,11 +25,11 @@ def test_a_few_vectors_each_get_all_the_others(spark):
 
 
 def test_the_search_reaches_its_recall_when_a_third_of_the_vectors_are_equal(spark):
-    points = np.random.default_rng(2).random((1500, 12))
-    points[:500] = points[0]
+    points = np.random.default_rng(2).random((3000, 12))
+    points[:1000] = points[0]
     found, best = search(spark, points)
-    assert (found[500:] >= best[500:, -1:] - 1e-9).mean() >= 0.95
-    assert found[:500] == pytest.approx(1)
+    assert (found[1000:] >= best[1000:, -1:] - 1e-9).mean() >= 0.95
+    assert found[:1000] == pytest.approx(1)
 
 
 def test_full_recall_is_exact_even_if_cells_are_cut_into_blocks(spark, monkeypatch):

@@ -52,8 +52,8 @@ def nearest_neighbours(vectors: DataFrame, size: int, recall: float = 0.98) -> D
 
 
 def _cell_centres(vectors: DataFrame, total: int) -> np.ndarray:
-    """At most ``MAX_CELLS`` centres; a set no larger than the sample is left as one cell."""
-    if total <= SAMPLE_SIZE:
+    """At most ``MAX_CELLS`` centres; a set that fits one block is left as one cell."""
+    if total <= BLOCK_SIZE:
         return np.zeros((1, 0))
     cells = min(MAX_CELLS, math.isqrt(total), total // MIN_CELL_SIZE)
     points = vectors.select("vector").distinct().select(array_to_vector("vector").alias("features"))

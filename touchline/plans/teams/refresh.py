@@ -25,9 +25,11 @@ def _versions_of(records: DataFrame, matches: DataFrame) -> DataFrame:
     """All records of some matches.
 
     Once written, the ids have a known size. While they are few, Spark filters the records as it
-    scans them instead of shuffling them all.
+    scans them instead of shuffling them all. When they are many, rebalancing keeps the next step
+    from working on the join's partitions, where one task would hold all versions of a match.
     """
-    return records.join(materialize(matches.select("match_id").distinct()), "match_id", "left_semi")
+    ids = materialize(matches.select("match_id").distinct())
+    return records.join(ids, "match_id", "left_semi").hint("rebalance")
 
 
 def touched_pairs(records: DataFrame, new_records: DataFrame) -> DataFrame:
@@ -35,13 +37,11 @@ def touched_pairs(records: DataFrame, new_records: DataFrame) -> DataFrame:
     return team_results(_versions_of(records, new_records)).select(*_SIDES).distinct().toDF(*PAIR)
 
 
-def results_between(records: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The current results of some pairs, without working out those of the others."""
-
-    def of_pairs(matches: DataFrame) -> DataFrame:
-        return team_results(matches).join(pairs.toDF(*_SIDES), _SIDES, "left_semi")
-
-    return of_pairs(played_matches(_versions_of(records, of_pairs(records))))
+def head_to_head_of(records: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The current head-to-head rows of some pairs, from only the matches that ever named them."""
+    named = team_results(records).join(pairs.toDF(*_SIDES), _SIDES, "left_semi")
+    rows = head_to_head(team_results(played_matches(_versions_of(records, named))))
+    return rows.join(pairs, PAIR).select(*rows.columns)
 
 
 def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def refresh_pairs(warehouse: Warehouse, records: DataFrame, last_run: str, bucke
     mark = table.mark.read_text()
     new_records = records.where(version >= mark)
     pairs = materialize(touched_pairs(records, new_records))
-    changes = materialize(_differences(table.lookup(pairs), head_to_head(results_between(records, pairs))))
+    changes = materialize(_differences(table.lookup(pairs), head_to_head_of(records, pairs)))
     upserts = changes.where("change_kind != 'deleted'").select("new.*", utc_now().alias("last_updated"))
     table.replace(changes.select(*PAIR), upserts)
     table.mark.write_text(new_records.agg(F.max(version)).first()[0] or mark)

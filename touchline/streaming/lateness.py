@@ -121,10 +121,9 @@ def reconcile_recent_match_state(
         joined = rows.join(ranges, "match_id", "left")
         return joined.selectExpr(*rows.columns, "(window_start >= recent_from) IS TRUE AS recomputed")
 
-    recounted = minute_counts(flagged(sightings(current_events(with_shot_details(feed)))).where("recomputed"))
+    recounted = flagged(minute_counts(sightings(current_events(with_shot_details(feed))))).where("recomputed")
     table.rewrite(
-        table.buckets_of(ranges),
-        lambda stored: flagged(stored).where("NOT recomputed").drop("recomputed").unionByName(recounted),
+        table.buckets_of(ranges), lambda stored: flagged(stored).where("NOT recomputed").unionByName(recounted)
     )
     return flagged(table.read())
 
