@@ -4,7 +4,8 @@ Every word scores the log-odds of occurring in toxic rather than clean text, smo
 prior. One linear scan finds all maximal-scoring segments (Ruzzo and Tompa, 1999). The best scores of
 clean text follow an extreme-value law (Karlin and Altschul, 1990), which says how many such
 segments a text of this length would show by chance. So a short insult stands out in a long text,
-and length alone does not look toxic.
+and length alone does not look toxic. The law takes words to be independent, which they are not, so
+its scale and location are finally fitted to the labelled texts.
 """
 
 from __future__ import annotations
@@ -24,26 +25,31 @@ from touchline.llm.text import Characters, Words, letters_and_digits, slices
 
 TOXIC_FROM = 0.7
 
-_PASSAGE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("log_odds", pa.float64()), ("e_value", pa.float64())])
-_ASSESSMENT = "score double, passages array<struct<start: long, end: long, log_odds: double, e_value: double>>"
+_PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "e_value": pa.float64()})
+_FINDINGS = "surprise double, passages array<struct<start: long, end: long, log_odds: double, e_value: double>>"
+# Beyond this surprise a text is toxic under any calibration.
+_CERTAIN = 50
 # A term is the high bits of a hash; the low bits have room for the number of a text in its slice.
-_OWNER_BITS = np.uint64(13)
+_OWNER_BITS = 13
 _SHINGLE_WORDS = 5
 _BANDS = 8
+_NEWTON_STEPS = 200
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How the lexicon is learned.
 
-    A word stands for itself and for its first ``stem_length`` characters, which covers inflections
-    that training never saw. Such a term enters the lexicon if it is significantly more than
-    ``min_odds`` times as frequent in toxic as in clean texts. It must also make up ``min_share`` of
-    the toxic texts' terms, so the lexicon never has more than ``1 / min_share`` entries. The
-    Dirichlet prior is half a count per entry plus ``prior_words`` words of the pooled texts.
+    A word stands for itself and for its beginnings of ``shortest_stem`` to ``longest_stem`` characters,
+    which cover inflections that training never saw. Such a term enters the lexicon if ``min_texts``
+    toxic texts use it, significantly more than ``min_odds`` times as often as clean ones. It must also
+    make up ``min_share`` of the toxic texts' terms, so the lexicon has at most ``1 / min_share`` entries.
+    The Dirichlet prior is half a count per entry plus ``prior_words`` words of the pooled texts.
     """
 
-    stem_length: int = 4
+    shortest_stem: int = 4
+    longest_stem: int = 9
+    min_texts: int = 2
     min_odds: float = 3.0
     min_share: float = 1e-6
     prior_words: float = 100.0
@@ -53,78 +59,92 @@ class ToxicitySettings:
 class _Lexicon:
     """Sorted ``terms`` and the entry of each; entries are numbered from the most significant."""
 
-    stem_length: int
+    settings: ToxicitySettings
     terms: np.ndarray
     entries: np.ndarray
 
     def look_up(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
-        """The words and their entries. All ordinary words share one entry, the last."""
-        words, spellings = _terms(texts, self.stem_length)
+        """The words and the first entry of each. All ordinary words share one entry, the last."""
+        words, users, terms = _terms(texts, self.settings)
         entries = np.full(len(words.hashes), len(self.terms))
-        for terms in spellings:
-            found, known = equal_pairs(terms, self.terms)
-            entries[found] = np.minimum(entries[found], self.entries[known])
+        found, known = equal_pairs(terms, self.terms)
+        np.minimum.at(entries, users[found], self.entries[known])
         return words, entries
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Log-odds per lexicon entry, the extreme-value constant K, and the odds that a text is toxic."""
+class _SegmentSearch:
+    """Log-odds per lexicon entry, and the rate per word, K, at which chance starts a high segment."""
 
     lexicon: _Lexicon
     log_odds: np.ndarray
     chance_rate: float
-    prior_odds: float
+
+    def findings(self, text: Column) -> Column:
+        """A struct of the ``passages`` and their joint ``surprise``: minus the log of their E-value."""
+
+        @F.arrow_udf(_FINDINGS)
+        def toxic_segments(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([self._search(texts[part]) for part in slices(texts)])
+
+        return toxic_segments(text.cast("string"))
+
+    def _search(self, texts: pa.Array) -> pa.Array:
+        words, entries = self.lexicon.look_up(texts)
+        scores = self.log_odds[entries]
+        by_chance = np.log1p(self.chance_rate * np.diff(words.bounds))
+        surprises = -by_chance
+        passages: list[list[tuple]] = [[] for _ in range(len(texts))]
+        for text in np.unique(words.owners[scores > 0]).tolist():
+            own = slice(words.bounds[text], words.bounds[text + 1])
+            segments = maximal_segments(scores[own])
+            passages[text] = [
+                (words.starts[own][first], words.ends[own][last], score, math.exp(by_chance[text] - score))
+                for first, last, score in segments
+                if score > by_chance[text]
+            ]
+            surprises[text] = -joint_log_e_value([score - by_chance[text] for _, _, score in segments])
+        return pa.StructArray.from_arrays([surprises, pa.array(passages, pa.list_(_PASSAGE))], ["surprise", "passages"])
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A segment search, and the line that turns its surprise into the log-odds of a text being toxic."""
+
+    search: _SegmentSearch
+    scale: float
+    location: float
 
     @staticmethod
-    def learn(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+    def learn(
+        documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+    ) -> ToxicityModel:
         """Learn from all documents whose ``toxic`` in ``labels`` is 0 or 1.
 
         Null and contradictory labels are ignored. Copies and near copies under other ids count once,
         or the harmless words of a much-copied insult would be learned too. Without examples of both
         kinds, the lexicon is empty and nothing is toxic.
         """
-        examples, texts = _examples(documents, binary_labels(labels, "toxic"))
+        examples = _examples(documents, binary_labels(labels, "toxic"))
         lexicon = _learn_lexicon(examples, settings)
         counts = _entry_counts(examples, lexicon)
         smoothed = counts + 0.5 + settings.prior_words * counts.sum(axis=0) / max(counts.sum(), 1)
         clean, toxic = smoothed / smoothed.sum(axis=1, keepdims=True)
         log_odds = np.log(toxic / clean)
         # For log-odds the law's scale is 1, and with steady losses and rare gains K has a closed form.
-        chance_rate = (clean @ log_odds) ** 2 / max(toxic @ log_odds, 1e-12)
-        return ToxicityModel(lexicon, log_odds, chance_rate, min(1.0, (texts[1] + 1) / (texts[0] + 1)))
+        search = _SegmentSearch(lexicon, log_odds, (clean @ log_odds) ** 2 / max(toxic @ log_odds, 1e-12))
+        return ToxicityModel(search, *_calibration(examples, search))
 
     def assess(self, text: Column) -> Column:
         """A struct of ``score``, from 0 to 1, and ``passages`` for each whole text.
 
         A passage is a maximal segment that chance would produce less than once: its ``e_value`` is
-        below 1. ``start`` and ``end`` count code points from 0, the end excluded. The score weighs
-        the E-value of the passages together against the prior odds. Null and empty texts have no
-        passage and score at most 0.5.
+        below 1. ``start`` and ``end`` count code points from 0, the end excluded. The score rises
+        with the passages' joint surprise. Null and empty texts have no passage and score at most 0.5.
         """
-
-        @F.arrow_udf(_ASSESSMENT)
-        def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._assess(texts[part]) for part in slices(texts)])
-
-        return toxicity(text.cast("string"))
-
-    def _assess(self, texts: pa.Array) -> pa.Array:
-        words, entries = self.lexicon.look_up(texts)
-        scores = self.log_odds[entries]
-        log_e_values = np.log1p(self.chance_rate * np.diff(words.bounds))
-        passages: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for text in np.unique(words.owners[scores > 0]).tolist():
-            own = slice(words.bounds[text], words.bounds[text + 1])
-            segments, by_chance = maximal_segments(scores[own]), log_e_values[text]
-            passages[text] = [
-                (words.starts[own][first], words.ends[own][last], score, math.exp(by_chance - score))
-                for first, last, score in segments
-                if score > by_chance
-            ]
-            log_e_values[text] = joint_log_e_value([score - by_chance for _, _, score in segments])
-        probabilities = np.exp(-np.logaddexp(0, log_e_values - math.log(self.prior_odds)))
-        return pa.StructArray.from_arrays([probabilities, pa.array(passages, pa.list_(_PASSAGE))], ["score", "passages"])
+        found = self.search.findings(text)
+        score = 1 / (1 + F.exp(-self.scale * found["surprise"] - self.location))
+        return F.struct(score.alias("score"), found["passages"].alias("passages"))
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -165,17 +185,22 @@ def joint_log_e_value(margins: Sequence[float]) -> float:
     return least
 
 
-def _terms(texts: pa.Array, stem_length: int) -> tuple[Words, list[np.ndarray]]:
-    """The words, and their two terms: the whole word and its stem."""
+def _terms(texts: pa.Array, settings: ToxicitySettings) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words, and the word and the hash of each of their terms."""
     characters = Characters.of(texts, letters_and_digits)
     words = characters.words()
-    starts = characters.bounds[words.owners] + 1 + words.starts
-    stems = span_hashes(characters.points, starts, starts + np.minimum(words.ends - words.starts, stem_length))
-    return words, [(hashes >> _OWNER_BITS).view(np.int64) for hashes in (words.hashes, scramble(stems))]
-
-
-def _examples(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[int]]:
-    """``label`` and ``text`` of the documents that copy no earlier one, and their number per label."""
+    sizes = words.ends - words.starts
+    stem_sizes = range(settings.shortest_stem, settings.longest_stem + 1)
+    stemmed = [np.flatnonzero(sizes >= size) for size in stem_sizes]
+    users = np.concatenate([np.arange(len(sizes)), *stemmed])
+    # A whole word takes in the space after it, which tells it from a stem.
+    lengths = np.concatenate([sizes + 1, *(np.full(len(some), size) for some, size in zip(stemmed, stem_sizes))])
+    starts = (characters.bounds[words.owners] + 1 + words.starts)[users]
+    return words, users, (span_hashes(characters.points, starts, starts + lengths) >> _OWNER_BITS).view(np.int64)
+
+
+def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``label`` and ``text`` of the labelled documents that copy no earlier one."""
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     bands = F.arrow_udf(_shingle_bands, "array<long>")
     originals = lookup_side(
@@ -188,8 +213,7 @@ def _examples(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[
         .where(F.col("count") >= _BANDS)
         .drop("count")
     )
-    per_label = dict(originals.groupBy("label").count().collect())
-    return written(texts.join(originals, "doc_id").drop("doc_id")), [per_label.get(label, 0) for label in (0, 1)]
+    return written(texts.join(originals, "doc_id").drop("doc_id"))
 
 
 def _shingle_bands(texts: pa.Array) -> pa.Array:
@@ -208,39 +232,41 @@ def _shingle_bands(texts: pa.Array) -> pa.Array:
 
 
 def _learn_lexicon(examples: DataFrame, settings: ToxicitySettings) -> _Lexicon:
-    """Select terms by a likelihood-ratio test, corrected for the number of terms that were tried."""
+    """Select terms by a likelihood-ratio test whose bar rises with the number of terms that were tried."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                words, spellings = _terms(batch["text"][part], settings.stem_length)
-                keys, counts = tally(np.concatenate([terms << int(_OWNER_BITS) | words.owners for terms in spellings]))
-                # Saying a word again within a text is weaker evidence than its use in another text.
-                weights = 1 + np.log(counts)
-                toxic = weights * batch["label"][part].to_numpy()[keys % (1 << int(_OWNER_BITS))]
+                words, users, terms = _terms(batch["text"][part], settings)
+                keys, counts = tally(terms << _OWNER_BITS | words.owners[users])
                 terms = (keys.view(np.uint64) >> _OWNER_BITS).view(np.int64)
+                is_toxic = batch["label"][part].to_numpy()[keys % (1 << _OWNER_BITS)].astype(float)
+                # Saying a word again within a text is weaker evidence than its use in another text.
+                uses = 1 + np.log(counts)
                 first, _ = runs(terms)
-                uses, toxic = np.add.reduceat(weights, first), np.add.reduceat(toxic, first)
-                yield pa.record_batch({"term": terms[first], "clean": uses - toxic, "toxic": toxic})
+                sums = (np.add.reduceat(each, first) for each in (uses * (1 - is_toxic), uses * is_toxic, is_toxic))
+                yield pa.record_batch([terms[first], *sums], ["term", "clean", "toxic", "texts"])
 
     counts = written(
-        examples.mapInArrow(count_terms, "term long, clean double, toxic double")
+        examples.mapInArrow(count_terms, "term long, clean double, toxic double, texts double")
         .groupBy("term")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .agg(*(F.sum(name).alias(name) for name in ("clean", "toxic", "texts")))
     )
     tried, all_clean, all_toxic = counts.agg(F.count("*"), F.sum("clean"), F.sum("toxic")).first()
     if not all_clean or not all_toxic:
-        return _Lexicon(settings.stem_length, np.zeros(0, int), np.zeros(0, int))
+        return _Lexicon(settings, np.zeros(0, int), np.zeros(0, int))
     expected = settings.min_odds * all_toxic / (settings.min_odds * all_toxic + all_clean)
     clean, toxic = F.col("clean"), F.col("toxic")
     observed = toxic / (toxic + clean)
     evidence = toxic * F.log(observed / expected) + F.zeroifnull(clean * F.log((1 - observed) / (1 - expected)))
-    selected = counts.withColumn("evidence", F.round(evidence, 6)).where(
-        (observed > expected) & (toxic >= settings.min_share * all_toxic) & (F.col("evidence") >= math.log(tried))
+    selected = (
+        counts.where((F.col("texts") >= settings.min_texts) & (toxic >= settings.min_share * all_toxic))
+        .withColumn("evidence", F.round(evidence, 6))
+        .where((observed > expected) & (F.col("evidence") >= math.log(tried) / 2))
     )
     terms = selected.toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_numpy()
     entries = terms.argsort()
-    return _Lexicon(settings.stem_length, terms[entries], entries)
+    return _Lexicon(settings, terms[entries], entries)
 
 
 def _entry_counts(examples: DataFrame, lexicon: _Lexicon) -> np.ndarray:
@@ -256,3 +282,21 @@ def _entry_counts(examples: DataFrame, lexicon: _Lexicon) -> np.ndarray:
 
     totals = examples.mapInArrow(count_entries, "cell long, count long").groupBy("cell").sum("count").toArrow()
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), 2 * width).reshape(2, width)
+
+
+def _calibration(examples: DataFrame, search: _SegmentSearch) -> tuple[float, float]:
+    """Scale and location, by logistic regression on a histogram of the examples' surprises.
+
+    A normal prior around the theoretical values keeps the fit sound when examples are few.
+    """
+    surprise = F.round(F.least(search.findings(F.col("text"))["surprise"], F.lit(_CERTAIN)), 1)
+    histogram = examples.select(surprise.alias("surprise"), "label").groupBy("surprise", "label").count()
+    surprises, labels, counts = np.array(sorted(histogram.collect())).reshape(-1, 3).T
+    inputs = np.column_stack([surprises, np.ones_like(surprises)])
+    line = theory = np.array([1, math.log((counts @ labels + 1) / (counts @ (1 - labels) + 1))])
+    for _ in range(_NEWTON_STEPS):
+        chances = np.exp(-np.logaddexp(0, -inputs @ line))
+        gradient = inputs.T @ (counts * (chances - labels)) + line - theory
+        step = np.linalg.solve(inputs.T * (counts * chances * (1 - chances)) @ inputs + np.eye(2), gradient)
+        line = line - step / (1 + 4 * np.abs(step).max())
+    return max(float(line[0]), 0.0), min(float(line[1]), 0.0)
