@@ -27,12 +27,22 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 # HTML elements by their part in a page's layout.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BOXES = frozenset("article aside center div footer form header main nav section td".split())
-_ENDED_BY_THEIR_LIKE = frozenset("dd dt li option p td th".split())
-_BLOCKS = _BOXES | _ENDED_BY_THEIR_LIKE | frozenset(
-    """address blockquote body br caption details dialog dl fieldset figcaption figure h1 h2 h3 h4 h5 h6
-    hr menu ol pre summary table tr ul""".split()
+_BLOCKS = _BOXES | frozenset(
+    """address blockquote body br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
+    hr li menu ol p pre summary table th tr ul""".split()
 )
-_FURNITURE = frozenset("aside audio button canvas dialog footer iframe menu nav object select svg template video".split())
+_FURNITURE = frozenset(
+    "aside audio button canvas dialog footer iframe menu nav object select svg template video".split()
+)
+# Blocks whose end tag may be left out, and the start tags that end them.
+_ENDED_BY = {
+    "p": _BLOCKS - {"br"},
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+}
 
 # Words by which the class, id or role of an element marks it as a page's head, or as other furniture.
 _HEAD_WORDS = frozenset("banner header logo masthead topbar".split())
@@ -114,7 +124,7 @@ class _Reader:
         if tag in _BLOCKS:
             self.end_line()
             block = self._open[-1].block
-            if block in _ENDED_BY_THEIR_LIKE and block in (tag, "p") and tag not in _VOID:
+            if tag in _ENDED_BY.get(block, ()):
                 self.close(block)
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
