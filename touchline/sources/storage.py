@@ -41,6 +41,15 @@ class Location:
     def modified_at(self) -> int:
         return self._files.getFileStatus(self._path).getModificationTime()
 
+    def version(self) -> str:
+        """A text that changes when this file or folder does; empty if there is none."""
+        return f"{self.size()} bytes at {self.modified_at()}" if self.exists() else ""
+
+    def matching(self, pattern: str) -> list[Location]:
+        """What a glob pattern finds below this folder."""
+        found = self._files.globStatus((self / pattern)._path) or []
+        return [Location(self.spark, status.getPath().toString()) for status in found]
+
     def child_names(self) -> list[str]:
         """Names directly inside this folder; none if it does not exist."""
         if not self.exists():
