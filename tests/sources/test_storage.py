@@ -3,7 +3,6 @@ from types import SimpleNamespace
 import pytest
 
 from touchline.sources.storage import materialize, shared_folder
-from touchline.sources.tables import SMALL_INPUT_BYTES, spread_if_small
 from touchline.sources.warehouse import Table, Warehouse
 
 NUMBERS = Table("gold.numbers", "gold", "A test's numbers")
@@ -20,12 +19,6 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(cluster)
 
 
-def test_only_small_inputs_are_shuffled_before_parsing(spark):
-    rows = spark.range(10, numPartitions=1)
-    assert spread_if_small(rows, SMALL_INPUT_BYTES, "id") is rows
-    assert spread_if_small(rows, SMALL_INPUT_BYTES // 2, "id").rdd.getNumPartitions() > 1
-
-
 def test_replacing_a_table_replaces_its_schema_in_the_catalog(spark, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.replace(NUMBERS, spark.range(5))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -114,3 +115,18 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     for name in {*SCHEMAS, *tables}:
         pq.write_table(as_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
+
+
+def add_file(folder: Path, table: str, rows: list[dict]) -> Path:
+    """Deliver one more file of a table that is a folder."""
+    file = folder / f"{table}.parquet" / f"{next(_serial)}.parquet"
+    file.parent.mkdir(exist_ok=True)
+    pq.write_table(as_arrow(table, rows), file)
+    return file
+
+
+def make_unreadable(file: Path) -> None:
+    """Wipe a file but keep its size and time, so that a job that reads it fails and one that lists it does not."""
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))

@@ -22,18 +22,17 @@ from touchline.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_CELLS = 4096
-MIN_CELL_SIZE = 64
-SAMPLE_SIZE = 512
 BLOCK_SIZE = 2048
 _SEED = 42
 
 
-def nearest_neighbours(vectors: DataFrame, size: int, recall: float = 0.98) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, size: int, recall: float = 0.98, sample_size: int = 2048) -> DataFrame:
     """For each ``id`` with a unit-length ``vector``, its ``size`` most similar other ids.
 
     Returns ``id``, ``rank_no``, ``neighbour`` and ``similarity``, ties ranked by the smaller
     neighbour. About ``recall`` of the true neighbours are found; at 1 the search is exact.
+    There are as many cells as the square root of the vectors, whatever their number, and
+    ``sample_size`` of them measure how many cells that recall takes.
     """
     vectors = materialize(vectors.select("id", "vector"))
     total = vectors.count()
@@ -44,20 +43,19 @@ def nearest_neighbours(vectors: DataFrame, size: int, recall: float = 0.98) -> D
     cell_sizes = [row["count"] for row in members.groupBy("cell").count().collect()]
     depth = len(centres)
     if recall < 1 and depth > 1:
+        sample = vectors.orderBy(F.xxhash64("id")).limit(sample_size)
         enough = _depth_holding(size + 1, cell_sizes, len(centres))
-        depth = max(enough, _measured_depth(vectors, members, centres, size, recall))
+        depth = max(enough, _measured_depth(sample, members, centres, size, recall))
     log.info("searching %d of %d cells for each of %d vectors", depth, len(centres), total)
     found = _search(_nearest_cells(vectors, centres, depth), members, size)
     return found.select("id", "rank_no", "neighbour", "similarity")
 
 
 def _cell_centres(vectors: DataFrame, total: int) -> np.ndarray:
-    """At most ``MAX_CELLS`` centres; a set that fits one block is left as one cell."""
-    if total <= BLOCK_SIZE:
+    if not total:
         return np.zeros((1, 0))
-    cells = min(MAX_CELLS, math.isqrt(total), total // MIN_CELL_SIZE)
     points = vectors.select("vector").distinct().select(array_to_vector("vector").alias("features"))
-    clustering = KMeans(k=max(cells, 2), initMode="random", maxIter=5, seed=_SEED)
+    clustering = KMeans(k=max(math.isqrt(total), 2), initMode="random", maxIter=5, seed=_SEED)
     return np.array(clustering.fit(points).clusterCenters())
 
 
@@ -67,10 +65,7 @@ def _depth_holding(count: int, cell_sizes: list[int], cells: int) -> int:
     return min(cells, int(np.searchsorted(smallest_first, count)) + 1)
 
 
-def _measured_depth(
-    vectors: DataFrame, members: DataFrame, centres: np.ndarray, size: int, recall: float
-) -> int:
-    sample = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE_SIZE)
+def _measured_depth(sample: DataFrame, members: DataFrame, centres: np.ndarray, size: int, recall: float) -> int:
     exact = _search(_nearest_cells(sample, centres, len(centres)), members, size)
     return math.ceil(exact.agg(F.percentile("depth", recall)).first()[0]) + 1
 
@@ -84,8 +79,11 @@ def _nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataF
 
     @F.arrow_udf("array<int>")
     def nearest(batch: pa.Array) -> pa.Array:
-        distances = (centres**2).sum(axis=1) - 2 * _matrix(batch) @ centres.T
-        return pa.array(list(np.argsort(distances, axis=1)[:, :count].astype(np.int32)))
+        ranked = []
+        for part in np.array_split(_matrix(batch), math.ceil(len(batch) * len(centres) / BLOCK_SIZE**2)):
+            distances = (centres**2).sum(axis=1) - 2 * part @ centres.T
+            ranked.extend(np.argsort(distances, axis=1)[:, :count].astype(np.int32))
+        return pa.array(ranked)
 
     cells = nearest("vector") if len(centres) > 1 else F.array(F.lit(0))
     return vectors.select("id", "vector", F.posexplode(cells).alias("depth", "cell"))
@@ -129,12 +127,9 @@ def _search(probes: DataFrame, members: DataFrame, size: int) -> DataFrame:
 
 
 def _in_blocks(rows: DataFrame, blocks: DataFrame, side: str, other_side: str) -> GroupedData:
-    """Put each row into one block of its side and repeat it for every block of the other.
-
-    ``blocks`` has a row per cell, so at most ``MAX_CELLS`` rows are broadcast.
-    """
+    """Put each row into one block of its side and repeat it for every block of the other."""
     return (
-        rows.join(F.broadcast(blocks), "cell")
+        rows.join(blocks, "cell")
         .selectExpr(
             *rows.columns,
             f"pmod(xxhash64(id), {side}_blocks) AS {side}_block",

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import functools
 import importlib
 import pkgutil
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from touchline.session import with_defaults
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
@@ -16,9 +19,14 @@ _JOBS: dict[str, Callable[..., DataFrame]] = {}
 
 
 def entry_point(function: Job) -> Job:
-    """Offer a job on the command line, under its own name. The function is left as it is."""
-    _JOBS[function.__name__] = function
-    return function
+    """Offer a job on the command line, and give any session that runs it the library's defaults."""
+
+    @functools.wraps(function)
+    def job(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return function(with_defaults(spark), *arguments, **options)
+
+    _JOBS[function.__name__] = job
+    return job
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

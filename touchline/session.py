@@ -26,6 +26,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of Parquet can hold seconds of JSON parsing; let splits be that small.
+    "spark.sql.files.openCostInBytes": "512KB",
     # A shuffled row can stand for 96 states to score; do not merge tasks too eagerly.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     # Streams remember every event id, which outgrows the heap; RocksDB keeps them on disk.

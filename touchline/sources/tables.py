@@ -14,9 +14,6 @@ from pyspark.sql.types import StructType
 
 from touchline.sources.storage import Location
 
-SMALL_INPUT_BYTES = 16 * 1024 * 1024
-MIN_PARSE_TASK_BYTES = 64 * 1024
-
 
 def stream_reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
     """A reader of new files, oldest first; without a limit, one batch takes all that wait."""
@@ -24,16 +21,6 @@ def stream_reader(spark: SparkSession, schema: StructType | str, files_per_batch
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def spread_if_small(rows: DataFrame, stored_bytes: int, key: str) -> DataFrame:
-    """Share a small input between the cores before its JSON is parsed.
-
-    A few megabytes of Parquet make one task, yet hold seconds of parsing. Anything larger has
-    enough splits of its own and is parsed where it is read, without a shuffle.
-    """
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, stored_bytes // MIN_PARSE_TASK_BYTES)
-    return rows.repartition(tasks, key) if tasks > 1 and stored_bytes < SMALL_INPUT_BYTES else rows
-
-
 @dataclass(frozen=True)
 class SourceTable:
     """A Parquet input with a declared schema, which spares Spark a job to infer it."""
@@ -126,5 +113,5 @@ LEAGUES = SourceTable("league_teams", "team_id bigint, team_name string, league
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived events, for a job that looks into their payloads."""
-    return spread_if_small(EVENTS.read(spark, data_dir), EVENTS.size(spark, data_dir), "match_id")
+    """The archived events."""
+    return EVENTS.read(spark, data_dir)
