@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from touchline.functions.parsing import is_valid_json, merged_objects, parse_json, to_integer, to_number
+from touchline.functions.parsing import is_valid_json, merged_objects, parse_json, to_integer, to_number, without_fields
 from touchline.functions.shapes import fields_in, paths_in, shape_of
 
 # A made-up payload, which the tests corrupt on purpose.
@@ -102,3 +102,26 @@ def test_merging_drops_null_fields_but_nothing_inside_a_string(spark):
     given = texts(spark, [json.dumps(value) for value, _ in cases])
     merged = given.select(merged_objects(F.col("text"), F.lit('{"id":1}'))).collect()
     assert [json.loads(text) for (text,) in merged] == [{**kept, "id": 1} for _, kept in cases]
+
+
+def test_a_value_that_goes_on_like_a_part_of_a_larger_one_is_invalid(spark):
+    # Deliberately broken texts, made up for the test.
+    values = ['{"event_id":"a"}', '"Pass"', '[{"id":"a"}]']
+    tails = [',"b":1', ",1", ',"whole":true}', "]", "}", '],"b":[1', ',"value":{}', "] ,1"]
+    broken = texts(spark, [value + tail for value in values for tail in tails])
+    for schema in ("event_id string", "map<string, string>", "array<string>"):
+        assert broken.select(is_valid_json("text"), parse_json("text", schema)).collect() == [(False, None)] * 24
+
+
+def test_only_top_level_fields_are_taken_out(spark):
+    objects = [
+        {"id": 1},
+        {"id": {"id": [1, "}"]}, "a": 2},
+        {"a": {"b": 1, "id": 3}, "id": "x", "c": ',"id":'},
+        {"a": [{"id": 1}], "team": 4, "idle": 5},
+        {},
+    ]
+    for layout in ({"indent": 1}, {"separators": (",", ":")}):
+        frame = texts(spark, [json.dumps(each, **layout) for each in objects])
+        found = [json.loads(row[0]) for row in frame.select(without_fields(F.col("text"), ["id", "team"])).collect()]
+        assert found == [{name: each[name] for name in each.keys() - {"id", "team"}} for each in objects]

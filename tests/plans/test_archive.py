@@ -109,3 +109,25 @@ def test_a_reloaded_match_lies_in_the_only_bucket_that_was_written_again(spark,
     newest = max(Path(warehouse_dir, "bronze").rglob("*.parquet"), key=lambda file: file.stat().st_mtime_ns)
     assert newest.parent.name == f"bucket={bucket}"
     assert events.exceptAll(stored.drop("bucket")).isEmpty()
+
+
+def test_the_match_of_the_path_replaces_one_that_the_event_names(spark, make_data):
+    data_dir = make_data(event_files=[landed("events/7.json", [{"id": "a", "match_id": 9, "related": {"match_id": 3}}])])
+    fields = json.loads(ingestion.ingest_events_bronze(spark, data_dir).first().raw_json, object_pairs_hook=list)
+    assert fields == [("id", "a"), ("related", [("match_id", 3)]), ("match_id", 7)]
+
+
+def test_empty_and_hidden_loose_files_are_counted_and_rejected(spark, tmp_path):
+    bodies = {"1.json": "[]", "2.json": "", "a b.json": "", "_3.json": "[ ]", ".upload/4.json": "[]"}
+    for name, body in bodies.items():
+        path = tmp_path / "events" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body)
+
+    inventory = landing.raw_file_inventory(spark, str(tmp_path))
+    assert sorted(inventory.collect()) == [("events", 4, 5, 3), ("events/.upload", 1, 2, 2)]
+    rejects = landing.raw_file_rejects(spark, str(tmp_path)).select("file_path", "reason")
+    assert dict(rejects.collect()) == {
+        "events/2.json": "malformed_json",
+        **{f"events/{name}": "unexpected_path" for name in list(bodies)[2:]},
+    }

@@ -7,7 +7,8 @@ garbles accented names on executors whose locale is not UTF-8.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,33 +23,39 @@ _INTEGER = r"^-?[0-9]+\z"
 _NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
-def parse_json(text: Column | str, schema: str) -> Column:
+def parse_json(text: Column | str, schema: str, known_valid: bool = False) -> Column:
     """Read the parts of a JSON text that ``schema`` names and skip the rest.
 
-    The result is null for invalid JSON. In valid JSON, a field that does not fit its type is null
-    on its own, numbers may be quoted, and a string field takes any value as its JSON text.
+    The result is null for invalid JSON; ``known_valid`` spares that check. In valid JSON, a field
+    that does not fit its type is null on its own, numbers may be quoted, and a string field takes
+    any value as its JSON text.
     """
     data_type = DataType.fromDDL(schema)
 
     def typed_if_valid(parsed: Column) -> Column:
         # Spark keeps what it could read after a syntax error just as after a misfit, so a text
         # that gave any trouble is read again to tell the two apart.
-        is_valid = parsed["whole"] & (parsed["trouble"].isNull() | is_valid_json(text))
-        return F.when(is_valid, _typed(parsed["value"], data_type))
+        fits_object = parsed["whole"] & (parsed["trouble"].isNull() | _fits_object(text))
+        value = _typed(parsed["value"], data_type)
+        return value if known_valid else F.when(fits_object & _fits_array(text), value)
 
     fields = f"value {_loosened(data_type).simpleString()}, whole boolean, trouble string"
     return let(_read_enclosed(text, fields), typed_if_valid)
 
 
 def is_valid_json(text: Column | str) -> Column:
-    """Whether a text is one JSON value of any kind."""
-    return _read_enclosed(text, "whole boolean")["whole"].eqNullSafe(True)
+    """Whether a text is one JSON value of any kind.
+
+    Inside an object, a value could go on with ``,"key":1``, and inside an array with ``,1``. Only a
+    single value fits both places.
+    """
+    return _fits_object(text) & _fits_array(text)
 
 
 def merged_objects(*objects: Column) -> Column:
     """The text of one JSON object with the fields of all ``objects``, without null fields at any depth."""
     null_field = rf"\s*{JSON_STRING}\s*:\s*null\s*"
-    contents = (F.nullif(F.regexp_extract(text, r"(?s)^\{\s*(.*)\}\z", 1), F.lit("")) for text in objects)
+    contents = (F.nullif(_fields_text(text), F.lit("")) for text in objects)
 
     def without_nulls(text: Column) -> Column:
         # Other strings are matched too, and put back, so that nothing inside them is touched.
@@ -58,6 +65,27 @@ def merged_objects(*objects: Column) -> Column:
     return let(F.concat(F.lit("{"), F.concat_ws(",", *contents), F.lit("}")), without_nulls)
 
 
+def without_fields(text: Column, names: Sequence[str]) -> Column:
+    """The text of a valid JSON object without these top-level fields; nested ones stay."""
+    if not names:
+        return text
+    key = rf'"(?:{"|".join(map(re.escape, names))})"\s*:'
+    token = rf',\s*{JSON_STRING}\s*:|{JSON_STRING}|[^"{{}}\[\],]+|[{{}}\[\],]'
+
+    def state(depth: Column, dropping: Column, kept: Column) -> Column:
+        return F.struct(depth.alias("depth"), dropping.alias("dropping"), kept.alias("kept"))
+
+    def step(before: Column, part: Column) -> Column:
+        dropping = F.when((before["depth"] == 0) & part.startswith(","), part.rlike(rf"^,\s*{key}"))
+        dropping = dropping.otherwise(before["dropping"])
+        depth = before["depth"] + part.isin("{", "[").cast("int") - part.isin("}", "]").cast("int")
+        return state(depth, dropping, F.when(dropping, before["kept"]).otherwise(F.concat(before["kept"], part)))
+
+    parts = F.regexp_extract_all(F.concat(F.lit(","), _fields_text(text)), F.lit(token), 0)
+    kept = F.aggregate(parts, state(F.lit(0), F.lit(False), F.lit("")), step)["kept"]
+    return F.when(text.rlike(key), F.concat(F.lit("{"), F.substr(kept, F.lit(2)), F.lit("}"))).otherwise(text)
+
+
 def to_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
     """The integer that a text spells; null for ``'45+2'``, ``'n/a'``, fractions and overflow."""
     return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
@@ -83,6 +111,18 @@ def evaluated_once(value: Column | str) -> Column:
     return F.explode(F.array(value))
 
 
+def _fields_text(text: Column) -> Column:
+    return F.regexp_extract(text, r"(?s)^\{\s*(.*)\}\z", 1)
+
+
+def _fits_object(text: Column | str) -> Column:
+    return _read_enclosed(text, "whole boolean")["whole"].eqNullSafe(True)
+
+
+def _fits_array(text: Column | str) -> Column:
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+
+
 def _read_enclosed(text: Column | str, fields: str) -> Column:
     """Parse a text as the ``value`` of an object whose last field is ``whole``.
 

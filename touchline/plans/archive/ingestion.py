@@ -13,11 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.parsing import evaluated_once, is_valid_json, merged_objects, parse_json
+from touchline.functions.parsing import evaluated_once, is_valid_json, merged_objects, parse_json, without_fields
 from touchline.registry import entry_point
-from touchline.session import run_concurrently
 from touchline.sources.landing import EVENT_FILES, LINEUP_FILES, MATCH_FILES, LandedFiles
-from touchline.sources.tables import spread_if_small
+from touchline.sources.storage import materialize
 from touchline.sources.warehouse import Table, Warehouse
 
 # The parts of the raw objects that become columns. A string field keeps an object or array as JSON.
@@ -42,8 +41,14 @@ RAW_PLAYER = f"""
 
 
 def _raw_json(record: str, *added_columns: str) -> Column:
-    """A record's non-null fields, unknown ones too, together with some columns, as JSON text."""
-    return merged_objects(F.col(record), F.to_json(F.struct(*added_columns))).alias("raw_json")
+    """A record's non-null fields, unknown ones too, as JSON text. Columns replace fields of their name."""
+    own = without_fields(F.col(record), added_columns)
+    return merged_objects(own, F.to_json(F.struct(*added_columns))).alias("raw_json")
+
+
+def _parsed(record: str, schema: str) -> Column:
+    """Read a part of a file that has already been judged valid as a whole."""
+    return parse_json(record, schema, known_valid=True)
 
 
 def _if_array(text: str) -> Column:
@@ -52,7 +57,7 @@ def _if_array(text: str) -> Column:
 
 def bronze_matches(records: DataFrame) -> DataFrame:
     """One row per delivered version of a match, with its nested objects and with both teams as flat columns."""
-    return records.withColumn("raw", parse_json("record", RAW_MATCH)).select(
+    return records.withColumn("raw", _parsed("record", RAW_MATCH)).select(
         "raw.*",
         "competition_id",
         "season_id",
@@ -66,7 +71,7 @@ def bronze_matches(records: DataFrame) -> DataFrame:
 
 def bronze_events(records: DataFrame) -> DataFrame:
     """One flat row per event, with the whole event in ``raw_json`` for fields not yet known."""
-    parsed = records.select("match_id", parse_json("record", RAW_EVENT).alias("raw"), _raw_json("record", "match_id"))
+    parsed = records.select("match_id", _parsed("record", RAW_EVENT).alias("raw"), _raw_json("record", "match_id"))
     return parsed.selectExpr(
         "raw.id AS event_id",
         "match_id",
@@ -90,9 +95,9 @@ def bronze_events(records: DataFrame) -> DataFrame:
 def bronze_lineups(records: DataFrame) -> DataFrame:
     """One row per player on a team sheet."""
     team = ["match_id", "team_id", "team_name"]
-    sheets = records.select("match_id", F.inline(F.array(parse_json("record", RAW_TEAM_SHEET))))
+    sheets = records.select("match_id", F.inline(F.array(_parsed("record", RAW_TEAM_SHEET))))
     players = sheets.select(*team, F.explode("lineup").alias("player"))
-    return players.withColumn("raw", parse_json("player", RAW_PLAYER)).select(
+    return players.withColumn("raw", _parsed("player", RAW_PLAYER)).select(
         *team,
         "raw.player_id",
         "raw.player_name",
@@ -123,10 +128,6 @@ class BronzeLoad:
     def _path_pattern(self) -> str:
         return f"^{self.files.folder}" + "/([0-9]+)" * len(self.path_ids) + r"\.json\z"
 
-    def read_files(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The landed files of this kind, good and bad."""
-        return spread_if_small(self.files.read(spark, data_dir), self.files.size(spark, data_dir), "file_path")
-
     def with_reason(self, files: DataFrame) -> DataFrame:
         """Add the ``reason`` why a file cannot be loaded, which is null for a good one."""
         # Read as empty structs, the records are skipped over, which is far cheaper than building them.
@@ -140,27 +141,32 @@ class BronzeLoad:
         )
         return files.withColumn("reason", evaluated_once(reason))
 
-    def records(self, files: DataFrame) -> DataFrame:
-        """One row per object of the good files: its JSON text as ``record``, and the ids from its path."""
+    def records(self, good_files: DataFrame) -> DataFrame:
+        """One row per object of the files: its JSON text as ``record``, and the ids from its path."""
         ids = (
             F.regexp_extract("file_path", self._path_pattern, group).try_cast("bigint").alias(name)
             for group, name in enumerate(self.path_ids, start=1)
         )
-        good = self.with_reason(files).where("reason IS NULL").select(*ids, "body")
-        return good.select(*self.path_ids, F.explode(parse_json("body", "array<string>")).alias("record"))
+        named = good_files.select(*ids, "body")
+        return named.select(*self.path_ids, F.explode(_parsed("body", "array<string>")).alias("record"))
+
+    def accepted(self, files: DataFrame) -> DataFrame:
+        """The files that can be loaded."""
+        return self.with_reason(files).where("reason IS NULL").select(*files.columns)
 
     def rejected(self, files: DataFrame) -> DataFrame:
         """The files that cannot be loaded, whole, each with its reason."""
         return self.with_reason(files).where("reason IS NOT NULL").select(*files.columns, "reason")
 
     def run(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
-        """Replace the bronze table and its table of rejected files; return the former, read back."""
-        files = self.read_files(warehouse.spark, data_dir)
-        writes = [
-            lambda: warehouse.replace(self.table, self.flatten(self.records(files)), stamp="ingestion_ts"),
-            lambda: warehouse.replace(self.rejects, self.rejected(files), stamp="ingestion_ts"),
-        ]
-        return run_concurrently(warehouse.spark, writes)[0]
+        """Replace the table of rejected files and then the bronze table; return the latter, read back.
+
+        Each file is judged once: bronze takes those that the first table does not list.
+        """
+        files = self.files.read(warehouse.spark, data_dir)
+        rejects = warehouse.replace(self.rejects, self.rejected(files), stamp="ingestion_ts")
+        good = files.join(materialize(rejects.select("file_path")), "file_path", "left_anti")
+        return warehouse.replace(self.table, self.flatten(self.records(good)), stamp="ingestion_ts")
 
 
 MATCHES_LOAD = BronzeLoad(

@@ -33,7 +33,8 @@ def raw_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 @entry_point
 def raw_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that a load would set aside, and why, so that they can be requested again."""
-    rejected = (load.rejected(load.read_files(spark, data_dir)) for load in BRONZE_LOADS)
+    present = [load for load in BRONZE_LOADS if load.files.locate(spark, data_dir).exists()]
+    rejected = (load.rejected(load.files.read(spark, data_dir)) for load in present or BRONZE_LOADS)
     return stacked(rejected).select("file_path", "landed_at", "n_bytes", "reason")
 
 
@@ -44,7 +45,7 @@ def raw_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     Fields are listed two levels deep. One that has several types will lose values in a typed column.
     """
     records = (
-        load.records(load.read_files(spark, data_dir)).select(F.lit(load.files.folder).alias("folder"), "record")
+        load.records(load.accepted(load.files.read(spark, data_dir))).withColumn("folder", F.lit(load.files.folder))
         for load in BRONZE_LOADS
     )
     return (

@@ -6,7 +6,10 @@ into Parquet tables, which spares the file system millions of small files. Jobs
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from touchline.sources.tables import SourceTable, stream_reader
 
 PACKED_SCHEMA = "file_path string, body string, landed_at timestamp_ntz"
 _LOOSE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SCHEME_AND_HOST = r"^[^/:]+:(//[^/]*)?"
 
 
 @dataclass(frozen=True)
@@ -43,22 +47,21 @@ class LandedFiles:
         return self.locate(spark, data_dir).size()
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The files that are there now."""
+        """The files that are there now. A loose one with a hidden name is listed without its body."""
         if self._is_packed(spark, data_dir):
             return _with_size(self._packed.read(spark, data_dir))
-        return self._loose(spark, spark.read, data_dir)
+        folder = self.locate(spark, data_dir)
+        scanned = _scan(spark.read, folder)
+        return self._as_landed(scanned.unionByName(_overlooked(scanned, folder)), folder)
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The files as they land. In a packed table, ``files_per_batch`` counts its Parquet files."""
         if self._is_packed(spark, data_dir):
             return _with_size(self._packed.stream(spark, data_dir, files_per_batch))
-        return self._loose(spark, stream_reader(spark, _LOOSE_SCHEMA, files_per_batch), data_dir)
-
-    def _loose(
-        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str
-    ) -> DataFrame:
         folder = self.locate(spark, data_dir)
-        files = reader.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
+        return self._as_landed(_scan(stream_reader(spark, _LOOSE_SCHEMA, files_per_batch), folder), folder)
+
+    def _as_landed(self, files: DataFrame, folder: Location) -> DataFrame:
         below_folder = F.substr("path", F.lit(len(folder.full_path()) + 1))
         return files.select(
             F.concat(F.lit(self.folder), below_folder).alias("file_path"),
@@ -68,6 +71,35 @@ class LandedFiles:
         )
 
 
+def _scan(reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
+    return reader.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
+
+
+def _overlooked(scanned: DataFrame, folder: Location) -> DataFrame:
+    """The files that a scan passes over: empty ones, and those named or filed under ``_`` or ``.``.
+
+    Spark's own parallel listing has the empty ones, and a glob per level finds the hidden ones. Only
+    these few files are then looked at one by one.
+    """
+    spark = folder.spark
+    listed = [unquote(urlsplit(uri).path) for uri in scanned.inputFiles()]
+    root = re.sub(_SCHEME_AND_HOST, "", folder.full_path())
+    with_rows = scanned.select(F.regexp_replace("path", _SCHEME_AND_HOST, "").alias("path"))
+    empty = spark.createDataFrame(zip(listed), "path string").join(with_rows, "path", "left_anti")
+    waiting = [folder / row.path[len(root) + 1 :] for row in empty.collect()]
+    for level in range(max((path.count("/") - root.count("/") for path in listed), default=1) + 1):
+        waiting += folder.matching("*/" * level + "[_.]*")
+
+    files = {}
+    while waiting:
+        found = waiting.pop()
+        if found.is_file():
+            files[found.full_path()] = datetime.fromtimestamp(found.modified_at() / 1000, timezone.utc), found.size()
+        else:
+            waiting += found.matching("*")
+    return spark.createDataFrame([(path, *facts, b"") for path, facts in files.items()], _LOOSE_SCHEMA)
+
+
 def _with_size(files: DataFrame) -> DataFrame:
     return files.withColumn("n_bytes", F.octet_length("body").cast("bigint"))
 
