@@ -56,14 +56,13 @@ def test_opening_a_table_finishes_an_overwrite_that_stopped_halfway(warehouse_di
     assert sorted(open_table().read().collect()) == [(1, "old"), (2, "new")]
 
 
-def test_new_keys_leave_closed_buckets_alone_and_old_keys_are_still_found(warehouse_dir, open_table, notes):
-    table = open_table(buckets=2)
-    table.close_if_full(table.replace(notes(range(6)).select("key"), notes(range(6))), max_bytes=0)
+def test_a_new_period_leaves_old_buckets_alone_and_old_keys_are_still_found(spark, warehouse_dir, notes):
+    table = BucketedTable.by("key", Warehouse(spark, warehouse_dir), NOTES, notes([]).schema, 2, period="key div 6")
+    table.replace(notes(range(6)).select("key"), notes(range(6)))
     history = data_files(warehouse_dir)
 
-    table = open_table()
-    assert table.replace(notes(range(6, 12)).select("key"), notes(range(6, 12))) == [2, 3]
-    assert history < data_files(warehouse_dir)
+    table.replace(notes(range(6, 12)).select("key"), notes(range(6, 12)))
+    assert history < data_files(warehouse_dir) and len(data_files(warehouse_dir)) == 4
 
     table.replace(notes([0]).select("key"), notes([0], "new"))
     assert sorted(table.read().collect()) == [(key, "old" if key else "new") for key in range(12)]

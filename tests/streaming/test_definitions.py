@@ -30,8 +30,8 @@ BATCH_JOBS = [
     (lateness.late_event_audit, sql.LATE_DELIVERIES),
 ]
 
-# A file per batch, and buckets that close after every batch.
-PIECEMEAL = StreamOptions(files_per_batch=1, partitions=2, bucket_megabytes=0)
+# A file per batch, and matches that are stored in many small cohorts.
+PIECEMEAL = StreamOptions(files_per_batch=1, partitions=2, cohort_hours=1, cohort_buckets=2)
 
 
 def forget_last_commits(warehouse_dir: str) -> None:

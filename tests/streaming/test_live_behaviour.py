@@ -7,11 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from tests.support.comparison import assert_matches_sql
-from tests.support.rows import delivery, event, landed, shot
+from tests.support.rows import add_file, delivery, event, landed, make_unreadable, shot
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import lateness, live_tables, quality, sql
 from touchline.streaming.feed_files import FEED_LINES, stream_bronze_ingest
-from touchline.streaming.match_figures import stream_live_scoreboard
+from touchline.streaming.match_figures import SCOREBOARD, stream_live_scoreboard
 from touchline.streaming.runner import StreamOptions
 
 FILE_BY_FILE = StreamOptions(files_per_batch=1, partitions=2)
@@ -86,6 +86,59 @@ def test_a_later_line_corrects_an_earlier_one_and_unusable_lines_are_quarantined
     assert sorted(quarantine.collect()) == [("malformed_json", None, "feed restarted"), ("missing_id", "b", None)]
 
 
+def test_of_files_that_land_together_the_one_with_the_greater_number_wins(spark, make_data):
+    lines = [json.dumps(sent, default=str) for sent in (event(), shot(outcome="Goal", event_id="a"), shot(event_id="a"))]
+    files = [landed("live/batch_9.json", "\n".join(lines[:2])), landed("live/batch_10.json", lines[2])]
+    live_tables.stream_live_tables_from_files(spark, make_data(feed_files=files))
+    assert spark.table(live_tables.LIVE_MATCH_STATE.name).select("shots", "goals").collect() == [(1, 0)]
+
+
+def bucket_files(warehouse_dir: str) -> set[Path]:
+    return set(Path(warehouse_dir, "live").glob("*/bucket=*/*.parquet"))
+
+
+def test_lines_without_ids_rewrite_nothing(spark, tmp_path, warehouse_dir):
+    def after(number, sent):
+        add_file(tmp_path, "feed_files", [landed(f"live/batch_{number}.json", json.dumps(sent, default=str))])
+        live_tables.stream_live_tables_from_files(spark, str(tmp_path), warehouse_dir)
+        return bucket_files(warehouse_dir)
+
+    add_file(tmp_path, "match_events", [])
+    assert after(1, shot()) == after(2, shot(event_id=None)) != set()
+
+
+def test_a_batch_neither_reads_nor_writes_the_history_before_its_matches(spark, feed, warehouse_dir):
+    history = [delivery(shot(match_id=100 + match), -1440 * (1 + match % 5)) for match in range(100)]
+    feed.deliver(*history, delivery(shot()))
+    stream_live_scoreboard(spark, feed.data_dir, warehouse_dir)
+    newest = max(file.parent.name for file in bucket_files(warehouse_dir))
+    old_files = {file for file in bucket_files(warehouse_dir) if file.parent.name != newest}
+    for file in old_files:
+        make_unreadable(file)
+
+    feed.deliver(delivery(shot(), 5), delivery(shot(match_id=2), 5))
+    stream_live_scoreboard(spark, feed.data_dir, warehouse_dir)
+    assert len(old_files) == 2 * 5 and len(bucket_files(warehouse_dir) - old_files) == 2
+    assert sorted(spark.table(SCOREBOARD.name).where(newest).select("match_id", "shots").collect()) == [(1, 2), (2, 1)]
+
+
+def test_health_metrics_leave_earlier_months_alone(spark, feed, warehouse_dir):
+    stored = []
+    for days in (0, 40):
+        feed.deliver(delivery(shot(), 1440 * days))
+        hours = quality.stream_health_metrics(spark, feed.data_dir, warehouse_dir)
+        stored.append(bucket_files(warehouse_dir))
+    assert stored[0] < stored[1] and hours.count() == 2
+
+
+def test_a_stream_from_a_plain_session_keeps_its_state_on_disk(spark, feed, warehouse_dir):
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    feed.deliver(delivery(shot()))
+    stream_live_scoreboard(plain, feed.data_dir, warehouse_dir)
+    assert "RocksDBStateStoreProvider" in next(Path(warehouse_dir).glob("_state/*/checkpoint/offsets/0")).read_text()
+
+
 def test_a_live_job_takes_ten_files_at_a_time_unless_told_otherwise():
     assert StreamOptions().batch_limit is None
     assert StreamOptions(interval="5 seconds").batch_limit == 10

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.events import is_sending_off, with_shot_details
 from touchline.functions.numbers import rounded
 from touchline.plans.teams.form import with_form_points
-from touchline.plans.teams.results import played_matches
+from touchline.plans.teams.results import played_matches, stored_matches, with_result
 from touchline.registry import entry_point
 from touchline.sources.tables import RECORDS, read_events
 from touchline.sources.warehouse import Table, Warehouse
@@ -117,9 +117,25 @@ def labelled_states(played: DataFrame, events: DataFrame) -> DataFrame:
     return match_states(labelled, with_incidents(events))
 
 
+def live_states(events: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """The states of each known match, up to the latest minute in its events."""
+    clocks = (
+        events.where("match_minute IS NOT NULL")
+        .groupBy("match_id")
+        .agg(F.expr(f"least(max(match_minute), {LAST_MINUTE}) AS last_minute"))
+    )
+    return match_states(fixtures.join(clocks, "match_id"), events)
+
+
+def fixtures_with_form(records: DataFrame) -> DataFrame:
+    """Every recorded match, played or not, with its date, its teams and their form before it."""
+    matches = stored_matches(records)
+    return with_form_points(matches, with_result(matches)).drop("home_score", "away_score")
+
+
 def training_states(records: DataFrame, events: DataFrame) -> DataFrame:
     """The training table: match id, the ten features and the final outcome."""
-    played = played_matches(records)
+    played = with_result(stored_matches(records))
     states = labelled_states(with_form_points(played, played), events)
     return states.select("match_id", *FEATURES, "final_outcome")
 

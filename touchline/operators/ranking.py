@@ -27,7 +27,7 @@ def top_overall(frame: DataFrame, order: Order, size: int, rank: str = "rank_no"
     return frame.orderBy(*order).limit(size).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def latest_per_key(frame: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def latest_per_key(frame: DataFrame, keys: Sequence[str], version: Column | str) -> DataFrame:
     """One row per key: the one with the greatest ``version``."""
     return top_per_group(frame, keys, [F.desc(version)], 1, "_age").drop("_age")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.operators.ranking import latest_per_key
 from touchline.operators.sequences import numbered
 from touchline.registry import entry_point
+from touchline.sources.storage import materialize
 from touchline.sources.tables import LEAGUES, RECORDS
 
 UNLISTED_LEAGUE = "Other"
@@ -21,9 +22,20 @@ def current_matches(records: DataFrame) -> DataFrame:
     return latest_per_key(records, ["match_id"], "last_updated")
 
 
+def stored_matches(records: DataFrame) -> DataFrame:
+    """Date, teams and score of the current matches, computed once for a plan that reads them often."""
+    sides = (f"{venue}_{fact}" for venue in ("home", "away") for fact in ("team_id", "team_name", "score"))
+    return materialize(current_matches(records).select("match_id", "match_date", *sides))
+
+
+def with_result(matches: DataFrame) -> DataFrame:
+    """The matches that have both scores; an annulled match has lost them."""
+    return matches.where("home_score IS NOT NULL AND away_score IS NOT NULL")
+
+
 def played_matches(records: DataFrame) -> DataFrame:
-    """Matches whose newest version has both scores; an annulled match has lost them."""
-    return current_matches(records).where("home_score IS NOT NULL AND away_score IS NOT NULL")
+    """Matches whose newest version has a result."""
+    return with_result(current_matches(records))
 
 
 def _side(venue: str, other: str) -> str:

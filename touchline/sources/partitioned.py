@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,11 @@ def buckets_for(size: int, at_least: int = MIN_BUCKETS) -> int:
     return min(partitions_for(size, at_least), MAX_BUCKETS)
 
 
+def bucket_number(key: str, buckets: int, period: str) -> Column:
+    """One of ``buckets`` numbers by the hash of ``key``; each whole ``period`` has numbers of its own."""
+    return F.expr(f"bigint({period}) * {MAX_BUCKETS} + pmod(xxhash64({key}), {buckets})")
+
+
 class _PartitionedTable:
     """A table with one folder per value of an integer column."""
 
@@ -76,70 +81,34 @@ class BatchLog(_PartitionedTable):
         self.spark.catalog.recoverPartitions(self.table.name)
 
 
-class Bucketing:
-    """Which bucket holds which key: by its hash, one of ``count`` open buckets.
-
-    The count is fixed on first use and read from ``folder`` from then on. A table that keeps
-    growing closes its open buckets now and then. Their keys are listed and stay where they are,
-    and new keys go to ``count`` new buckets, so changing a recent key never rewrites old history.
-    """
-
-    def __init__(self, folder: Location, key: str, count: int):
-        stored_count = folder / "count"
-        if not stored_count.read_text():
-            stored_count.write_text(str(count))
-        self.key = key
-        self.count = int(stored_count.read_text())
-        self._lists = folder / "closed"
-        lists = (self._lists / name for name in self._lists.child_names())
-        self._closed = [keys.path for keys in lists if (keys / "_complete").exists()]
-
-    @property
-    def open_buckets(self) -> range:
-        first = len(self._closed) * self.count
-        return range(first, first + self.count)
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``bucket``."""
-        by_hash = F.pmod(F.xxhash64(self.key), self.count) + self.open_buckets.start
-        if not self._closed:
-            return rows.withColumn("bucket", by_hash)
-        schema = StructType([rows.schema[self.key]]).add("bucket", "long")
-        listed = rows.sparkSession.read.schema(schema).parquet(*self._closed)
-        return rows.join(listed, self.key, "left").select(*rows.columns, F.coalesce("bucket", by_hash).alias("bucket"))
-
-    def close(self, rows: DataFrame) -> None:
-        """Close the open buckets, which hold ``rows``."""
-        keys = self._lists / str(len(self._closed))
-        self.assign(rows.select(self.key).distinct()).write.mode("overwrite").parquet(keys.path)
-        (keys / "_complete").claim()
-        self._closed.append(keys.path)
-
-
 class BucketedTable(_PartitionedTable):
-    """A table split by a key, so that changing a key rewrites one bucket of many.
+    """A table split by an expression, ``bucket``, so that a change rewrites one bucket of many.
 
-    There must be one writer at a time.
+    Within a bucket, rows are sorted by ``key``. There must be one writer at a time.
     """
 
     partition_column = "bucket"
 
-    def __init__(self, warehouse: Warehouse, table: Table, schema: StructType, bucketing: Bucketing):
+    def __init__(self, warehouse: Warehouse, table: Table, schema: StructType, key: str, bucket: Column):
         super().__init__(warehouse, table, schema)
-        self.bucketing = bucketing
+        self._key, self._bucket = key, bucket.cast("long").alias("bucket")
         self._staged = warehouse.state(table) / "staged"
         self._pending = warehouse.state(table) / "pending"
         if unfinished := self._pending.read_text():
             self._publish([int(bucket) for bucket in unfinished.split()])
 
     @classmethod
-    def by(cls, key: str, warehouse: Warehouse, table: Table, schema: StructType, buckets: int) -> BucketedTable:
-        """Open a table that is split by ``key``; ``buckets`` counts only the first time."""
-        return cls(warehouse, table, schema, Bucketing(warehouse.state(table) / "buckets", key, buckets))
+    def by(
+        cls, key: str, warehouse: Warehouse, table: Table, schema: StructType, buckets: int, period: str = "0"
+    ) -> BucketedTable:
+        """Open a table with ``buckets`` hash buckets of ``key`` per ``period``, an SQL expression.
 
-    def companion(self, table: Table, schema: StructType) -> BucketedTable:
-        """Open another table that puts every key into the same bucket as this one."""
-        return BucketedTable(self.warehouse, table, schema, self.bucketing)
+        The number of buckets counts only the first time, and is then read from the table's state.
+        """
+        stored = warehouse.state(table) / "buckets"
+        if not stored.read_text():
+            stored.write_text(str(buckets))
+        return cls(warehouse, table, schema, key, bucket_number(key, int(stored.read_text()), period))
 
     @property
     def mark(self) -> Location:
@@ -147,9 +116,8 @@ class BucketedTable(_PartitionedTable):
         return self.folder / "_mark"
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The numbers of the buckets that hold the keys of ``rows``."""
-        buckets = self.bucketing.assign(rows.select(self.bucketing.key)).select("bucket").distinct()
-        return sorted(row.bucket for row in buckets.collect())
+        """The numbers of the buckets to which ``rows`` belong."""
+        return sorted(row.bucket for row in rows.select(self._bucket).distinct().collect())
 
     def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
         """The rows of some buckets; the other folders are not even listed."""
@@ -175,6 +143,7 @@ class BucketedTable(_PartitionedTable):
             if folder.child_names() == old_files:
                 self._scan([]).write.mode("overwrite").parquet(folder.path)
         self._announce(buckets)
+        self.warehouse.completion_mark(self.table).write_text("")
 
     def rewrite(self, buckets: Sequence[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of ``buckets`` by ``change(rows)``.
@@ -191,21 +160,10 @@ class BucketedTable(_PartitionedTable):
         self._pending.write_text(" ".join(map(str, buckets)))
         self._publish(buckets)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> list[int]:
-        """Delete the stored rows that match ``keys`` and insert ``rows``, which match them too.
-
-        Returns the buckets that were rewritten.
-        """
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Delete the stored rows that match ``keys`` and insert ``rows``, which match them too."""
         buckets = self.buckets_of(keys)
         self.rewrite(buckets, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows))
-        return buckets
-
-    def close_if_full(self, written: Sequence[int], max_bytes: int) -> None:
-        """Send new keys to new buckets from now on if an open one among ``written`` is over ``max_bytes``."""
-        open_buckets = self.bucketing.open_buckets
-        grown = self._stored([bucket for bucket in written if bucket in open_buckets])
-        if any(folder.size() > max_bytes for folder in grown):
-            self.bucketing.close(self.read_buckets(open_buckets))
 
     def _publish(self, buckets: Sequence[int]) -> None:
         self.write_buckets(buckets, self._scan([self._staged]))
@@ -218,5 +176,5 @@ class BucketedTable(_PartitionedTable):
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Unlike repartitioning, rebalancing spreads the bucket of a hot key over several tasks.
-        spread = self.bucketing.assign(rows.select(*self.schema.names)).hint("rebalance", "bucket")
-        self._save(spread.sortWithinPartitions("bucket", self.bucketing.key), overwrite_mode)
+        spread = rows.select(*self.schema.names, self._bucket).hint("rebalance", "bucket")
+        self._save(spread.sortWithinPartitions("bucket", self._key), overwrite_mode)

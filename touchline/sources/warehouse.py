@@ -57,9 +57,13 @@ class Warehouse:
         """The checkpoint of the stream that writes a table."""
         return self.state(table) / "checkpoint"
 
+    def completion_mark(self, table: Table) -> Location:
+        """The file that every write of the table ends with."""
+        return Location(self.spark, f"{self.path(table)}/_SUCCESS")
+
     def has(self, table: Table) -> bool:
         """Whether a write of the table has finished."""
-        return Location(self.spark, f"{self.path(table)}/_SUCCESS").exists()
+        return self.completion_mark(table).exists()
 
     def read(self, table: Table, schema: StructType | str | None = None) -> DataFrame:
         """Read a table. Given its schema, one that was never written reads as empty."""

@@ -6,18 +6,23 @@ only a few bytes per id; the events themselves are kept in tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from touchline.functions.clock import utc_now
+from touchline.operators.joins import lookup
 from touchline.operators.ranking import latest_per_key
 from touchline.registry import entry_point
 from touchline.session import cached, run_concurrently
-from touchline.sources.partitioned import BatchLog, BucketedTable
+from touchline.sources.partitioned import BatchLog, BucketedTable, bucket_number
 from touchline.sources.tables import LIVE_FEED
 from touchline.sources.warehouse import Table
+from touchline.streaming.dimensions import Dimension
 from touchline.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -30,47 +35,119 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def track_current_events(
-    job: StreamJob,
-    deliveries: DataFrame,
-    table: Table,
-    views: Mapping[Table, Transform],
-    prepare: Transform = _unchanged,
-    enrich: Transform = _unchanged,
-) -> dict[Table, BucketedTable]:
-    """Start merging deliveries into ``table``, the newest per event id, and keep ``views`` of it current.
+@dataclass(frozen=True)
+class View:
+    """A table that ``derive`` computes match by match, and the views that are computed from it in turn."""
 
-    A running sum cannot take back a corrected goal or a maximum, so each view, a transformation
-    that works match by match, is recomputed for the buckets that a batch touched. A correction
-    may even move an event to another match; the state store remembers the matches that each
-    event has been in, so that its old row is found without searching the table.
+    table: Table
+    derive: Transform
+    feeds: tuple[View, ...] = ()
 
-    ``prepare`` filters and parses deliveries on the stream. ``enrich`` is for joins: it runs on
-    each batch, where adaptive execution can split a hot key.
+
+class EventTracker:
+    """Merges deliveries into a table, the newest per event id, and keeps views of it current.
+
+    A running sum cannot take back a corrected goal or a maximum, so views are recomputed. To keep
+    that cheap, matches are stored in *cohorts* by the time of their first delivery. The state store
+    remembers each match's cohort, so a batch reads and writes the matches that are live together
+    and nothing of their history. It also remembers the matches that each event has been in, because
+    a correction may move an event to another.
+
+    ``prepare`` filters and parses deliveries on the stream. ``enrich`` is for joins: it runs on each
+    batch, where adaptive execution can split a hot key. If the views read ``fixtures``, a match is
+    also recomputed when its row there changes.
     """
-    prepared = prepare(job.spread(deliveries, "event_id"))
-    events = job.bucketed(table, enrich(prepared).schema)
-    no_events = events.read_buckets([])
-    tables = {view: events.companion(view, derive(no_events).schema) for view, derive in views.items()}
-    past_matches = deliveries.groupBy("event_id").agg(F.explode(F.collect_set("match_id")).alias("match_id"))
 
-    def merge(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            buckets = events.buckets_of(batch)
-            arrived = enrich(batch.where("ingestion_ts IS NOT NULL"))
-            events.rewrite(buckets, lambda stored: current_events(stored.unionByName(arrived)))
-        touched = events.read_buckets(buckets)
-        updates = [partial(tables[view].write_buckets, buckets, derive(touched)) for view, derive in views.items()]
-        run_concurrently(job.spark, updates)
-        events.close_if_full(buckets, job.options.bucket_bytes)
+    def __init__(
+        self,
+        job: StreamJob,
+        deliveries: DataFrame,
+        table: Table,
+        views: Sequence[View] = (),
+        prepare: Transform = _unchanged,
+        enrich: Transform = _unchanged,
+        fixtures: Dimension | None = None,
+    ):
+        self._job, self._views, self._enrich, self._fixtures = job, views, enrich, fixtures
+        self._updates = prepare(deliveries).unionByName(self._remembered(deliveries), allowMissingColumns=True)
+        self._tables: dict[Table, BucketedTable] = {}
+        self._events = self._open(table, enrich(self._updates).schema, views)
+
+    def run(self) -> None:
+        """Start merging, and wait for the whole job to end."""
+        self._follow_fixtures()
+        self._job.each_batch(self._events.table, self._updates, self._merge, "update")
+        self._job.wait()
+
+    def read(self, table: Table) -> DataFrame:
+        """The table of events, or that of a view."""
+        return self._tables[table].read().drop("cohort")
+
+    def _open(self, table: Table, schema: StructType, views: Sequence[View]) -> BucketedTable:
+        opened = self._tables[table] = BucketedTable(self._job.warehouse, table, schema, "match_id", F.col("cohort"))
+        for view in views:
+            self._open(view.table, view.derive(opened.read_buckets([])).schema, view.feeds)
+        return opened
+
+    def _remembered(self, deliveries: DataFrame) -> DataFrame:
+        """Per batch, its matches with their ``cohort``, and without one every match that its events were in."""
+        hours = self._job.options.cohort_hours
+        span = f"timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', ingestion_ts) div {hours} * {hours}"
+        # The earliest batch decides, so a match keeps its cohort when older deliveries turn up later.
+        sighting = F.struct(utc_now().alias("seen"), bucket_number("match_id", self._job.buckets, span).alias("cohort"))
+        return (
+            deliveries.where("event_id IS NOT NULL AND match_id IS NOT NULL")
+            .withColumn("of_event", F.explode(F.array("event_id", F.lit(None))))
+            .withColumn("sighting", F.when(F.isnull("of_event"), sighting))
+            .groupBy("of_event", F.expr("IF(of_event IS NULL, match_id, NULL) AS of_match"))
+            .agg(F.collect_set("match_id").alias("ids"), F.min("sighting").alias("first"))
+            .select(F.explode("ids").alias("match_id"), "first.cohort")
+        )
 
-    job.each_batch(table, prepared.unionByName(past_matches, allowMissingColumns=True), merge, "update")
-    return {table: events, **tables}
+    def _merge(self, batch: DataFrame, _: int) -> None:
+        self._follow_fixtures()
+        with cached(batch):
+            matches = batch.groupBy("match_id").agg(F.max("cohort").alias("cohort"))
+            cohorts = {row.cohort for row in matches.select("cohort").distinct().collect()}
+            if None in cohorts:
+                # An event has left a match that has no delivery in this batch. Only then is the table searched.
+                cohorts = cohorts - {None} | set(self._stored_cohorts(matches.where("cohort IS NULL")))
+            placed = lookup(batch.where("ingestion_ts IS NOT NULL").drop("cohort"), matches, ["match_id"])
+            arrived = self._enrich(placed)
+            self._events.rewrite(sorted(cohorts), lambda stored: current_events(stored.unionByName(arrived)))
+        self._recompute(self._events, self._views, sorted(cohorts))
+
+    def _stored_cohorts(self, matches: DataFrame) -> list[int]:
+        return self._events.buckets_of(self._events.read().join(matches.select("match_id"), "match_id", "left_semi"))
+
+    def _recompute(self, source: BucketedTable, views: Sequence[View], cohorts: list[int]) -> None:
+        def update(view: View) -> None:
+            places = self._events.read_buckets(cohorts).select("match_id", "cohort").distinct()
+            table = self._tables[view.table]
+            table.write_buckets(cohorts, lookup(view.derive(source.read_buckets(cohorts)), places, ["match_id"]))
+            self._recompute(table, view.feeds, cohorts)
+
+        run_concurrently(self._job.spark, [partial(update, view) for view in views if cohorts])
+
+    def _follow_fixtures(self) -> None:
+        """Recompute the matches whose fixture differs from the one that the views were last given."""
+        if self._fixtures is None:
+            return
+        state = self._job.warehouse.state(self._events.table)
+        given, given_version = state / "fixtures", state / "fixtures_version"
+        now = self._fixtures.refreshed()
+        if given_version.read_text() != self._fixtures.version:
+            before = now.sparkSession.read.schema(now.schema).parquet(*[given.path] * given.exists())
+            changed = now.exceptAll(before).union(before.exceptAll(now))
+            self._recompute(self._events, self._views, self._stored_cohorts(changed))
+            now.write.mode("overwrite").parquet(given.path)
+            given_version.write_text(self._fixtures.version)
 
 
 def current_events(deliveries: DataFrame) -> DataFrame:
-    """The last delivery of each event."""
-    return latest_per_key(deliveries, ["event_id"], "ingestion_ts")
+    """The last delivery of each event. If there is a ``sequence``, it orders those that arrived at once."""
+    arrival = F.struct(*(name for name in ("ingestion_ts", "sequence") if name in deliveries.columns))
+    return latest_per_key(deliveries, ["event_id"], arrival)
 
 
 @entry_point
@@ -83,9 +160,9 @@ def stream_upsert_events(
     read does not matter.
     """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
-    tables = track_current_events(job, job.input, CURRENT_EVENTS, views={})
-    job.wait()
-    return tables[CURRENT_EVENTS].read()
+    tracker = EventTracker(job, job.input, CURRENT_EVENTS)
+    tracker.run()
+    return tracker.read(CURRENT_EVENTS)
 
 
 @entry_point

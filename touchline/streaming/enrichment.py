@@ -1,12 +1,13 @@
-"""Adding history to live events by stream-static joins.
+"""Adding history to live events, batch by batch.
 
-The static sides are written silver tables. Spark knows their size, so it broadcasts them while
-they are small and shuffles once they are not. Each is unique on its key and joined from the
-left, so no delivery is added or lost.
+Each batch is joined to the silver tables and match records as they are at that moment. Each of them
+is unique on its key and joined from the left, so no delivery is added or lost.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.players.careers import CAREER_STATS, write_careers
@@ -15,9 +16,11 @@ from touchline.plans.teams.form import TEAM_FORM, write_team_form
 from touchline.plans.teams.results import current_matches, read_results
 from touchline.registry import entry_point
 from touchline.session import run_concurrently
-from touchline.sources.storage import materialize
+from touchline.sources.partitioned import BatchLog
 from touchline.sources.tables import LINEUPS, LIVE_FEED, RECORDS, read_events
 from touchline.sources.warehouse import Table, Warehouse
+from touchline.streaming.deliveries import Transform
+from touchline.streaming.dimensions import Dimension
 from touchline.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 
 WITH_CAREERS = Table("live.silver_deliveries_with_careers", "silver", "Deliveries with the player's career")
@@ -26,13 +29,18 @@ WITH_CONTEXT = Table("live.silver_deliveries_with_context", "silver", "Deliverie
 CAREER_FIGURES = ["total_goals", "total_shots", "total_xg", "avg_xg_per_shot", "shot_conversion_pct"]
 
 
-def stored_careers(warehouse: Warehouse, data_dir: str) -> DataFrame:
+def stored_careers(warehouse: Warehouse, data_dir: str) -> Dimension:
     """The warehouse's career table, built from the archive first if it is missing."""
-    return warehouse.read_or(
-        CAREER_STATS, lambda: write_careers(warehouse, read_events(warehouse.spark, data_dir))
+    return Dimension.of_table(
+        warehouse, CAREER_STATS, lambda: write_careers(warehouse, read_events(warehouse.spark, data_dir))
     )
 
 
+def match_teams(records: DataFrame) -> DataFrame:
+    """The two teams of every recorded match."""
+    return current_matches(records).select("match_id", "home_team_id", "away_team_id")
+
+
 def with_career(events: DataFrame, careers: DataFrame) -> DataFrame:
     """Add the player's career figures; they are null for a player without history."""
     joined = events.join(careers.select("player_id", *CAREER_FIGURES), "player_id", "left")
@@ -57,6 +65,13 @@ def with_context(events: DataFrame, matches: DataFrame, form: DataFrame, matchup
     )
 
 
+def _enrich_batches(job: StreamJob, table: Table, deliveries: DataFrame, enrich: Transform) -> DataFrame:
+    enriched = BatchLog(job.warehouse, table, enrich(deliveries).schema)
+    job.each_batch(table, deliveries, lambda batch, batch_id: enriched.write(enrich(batch), batch_id))
+    job.wait()
+    return enriched.read()
+
+
 @entry_point
 def stream_enriched_events(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
@@ -83,7 +98,8 @@ def stream_enriched_events(
         "location_y",
         "ingestion_ts",
     )
-    return job.run_into(WITH_CAREERS, with_career(deliveries, stored_careers(job.warehouse, data_dir)))
+    careers = stored_careers(job.warehouse, data_dir)
+    return _enrich_batches(job, WITH_CAREERS, deliveries, lambda rows: with_career(rows, careers.refreshed()))
 
 
 @entry_point
@@ -98,19 +114,19 @@ def stream_context_enrichment(
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
     warehouse = job.warehouse
 
-    def matches() -> DataFrame:
-        current = current_matches(RECORDS.read(spark, data_dir))
-        return materialize(current.select("match_id", "home_team_id", "away_team_id"))
-
     def form() -> DataFrame:
-        return warehouse.read_or(TEAM_FORM, lambda: write_team_form(warehouse, read_results(spark, data_dir)))
+        return write_team_form(warehouse, read_results(spark, data_dir))
 
     def matchups() -> DataFrame:
-        return warehouse.read_or(
-            PLAYER_VS_TEAM,
-            lambda: write_matchups(warehouse, read_events(spark, data_dir), LINEUPS.read(spark, data_dir)),
-        )
-
-    history = run_concurrently(spark, [matches, form, matchups])
+        return write_matchups(warehouse, read_events(spark, data_dir), LINEUPS.read(spark, data_dir))
+
+    loads = [
+        partial(Dimension.of_records, spark, data_dir, match_teams),
+        partial(Dimension.of_table, warehouse, TEAM_FORM, form),
+        partial(Dimension.of_table, warehouse, PLAYER_VS_TEAM, matchups),
+    ]
+    history = run_concurrently(spark, loads)
     deliveries = job.input.select("event_id", "ingestion_ts", "match_id", "team_id", "player_id")
-    return job.run_into(WITH_CONTEXT, with_context(deliveries, *history))
+    return _enrich_batches(
+        job, WITH_CONTEXT, deliveries, lambda rows: with_context(rows, *(table.refreshed() for table in history))
+    )

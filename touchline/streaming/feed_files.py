@@ -75,12 +75,14 @@ def typed_events(lines: DataFrame) -> DataFrame:
 def line_deliveries(lines: DataFrame) -> DataFrame:
     """Every line as a delivery; one that is no JSON object has only nulls and its ``unread_line``.
 
-    A line arrived when its file landed. Each is put a microsecond after the one before it, so
-    that a correction wins even within one file.
+    A line arrived when its file landed. Among lines that landed at once, ``sequence`` lets the
+    later one win: by the last number in the file's path, then the path, then the place in the file.
     """
+    file_no = "try_cast(regexp_extract(file_path, '([0-9]+)[^0-9]*$', 1) AS DECIMAL(38))"
     return _with_event(lines).selectExpr(
         "event.*",
-        "timestampadd(MICROSECOND, line_no, landed_at) AS ingestion_ts",
+        "landed_at AS ingestion_ts",
+        f"struct({file_no} AS file_no, file_path, line_no) AS sequence",
         "file_path",
         "IF(event IS NULL, raw_line, NULL) AS unread_line",
     )
@@ -113,14 +115,9 @@ def _summed(tallies: DataFrame) -> DataFrame:
     )
 
 
-def new_lines(job: StreamJob) -> DataFrame:
-    """The stream of lines of a job that reads feed files."""
-    return feed_lines(job.spread(job.input, "file_path"))
-
-
 def _record_fields(job: StreamJob, table: Table) -> BatchLog:
     """Start logging each batch's field tallies. A file arrives in one batch, so they add up."""
-    lines = new_lines(job)
+    lines = feed_lines(job.input)
     tallies = BatchLog(job.warehouse, table, field_tallies(lines).schema)
     job.each_batch(table, lines, lambda batch, batch_id: tallies.write(field_tallies(batch), batch_id))
     return tallies
@@ -137,7 +134,7 @@ def stream_bronze_ingest(
     """
     job = StreamJob(spark, FEED_FILES, data_dir, warehouse_dir, options)
     _record_fields(job, FEED_LINE_SCHEMA)
-    lines = captured_lines(new_lines(job)).withColumn("ingested_at", utc_now())
+    lines = captured_lines(feed_lines(job.input)).withColumn("ingested_at", utc_now())
     return job.run_into(FEED_LINES, lines).drop("fields", "ingested_at")
 
 
@@ -151,7 +148,7 @@ def stream_pitch_events(
     passed over.
     """
     job = StreamJob(spark, FEED_FILES, data_dir, warehouse_dir, options)
-    events = typed_events(new_lines(job)).withColumn("ingested_at", utc_now())
+    events = typed_events(feed_lines(job.input)).withColumn("ingested_at", utc_now())
     return job.run_into(FEED_PITCH_EVENTS, pitch_events(events)).drop("ingested_at")
 
 

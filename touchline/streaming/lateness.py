@@ -24,6 +24,7 @@ MINUTE_COUNTS = Table("live.gold_minute_counts", "gold", "Events, shots and goal
 ALLOWED_LATENESS_MINUTES = 10
 MINUTE = ["match_id", "window_start"]
 
+_DAY = "unix_date(date(window_start))"
 _IS_LATE = f"ingestion_ts > event_ts + INTERVAL {ALLOWED_LATENESS_MINUTES} MINUTES"
 
 
@@ -74,6 +75,11 @@ def watermarked_counts(feed: DataFrame) -> DataFrame:
     return minute_counts(seen.unionByName(arrivals, allowMissingColumns=True), [*MINUTE, "clock"]).drop("clock")
 
 
+def _minute_table(warehouse: Warehouse, counts: DataFrame, buckets: int) -> BucketedTable:
+    """Each day has buckets of its own, so a batch never rewrites earlier days."""
+    return BucketedTable.by("match_id", warehouse, MINUTE_COUNTS, counts.schema, buckets, _DAY)
+
+
 @entry_point
 def stream_watermarked_windows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: StreamOptions = CATCH_UP
@@ -86,14 +92,8 @@ def stream_watermarked_windows(
     """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
     counts = watermarked_counts(job.input)
-    table = job.bucketed(MINUTE_COUNTS, counts.schema)
-
-    def store(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            buckets = table.replace(changed.select(*MINUTE), changed)
-        table.close_if_full(buckets, options.bucket_bytes)
-
-    job.each_batch(MINUTE_COUNTS, counts, store, "update")
+    table = _minute_table(job.warehouse, counts, job.buckets)
+    job.upsert(table, counts, MINUTE)
     job.wait()
     return table.read()
 
@@ -109,8 +109,7 @@ def reconcile_recent_match_state(
     warehouse = Warehouse(spark, warehouse_dir)
     feed = LIVE_FEED.read(spark, data_dir)
     as_streamed = minute_counts(_timely_sightings(feed))
-    buckets = buckets_for(LIVE_FEED.size(spark, data_dir))
-    table = BucketedTable.by("match_id", warehouse, MINUTE_COUNTS, as_streamed.schema, buckets)
+    table = _minute_table(warehouse, as_streamed, buckets_for(LIVE_FEED.size(spark, data_dir), 1))
     if not warehouse.has(MINUTE_COUNTS) and not warehouse.checkpoint(MINUTE_COUNTS).exists():
         table.overwrite(as_streamed)
 
@@ -122,8 +121,9 @@ def reconcile_recent_match_state(
         return joined.selectExpr(*rows.columns, "(window_start >= recent_from) IS TRUE AS recomputed")
 
     recounted = flagged(minute_counts(sightings(current_events(with_shot_details(feed))))).where("recomputed")
+    recent = flagged(feed.select("match_id", minute_of("event_ts").alias("window_start"))).where("recomputed")
     table.rewrite(
-        table.buckets_of(ranges), lambda stored: flagged(stored).where("NOT recomputed").unionByName(recounted)
+        table.buckets_of(recent), lambda stored: flagged(stored).where("NOT recomputed").unionByName(recounted)
     )
     return flagged(table.read())
 

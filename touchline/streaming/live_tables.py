@@ -2,8 +2,7 @@
 
     feed -> bronze_stream_events -> quarantined_events
                                  -> silver_enriched_events -> gold_pitch_events
-                                                           -> gold_live_match_state
-                                                           -> gold_win_probability
+                                                           -> gold_live_match_state -> gold_win_probability
 """
 
 from __future__ import annotations
@@ -15,14 +14,15 @@ from touchline.registry import entry_point
 from touchline.sources.landing import FEED_FILES
 from touchline.sources.tables import LIVE_FEED, stream_reader
 from touchline.sources.warehouse import Table
-from touchline.streaming.deliveries import track_current_events
+from touchline.streaming.deliveries import EventTracker, View
+from touchline.streaming.dimensions import Dimension
 from touchline.streaming.enrichment import stored_careers, with_career
-from touchline.streaming.feed_files import line_deliveries, new_lines, pitch_events
+from touchline.streaming.feed_files import feed_lines, line_deliveries, pitch_events
 from touchline.streaming.match_figures import match_state, with_live_details
 from touchline.streaming.quality import RULES, accepted, quarantined, with_verdict
 from touchline.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 
-BRONZE = Table("live.bronze_stream_events", "bronze", "Every delivery of the feed, as it arrived")
+BRONZE = Table("live.bronze_stream_events", "bronze", "Every delivery of the feed as it arrived, with its verdict")
 QUARANTINE = Table("live.quarantined_events", "bronze", "Deliveries kept out of silver, with the reason")
 SILVER = Table("live.silver_enriched_events", "silver", "Each event's last good delivery, with career totals")
 PITCH_EVENTS = Table("live.gold_pitch_events", "gold", "Every event with its place and payload")
@@ -42,9 +42,9 @@ def live_match_state(events: DataFrame) -> DataFrame:
     return match_state(events).withColumn("computed_at", utc_now())
 
 
-def quick_win_probability(events: DataFrame) -> DataFrame:
+def quick_win_probability(state: DataFrame) -> DataFrame:
     """A weighted count of each team's shots and possession per minute. It needs no model and has no cap."""
-    return live_match_state(events).selectExpr(
+    return state.selectExpr(
         "match_id",
         "match_minute AS current_minute",
         "team_id",
@@ -56,30 +56,27 @@ def quick_win_probability(events: DataFrame) -> DataFrame:
     )
 
 
-def run_live_tables(job: StreamJob, deliveries: DataFrame, careers: DataFrame) -> DataFrame:
+def run_live_tables(job: StreamJob, deliveries: DataFrame, careers: Dimension) -> DataFrame:
     """Feed a stream of deliveries through all the tables; return ``gold_win_probability`` when the job ends."""
-    arrivals = deliveries.withColumn("ingested_at", utc_now())
+    arrivals = with_verdict(deliveries, SILVER_RULES).withColumn("ingested_at", utc_now())
     job.append(BRONZE, arrivals)
     if not job.options.interval:
         # A catch-up run sees only what is there when it starts, so bronze must be complete first.
         job.wait()
 
     bronze = stream_reader(job.spark, arrivals.schema, job.options.files_per_batch).parquet(job.warehouse.path(BRONZE))
-    job.append(QUARANTINE, quarantined(with_verdict(job.spread(bronze, "event_id"), SILVER_RULES)))
-    tables = track_current_events(
+    job.append(QUARANTINE, quarantined(bronze))
+    index = View(WIN_PROBABILITY, quick_win_probability)
+    tracker = EventTracker(
         job,
-        bronze,
+        accepted(bronze),
         SILVER,
-        views={
-            PITCH_EVENTS: pitch_events,
-            LIVE_MATCH_STATE: live_match_state,
-            WIN_PROBABILITY: quick_win_probability,
-        },
-        prepare=lambda rows: with_live_details(accepted(with_verdict(rows, SILVER_RULES))),
-        enrich=lambda events: with_career(events, careers),
+        views=[View(PITCH_EVENTS, pitch_events), View(LIVE_MATCH_STATE, live_match_state, feeds=(index,))],
+        prepare=with_live_details,
+        enrich=lambda events: with_career(events, careers.refreshed()),
     )
-    job.wait()
-    return tables[WIN_PROBABILITY].read().drop("computed_at")
+    tracker.run()
+    return tracker.read(WIN_PROBABILITY).drop("computed_at")
 
 
 @entry_point
@@ -105,4 +102,4 @@ def stream_live_tables_from_files(
     first. Lines that cannot be read, or that lack an event or match id, go to quarantine.
     """
     job = StreamJob(spark, FEED_FILES, data_dir, warehouse_dir, options)
-    return run_live_tables(job, line_deliveries(new_lines(job)), stored_careers(job.warehouse, data_dir))
+    return run_live_tables(job, line_deliveries(feed_lines(job.input)), stored_careers(job.warehouse, data_dir))

@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import utc_now
 from touchline.functions.events import is_in_possession
-from touchline.ml.model import PROBABILITIES, WinModel
-from touchline.ml.states import FEATURES, LAST_MINUTE, match_states, with_incidents
+from touchline.ml.model import PROBABILITIES
+from touchline.ml.states import FEATURES, fixtures_with_form, live_states, with_incidents
 from touchline.ml.training import latest_model
-from touchline.plans.teams.form import with_form_points
-from touchline.plans.teams.results import current_matches, played_matches
 from touchline.registry import entry_point
-from touchline.sources.storage import materialize
 from touchline.sources.tables import LIVE_FEED, RECORDS
 from touchline.sources.warehouse import Table
-from touchline.streaming.deliveries import Transform, track_current_events
+from touchline.streaming.deliveries import EventTracker, Transform, View
+from touchline.streaming.dimensions import Dimension
 from touchline.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 
 MATCH_STATE = Table("live.gold_match_state", "gold", "Events, shots and possession per match, minute and team")
@@ -81,29 +79,25 @@ def shot_momentum(events: DataFrame) -> DataFrame:
     )
 
 
-def model_probabilities(events: DataFrame, fixtures: DataFrame, model: WinModel) -> DataFrame:
-    """The features and probabilities of each known match, up to the latest minute in its events."""
-    clocks = (
-        events.where("match_minute IS NOT NULL")
-        .groupBy("match_id")
-        .agg(F.expr(f"least(max(match_minute), {LAST_MINUTE}) AS last_minute"))
-    )
-    states = match_states(fixtures.join(clocks, "match_id"), events)
-    return model.predict(states).select("match_id", *FEATURES, *PROBABILITIES)
-
-
-def _keep_current(job: StreamJob, table: Table, figures: Transform, inputs: Sequence[str]) -> DataFrame:
+def keep_current(
+    job: StreamJob,
+    table: Table,
+    figures: Transform,
+    inputs: Sequence[str],
+    prepare: Transform = with_live_details,
+    fixtures: Dimension | None = None,
+) -> DataFrame:
     """Run a job that keeps one table of figures current, storing only the ``inputs`` of each event."""
-    events = Table(f"{table.name}_events", "silver", f"The current events behind {table.name}")
-    tables = track_current_events(
+    tracker = EventTracker(
         job,
         job.input,
-        events,
-        views={table: lambda rows: figures(rows).withColumn("computed_at", utc_now())},
-        prepare=lambda rows: with_live_details(rows).select("event_id", "match_id", "ingestion_ts", *inputs),
+        Table(f"{table.name}_events", "silver", f"The current events behind {table.name}"),
+        views=[View(table, lambda rows: figures(rows).withColumn("computed_at", utc_now()))],
+        prepare=lambda rows: prepare(rows).select("event_id", "match_id", "ingestion_ts", *inputs),
+        fixtures=fixtures,
     )
-    job.wait()
-    return tables[table].read().drop("computed_at")
+    tracker.run()
+    return tracker.read(table).drop("computed_at")
 
 
 @entry_point
@@ -117,7 +111,7 @@ def stream_live_match_state(
     """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
     inputs = ["match_minute", "team_name", "period_clock", "is_on_target", "in_possession", *_SHOT]
-    return _keep_current(job, MATCH_STATE, match_state, inputs)
+    return keep_current(job, MATCH_STATE, match_state, inputs)
 
 
 @entry_point
@@ -126,7 +120,7 @@ def stream_live_scoreboard(
 ) -> DataFrame:
     """Keep a ticker of score and xG per match and team; a goal that is taken back leaves it."""
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
-    return _keep_current(job, SCOREBOARD, scoreboard, ["match_minute", *_SHOT])
+    return keep_current(job, SCOREBOARD, scoreboard, ["match_minute", *_SHOT])
 
 
 @entry_point
@@ -138,7 +132,7 @@ def stream_shot_momentum(
     Each shot lies in five spans, and spans without a shot have no row.
     """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
-    return _keep_current(job, SHOT_MOMENTUM, shot_momentum, ["event_ts", *_SHOT])
+    return keep_current(job, SHOT_MOMENTUM, shot_momentum, ["event_ts", *_SHOT])
 
 
 @entry_point
@@ -148,15 +142,14 @@ def stream_model_scoring(
     """Score live matches with the saved win model; late events and corrections revise earlier minutes.
 
     A match has a row for every minute up to its latest event. It needs a record, which names its teams
-    and date.
+    and date; one that lands while the job runs takes effect with the next batch.
     """
     model = latest_model(spark, data_dir, warehouse_dir).model
-    records = RECORDS.read(spark, data_dir)
-    fixtures = materialize(
-        with_form_points(current_matches(records), played_matches(records)).select(
-            "match_id", "home_team_id", "away_team_id", "home_form_pts", "away_form_pts"
-        )
+    fixtures = Dimension.of_records(spark, data_dir, fixtures_with_form)
+    return keep_current(
+        StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options),
+        MODEL_PROBABILITIES,
+        lambda events: model.predict(live_states(events, fixtures.rows)).select("match_id", *FEATURES, *PROBABILITIES),
+        ["match_minute", "event_type_name", "is_red_card", *_SHOT],
+        fixtures=fixtures,
     )
-    job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
-    inputs = ["match_minute", "event_type_name", "is_red_card", *_SHOT]
-    return _keep_current(job, MODEL_PROBABILITIES, lambda rows: model_probabilities(rows, fixtures, model), inputs)

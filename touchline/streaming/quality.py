@@ -13,7 +13,7 @@ from touchline.functions.events import xg_field
 from touchline.functions.parsing import evaluated_once, is_valid_json, parse_json
 from touchline.registry import entry_point
 from touchline.session import cached, run_concurrently
-from touchline.sources.partitioned import BatchLog
+from touchline.sources.partitioned import BatchLog, BucketedTable
 from touchline.sources.tables import LIVE_FEED
 from touchline.sources.warehouse import Table
 from touchline.streaming.runner import CATCH_UP, StreamJob, StreamOptions
@@ -32,6 +32,8 @@ RULES = {
 MIN_PASS_PCT = 99.5
 LATENCY_PERCENTILES = (50, 95, 99)
 
+_MONTH = "12 * year(hour_start) + month(hour_start)"
+
 
 def with_verdict(deliveries: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     """Add ``broken_rules`` and ``reason``, the first of them, which is null for a good delivery.
@@ -98,7 +100,7 @@ def stream_quarantine_events(
     quarantine. ``live.quality_rule_counts`` has the tallies of each batch.
     """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
-    checked = with_verdict(job.spread(job.input, "event_id"))
+    checked = with_verdict(job.input)
     routes = {ACCEPTED: accepted, QUARANTINED: quarantined, RULE_COUNTS: rule_counts}
     logs = {table: BatchLog(job.warehouse, table, route(checked).schema) for table, route in routes.items()}
 
@@ -123,11 +125,12 @@ def stream_health_metrics(
     """Keep a table of the feed's throughput, quality and latency per hour.
 
     Latency is the seconds from an event to its arrival, and its percentiles are sketched. An hour is
-    ``quality_ok`` if over 99.5% of its deliveries pass the quality rules.
+    ``quality_ok`` if over 99.5% of its deliveries pass the quality rules. A batch updates only the hours
+    that it has deliveries of.
     """
     job = StreamJob(spark, LIVE_FEED, data_dir, warehouse_dir, options)
-    health = hourly_health(job.spread(job.input, "event_id"))
-    # A year has 8,760 hours, so every batch can simply rewrite all of them.
-    job.each_batch(FEED_HEALTH, health, lambda hours, _: job.warehouse.replace(FEED_HEALTH, hours), "complete")
+    health = hourly_health(job.input)
+    table = BucketedTable.by("hour_start", job.warehouse, FEED_HEALTH, health.schema, 1, _MONTH)
+    job.upsert(table, health, ["hour_start"])
     job.wait()
-    return job.warehouse.read(FEED_HEALTH, health.schema)
+    return table.read()

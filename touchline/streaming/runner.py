@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from touchline.session import session_setting
+from touchline.session import cached, session_setting
 from touchline.sources.landing import LandedFiles
 from touchline.sources.partitioned import BucketedTable, buckets_for
-from touchline.sources.tables import SourceTable, spread_if_small
+from touchline.sources.storage import partitions_for
+from touchline.sources.tables import SourceTable
 from touchline.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,25 +30,24 @@ class StreamOptions:
             works off the files that are there and stops.
         files_per_batch: The most files that one micro-batch takes. By default a live job takes
             10, and one that catches up takes all.
-        partitions: The number of state partitions and open table buckets. It is fixed on the
-            first start. By default there is one per core, or more if much input is waiting.
-        bucket_megabytes: The size at which buckets stop taking new matches. It bounds what a
-            batch rewrites per live match, however long the table's history is.
+        partitions: The number of state partitions, which is fixed on the first start. By default
+            there is one per core, or more if much input is waiting.
+        cohort_hours: Matches whose first deliveries arrive within the same span of so many hours
+            are stored together, apart from all earlier ones.
+        cohort_buckets: Into how many buckets such a cohort is split. By default it follows the
+            input that is waiting.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
     partitions: int | None = None
-    bucket_megabytes: int = 32
+    cohort_hours: int = 6
+    cohort_buckets: int | None = None
 
     @property
     def batch_limit(self) -> int | None:
         return self.files_per_batch or (LIVE_FILES_PER_BATCH if self.interval else None)
 
-    @property
-    def bucket_bytes(self) -> int:
-        return self.bucket_megabytes * 1024 * 1024
-
 
 CATCH_UP = StreamOptions()
 
@@ -71,19 +70,12 @@ class StreamJob:
         self.options = options
         self.warehouse = Warehouse(spark, warehouse_dir)
         self.input = source.stream(spark, data_dir, options.batch_limit)
-        self._input_bytes = source.size(spark, data_dir)
-        self.partitions = options.partitions or buckets_for(self._input_bytes, spark.sparkContext.defaultParallelism)
+        waiting = source.size(spark, data_dir)
+        self.partitions = options.partitions or partitions_for(waiting, spark.sparkContext.defaultParallelism)
+        self.buckets = options.cohort_buckets or buckets_for(waiting, 1)
         self._running: dict[Table, StreamingQuery] = {}
         self._reported: dict[Table, int] = {}
 
-    def spread(self, rows: DataFrame, key: str) -> DataFrame:
-        """Share the rows of a small catch-up run between the cores; a live run's size is not known."""
-        return rows if self.options.interval else spread_if_small(rows, self._input_bytes, key)
-
-    def bucketed(self, table: Table, schema: StructType) -> BucketedTable:
-        """Open a table that is bucketed by match, so that a batch rewrites only the live matches' part."""
-        return BucketedTable.by("match_id", self.warehouse, table, schema, self.partitions)
-
     def append(self, table: Table, rows: DataFrame) -> None:
         """Start appending a stream to a table; Spark's file sink commits each batch exactly once."""
         self._start(table, rows.writeStream.format("parquet").option("path", self.warehouse.path(table)))
@@ -95,6 +87,15 @@ class StreamJob:
         """Start passing micro-batches to ``handle``, which must tolerate being given one again."""
         self._start(table, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
+    def upsert(self, table: BucketedTable, totals: DataFrame, keys: Sequence[str]) -> None:
+        """Start keeping a streaming aggregate in a table; each batch replaces the rows that it changed."""
+
+        def store(changed: DataFrame, _: int) -> None:
+            with cached(changed):
+                table.replace(changed.select(*keys), changed)
+
+        self.each_batch(table.table, totals, store, "update")
+
     def wait(self) -> None:
         """Log progress until all started queries have ended; if one fails, stop the others and raise."""
         try:

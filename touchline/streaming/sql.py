@@ -137,7 +137,9 @@ FROM ({_match_state(f"(FROM {_CHECKED} WHERE reason IS NULL)")})
 QUICK_WIN_PROBABILITY_FROM_FILES = f"""
 WITH {_LINES},
 live_feed AS (
-    SELECT {_TYPED_FIELDS}, event_type AS event_type_name, landed_at + to_microseconds(line_no) AS ingestion_ts
+    SELECT {_TYPED_FIELDS}, event_type AS event_type_name,
+           TRY_CAST(regexp_extract(file_path, '([0-9]+)[^0-9]*$', 1) AS HUGEINT) AS file_no,
+           row_number() OVER (ORDER BY landed_at, file_no NULLS FIRST, file_path, line_no) AS ingestion_ts
     FROM feed_lines WHERE event_id IS NOT NULL AND match_id IS NOT NULL
 )
 FROM ({QUICK_WIN_PROBABILITY})
