@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.comparison import assert_matches_sql, assert_same_rows
-from tests.support.rows import event, listing, pass_between, shot
+from tests.support.rows import add_file, event, listing, make_unreadable, pass_between, shot
 from touchline.plans.players import careers, defending, matchups, refresh, scouting, sql
 from touchline.sources.partitioned import BucketedTable
 
@@ -53,6 +53,13 @@ def test_a_goalkeeper_answers_for_the_opponents_shots_on_target(spark, make_data
     assert found.collect() == [(20, "Player 20", 2, 1, 1, 1, 50.0, -0.25)]
 
 
+def test_an_own_goal_ends_a_clean_sheet_but_is_no_shot(spark, make_data):
+    sheets = [listing(1, 1, 10, "Goalkeeper"), listing(1, 2, 20, "Goalkeeper")]
+    events = [shot(0.5, "Saved"), event("Own Goal Against", team_id=2), event("Own Goal For")]
+    found = defending.goalkeeper_stats(spark, make_data(match_events=events, match_lineups=sheets))
+    assert sorted(found.collect()) == [(10, "Player 10", 1, 1, 0, 0, None, 0.0), (20, "Player 20", 1, 0, 1, 1, 100, 0.5)]
+
+
 def test_players_are_alike_by_where_they_shoot_and_pass(spark, make_data):
     def player(player_id, shots, passes):
         return [shot(player_id=player_id)] * shots + [pass_between((100.0, 40.0), (), player_id=player_id)] * passes
@@ -101,3 +108,15 @@ def test_events_that_were_loaded_again_count_once(spark, make_data, warehouse_di
     for reloaded_at in (datetime(2020, 1, 1), datetime(2025, 1, 1)):
         data_dir = make_data(match_events=[shot(match_id=1), shot(match_id=2, ingestion_ts=reloaded_at)])
         assert refresh.refresh_career_stats(spark, data_dir, warehouse_dir).first().total_shots == 2
+
+
+def test_the_career_refresh_reads_only_new_files(spark, tmp_path, warehouse_dir):
+    def refreshed():
+        table = refresh.refresh_career_stats(spark, str(tmp_path), warehouse_dir)
+        return table.select("total_matches", "total_shots", "change_kind").collect()
+
+    archive = add_file(tmp_path, "match_events", [shot()])
+    assert refreshed() == [(1, 1, "unchanged")]
+    make_unreadable(archive)
+    add_file(tmp_path, "match_events", [shot(ingestion_ts=datetime(2025, 1, 1))])
+    assert [refreshed(), refreshed()] == [[(1, 2, "updated")], [(1, 2, "unchanged")]]

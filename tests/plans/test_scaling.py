@@ -30,8 +30,7 @@ ROWS = 60_000
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(spark, monkeypatch):
-    monkeypatch.setattr("touchline.sources.tables.SMALL_INPUT_BYTES", 0)
+def as_if_large(spark):
     with ExitStack() as settings:
         for key, value in AS_IF_LARGE.items():
             settings.enter_context(session_setting(spark, key, value))
@@ -90,6 +89,15 @@ def test_payloads_are_parsed_before_any_shuffle_and_only_for_what_is_used(plan_o
     assert before_it.count("StructField(xg") == 1 and "end_location" not in before_it
 
 
+def test_raw_events_are_totalled_without_a_sort(plan_of):
+    before_first_shuffle = plan_of(finishing.top_scorer_boards).rpartition("Exchange")[2]
+    assert "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
+
+
+def test_the_training_table_does_not_derive_the_current_matches_again(plan_of):
+    assert "last_updated" not in plan_of(read_training_states)
+
+
 def test_the_last_five_matches_are_picked_before_the_shuffle_too(plan_of):
     assert "row_number(), 5, Partial" in plan_of(form.team_home_away_form)
 

@@ -1,7 +1,7 @@
 """Team jobs on rows whose results were worked out by hand."""
 
 from tests.support.comparison import assert_matches_sql
-from tests.support.rows import record
+from tests.support.rows import add_file, make_unreadable, record
 from touchline.plans.teams import form, head_to_head, refresh, sql
 
 # Team 1, oldest first: L, D, W, then L and W on one date, then W. Its last match is annulled.
@@ -50,3 +50,18 @@ def test_a_refresh_inserts_updates_and_deletes_pairs(spark, make_data, warehouse
     corrected = record(9, (1, 2), (1, 1), last_updated="2025-01-02")
     assert refreshed([*SEASON, moved, corrected]) == {2: "updated", 4: "inserted"}
     assert refreshed([*SEASON, moved, corrected]) == {2: "unchanged", 4: "unchanged"}
+
+
+def test_the_refresh_follows_late_and_withdrawn_files_and_reads_nothing_if_none_changed(spark, tmp_path, warehouse_dir):
+    def refreshed():
+        table = refresh.refresh_h2h_records(spark, str(tmp_path), warehouse_dir)
+        return sorted(table.where("team_a_id = 1").select("team_b_id", "total_meetings", "change_kind").collect())
+
+    first = add_file(tmp_path, "match_records", [record(1, last_updated="2025-01-01")])
+    assert refreshed() == [(2, 1, "inserted")]
+    late = add_file(tmp_path, "match_records", [record(2, last_updated="2019-01-01"), record(3, (1, 3))])
+    assert refreshed() == [(2, 2, "updated"), (3, 1, "inserted")]
+    late.unlink()
+    assert refreshed() == [(2, 1, "updated")]
+    make_unreadable(first)
+    assert refreshed() == [(2, 1, "unchanged")]

@@ -38,12 +38,19 @@ APPEARANCE_TOTALS = {
 
 
 def appearances(events: DataFrame, *also_by: str) -> DataFrame:
-    """One row per match and player with an event, holding the totals of all periods."""
-    detailed = with_pass_details(with_shot_details(events.where("player_id IS NOT NULL")))
-    return detailed.groupBy("match_id", "player_id", *also_by).agg(
-        F.expr("max(player_name) AS player_name"),
-        F.expr("max(ingestion_ts) AS ingestion_ts"),
-        *(F.expr(f"{total} AS {name}") for name, total in APPEARANCE_TOTALS.items()),
+    """One row per match and player with an event, holding the totals of all periods.
+
+    Spark must sort rows to take the greatest of a text. So the events are first totalled by hashing,
+    with the name in the key, and only those totals are sorted.
+    """
+    keys = ["match_id", "player_id", *also_by]
+    loaded = F.expr("max(ingestion_ts) AS ingestion_ts")
+    return (
+        with_pass_details(with_shot_details(events.where("player_id IS NOT NULL")))
+        .groupBy(*keys, "player_name")
+        .agg(loaded, *(F.expr(f"{total} AS {name}") for name, total in APPEARANCE_TOTALS.items()))
+        .groupBy(*keys)
+        .agg(F.max("player_name").alias("player_name"), loaded, *(F.sum(name).alias(name) for name in APPEARANCE_TOTALS))
     )
 
 

@@ -21,7 +21,7 @@ DEFENSIVE_ACTIONS = {
 
 
 def goalkeeper_matches(events: DataFrame, lineups: DataFrame) -> DataFrame:
-    """Per start in a match that has events: the opponents' shots on target, their goals and their xG."""
+    """Per start in a match that has events: the opponents' shots on target, goals and xG, and own goals."""
     is_test = F.col("is_on_target") & (F.col("match_period") < SHOOTOUT_PERIOD)
     attacks = (
         with_shot_details(events)
@@ -30,6 +30,7 @@ def goalkeeper_matches(events: DataFrame, lineups: DataFrame) -> DataFrame:
             F.count_if(is_test).alias("on_target"),
             F.count_if(is_test & F.col("is_goal")).alias("conceded"),
             F.sum(F.when(is_test, F.col("xg"))).alias("xg"),
+            F.count_if(is_type("Own Goal Against")).alias("own_goals"),
         )
     )
     faced = (
@@ -37,7 +38,8 @@ def goalkeeper_matches(events: DataFrame, lineups: DataFrame) -> DataFrame:
         for figure in ("on_target", "conceded", "xg")
     )
     keepers = starting_goalkeepers(lineups)
-    return keepers.join(attacks, "match_id").groupBy(*keepers.columns).agg(*faced)
+    own_goals = F.expr("zeroifnull(sum(own_goals) FILTER (WHERE attacking_team_id = team_id)) AS own_goals")
+    return keepers.join(attacks, "match_id").groupBy(*keepers.columns).agg(*faced, own_goals)
 
 
 @entry_point
@@ -64,7 +66,8 @@ def player_defensive_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def goalkeeper_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each goalkeeper's starts, clean sheets, saves and xG prevented.
 
-    The keeper who starts a match answers for all of it, shoot-outs and own goals aside.
+    The keeper who starts a match answers for all of it, shoot-outs aside. An own goal is a goal
+    conceded and ends a clean sheet, but is no shot, so it leaves the other figures alone.
     ``xg_prevented`` is the xG of the shots on target minus the goals. That xG is estimated before
     the ball is struck, so the figure runs negative and is meant for comparing keepers.
     """
@@ -74,9 +77,9 @@ def goalkeeper_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("max(player_name) AS player_name"),
             F.expr("count(*) AS starts"),
-            F.expr("count_if(conceded = 0) AS clean_sheets"),
+            F.expr("count_if(conceded + own_goals = 0) AS clean_sheets"),
             F.expr("sum(on_target - conceded) AS saves"),
-            F.expr("sum(conceded) AS goals_conceded"),
+            F.expr("sum(conceded + own_goals) AS goals_conceded"),
             F.expr("try_divide(100D * sum(on_target - conceded), sum(on_target)) AS save_pct"),
             F.expr("sum(xg) - sum(conceded) AS xg_prevented"),
         )

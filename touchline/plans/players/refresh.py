@@ -16,9 +16,10 @@ from touchline.functions.clock import utc_now
 from touchline.operators.joins import lookup
 from touchline.plans.players.careers import APPEARANCE_TOTALS, CAREER_STATS, appearances, career_stats
 from touchline.registry import entry_point
+from touchline.sources.arrivals import Arrivals
 from touchline.sources.partitioned import BatchLog, BucketedTable, buckets_for
 from touchline.sources.storage import materialize
-from touchline.sources.tables import EVENTS, read_events
+from touchline.sources.tables import EVENTS
 from touchline.sources.warehouse import Table, Warehouse
 
 APPEARANCE_LEDGER = Table(
@@ -41,23 +42,35 @@ def _careers_from(ledger: DataFrame) -> DataFrame:
     return career_stats(whole_matches).withColumn("last_updated", utc_now())
 
 
-def _is_in_step(ledger: DataFrame, events: DataFrame, mark: datetime) -> bool:
-    """Whether the ledger has counted as many events as the archive now holds up to the mark."""
+def _is_in_step(ledger: DataFrame, arrivals: Arrivals, mark: datetime) -> bool:
+    """Whether the ledger has counted the events that the archive now holds up to the mark.
+
+    If files were only added, and hold nothing as old as that, the archive need not be read.
+    """
+    if arrivals.only_added and arrivals.new_rows.where(~_loaded_after(mark)).isEmpty():
+        return True
     counted = ledger.where(~_loaded_after(mark)).agg(F.zeroifnull(F.sum("events"))).first()[0]
-    return counted == events.where(~_loaded_after(mark) & F.col("player_id").isNotNull()).count()
+    return counted == arrivals.all_rows.where(~_loaded_after(mark) & F.col("player_id").isNotNull()).count()
 
 
-def refresh_careers(warehouse: Warehouse, events: DataFrame, last_run: datetime, buckets: int) -> DataFrame:
+def refresh_careers(warehouse: Warehouse, arrivals: Arrivals, last_run: datetime, buckets: int) -> DataFrame:
     """Merge newly loaded events into the career table; return it with each row's ``change_kind``.
 
     A table without a recorded mark is first built from the events loaded before ``last_run``. It is
     also built again if old events were removed or reloaded, which would otherwise count twice.
     """
+    events = arrivals.all_rows
     ledger = BatchLog(warehouse, APPEARANCE_LEDGER, appearances(events).schema)
     careers = BucketedTable.by("player_id", warehouse, CAREER_STATS, _careers_from(ledger.read()).schema, buckets)
     recorded = careers.mark.read_text()
+    if recorded and arrivals.unchanged:
+        return careers.read().drop("last_updated").withColumn("change_kind", F.lit("unchanged"))
+
     mark = datetime.fromisoformat(recorded) if recorded else last_run - _TICK
-    if not recorded or not _is_in_step(ledger.read(), events, mark):
+    if recorded and _is_in_step(ledger.read(), arrivals, mark):
+        events = arrivals.new_rows
+    else:
+        arrivals.forget()
         careers.mark.write_text("")
         ledger.start_over(appearances(events.where(~_loaded_after(mark))))
         careers.overwrite(_careers_from(ledger.read()))
@@ -67,6 +80,7 @@ def refresh_careers(warehouse: Warehouse, events: DataFrame, last_run: datetime,
     history = materialize(lookup(ledger.read(), fresh.select("player_id").distinct(), ["player_id"], "left_semi"))
     careers.replace(history.select("player_id").distinct(), _careers_from(history))
     careers.mark.write_text(str(fresh.agg(F.max("ingestion_ts")).first()[0] or mark))
+    arrivals.mark_handled()
 
     kind = F.when(F.every(_loaded_after(mark)), "inserted").otherwise("updated")
     changes = history.groupBy("player_id").agg(kind.alias("change_kind"))
@@ -86,4 +100,5 @@ def refresh_career_stats(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     buckets = buckets_for(EVENTS.size(spark, data_dir))
-    return refresh_careers(warehouse, read_events(spark, data_dir), datetime.fromisoformat(last_run), buckets)
+    arrivals = Arrivals(EVENTS, data_dir, warehouse.state(CAREER_STATS))
+    return refresh_careers(warehouse, arrivals, datetime.fromisoformat(last_run), buckets)

@@ -126,15 +126,16 @@ starts AS (
 ),
 kept AS (
     SELECT starts.*, count(*) FILTER (faced) AS on_target, count(*) FILTER (faced AND is_goal) AS conceded,
-           coalesce(fsum(shot_xg) FILTER (faced), 0) AS xg
+           coalesce(fsum(shot_xg) FILTER (faced), 0) AS xg,
+           count(*) FILTER (e.team_id = starts.team_id AND event_type_name = 'Own Goal Against') AS own_goals
     FROM starts JOIN detailed e USING (match_id),
          LATERAL (SELECT e.team_id != starts.team_id AND match_period <= 4 AND outcome IN ('Goal', 'Saved') AS faced)
     GROUP BY ALL
 )
 SELECT player_id, max(player_name) AS player_name, count(*) AS starts,
-       count(*) FILTER (conceded = 0) AS clean_sheets, sum(on_target - conceded)::BIGINT AS saves,
-       sum(conceded)::BIGINT AS goals_conceded, 100 * saves / nullif(sum(on_target), 0) AS save_pct,
-       fsum(xg) - goals_conceded AS xg_prevented
+       count(*) FILTER (conceded + own_goals = 0) AS clean_sheets, sum(on_target - conceded)::BIGINT AS saves,
+       sum(conceded + own_goals)::BIGINT AS goals_conceded, 100 * saves / nullif(sum(on_target), 0) AS save_pct,
+       fsum(xg) - sum(conceded) AS xg_prevented
 FROM kept GROUP BY player_id
 """
 

@@ -13,6 +13,7 @@ from touchline.functions.clock import utc_now
 from touchline.plans.teams.head_to_head import H2H_RECORDS, PAIR, head_to_head
 from touchline.plans.teams.results import played_matches, team_results
 from touchline.registry import entry_point
+from touchline.sources.arrivals import Arrivals
 from touchline.sources.partitioned import BucketedTable, buckets_for
 from touchline.sources.storage import materialize
 from touchline.sources.tables import RECORDS
@@ -60,26 +61,32 @@ def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def refresh_pairs(warehouse: Warehouse, records: DataFrame, last_run: str, buckets: int) -> DataFrame:
+def refresh_pairs(warehouse: Warehouse, arrivals: Arrivals, last_run: str, buckets: int) -> DataFrame:
     """Merge new match records into the head-to-head table; return it with each row's ``change_kind``.
 
-    A table without a recorded mark is first built from the records updated before ``last_run``.
+    A table without a recorded mark is first built from the records updated before ``last_run``, and
+    the others are new. From then on, the records in new files are, however old they claim to be.
     """
-    version = F.col("last_updated")
+    records, version = arrivals.all_rows, F.col("last_updated")
     as_of_last_run = head_to_head(team_results(played_matches(records.where(version < last_run))))
     initial = as_of_last_run.withColumn("last_updated", utc_now())
     table = BucketedTable.by("team_a_id", warehouse, H2H_RECORDS, initial.schema, buckets)
-    if not table.mark.read_text():
-        table.overwrite(initial)
-        table.mark.write_text(last_run)
-
     mark = table.mark.read_text()
-    new_records = records.where(version >= mark)
-    pairs = materialize(touched_pairs(records, new_records))
+    if mark and arrivals.unchanged:
+        return table.read().select(*as_of_last_run.columns, F.lit("unchanged").alias("change_kind"))
+
+    if not mark:
+        table.overwrite(initial)
+    new_records = arrivals.new_rows if mark else records.where(version >= last_run)
+    pairs = touched_pairs(records, new_records)
+    if mark and not arrivals.only_added:
+        pairs = pairs.union(table.read().select(*PAIR)).distinct()
+    pairs = materialize(pairs)
     changes = materialize(_differences(table.lookup(pairs), head_to_head_of(records, pairs)))
     upserts = changes.where("change_kind != 'deleted'").select("new.*", utc_now().alias("last_updated"))
     table.replace(changes.select(*PAIR), upserts)
-    table.mark.write_text(new_records.agg(F.max(version)).first()[0] or mark)
+    arrivals.mark_handled()
+    table.mark.write_text(max(new_records.agg(F.max(version)).first()[0] or "", mark or last_run))
 
     refreshed = table.read().join(changes.drop("new"), PAIR, "left").fillna({"change_kind": "unchanged"})
     return refreshed.select(*as_of_last_run.columns, "change_kind")
@@ -91,9 +98,10 @@ def refresh_h2h_records(
 ) -> DataFrame:
     """Bring ``silver.h2h_records`` up to date, touching only pairs whose matches have new records.
 
-    New records are those updated since the previous refresh, or since ``last_run`` the first time. The
+    New records are those delivered since the previous refresh, or updated since ``last_run`` at first. The
     result equals a full rebuild, so a pair whose only match was annulled disappears. ``change_kind``
     says whether each row was inserted, updated or unchanged.
     """
-    buckets = buckets_for(RECORDS.size(spark, data_dir))
-    return refresh_pairs(Warehouse(spark, warehouse_dir), RECORDS.read(spark, data_dir), last_run, buckets)
+    warehouse = Warehouse(spark, warehouse_dir)
+    arrivals = Arrivals(RECORDS, data_dir, warehouse.state(H2H_RECORDS))
+    return refresh_pairs(warehouse, arrivals, last_run, buckets_for(RECORDS.size(spark, data_dir)))
