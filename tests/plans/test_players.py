@@ -8,7 +8,7 @@ import pytest
 
 from tests.support.comparison import assert_matches_sql, assert_same_rows
 from tests.support.rows import add_file, event, listing, make_unreadable, pass_between, shot
-from touchline.plans.players import careers, defending, matchups, refresh, scouting, sql
+from touchline.plans.players import careers, defending, history, matchups, refresh, scouting, sql
 from touchline.sources.partitioned import BucketedTable
 
 
@@ -120,3 +120,17 @@ def test_the_career_refresh_reads_only_new_files(spark, tmp_path, warehouse_dir)
     make_unreadable(archive)
     add_file(tmp_path, "match_events", [shot(ingestion_ts=datetime(2025, 1, 1))])
     assert [refreshed(), refreshed()] == [[(1, 2, "updated")], [(1, 2, "unchanged")]]
+
+
+def test_career_history_opens_a_version_only_when_a_figure_changes(spark, tmp_path, warehouse_dir):
+    days = [datetime(2020, month, 1) for month in range(1, 5)]
+
+    def after(*events):
+        add_file(tmp_path, "match_events", list(events))
+        versions = history.player_career_history(spark, str(tmp_path), warehouse_dir).orderBy("version_no")
+        return versions.select("valid_from", "valid_to", "player_name", "total_matches", "total_shots").collect()
+
+    opening = [shot(ingestion_ts=days[0], player_name=None), event(ingestion_ts=days[1], player_name=None)]
+    assert after(*opening) == [(days[0], None, None, 1, 1)]
+    assert after(event(ingestion_ts=days[2], player_name="Ada"), shot(ingestion_ts=days[3], player_name="A")) == after()
+    assert after() == [(days[0], days[2], None, 1, 1), (days[2], days[3], "Ada", 1, 1), (days[3], None, "Ada", 1, 2)]

@@ -1,8 +1,8 @@
 """Team jobs on rows whose results were worked out by hand."""
 
 from tests.support.comparison import assert_matches_sql
-from tests.support.rows import add_file, make_unreadable, record
-from touchline.plans.teams import form, head_to_head, refresh, sql
+from tests.support.rows import add_file, event, make_unreadable, record, shot
+from touchline.plans.teams import form, head_to_head, performance, refresh, sql
 
 # Team 1, oldest first: L, D, W, then L and W on one date, then W. Its last match is annulled.
 SEASON = [
@@ -65,3 +65,18 @@ def test_the_refresh_follows_late_and_withdrawn_files_and_reads_nothing_if_none_
     assert refreshed() == [(2, 1, "updated")]
     make_unreadable(first)
     assert refreshed() == [(2, 1, "unchanged")]
+
+
+def test_rolling_xg_and_possession_average_only_matches_that_have_them(spark, make_data):
+    records = [record(day, score=(day, 0), match_date=f"2020-01-0{day}") for day in (1, 2, 3)]
+    on_the_ball = [
+        event(payload={"possession_team": {"name": f"Team {team}"}}, match_id=2, team_id=team, team_name=f"Team {team}")
+        for team in (1, 1, 1, 2)
+    ]
+    shots = [shot(0.75, match_id=1, match_period=5), shot(0.5, match_id=2), shot(0.25, match_id=3, team_id=2)]
+    found = performance.team_rolling_xg_possession(spark, make_data(match_records=records, match_events=on_the_ball + shots))
+    assert [row[2:] for row in sorted(found.where("team_id = 1").collect())] == [
+        (1, 0, 1.0, None, None, None),
+        (2, 1, 1.5, 0.5, 0.0, 75.0),
+        (3, 2, 2.0, 0.25, 0.125, 75.0),
+    ]

@@ -70,6 +70,15 @@ def with_pass_details(events: DataFrame) -> DataFrame:
     return events.withColumn("_pass", _section("Pass", "pass", _PASS)).withColumns(details).drop("_pass")
 
 
+def action_detail(spark: SparkSession) -> Column:
+    """The payload's own section of a pass, shot, carry or dribble, in one struct; null for other events."""
+    fields = (
+        f"struct<end_location: array<double>, {xg_field(spark)}: double, outcome: string, type: {_NAMED}, "
+        "recipient: struct<id: bigint>, goal_assist: boolean, shot_assist: boolean>"
+    )
+    return F.coalesce(*(_section(kind, kind.lower(), fields) for kind in ("Pass", "Shot", "Carry", "Dribble")))
+
+
 def is_sending_off() -> Column:
     """Whether the event is a foul punished with a straight red card."""
     foul = _section("Foul Committed", "foul_committed", _FOUL, only_with=RED_CARD)

@@ -63,18 +63,33 @@ def runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], label: str
     )
 
 
-def sums_before(frame: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, str]) -> DataFrame:
-    """Add, for each ``name: source`` in ``columns``, the sum over the key's earlier rows, or 0."""
+def sums_before(
+    frame: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, str], block: Column | None = None
+) -> DataFrame:
+    """Add, for each ``name: source`` in ``columns``, the sum over the key's earlier rows, or 0.
+
+    ``block`` may give natural blocks, such as days; it must never be null, nor fall along the order.
+    Without it, blocks are found by sampling.
+    """
 
     def add(left: Column, right: Column) -> Column:
         return F.zeroifnull(left) + F.zeroifnull(right)
 
-    return _scan(frame, keys, order, columns, F.sum, add)
+    return _scan(frame, keys, order, columns, block, F.sum, add)
 
 
-def maxima_before(frame: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, str]) -> DataFrame:
+def maxima_before(
+    frame: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, str], block: Column | None = None
+) -> DataFrame:
     """Like :func:`sums_before`, with the greatest earlier value, or null."""
-    return _scan(frame, keys, order, columns, F.max, F.greatest)
+    return _scan(frame, keys, order, columns, block, F.max, F.greatest)
+
+
+def minima_before(
+    frame: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, str], block: Column | None = None
+) -> DataFrame:
+    """Like :func:`sums_before`, with the least earlier value, or null."""
+    return _scan(frame, keys, order, columns, block, F.min, F.least)
 
 
 def numbered(frame: DataFrame, order: Order) -> DataFrame:
@@ -93,11 +108,12 @@ def _scan(
     keys: Sequence[str],
     order: Order,
     columns: Mapping[str, str],
+    block: Column | None,
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    # The ranges come from a sample. Written down, they are the same for both readers below.
-    blocked = materialize(_in_blocks(frame, keys, order))
+    # Sampled ranges are written down, so that they are the same for both readers below.
+    blocked = materialize(_in_blocks(frame, keys, order)) if block is None else frame.withColumn("_block", block)
     block_keys = [*keys, "_block"]
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -225,3 +225,20 @@ SELECT event_type_name, path AS field_path, count(*) AS n_events, count(*) / of_
        min(ingestion_ts) AS first_seen
 FROM objects JOIN paths USING (event_id) GROUP BY event_type_name, path, of_type
 """
+
+EVENT_DETAILS = f"""
+SELECT event_id, match_id, event_index, match_period, match_minute, event_type_name, team_id, player_id,
+       location_x, location_y,
+       {json_number("end_location[0]", "detail")} AS end_x, {json_number("end_location[1]", "detail")} AS end_y,
+       {json_number("xg", "detail")} AS xg, {json_text("outcome.name", "detail")} AS outcome_name,
+       {json_text("type.name", "detail")} AS subtype_name, {json_integer("recipient.id", "detail")} AS recipient_id,
+       IF(is_pass, {json_text("outcome", "detail")} IS NULL, NULL) AS is_completed,
+       IF(is_pass, coalesce(json_extract(detail, '$.goal_assist') = 'true', false), NULL) AS is_goal_assist,
+       IF(is_pass, coalesce(json_extract(detail, '$.shot_assist') = 'true', false), NULL) AS is_shot_assist
+FROM (
+    SELECT *, event_type_name = 'Pass' AS is_pass,
+           CASE WHEN event_type_name IN ('Pass', 'Shot', 'Carry', 'Dribble')
+                THEN json_extract({valid_json("raw_json")}, '$.' || lower(event_type_name)) END AS detail
+    FROM match_events
+)
+"""

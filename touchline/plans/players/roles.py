@@ -19,8 +19,17 @@ ROLES = {
 }
 
 
+def _positions() -> Column:
+    return parse_json("positions_json", "array<struct<position: string, from: string>>")
+
+
 def _first_position() -> Column:
-    return F.get(parse_json("positions_json", "array<struct<position: string, from: string>>"), 0)
+    return F.get(_positions(), 0)
+
+
+def is_starter() -> Column:
+    """Whether a listed player held any position at kick-off."""
+    return F.array_contains(_positions()["from"], KICK_OFF).eqNullSafe(True)
 
 
 def starting_roles(lineups: DataFrame) -> DataFrame:

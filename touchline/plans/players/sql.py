@@ -344,3 +344,25 @@ SELECT count(*) AS n_matchups, count(DISTINCT player_id) AS n_players,
        coalesce(sum(goals), 0)::BIGINT AS goals, coalesce(sum(xg), 0) AS xg
 FROM regulars
 """
+
+CAREER_HISTORY = f"""
+WITH {detailed()},
+at_loads AS (
+    SELECT loads.player_id, valid_from, struct_pack(
+        player_name := max(player_name), total_matches := count(DISTINCT match_id),
+        total_shots := count(*) FILTER (is_shot), total_goals := count(*) FILTER (is_goal),
+        total_xg := round(coalesce(fsum(shot_xg), 0), 10),
+        total_pressures := count(*) FILTER (event_type_name = 'Pressure'),
+        total_dribbles := count(*) FILTER (event_type_name = 'Dribble')
+    ) AS figures
+    FROM (SELECT DISTINCT player_id, ingestion_ts AS valid_from FROM match_events) loads
+    JOIN detailed e ON e.player_id = loads.player_id AND ingestion_ts <= valid_from
+    GROUP BY ALL
+),
+versions AS (
+    FROM at_loads QUALIFY figures IS DISTINCT FROM lag(figures) OVER (PARTITION BY player_id ORDER BY valid_from)
+)
+SELECT player_id, row_number() OVER in_order::INT AS version_no, valid_from,
+       lead(valid_from) OVER in_order AS valid_to, valid_to IS NULL AS is_current, unnest(figures)
+FROM versions WINDOW in_order AS (PARTITION BY player_id ORDER BY valid_from)
+"""

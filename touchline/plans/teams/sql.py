@@ -1,6 +1,6 @@
 """What the team jobs return, as DuckDB SQL over the input tables."""
 
-from touchline.functions.sql import units
+from touchline.functions.sql import json_number, json_text, units
 
 _NEWEST = "match_date DESC, match_id DESC, venue DESC"
 
@@ -281,3 +281,30 @@ FROM leaders a JOIN leaders b USING (league)
 LEFT JOIN cells ON team_a_id = a.team_id AND team_b_id = b.team_id
 GROUP BY ALL
 """
+
+ROLLING_PERFORMANCE = f"""
+WITH {matches()},
+actions AS (
+    SELECT match_id, team_id AS of_team, IF(event_type_name = 'Shot', {json_number("shot.xg")}, NULL) AS xg,
+           team_name = {json_text("possession_team.name")} AS has_ball
+    FROM match_events WHERE match_period <= 4
+),
+sides AS (
+    SELECT match_id, match_date, venue, team_id, scored, count(of_team) > 0 AS covered,
+           coalesce(fsum(xg) FILTER (of_team = team_id), 0) AS xg_for,
+           coalesce(fsum(xg) FILTER (of_team = opponent_id), 0) AS xg_against,
+           count(*) FILTER (has_ball AND of_team = team_id) AS own,
+           count(*) FILTER (has_ball AND of_team = opponent_id) AS other
+    FROM results LEFT JOIN actions USING (match_id) GROUP BY ALL
+),
+taken AS (
+    SELECT * FROM (SELECT DISTINCT team_id, match_date AS as_of_date FROM results) JOIN sides USING (team_id)
+    WHERE match_date <= as_of_date
+    QUALIFY row_number() OVER (PARTITION BY team_id, as_of_date ORDER BY {_NEWEST}) <= 5
+)
+SELECT team_id, as_of_date, count(*) AS n_matches, count(*) FILTER (covered) AS n_covered,
+       avg(scored) AS goals_scored_avg, avg(xg_for) FILTER (covered) AS xg_for_avg,
+       avg(xg_against) FILTER (covered) AS xg_against_avg,
+       avg(100 * own / nullif(own + other, 0)) AS possession_pct_avg
+FROM taken GROUP BY ALL
+"""
