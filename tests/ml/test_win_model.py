@@ -1,15 +1,17 @@
 """Training, saving and using the win model. Its yardstick is to predict whoever leads, or a draw."""
 
 import math
+import shutil
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.support.comparison import assert_matches_sql, run_sql
+from tests.support.feeds import Feed, forget_last_commits
 from tests.support.rows import record, shot
-from touchline.ml import evaluation, monitoring, prediction, training
-from touchline.ml.model import WinModel
+from touchline.ml import evaluation, monitoring, prediction, retraining, training
+from touchline.ml.model import Boosting, WinModel
 from touchline.ml.states import FEATURES, OUTCOMES, STATE, read_training_states
 from touchline.ml.store import ModelStore
 from touchline.plans.teams.sql import matches
@@ -18,6 +20,9 @@ from touchline.streaming.sql import LIVE_FEATURES
 
 PROBABILITIES = ["p_home_win", "p_draw", "p_away_win"]
 
+# For tests of what is done with a model. Those of how good it is grow all the rounds.
+FEW_ROUNDS = Boosting(rounds=12)
+
 
 @pytest.fixture(scope="module")
 def model_dir(tmp_path_factory):
@@ -27,7 +32,7 @@ def model_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def trained(spark, sample_dir, model_dir):
     """Every sample state with its features, split and probabilities; the model is saved in ``model_dir``."""
-    scored = training.train_win_probability(spark, sample_dir, model_dir)
+    scored = training.train_win_probability(spark, sample_dir, model_dir, FEW_ROUNDS)
     states = read_training_states(spark, sample_dir).drop("final_outcome")
     return scored.join(states, STATE).toPandas().sort_values(STATE, ignore_index=True)
 
@@ -122,7 +127,8 @@ def test_the_model_holds_up_on_matches_that_it_never_saw(spark, sample_dir):
 
 
 def test_the_drift_monitor_logs_each_forecast_once(spark, sample_dir, warehouse_dir):
-    first, again = (sorted(monitoring.model_drift_monitor(spark, sample_dir, warehouse_dir).collect()) for _ in "12")
+    runs = (monitoring.model_drift_monitor(spark, sample_dir, warehouse_dir, boosting=FEW_ROUNDS) for _ in "12")
+    first, again = (sorted(run.collect()) for run in runs)
     per_day = "SELECT match_date, count(*) FROM played SEMI JOIN live_feed USING (match_id) GROUP BY ALL ORDER BY ALL"
 
     assert first == again
@@ -131,6 +137,53 @@ def test_the_drift_monitor_logs_each_forecast_once(spark, sample_dir, warehouse_
     assert spark.table(monitoring.PREDICTION_LOG.name).count() == sum(day.n_predictions for day in first) > 0
 
 
+def test_late_leads_are_near_certain_and_worth_more_than_early_ones(spark, large_sample_dir, warehouse_dir):
+    scored = training.train_win_probability(spark, large_sample_dir, warehouse_dir).where("split = 'test'")
+    tested = scored.join(read_training_states(spark, large_sample_dir).drop("final_outcome"), STATE).toPandas()
+    one_up = tested.query("current_score_diff == 1")
+
+    assert training.latest_model(spark, large_sample_dir, warehouse_dir).card["trees"] == [200] * 3
+    assert tested.query("current_score_diff >= 2 and match_minute >= 90").p_home_win.mean() >= 0.95
+    early, late = (one_up.query(minutes).p_home_win.mean() for minutes in ("match_minute <= 5", "match_minute >= 90"))
+    assert late > early + 0.1
+    assert accuracy(tested) > leader_accuracy(tested)
+
+
+def test_live_scoring_survives_a_crash_between_batches(spark, odd_dir, model_dir, trained, tmp_path):
+    feed, warehouse_dir = Feed(odd_dir, tmp_path / "feed"), str(tmp_path / "warehouse")
+    shutil.copytree(f"{model_dir}/models", f"{warehouse_dir}/models")
+    feed.deliver_part(0, 2)
+    stream_model_scoring(spark, feed.data_dir, warehouse_dir)
+    forget_last_commits(warehouse_dir)
+    feed.deliver_part(1, 2)
+    live = stream_model_scoring(spark, feed.data_dir, warehouse_dir)
+    assert assert_matches_sql(live.drop(*PROBABILITIES), odd_dir, LIVE_FEATURES)
+
+
+def test_prediction_drift_is_kept_once_per_model_version(spark, sample_dir, warehouse_dir):
+    for _ in range(2):
+        drift = monitoring.prediction_distribution_drift(spark, sample_dir, warehouse_dir, boosting=FEW_ROUNDS).toPandas()
+    assert spark.table(monitoring.PREDICTION_DRIFT.name).count() == len(drift) > 0
+    assert drift.groupby("match_date")[["baseline_mean", "live_mean"]].sum().to_numpy() == pytest.approx(1)
+    assert drift.distance.between((drift.baseline_mean - drift.live_mean).abs() - 1e-9, 1).all()
+
+
+def test_the_contender_with_the_lower_log_loss_is_promoted(spark, sample_dir, warehouse_dir):
+    found = retraining.retrain_champion_challenger(spark, sample_dir, warehouse_dir, boosting=FEW_ROUNDS).toPandas()
+    roles = found.groupby("model_role").mean(numeric_only=True)
+    store = ModelStore.for_data(spark, sample_dir, warehouse_dir, "champion_challenger")
+
+    assert roles.n_training_matches["challenger"] - roles.n_training_matches["champion"] == len(found) / 2
+    assert store.aliased("champion").card["role"] == roles.log_loss.idxmin() == roles.is_winner.idxmax()
+    assert store.load(2).card["test"]["log_loss"] == pytest.approx(roles.log_loss["challenger"])
+
+
+def test_a_recovery_raises_the_chance_of_the_side_that_trailed(spark, sample_dir, model_dir, trained):
+    found = prediction.model_comeback_review(spark, sample_dir, model_dir).toPandas()
+    assert (found.chance_at_recovery - found.chance_at_deficit).mean() > 0.1
+    assert (found.lowest_chance <= found.chance_at_deficit).all()
+
+
 def test_an_unfinished_version_is_passed_over(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     assert store.latest() is None
@@ -141,7 +194,8 @@ def test_an_unfinished_version_is_passed_over(spark, tmp_path):
 
 
 def test_a_single_match_is_enough_to_train_on(spark, make_data):
-    scored = training.train_win_probability(spark, make_data(match_records=[record()], match_events=[shot()]))
+    data_dir = make_data(match_records=[record()], match_events=[shot()])
+    scored = training.train_win_probability(spark, data_dir, boosting=FEW_ROUNDS)
     assert scored.select("predicted_outcome").collect() == [("home_win",)] * 96
 
 
@@ -157,6 +211,9 @@ def test_a_single_match_is_enough_to_train_on(spark, make_data):
         (prediction.win_probability_trajectories, 0),
         (prediction.predict_what_if_states, 672),
         (monitoring.model_drift_monitor, 0),
+        (monitoring.prediction_distribution_drift, 0),
+        (prediction.model_comeback_review, 0),
+        (retraining.retrain_champion_challenger, 0),
         (stream_model_scoring, 0),
     ],
 )

@@ -38,7 +38,6 @@ class OddData:
             "match_records": [version for match in MATCHES[3:] for version in self._versions(match)],
             "match_lineups": [row for match in MATCHES[1:] for row in self._team_sheets(match)],
             "match_events": self._archive(),
-            "live_feed": feed,
             "league_teams": [
                 {"team_id": team, "team_name": f"Team {team}", "league": league, "league_order": 9 - team}
                 for league, teams in {"North": [1, 2, 3, 4], "Süd": [5, 6, 7], "Idle": [9]}.items()
@@ -51,6 +50,7 @@ class OddData:
                 landed(f"live/batch_{number}.json", "\n".join(map(self._line, feed[number::30])), number)
                 for number in range(9)
             ],
+            "live_feed": feed + [delivery(sent, self.random.randrange(100)) for sent in self._passes(MATCHES[4:5])],
         }
 
     def _mostly(self, usual, *odd):
@@ -142,18 +142,20 @@ class OddData:
         end = [self.pick([0, 60, 110, 120, 125]), self.pick([0, 40, 80])]
         return self._event(match, self.pick(TYPES), team, self.pick([0, 1, 2, 2, 3, 3, 3]), self._point(), end)
 
-    def _archive(self) -> list[dict]:
+    def _passes(self, matches: list[int]) -> list[dict]:
         # Passers stand so that some passes end exactly 15 from one teammate, or halfway between two.
         places = [[30.0, 30.0], [40.0, 30.0], [50.0, 30.0], [40.0, 50.0]]
         ends = [[35, 30], [45, 30], [65, 30], [40, 40], [40, 64.9], [110, 5]]
-        passes = [
+        return [
             self._event(match, "Pass", team, number, self._mostly(place, [place[0], None]), self.pick(ends))
-            for match in MATCHES[:4]
+            for match in matches
             for team in self.teams[match]
             for number, place in enumerate(places)
             for _ in range(self.pick([12, 30, 40]))
         ]
-        return passes + [self._any_event(match) for match in MATCHES[:-3] for _ in range(50)]
+
+    def _archive(self) -> list[dict]:
+        return self._passes(MATCHES[:4]) + [self._any_event(match) for match in MATCHES[:-3] for _ in range(50)]
 
     def _feed(self) -> list[dict]:
         deliveries = []

@@ -1,4 +1,4 @@
-"""Using the win model: replaying past matches and asking what-if questions."""
+"""Using the win model: replaying past matches, reviewing comebacks and asking what-if questions."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from touchline.ml.model import PROBABILITIES
 from touchline.ml.states import LAST_MINUTE, STATE, read_training_states
 from touchline.ml.training import latest_model
+from touchline.plans.teams.results import current_matches
 from touchline.registry import entry_point
+from touchline.sources.tables import RECORDS
 
 # The example that what-if questions start from: a home side that has had the better chances.
 EXAMPLE_STATE = {
@@ -35,6 +37,32 @@ def with_turning_points(predictions: DataFrame) -> DataFrame:
     )
 
 
+def comebacks(predictions: DataFrame) -> DataFrame:
+    """One row per match and side that trailed and did not lose, with its chance of not losing on the way."""
+    sides = predictions.selectExpr(
+        *STATE,
+        "final_outcome",
+        """stack(2, 'home', -current_score_diff, least(p_home_win + p_draw, 1D), 'away_win',
+                    'away', current_score_diff, least(p_away_win + p_draw, 1D), 'home_win')
+           AS (side, deficit, chance, defeat)""",
+    )
+    deepest = F.min(F.struct(-F.col("deficit"), "match_minute", "chance")).over(Window.partitionBy("match_id", "side"))
+    return (
+        sides.where("final_outcome != defeat")
+        .withColumn("deepest", deepest)
+        .groupBy("match_id", "side", "final_outcome", "deepest")
+        .agg(
+            F.expr("max(deficit) AS max_deficit"),
+            F.expr("min(struct(chance, match_minute)) AS lowest"),
+            F.expr(
+                """min(struct(match_minute, chance)) FILTER (WHERE deficit <= 0 AND match_minute > deepest.match_minute)
+                   AS level"""
+            ),
+        )
+        .where("max_deficit > 0")
+    )
+
+
 def example_states(spark: SparkSession) -> DataFrame:
     """The example state at every minute and score difference."""
     return spark.range(-EXAMPLE_MAX_LEAD, EXAMPLE_MAX_LEAD + 1, numPartitions=1).selectExpr(
@@ -69,3 +97,27 @@ def predict_what_if_states(
     model = latest_model(spark, data_dir, warehouse_dir).model
     shown = ["match_minute", "current_score_diff"] if states is None else states.columns
     return model.predict(example_states(spark) if states is None else states).select(*shown, *PROBABILITIES)
+
+
+@entry_point
+def model_comeback_review(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Find every comeback, and show how far the win model wrote the team off and how it took the recovery.
+
+    A side's chance is that of winning or drawing. The recovery is the first minute after its greatest
+    deficit in which it no longer trails; it is null if that came after minute 95 or by an own goal.
+    """
+    model = latest_model(spark, data_dir, warehouse_dir).model
+    found = comebacks(model.predict(read_training_states(spark, data_dir)))
+    return found.join(current_matches(RECORDS.read(spark, data_dir)), "match_id").selectExpr(
+        "match_id",
+        "side",
+        "IF(side = 'home', home_team_id, away_team_id) AS team_id",
+        "final_outcome",
+        "max_deficit",
+        "deepest.match_minute AS deficit_minute",
+        "level.match_minute AS recovery_minute",
+        "deepest.chance AS chance_at_deficit",
+        "level.chance AS chance_at_recovery",
+        "lowest.chance AS lowest_chance",
+        "lowest.match_minute AS lowest_minute",
+    )
