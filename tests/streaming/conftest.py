@@ -1,48 +1,6 @@
-from __future__ import annotations
-
-import os
-import shutil
-from pathlib import Path
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
-from tests.support.rows import as_arrow
-
-# The streamed tables and the column that orders their arrival.
-ARRIVAL_ORDER = {"live_feed": "ingestion_ts", "feed_files": "landed_at"}
-
-
-class Feed:
-    """A data folder with the archive of another, whose streamed tables arrive a file at a time."""
-
-    def __init__(self, source_dir: str, folder: Path):
-        self.data_dir = str(folder)
-        self._source = Path(source_dir)
-        self._files = 0
-        streamed = [f"{table}.parquet" for table in ARRIVAL_ORDER]
-        shutil.copytree(source_dir, folder, ignore=lambda *_: streamed)
-        for name in streamed:
-            (folder / name).mkdir()
-
-    def deliver(self, *deliveries: dict) -> None:
-        """Land one file of deliveries."""
-        self._land("live_feed", as_arrow("live_feed", list(deliveries)))
-
-    def deliver_part(self, part: int, parts: int) -> None:
-        """Land one of the equal ``parts`` of each streamed table of the source folder."""
-        for table, arrival in ARRIVAL_ORDER.items():
-            rows = pq.read_table(self._source / f"{table}.parquet").sort_by(arrival)
-            self._land(table, rows[len(rows) * part // parts : len(rows) * (part + 1) // parts])
-
-    def _land(self, table: str, rows: pa.Table) -> None:
-        self._files += 1
-        unfinished = Path(self.data_dir, "unfinished")
-        pq.write_table(rows, unfinished)
-        # Spark takes files in the order of their modification times.
-        os.utime(unfinished, (self._files, self._files))
-        unfinished.rename(Path(self.data_dir, f"{table}.parquet", f"{self._files}.parquet"))
+from tests.support.feeds import Feed
 
 
 @pytest.fixture

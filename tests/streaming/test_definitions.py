@@ -1,11 +1,21 @@
 """Every live job against the SQL that defines its final table, in one batch and in several with a crash."""
 
-from pathlib import Path
-
 import pytest
 
 from tests.support.comparison import assert_matches_sql, job_name
-from touchline.streaming import deliveries, enrichment, feed_files, lateness, live_tables, match_figures, quality, sql
+from tests.support.feeds import forget_last_commits
+from touchline.ml import monitoring
+from touchline.streaming import (
+    deliveries,
+    enrichment,
+    feed_files,
+    lateness,
+    live_pitch,
+    live_tables,
+    match_figures,
+    quality,
+    sql,
+)
 from touchline.streaming.runner import StreamOptions
 
 STREAMS = [
@@ -24,26 +34,20 @@ STREAMS = [
     (lateness.stream_watermarked_windows, sql.TIMELY_MINUTE_COUNTS),
     (live_tables.stream_live_match_tables, sql.QUICK_WIN_PROBABILITY),
     (live_tables.stream_live_tables_from_files, sql.QUICK_WIN_PROBABILITY_FROM_FILES),
+    (live_pitch.stream_shot_map_xg_line, sql.XG_LINE),
+    (live_pitch.stream_pass_network_snapshots, sql.NETWORK_SNAPSHOTS),
 ]
 BATCH_JOBS = [
     (lateness.reconcile_recent_match_state, sql.RECONCILED_MINUTE_COUNTS),
     (lateness.late_event_audit, sql.LATE_DELIVERIES),
+    (live_pitch.live_pitch_analysis, sql.LIVE_PLAYER_SHEETS),
+    (monitoring.feature_distribution_drift, sql.FEATURE_DRIFT),
 ]
 
 # A file per batch, and matches that are stored in many small cohorts.
 PIECEMEAL = StreamOptions(files_per_batch=1, partitions=2, cohort_hours=1, cohort_buckets=2)
 
 
-def forget_last_commits(warehouse_dir: str) -> None:
-    """Leave the checkpoints as if each query had died after writing its last batch but before noting so."""
-    logs = list(Path(warehouse_dir).glob("_state/*/checkpoint/commits"))
-    assert logs
-    for commits in logs:
-        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("folder", ["sample_dir", "empty_dir"])
 @pytest.mark.parametrize(("job", "statement"), STREAMS, ids=job_name)
 def test_catching_up_in_one_batch(spark, request, folder, job, statement):

@@ -35,7 +35,7 @@ LONG_BALL = 30
 _NAME_RANK_BITS = 29
 
 
-def network_passes(events: DataFrame) -> DataFrame:
+def network_passes(events: DataFrame, *also: str) -> DataFrame:
     """Passes in normal time that have a passer, a start and an end, completed or not."""
     passes = events.where(
         f"event_type_name = 'Pass' AND match_period <= {LAST_PERIOD} AND player_id IS NOT NULL "
@@ -45,7 +45,7 @@ def network_passes(events: DataFrame) -> DataFrame:
         with_pass_details(with_clean_location(passes))
         .withColumn("end_x", evaluated_once("end_x"))
         .where("end_x IS NOT NULL")
-        .select(*NODE, "player_name", "location_x", "location_y", "end_x", "end_y", "recipient_id")
+        .select(*NODE, "player_name", "location_x", "location_y", "end_x", "end_y", "recipient_id", *also)
     )
 
 
@@ -132,6 +132,21 @@ class PassNetworks:
         )
 
 
+def degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's links and the passes on them, outgoing and incoming."""
+    ends = links.unpivot([*NETWORK, "n_passes"], ["passer_id", "receiver_id"], "role", "player_id")
+    return (
+        ends.unionByName(nodes.select(*NODE), allowMissingColumns=True)
+        .groupBy(*NODE)
+        .agg(
+            F.expr("count_if(role = 'passer_id') AS out_degree"),
+            F.expr("count_if(role = 'receiver_id') AS in_degree"),
+            F.expr("sum(IF(role = 'passer_id', n_passes, 0)) AS out_strength"),
+            F.expr("sum(IF(role = 'receiver_id', n_passes, 0)) AS in_strength"),
+        )
+    )
+
+
 @entry_point
 def pass_network_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each team's key passers at their mean position, for every match.
@@ -158,17 +173,7 @@ def pass_network_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     Degrees count links and strengths count the passes on them. A key passer without links has zeros.
     """
     networks = PassNetworks.of(read_events(spark, data_dir))
-    ends = networks.links().unpivot([*NETWORK, "n_passes"], ["passer_id", "receiver_id"], "role", "player_id")
-    return (
-        ends.unionByName(networks.nodes.select(*NODE), allowMissingColumns=True)
-        .groupBy(*NODE)
-        .agg(
-            F.expr("count_if(role = 'passer_id') AS out_degree"),
-            F.expr("count_if(role = 'receiver_id') AS in_degree"),
-            F.expr("sum(IF(role = 'passer_id', n_passes, 0)) AS out_strength"),
-            F.expr("sum(IF(role = 'receiver_id', n_passes, 0)) AS in_strength"),
-        )
-    )
+    return degrees(networks.nodes, networks.links())
 
 
 @entry_point

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.plans.pitch.heatmaps import touch_cells
 from touchline.plans.pitch.passing import PassNetworks
@@ -22,28 +25,53 @@ SHOT_MAPS = Table("gold.shot_maps", "gold", "Shots on a shared pitch, the away t
 MATCH_SUMMARIES = Table("gold.match_summaries", "gold", "Shots, goals and xG of both sides of each match")
 
 
-@entry_point
-def match_pitch_report(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, include_shootout: bool = True
-) -> DataFrame:
-    """Write heatmaps, pass networks, shot maps and summaries of all matches; return the summaries.
+class PitchReport(NamedTuple):
+    """The tables of a pitch analysis, as read back."""
 
-    A summary has both sides' shots, goals and xG. ``higher_xg_team`` is the home team only if its xG is
-    strictly greater.
-    """
-    warehouse = Warehouse(spark, warehouse_dir)
-    events = read_events(spark, data_dir)
-    matches = current_matches(RECORDS.read(spark, data_dir))
+    cells: DataFrame
+    nodes: DataFrame
+    links: DataFrame
+    summaries: DataFrame
+
+
+def of_match(rows: DataFrame, match_id: int | None) -> DataFrame:
+    """The rows of one match, by a filter that reaches the scan; all rows if none is chosen."""
+    return rows if match_id is None else rows.where(F.col("match_id") == match_id)
+
+
+def write_pitch_report(
+    store: Callable[[Table, DataFrame], DataFrame], events: DataFrame, matches: DataFrame, include_shootout: bool = True
+) -> PitchReport:
+    """Analyse the events, writing each table through ``store``."""
 
     def heatmaps() -> DataFrame:
-        return warehouse.replace(TOUCH_HEATMAPS, touch_cells(events, ["match_id", "player_id"]))
+        return store(TOUCH_HEATMAPS, touch_cells(events, ["match_id", "player_id"]))
 
-    def networks() -> DataFrame:
-        built = PassNetworks.of(events, store_nodes=partial(warehouse.replace, NETWORK_NODES))
-        return warehouse.replace(NETWORK_EDGES, built.links())
+    def networks() -> tuple[DataFrame, DataFrame]:
+        built = PassNetworks.of(events.where("team_id IS NOT NULL"), store_nodes=partial(store, NETWORK_NODES))
+        return built.nodes, store(NETWORK_EDGES, built.links())
 
     def summaries() -> DataFrame:
-        shots = warehouse.replace(SHOT_MAPS, mapped_shots(events, matches, include_shootout))
-        return warehouse.replace(MATCH_SUMMARIES, match_summaries(events, shots, matches))
+        shots = store(SHOT_MAPS, mapped_shots(events, matches, include_shootout))
+        return store(MATCH_SUMMARIES, match_summaries(events, shots, matches))
 
-    return run_concurrently(spark, [heatmaps, networks, summaries])[-1]
+    cells, network, summed_up = run_concurrently(events.sparkSession, [heatmaps, networks, summaries])
+    return PitchReport(cells, *network, summed_up)
+
+
+@entry_point
+def match_pitch_report(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    include_shootout: bool = True,
+    match_id: int | None = None,
+) -> DataFrame:
+    """Write heatmaps, pass networks, shot maps and summaries of all matches or of one; return the summaries.
+
+    A summary has both sides' shots, goals and xG. ``higher_xg_team`` is the home team only if its xG is
+    strictly greater.
+    """
+    events = of_match(read_events(spark, data_dir), match_id)
+    matches = current_matches(of_match(RECORDS.read(spark, data_dir), match_id))
+    return write_pitch_report(Warehouse(spark, warehouse_dir).replace, events, matches, include_shootout).summaries

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +20,22 @@ MARKER_SIZE_PER_XG = 1400
 
 
 def mapped_shots(events: DataFrame, matches: DataFrame, include_shootout: bool = True) -> DataFrame:
-    """Shots on one shared pitch: the away team's are mirrored, so the teams attack opposite ends."""
+    """The shots that have a place and an xG, on one shared pitch."""
     shots = events.where("event_type_name = 'Shot' AND location_x IS NOT NULL AND NOT isnan(location_x)")
     if not include_shootout:
         shots = shots.where(F.col("match_period") < SHOOTOUT_PERIOD)
-    shots = with_shot_details(with_clean_location(shots)).withColumn("xg", evaluated_once("xg"))
-    return lookup(shots.where("xg IS NOT NULL"), matches.select("match_id", "away_team_id"), ["match_id"]).selectExpr(
+    shots = with_shot_details(shots).withColumn("xg", evaluated_once("xg"))
+    return on_shared_pitch(shots.where("xg IS NOT NULL"), matches)
+
+
+def on_shared_pitch(shots: DataFrame, matches: DataFrame, *also: str) -> DataFrame:
+    """Markers for shots with their details. The away team's are mirrored, so the teams attack opposite ends."""
+    return lookup(with_clean_location(shots), matches.select("match_id", "away_team_id"), ["match_id"]).selectExpr(
         "event_id",
         "match_id",
         "team_id",
         "player_id",
+        *also,
         f"IF(team_id = away_team_id, {LENGTH} - location_x, location_x) AS plot_x",
         f"IF(team_id = away_team_id, {WIDTH} - location_y, location_y) AS plot_y",
         "xg",
@@ -67,6 +75,22 @@ def match_summaries(events: DataFrame, shots: DataFrame, matches: DataFrame) ->
     )
 
 
+def player_summaries(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Touches and mapped shots of the players' events, per key."""
+    return (
+        with_shot_details(with_clean_location(events.where("player_id IS NOT NULL")))
+        .selectExpr("*", "IF(location_x IS NULL, NULL, xg) AS mapped_xg")
+        .groupBy(*keys)
+        .agg(
+            F.expr("max(player_name) AS player_name"),
+            F.expr("count(location_x, location_y) AS touches"),
+            F.expr("count(mapped_xg) AS shots"),
+            F.expr("count_if(is_goal AND mapped_xg IS NOT NULL) AS goals"),
+            F.expr("zeroifnull(sum(mapped_xg)) AS total_xg"),
+        )
+    )
+
+
 @entry_point
 def shot_map(spark: SparkSession, data_dir: str, include_shootout: bool = True) -> DataFrame:
     """Lay out the shots of every match on one pitch, with markers sized by xG.
@@ -84,16 +108,4 @@ def player_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A touch is any event with both coordinates, on the pitch or not.
     """
-    events = with_clean_location(read_events(spark, data_dir).where("player_id IS NOT NULL"))
-    return (
-        with_shot_details(events)
-        .selectExpr("*", "IF(location_x IS NULL, NULL, xg) AS mapped_xg")
-        .groupBy("match_id", "player_id")
-        .agg(
-            F.expr("max(player_name) AS player_name"),
-            F.expr("count(location_x, location_y) AS touches"),
-            F.expr("count(mapped_xg) AS shots"),
-            F.expr("count_if(is_goal AND mapped_xg IS NOT NULL) AS goals"),
-            F.expr("zeroifnull(sum(mapped_xg)) AS total_xg"),
-        )
-    )
+    return player_summaries(read_events(spark, data_dir), ["match_id", "player_id"])

@@ -1,7 +1,8 @@
 """What the live tables hold once the whole feed is in, as DuckDB SQL over the input tables."""
 
 from touchline.functions.sql import json_integer, json_kind, json_number, json_text, valid_json
-from touchline.ml.sql import match_states
+from touchline.ml.sql import TRAINING_STATES, match_states
+from touchline.plans.pitch import sql as pitch
 from touchline.plans.players.sql import CAREER_STATS, MATCHUPS, detailed
 from touchline.plans.teams.sql import TEAM_FORM, matches
 
@@ -186,3 +187,92 @@ SELECT ingestion_ts::DATE AS arrival_date, count(*) AS n_rows, count(*) FILTER (
        max(seconds) AS max_lag_seconds
 FROM lags GROUP BY arrival_date
 """
+
+_COUNTED = _one_per_event(f"(FROM {_CHECKED} WHERE reason IS NULL)", "DESC")
+
+XG_LINE = f"""
+WITH {matches()}, {detailed(f"({_COUNTED})")}
+SELECT event_id, match_id, team_id, player_id, match_period, match_minute,
+       IF(isnan(location_x), NULL, IF(team_id = away_team_id, 120 - location_x, location_x)) AS plot_x,
+       IF(isnan(location_y), NULL, IF(team_id = away_team_id, 80 - location_y, location_y)) AS plot_y,
+       shot_xg AS xg, 1400 * shot_xg AS marker_size, is_goal, coalesce(team_id = away_team_id, false) AS is_mirrored,
+       row_number() OVER so_far::INT AS shot_no, sum(coalesce(shot_xg, 0)) OVER so_far AS running_xg,
+       count(*) FILTER (is_goal) OVER so_far AS running_goals
+FROM detailed LEFT JOIN current_matches USING (match_id) WHERE is_shot AND team_id IS NOT NULL
+WINDOW so_far AS (PARTITION BY match_id, team_id ORDER BY event_index NULLS LAST, event_id)
+"""
+
+NETWORK_SNAPSHOTS = f"""
+WITH marked AS (
+    SELECT *, max(mark) OVER (PARTITION BY match_id) AS last_mark
+    FROM (
+        SELECT *, 45 * match_period - CASE WHEN match_minute < 45 * match_period - 30 THEN 30
+                                           WHEN match_minute < 45 * match_period - 15 THEN 15 ELSE 0 END AS mark
+        FROM ({_COUNTED}) WHERE match_period IN (1, 2) AND team_id IS NOT NULL AND match_minute IS NOT NULL
+    )
+),
+match_events AS (
+    SELECT * REPLACE ([match_id, snapshot] AS match_id)
+    FROM marked JOIN range(15, 91, 15) quarters(snapshot) ON snapshot BETWEEN mark AND last_mark
+),
+passers AS (SELECT *, player_id AS passer_id FROM ({pitch.NETWORK_NODES}))
+SELECT match_id[1] AS match_id, team_id, match_id[2]::INT AS snapshot_minute, passer_id, receiver_id,
+       mean_x, mean_y, drawn.n_passes
+FROM (
+    SELECT match_id, team_id, passer_id, receiver_id, n_passes FROM ({pitch.NETWORK_EDGES})
+    UNION ALL SELECT match_id, team_id, passer_id, NULL, n_passes FROM passers
+) drawn JOIN passers USING (match_id, team_id, passer_id)
+"""
+
+# The statements that go by player alone are given each player of a team and match as a player of their own.
+_BY_NODE = "WITH match_events AS (SELECT * REPLACE ([match_id, team_id, player_id] AS player_id) FROM counted)"
+
+LIVE_PLAYER_SHEETS = f"""
+WITH counted AS ({_COUNTED}), match_events AS (FROM counted), {matches()},
+summed AS (
+    SELECT player_id[2] AS team_id, player_id AS node, * REPLACE (player_id[3] AS player_id)
+    FROM ({_BY_NODE} FROM ({pitch.PLAYER_MATCH_SUMMARIES}))
+),
+peaks AS (
+    SELECT player_id AS node, centre_x AS peak_x, centre_y AS peak_y, touches AS peak_touches
+    FROM ({_BY_NODE} FROM ({pitch.TOUCH_HEATMAPS}))
+    QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY touches DESC, centre_x, centre_y) = 1
+)
+SELECT match_id, team_id, player_id, summed.player_name, touches, shots, goals, total_xg, peak_x, peak_y,
+       peak_touches, mean_x, mean_y, n_passes, out_strength, in_strength,
+       CASE team_id WHEN home_team_id THEN home_xg WHEN away_team_id THEN away_xg END AS team_xg
+FROM summed LEFT JOIN peaks USING (node)
+LEFT JOIN ({pitch.NETWORK_NODES}) USING (match_id, team_id, player_id)
+LEFT JOIN ({pitch.NETWORK_DEGREES}) USING (match_id, team_id, player_id)
+LEFT JOIN ({pitch.MATCH_SUMMARIES}) USING (match_id) LEFT JOIN current_matches USING (match_id)
+WHERE team_id IS NOT NULL AND player_id IS NOT NULL
+"""
+
+FEATURE_DRIFT = f"""
+WITH {matches()},
+baseline AS (
+    UNPIVOT (SELECT * EXCLUDE (match_id, final_outcome) FROM ({TRAINING_STATES}) ANTI JOIN live_feed USING (match_id))
+    ON COLUMNS(*) INTO NAME feature VALUE amount
+),
+live AS (
+    UNPIVOT (SELECT match_date, s.* EXCLUDE (match_id) FROM ({LIVE_FEATURES}) s JOIN current_matches USING (match_id))
+    ON COLUMNS(* EXCLUDE match_date) INTO NAME feature VALUE amount
+),
+pooled AS (
+    SELECT match_date, feature, round(amount, 9) AS level, is_live, count(*) AS n, fsum(amount) AS total
+    FROM (
+        SELECT match_date, feature, amount, true AS is_live FROM live
+        UNION ALL SELECT match_date, feature, amount, false FROM baseline, (SELECT DISTINCT match_date FROM live)
+    )
+    GROUP BY ALL
+),
+gaps AS (
+    SELECT *, abs(sum(step) OVER (PARTITION BY match_date, feature ORDER BY level)) AS gap
+    FROM (SELECT *, IF(is_live, n, -n) / sum(n) OVER (PARTITION BY match_date, feature, is_live) AS step FROM pooled)
+)
+SELECT match_date, feature, sum(IF(is_live, 0, n))::BIGINT AS n_baseline, sum(IF(is_live, n, 0))::BIGINT AS n_live,
+       fsum(total) FILTER (NOT is_live) / n_baseline AS baseline_mean,
+       fsum(total) FILTER (is_live) / n_live AS live_mean,
+       IF(n_baseline > 0, max(gap), NULL) AS distance, coalesce(distance > 0.2 + 1e-9, false) AS has_drifted
+FROM gaps GROUP BY match_date, feature
+"""
