@@ -46,6 +46,10 @@ class SourceTable:
         """Leave out the rows that bronze keeps although a ``required`` column could not be read."""
         return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in self.required) or "true")
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table's columns without any row."""
+        return spark.read.schema(self.schema).parquet()
+
     def read_all(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Every stored row."""
         return spark.read.schema(self.schema).parquet(self.locate(spark, data_dir).path)
