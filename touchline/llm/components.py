@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.corpus import written
+from touchline.operators.joins import lookup
 
 LINKS = "node long, root long"
 _LINKS_AT_ONCE = 1 << 20
@@ -71,13 +72,13 @@ def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the greater neighbours of each node to its least neighbour."""
-    joined = links.join(_least_neighbours(links, "root"), "root", "left")
+    joined = lookup(links, _least_neighbours(links, "root"), ["root"])
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    joined = links.join(_least_neighbours(links, "node"), "node")
+    joined = lookup(links, _least_neighbours(links, "node"), ["node"])
     return joined.selectExpr("IF(root = least, node, root) AS node", "least AS root")
 
 

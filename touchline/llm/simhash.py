@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import batches, ranges
 from touchline.llm.components import LINKS, component_roots, contract
 from touchline.llm.corpus import packed, repeat_number, row_key, written
+from touchline.operators.joins import lookup
 
 _BITS = 64
 _SHINGLES_AT_ONCE = 1 << 15
@@ -65,7 +66,7 @@ class SimHash:
         roots = component_roots(self.links(marked)).withColumnRenamed("node", "fingerprint")
         rooted = marked.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
         firsts = rooted.groupBy("root").agg(F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("first"))
-        return rooted.join(firsts, "root").selectExpr(
+        return lookup(rooted, firsts, ["root"]).selectExpr(
             "key", "key.doc_id", "fingerprint", "first.doc_id AS component_id", "key = first AS represents"
         )
 
