@@ -31,7 +31,8 @@ LAYOUTS = {
         {wrapped("<section><div><p>{}</p></div></section>")}<footer>{NOTE}</footer><article>{NOTE}</article></article>
         <div>{REMARKS}</div></main><aside>{NOTE}</aside><footer>{NOTE}</footer>""",
     "named boxes": f"""<div id="siteHeader"><h1>Site</h1></div><div class="cookie-bar">{NOTE}</div>
-        <div class="page has-sidebar"><div class=text>{BODY}</div><div class="sidebar"><p>{prose(7, 400)}</p></div></div>
+        <div class="page has-sidebar"><div class=text>{BODY}</div>
+        <div class="sidebar"><p>{prose(7, 400)}</p></div></div>
         <div id=comments>{wrapped("<p>{}</p>", [prose(8, 300)] * 4)}</div>""",
     "bare boxes": f"<div>{NOTE}</div><div>{MENU}</div><div>{BODY}</div><div>{REMARKS}</div><div>{NOTE}</div>",
     "opaque names": f"""<div class="qa">{NOTE}</div><div class="zt">{TITLE}{wrapped("<div>{}</div>")}</div>
@@ -53,6 +54,13 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert article(f"{head}<body class='nav-open'><!-- <p>no</p> -->{LAYOUTS[layout]}") == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("opening", ["<div><h1>{}</h1>", "<form><article><h2>{}</h2>"])
+def test_a_short_article_outweighs_a_longer_notice_and_comments(opening):
+    headline, text = "Rain is expected in the north for the rest of the week", prose(1, 12)
+    top = f"<div><h1>The Site</h1></div><div><p>{prose(2, 45)}</div>"
+    assert article(f"{top}{opening.format(headline)}<p>{text}</article></div>{REMARKS}") == f"{headline}\n{text}"
+
+
 def test_the_surge_decides_where_markup_says_nothing():
     page = f"<div><p>{NOTE}</p></div><div><p>{BLOCKS[1]}</p><p>{BLOCKS[3]}</p></div>"
     assert article(page) == f"{BLOCKS[1]}\n{BLOCKS[3]}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,6 +22,15 @@ _BLANKS_PER_EDGE = 2
 _WEIGHT_PER_EMPHASIS = 3
 
 
+class _Hill(NamedTuple):
+    """A rise of the distribution up to its dive: its greatest sum, its longest line and the place of its text."""
+
+    lines: range
+    height: int
+    longest: int
+    place: tuple
+
+
 def main_text(html: Column, window: int = 3, surge_share: float = 0.5) -> Column:
     """The article of each whole page: its blocks in page order, one per line.
 
@@ -43,16 +53,16 @@ def article(page: str, window: int = 3, surge_share: float = 0.5) -> str:
     hills = list(_hills(lines, window))
     if not hills:
         return ""
-    surge = surge_share * max(height for _, height, _ in hills)
-    start, _, home = next(hill for hill in hills if hill[1] >= surge)
-    # An inset interrupts the text with a dive. It goes on in the same place, or with a surge next door.
-    kept = [
-        number
-        for numbers, height, place in hills
-        if place == home or (height >= surge and place[:-1] == home[:-1])
-        for number in numbers
-    ]
-    above = start[0] - 1
+    surge = surge_share * max(hill.height for hill in hills)
+    first = next(hill for hill in hills if hill.height >= surge)
+
+    def goes_on(hill: _Hill) -> bool:
+        """After the dive at an inset, the text goes on in the same place, or next door with several long lines."""
+        next_door = hill.place[:-1] == first.place[:-1] and hill.height - hill.longest >= surge / 2
+        return hill.place == first.place or (next_door and hill.height >= surge)
+
+    kept = [number for hill in hills if goes_on(hill) for number in hill.lines]
+    above = first.lines[0] - 1
     if above >= 0 and lines[above].headline and not any(lines[number].headline for number in kept):
         kept.append(above)
     return "\n".join(lines[number].text for number in sorted(kept))
@@ -65,8 +75,7 @@ def _length(line: Line) -> int:
     return len(line.text) * _WEIGHT_PER_EMPHASIS**line.emphasis
 
 
-def _hills(lines: list[Line], window: int) -> Iterator[tuple[range, int, tuple]]:
-    """For each rise of the distribution up to its dive: its lines, its height and the place of most of its text."""
+def _hills(lines: list[Line], window: int) -> Iterator[_Hill]:
     lengths: list[int] = []
     line_at: dict[int, int] = {}
     place: tuple = ()
@@ -83,8 +92,9 @@ def _hills(lines: list[Line], window: int) -> Iterator[tuple[range, int, tuple]]
     for risen, stretch in groupby(range(len(blocks)), lambda row: blocks[row] > 0):
         if risen:
             rows = [row for row in stretch if lengths[row]]
-            longest = max((lines[line_at[row]] for row in rows), key=lambda line: (not line.headline, len(line.text)))
-            yield range(line_at[rows[0]], line_at[rows[-1]] + 1), max(blocks[row] for row in rows), longest.place
+            body = max((lines[line_at[row]] for row in rows), key=lambda line: (not line.headline, len(line.text)))
+            numbers = range(line_at[rows[0]], line_at[rows[-1]] + 1)
+            yield _Hill(numbers, max(blocks[row] for row in rows), max(lengths[row] for row in rows), body.place)
 
 
 def _shared_depth(one: tuple, other: tuple) -> int:

@@ -43,6 +43,10 @@ _ENDED_BY = {
     "td": {"td", "th", "tr"},
     "th": {"td", "th", "tr"},
 }
+# How strongly an element marks its text as main content.
+_EMPHASIS = {"a": 0, "main": 1, "h1": 1, "article": 2}
+# An h1 of more words than this is a headline rather than the name of the site, and gains in emphasis.
+_NAME_WORDS = 3
 
 # Words by which the class, id or role of an element marks it as a page's head, or as other furniture.
 _HEAD_WORDS = frozenset("banner header logo masthead topbar".split())
@@ -58,7 +62,7 @@ class Line(NamedTuple):
     """A block's text, how much of it is not link text, and where on the page it stands.
 
     ``place`` names the boxes around it from the outside in; boxes that are alike have the same name.
-    ``emphasis`` counts the signs of main content: being in ``main``, in an ``article``, in an ``h1``.
+    ``emphasis`` adds up the signs that it is main content.
     """
 
     text: str
@@ -117,7 +121,8 @@ class _Reader:
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             within, place = self._open[-1].within, self._open[-1].own_place
-            self.lines.append(Line(text, len(text) - self._link_length, place, len(within - {"a"}), "h1" in within))
+            emphasis = sum(_EMPHASIS[tag] for tag in within) + ("h1" in within and text.count(" ") >= _NAME_WORDS)
+            self.lines.append(Line(text, len(text) - self._link_length, place, emphasis, "h1" in within))
         self._pieces, self._link_length = [], 0
 
     def open(self, tag: str, attributes: str, position: int) -> None:
@@ -128,7 +133,7 @@ class _Reader:
                 self.close(block)
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
-        if tag in ("main", "h1"):
+        if tag in ("main", "h1") or (tag in ("article", "nav") and self._open_tags["form"]):
             self._clear_suspicion()
         self._open.append(self._placed(self._judged(tag, attributes), attributes, position))
         self._open_tags[tag] += 1
@@ -154,7 +159,7 @@ class _Reader:
             foreign = tag == "article" if "article" in within else tag == "header" or bool(words & _HEAD_WORDS)
             furniture = foreign or tag in _FURNITURE or bool(_INVISIBLE.search(attributes))
             suspect = suspect or tag == "form" or bool(words & _FURNITURE_WORDS)
-        if tag in ("a", "article", "main", "h1"):
+        if tag in _EMPHASIS:
             within = within | {tag}
         if tag in _BLOCKS:
             block, own_place = tag, place
