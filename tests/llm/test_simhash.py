@@ -27,7 +27,7 @@ def least_reachable(values: dict, distance: int) -> dict:
         while waiting:
             if (name := waiting.pop()) not in roots:
                 roots[name] = root
-                waiting += [other for other in values if ((values[name] ^ values[other]) % 2**64).bit_count() <= distance]
+                waiting += [other for other in values if (values[name] ^ values[other]).bit_count() <= distance]
     return roots
 
 
@@ -74,6 +74,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir):
-    prints = {row.doc_id: fingerprint(row.text) for row in spark.read.parquet(f"{sample_dir}/documents.parquet").collect()}
+    rows = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
+    prints = {row.doc_id: fingerprint(row.text) for row in rows}
     expected = [(doc_id, f"{prints[doc_id]:016x}", root) for doc_id, root in least_reachable(prints, 3).items()]
     assert in_any_order(near_duplicate_classes(spark, sample_dir).collect()) == in_any_order(expected)

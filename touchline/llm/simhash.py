@@ -100,7 +100,9 @@ class SimHash:
             .withColumn("other_tile", F.explode(F.expr("sequence(IF(value = other, tile, 0), other_tiles - 1)")))
             .join(tiles.toDF("segment", "other", "other_tile", "others"), ["segment", "other", "other_tile"])
         )
-        return tile_pairs.select("some", "others").mapInArrow(lambda stream: contract(self._verified(stream)), LINKS)
+        forests = tile_pairs.select("some", "others").mapInArrow(lambda pairs: contract(self._verified(pairs)), LINKS)
+        # A task that is run again may span its links by another forest, and parts of two must never be mixed.
+        return written(forests)
 
     def _majority(self, text: bytes) -> bytes:
         words = text.lower().split()
