@@ -101,6 +101,7 @@ def test_empty_tables(spark):
 
 def test_the_sample_leaks_are_those_that_a_plain_search_finds(spark, sample_dir):
     items = [" ".join(row.text.split()) for row in spark.read.parquet(f"{sample_dir}/benchmark.parquet").collect()]
-    rows = benchmark_contamination(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id")
+    texts = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    rows = benchmark_contamination(spark, sample_dir).join(texts, "doc_id")
     verdicts = {(row.contaminated, any(item in " ".join(row.text.split()) for item in items)) for row in rows.collect()}
     assert verdicts == {(True, True), (False, False)}

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.alignment import MATCH, Stretches, best_local_alignments
-from touchline.llm.arrays import equal_pairs, merged, ranges, runs, tally, union_of_spans
+from touchline.llm.arrays import Tally, equal_pairs, merged, ranges, runs, tally, union_of_spans
 from touchline.llm.corpus import lookup_side, packed, row_key, text_or_empty, written
 from touchline.llm.text import Characters, Words, letters_and_digits, slices
+from touchline.operators.joins import stacked
 from touchline.operators.sequences import sums_before
 
 
@@ -68,10 +68,10 @@ def leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     found = [documents.sparkSession.createDataFrame([], schema).limit(0)]
     for (block,) in blocked.select("block").distinct().collect():
         index = _SeedIndex.of(blocked.where(F.col("block") == block).toArrow().sort_by("digest"), settings)
-        counts = texts.select("text").mapInArrow(index.count_documents, "seed long, count long")
-        rare = index.rare(counts.groupBy("seed").sum("count").toArrow())
+        counts = texts.select("text").mapInArrow(index.count_documents, "gram long, count long")
+        rare = index.rare(counts.groupBy("gram").sum("count").toArrow())
         found.append(written(texts.mapInArrow(rare.align, schema)))
-    return reduce(lambda some, more: some.union(more), found)
+    return stacked(found)
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -128,22 +128,25 @@ class _SeedIndex:
         return _SeedIndex(settings, items["item_id"].combine_chunks(), words, hashes[distinct], first_words[distinct])
 
     def count_documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each seed that occurs in a batch, the number of texts with it."""
+        """For each n-gram that occurs in a batch, its number among the distinct ones and the texts with it."""
+        distinct = np.unique(self.hashes)
 
-        def count(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        def count(texts: pa.Array) -> Tally:
             words = _words(texts)
-            places, seeds = self._hits(words)
-            return tally(tally(seeds * len(texts) + words.owners[places])[0] // len(texts))
+            places, hashes = words.grams(self.settings.seed_words)
+            found, grams = equal_pairs(hashes, distinct)
+            return tally(tally(grams * len(texts) + words.owners[places[found]])[0] // len(texts))
 
         for batch in batches:
-            seeds, counts = merged(count(batch["text"][part]) for part in slices(batch["text"]))
-            yield pa.record_batch({"seed": seeds, "count": counts})
+            grams, counts = merged(count(batch["text"][part]) for part in slices(batch["text"]))
+            yield pa.record_batch({"gram": grams, "count": counts})
 
     def rare(self, document_counts: pa.Table) -> _SeedIndex:
         """The index without template and common n-grams."""
-        in_documents = np.bincount(document_counts[0].to_numpy(), document_counts[1].to_numpy(), len(self.hashes))
         _, sharing = runs(self.hashes)
-        in_items, items = sharing.repeat(sharing), self.words.owners[self.first_words]
+        grams, counts = (column.to_numpy() for column in document_counts.columns)
+        in_documents, in_items = np.bincount(grams, counts, len(sharing)).repeat(sharing), sharing.repeat(sharing)
+        items = self.words.owners[self.first_words]
         rarest = np.full(len(self.item_ids), len(self.item_ids))
         np.minimum.at(rarest, items, in_items)
         own = np.flatnonzero(in_items <= np.maximum(rarest[items], self.settings.rare_count))
@@ -176,15 +179,11 @@ class _SeedIndex:
                     "end": words.ends[last],
                 })
 
-    def _hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The join of the texts' n-grams with the seeds: the word at which a seed occurs, and that seed."""
-        places, hashes = words.grams(self.settings.seed_words)
-        found, seeds = equal_pairs(hashes, self.hashes)
-        return places[found], seeds
-
     def _seeded_passages(self, words: Words, patterns: Stretches, needed: np.ndarray) -> tuple[np.ndarray, Stretches]:
         """Items, and passages with enough of their seeds: where the item would lie, and half its length around."""
-        places, seeds = self._hits(words)
+        places, hashes = words.grams(self.settings.seed_words)
+        found, seeds = equal_pairs(hashes, self.hashes)
+        places = places[found]
         texts, items = words.owners[places], self.words.owners[self.first_words[seeds]]
         begins, lengths = places - (self.first_words[seeds] - patterns.starts[items]), patterns.lengths[items]
         starts = np.maximum(begins - lengths // 2, words.bounds[texts])
