@@ -6,7 +6,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,8 @@ from touchline.registry import all_jobs
 from touchline.session import build_session
 from touchline.sources.warehouse import Warehouse
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
 def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     """Run a Spark SQL statement on the tables of a warehouse."""
@@ -22,11 +24,11 @@ def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="touchline", description="Football match analytics on Spark.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job; by default, the football jobs."""
+    parser = argparse.ArgumentParser(prog="touchline", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in {**all_jobs(), "sql": sql}.items():
+    for name, job in (jobs or {**all_jobs(), "sql": sql}).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -46,9 +48,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=80)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job in a session of its own."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     with build_session() as spark:
