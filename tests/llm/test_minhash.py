@@ -14,7 +14,8 @@ def jaccard(one: str, other: str) -> float:
 
 
 def estimates(spark, sketch, pairs):
-    prints = documents(spark, pairs, "a string, b string").select(*(sketch.fingerprint(F.col(c)).alias(c) for c in "ab"))
+    texts = documents(spark, pairs, "a string, b string")
+    prints = texts.select(*(sketch.fingerprint(F.col(name)).alias(name) for name in "ab"))
     return [row[0] for row in prints.select(sketch.similarity(F.col("a"), F.col("b"))).collect()]
 
 

@@ -10,12 +10,12 @@ undecided document of each node moves up a tree, so no task sees more than a nod
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.corpus import bind, packed, row_key, text_or_empty, written
+from touchline.operators.joins import stacked
 from touchline.operators.sequences import numbered, sums_before
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -92,12 +92,13 @@ def pivotal_sample(items: DataFrame, most_members: int, seed: int, fan_in: int =
     drawn, level = [], 0
     while level == 0 or fan_in**level < most_members:
         level += 1
-        entrants = F.sort_array(F.collect_list(F.struct(_uniform(F.col("item.key"), seed, -level).alias("turn"), "item")))
+        turn = _uniform(F.col("item.key"), seed, -level)
+        entrants = F.sort_array(F.collect_list(F.struct(turn.alias("turn"), "item")))
         nodes = undecided.groupBy("stratum", "node").agg(entrants["item"].alias("items"))
         nodes = written(nodes.select("stratum", "node", _duels(F.col("items"), seed, level).alias("outcome")))
         drawn.append(nodes.select(F.explode("outcome.drawn").alias("key")))
         undecided = nodes.selectExpr("stratum", f"node div {fan_in} AS node", "outcome.undecided AS item")
-    return reduce(lambda some, more: some.union(more), drawn, undecided.where("2 * item.mass >= item.size").select("item.key"))
+    return stacked([*drawn, undecided.where("2 * item.mass >= item.size").select("item.key")])
 
 
 def _duels(items: Column, seed: int, level: int) -> Column:

@@ -91,7 +91,8 @@ class QualityClassifier:
         if not layers:
             return QualityClassifier(settings, *_descend([], [], settings))
         embeddings, output, bias = (np.frombuffer(layer.weights, np.float32) for layer in layers)
-        return QualityClassifier(settings, embeddings.reshape(-1, settings.dimensions), output.reshape(-1, _CLASSES), bias)
+        width = settings.dimensions
+        return QualityClassifier(settings, embeddings.reshape(-1, width), output.reshape(width, -1), bias)
 
     def score(self, text: Column) -> Column:
         """The probability that each whole text is good. Null is scored as the empty text."""

@@ -9,6 +9,7 @@ from touchline.llm.corpus import HeldOut, read_table, text_or_empty
 from touchline.llm.decontamination import contamination
 from touchline.llm.extraction import main_text
 from touchline.llm.language import LanguageProfiles
+from touchline.llm.minhash import MinHash
 from touchline.llm.mixing import cycling_weights, mixing_plan
 from touchline.llm.quality import ACCEPT_FROM, QualityClassifier
 from touchline.llm.repeats import remove_repeats
@@ -59,6 +60,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("doc_id", "held_out", "found.score", predicted.alias("predicted"), "found.passages")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its MinHash fingerprint."""
+    fingerprint = MinHash().fingerprint(F.col("text")).alias("fingerprint")
+    return read_table(spark, data_dir, "documents").select("doc_id", fingerprint)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it leaks a benchmark item, and where."""
     return contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
