@@ -10,9 +10,10 @@ from touchline.ml.retraining import with_era
 
 def test_a_shot_passes_through_both_spells_and_only_earlier_meetings_count(spark, make_data):
     records = [record(1), record(2), record(3, (2, 1), (3, 0), match_date="2019-01-01")]
-    passes = [event("Pass", {"pass": {"outcome": outcome}}, match_minute=14) for outcome in (None, None, None, {"id": 9})]
+    outcomes = (None, None, None, {"id": 9})
+    passes = [event("Pass", {"pass": {"outcome": outcome}}, match_minute=14) for outcome in outcomes]
     data_dir = make_data(match_records=records, match_events=[shot(0.5, "Saved"), *passes])
-    states = features.build_extended_match_states(spark, data_dir).where("match_id = 1").orderBy("match_minute").collect()
+    states = sorted(features.build_extended_match_states(spark, data_dir).where("match_id = 1").collect())
 
     def home(state):
         return state.home_shots_on_target, state.home_xg_last5, state.home_xg_prev5, state.home_pass_completion_pct

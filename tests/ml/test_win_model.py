@@ -162,7 +162,8 @@ def test_live_scoring_survives_a_crash_between_batches(spark, odd_dir, model_dir
 
 def test_prediction_drift_is_kept_once_per_model_version(spark, sample_dir, warehouse_dir):
     for _ in range(2):
-        drift = monitoring.prediction_distribution_drift(spark, sample_dir, warehouse_dir, boosting=FEW_ROUNDS).toPandas()
+        found = monitoring.prediction_distribution_drift(spark, sample_dir, warehouse_dir, boosting=FEW_ROUNDS)
+    drift = found.toPandas()
     assert spark.table(monitoring.PREDICTION_DRIFT.name).count() == len(drift) > 0
     assert drift.groupby("match_date")[["baseline_mean", "live_mean"]].sum().to_numpy() == pytest.approx(1)
     assert drift.distance.between((drift.baseline_mean - drift.live_mean).abs() - 1e-9, 1).all()

@@ -112,7 +112,8 @@ def test_a_reloaded_match_lies_in_the_only_bucket_that_was_written_again(spark,
 
 
 def test_the_match_of_the_path_replaces_one_that_the_event_names(spark, make_data):
-    data_dir = make_data(event_files=[landed("events/7.json", [{"id": "a", "match_id": 9, "related": {"match_id": 3}}])])
+    sent = {"id": "a", "match_id": 9, "related": {"match_id": 3}}
+    data_dir = make_data(event_files=[landed("events/7.json", [sent])])
     fields = json.loads(ingestion.ingest_events_bronze(spark, data_dir).first().raw_json, object_pairs_hook=list)
     assert fields == [("id", "a"), ("related", [("match_id", 3)]), ("match_id", 7)]
 

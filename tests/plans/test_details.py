@@ -15,7 +15,8 @@ def test_details_come_only_from_the_section_of_the_events_own_type(spark, make_d
         "shot": {"xg": "n/a", "outcome": {"name": "Goal"}, "type": {"name": "Penalty"}},
     }
     events = [event(kind, payload, event_id=kind) for kind in ("Duel", "Pass", "Shot")]
-    assert [row[10:] for row in sorted(details.build_event_details(spark, make_data(match_events=events)).collect())] == [
+    found = details.build_event_details(spark, make_data(match_events=events))
+    assert [row[10:] for row in sorted(found.collect())] == [
         (None,) * 9,
         (7.5, None, None, None, None, 12, False, False, True),
         (None, None, None, "Goal", "Penalty", None, None, None, None),
@@ -43,5 +44,6 @@ def test_estimates_are_at_least_as_close_as_the_means_of_kind_and_zone(spark, sa
     places = details.event_details(read_events(spark, sample_dir)).drop("xg")
     shots = details.impute_missing_xg(spark, sample_dir).where("NOT is_imputed").join(places, "event_id").toPandas()
     groups = shots.groupby([shots.subtype_name, shots.location_x // 10, shots.location_y // 10], dropna=False)
-    errors = [((guess - shots.given_xg) ** 2).mean() for guess in (shots.estimated_xg, groups.given_xg.transform("mean"))]
+    guesses = (shots.estimated_xg, groups.given_xg.transform("mean"))
+    errors = [((guess - shots.given_xg) ** 2).mean() for guess in guesses]
     assert errors[0] <= errors[1]

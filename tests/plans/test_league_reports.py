@@ -25,11 +25,11 @@ def league(spark, tmp_path_factory):
         for score, count in zip([(1, 0), (0, 0), (0, 2)], counts)
         for _ in range(count)
     ]
-    at_both_venues = [(teams[::-1], score[::-1]) if at % 2 else (teams, score) for at, (teams, score) in enumerate(games)]
+    at_both_venues = games[::2] + [(teams[::-1], score[::-1]) for teams, score in games[1::2]]
     folder = write_tables(
         tmp_path_factory.mktemp("league"),
         match_records=[record(number, *game) for number, game in enumerate(at_both_venues)],
-        league_teams=[{"team_id": team, "team_name": "", "league": "North", "league_order": 1} for team in (1, 2, 3, 4)],
+        league_teams=[{"team_id": team, "league": "North", "league_order": 1} for team in (1, 2, 3, 4)],
     )
     return lambda job, *columns: job(spark, folder).select(*columns or ["*"]).collect()
 

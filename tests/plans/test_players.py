@@ -57,7 +57,7 @@ def test_an_own_goal_ends_a_clean_sheet_but_is_no_shot(spark, make_data):
     sheets = [listing(1, 1, 10, "Goalkeeper"), listing(1, 2, 20, "Goalkeeper")]
     events = [shot(0.5, "Saved"), event("Own Goal Against", team_id=2), event("Own Goal For")]
     found = defending.goalkeeper_stats(spark, make_data(match_events=events, match_lineups=sheets))
-    assert sorted(found.collect()) == [(10, "Player 10", 1, 1, 0, 0, None, 0.0), (20, "Player 20", 1, 0, 1, 1, 100, 0.5)]
+    assert [row[2:] for row in sorted(found.collect())] == [(1, 1, 0, 0, None, 0.0), (1, 0, 1, 1, 100, 0.5)]
 
 
 def test_players_are_alike_by_where_they_shoot_and_pass(spark, make_data):

@@ -74,7 +74,8 @@ def test_rolling_xg_and_possession_average_only_matches_that_have_them(spark, ma
         for team in (1, 1, 1, 2)
     ]
     shots = [shot(0.75, match_id=1, match_period=5), shot(0.5, match_id=2), shot(0.25, match_id=3, team_id=2)]
-    found = performance.team_rolling_xg_possession(spark, make_data(match_records=records, match_events=on_the_ball + shots))
+    data_dir = make_data(match_records=records, match_events=on_the_ball + shots)
+    found = performance.team_rolling_xg_possession(spark, data_dir)
     assert [row[2:] for row in sorted(found.where("team_id = 1").collect())] == [
         (1, 0, 1.0, None, None, None),
         (2, 1, 1.5, 0.5, 0.0, 75.0),

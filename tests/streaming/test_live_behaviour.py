@@ -87,7 +87,8 @@ def test_a_later_line_corrects_an_earlier_one_and_unusable_lines_are_quarantined
 
 
 def test_of_files_that_land_together_the_one_with_the_greater_number_wins(spark, make_data):
-    lines = [json.dumps(sent, default=str) for sent in (event(), shot(outcome="Goal", event_id="a"), shot(event_id="a"))]
+    sent = (event(), shot(outcome="Goal", event_id="a"), shot(event_id="a"))
+    lines = [json.dumps(line, default=str) for line in sent]
     files = [landed("live/batch_9.json", "\n".join(lines[:2])), landed("live/batch_10.json", lines[2])]
     live_tables.stream_live_tables_from_files(spark, make_data(feed_files=files))
     assert spark.table(live_tables.LIVE_MATCH_STATE.name).select("shots", "goals").collect() == [(1, 0)]

@@ -14,9 +14,10 @@ from touchline.streaming.runner import StreamOptions
 def passing(match_id: int, minute: int, times: int) -> list[dict]:
     """Two players who pass to each other so many times each."""
     places = {11: (30.0, 30.0), 12: (60.0, 30.0)}
+    when = {"match_id": match_id, "match_minute": minute}
     return [
-        delivery(pass_between(places[passer], places[23 - passer], match_id=match_id, match_minute=minute, player_id=passer))
-        for passer in [11, 12] * times
+        delivery(pass_between(places[passer], places[receiver], player_id=passer, **when))
+        for passer, receiver in [(11, 12), (12, 11)] * times
     ]
 
 
@@ -47,7 +48,8 @@ def test_a_running_job_mirrors_earlier_shots_once_their_match_has_a_record(spark
 
 
 def test_snapshots_are_cumulative_and_stoppage_time_ends_its_half(spark, make_data):
-    feed = passing(1, 14, 9) + passing(1, 15, 1) + passing(1, 47, 2) + [delivery(event(match_period=2, match_minute=45))]
+    feed = passing(1, 14, 9) + passing(1, 15, 1) + passing(1, 47, 2)
+    feed.append(delivery(event(match_period=2, match_minute=45)))
     found = live_pitch.stream_pass_network_snapshots(spark, make_data(live_feed=feed))
     links = found.where("passer_id = 11 AND receiver_id = 12").select("snapshot_minute", "n_passes")
     assert sorted(links.collect()) == [(30, 10), (45, 12), (60, 12)]

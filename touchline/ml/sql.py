@@ -116,7 +116,8 @@ records AS (
 last_five AS (
     SELECT s.match_id, s.team_id, earlier.match_id AS earlier_id
     FROM sheets s JOIN sheets earlier ON earlier.team_id = s.team_id AND earlier.match_date < s.match_date
-    QUALIFY row_number() OVER (PARTITION BY s.match_id, s.team_id ORDER BY earlier.match_date DESC, earlier_id DESC) <= 5
+    WINDOW newest_first AS (PARTITION BY s.match_id, s.team_id ORDER BY earlier.match_date DESC, earlier.match_id DESC)
+    QUALIFY row_number() OVER newest_first <= 5
 ),
 key_players AS (
     SELECT f.match_id, f.team_id, player_id

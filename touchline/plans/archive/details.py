@@ -94,8 +94,9 @@ def impute_missing_xg(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
     The estimate never looks at a shot's outcome, and bronze is left as it is.
     """
+    given = "IF(xg BETWEEN 0 AND 1, xg, NULL) AS given_xg"
     shots = event_details(read_events(spark, data_dir).where("event_type_name = 'Shot'")).selectExpr(
-        "event_id", "match_id", "location_x", "location_y", "subtype_name", "IF(xg BETWEEN 0 AND 1, xg, NULL) AS given_xg"
+        "event_id", "match_id", "location_x", "location_y", "subtype_name", given
     )
     completed = with_estimated_xg(shots).selectExpr(
         "event_id",

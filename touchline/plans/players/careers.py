@@ -45,12 +45,13 @@ def appearances(events: DataFrame, *also_by: str) -> DataFrame:
     """
     keys = ["match_id", "player_id", *also_by]
     loaded = F.expr("max(ingestion_ts) AS ingestion_ts")
+    sums = (F.sum(name).alias(name) for name in APPEARANCE_TOTALS)
     return (
         with_pass_details(with_shot_details(events.where("player_id IS NOT NULL")))
         .groupBy(*keys, "player_name")
         .agg(loaded, *(F.expr(f"{total} AS {name}") for name, total in APPEARANCE_TOTALS.items()))
         .groupBy(*keys)
-        .agg(F.max("player_name").alias("player_name"), loaded, *(F.sum(name).alias(name) for name in APPEARANCE_TOTALS))
+        .agg(F.max("player_name").alias("player_name"), loaded, *sums)
     )
 
 

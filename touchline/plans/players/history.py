@@ -44,7 +44,8 @@ def career_versions(added: DataFrame) -> DataFrame:
         .where("matches + shots + pressures + dribbles > 0 OR NOT player_name <=> old_name")
     )
     totals = ("matches", *_COUNTED)
-    summed = sums_before(changes, player, ["valid_from"], {f"old_{name}": name for name in ("versions", *totals)}, month)
+    earlier = {f"old_{name}": name for name in ("versions", *totals)}
+    summed = sums_before(changes, player, ["valid_from"], earlier, month)
     return minima_before(summed, player, [F.desc("valid_from")], {"valid_to": "valid_from"}, -month).selectExpr(
         "player_id",
         "int(old_versions + 1) AS version_no",
