@@ -1,3 +1,3 @@
 """Football match analytics on Spark: ingestion, history tables, a win model and live streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
