@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.support.comparison import run_sql
 from touchline import cli
 from touchline.registry import all_jobs
 
@@ -18,10 +19,11 @@ def test_a_jobs_parameters_are_its_flags(spark, run, odd_dir, tmp_path):
 
 
 def test_sql_finds_the_tables_of_a_warehouse_in_a_new_catalog(spark, run, odd_dir, warehouse_dir, capsys):
-    run("stream_upsert_events", odd_dir, "--warehouse-dir", warehouse_dir, "--partitions", 2, "--show", 0)
+    run("stream_upsert_events", odd_dir, "--warehouse-dir", warehouse_dir, "--cohort-buckets", 2, "--show", 0)
     spark.sql("DROP TABLE live.current_events")
     run("sql", warehouse_dir, "SELECT count(*) || ' in ' || count(DISTINCT bucket) FROM live.current_events")
-    assert "300 in 2" in capsys.readouterr().out
+    _, [(events,)] = run_sql(odd_dir, "SELECT count(DISTINCT event_id) FROM live_feed")
+    assert f"{events} in 2" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("name", ["train_win_probability", "stream_live_match_tables", "shot_map"])

@@ -5,7 +5,6 @@ Going by files, and not by a time in the rows, also catches rows that are delive
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.sources.storage import Location

@@ -17,7 +17,7 @@ from touchline.plans.teams.results import current_matches, read_results
 from touchline.registry import entry_point
 from touchline.session import run_concurrently
 from touchline.sources.partitioned import BatchLog
-from touchline.sources.tables import LINEUPS, LIVE_FEED, RECORDS, read_events
+from touchline.sources.tables import LINEUPS, LIVE_FEED, read_events
 from touchline.sources.warehouse import Table, Warehouse
 from touchline.streaming.deliveries import Transform
 from touchline.streaming.dimensions import Dimension

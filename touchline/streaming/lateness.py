@@ -11,7 +11,6 @@ from touchline.functions.clock import as_instant, minute_of, seconds_between
 from touchline.functions.events import with_shot_details
 from touchline.operators.sequences import maxima_before
 from touchline.registry import entry_point
-from touchline.session import cached
 from touchline.sources.partitioned import BucketedTable, buckets_for
 from touchline.sources.storage import materialize
 from touchline.sources.tables import LIVE_FEED
