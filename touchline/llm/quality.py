@@ -42,7 +42,7 @@ class QualitySettings:
     shortest_gram: int = 3
     longest_gram: int = 4
     epochs: int = 5
-    learning_rate: float = 1.0
+    learning_rate: float = 0.3
     seed: int = 7
 
 
