@@ -19,7 +19,7 @@ equality is always judged on the bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ from touchline.llm.arrays import HASH_BASE, batches, ranges, runs, runs_at, scra
 from touchline.llm.corpus import lookup_side, text_or_empty, written
 from touchline.llm.suffix_array import MAX_SYMBOLS, suffix_arrays
 from touchline.llm.text import slices
+from touchline.operators.joins import stacked
 
 # A document is known by ``rank``, its place in the corpus, and ``twin``, which tells rows of one id apart.
 _DOCUMENT = ["rank", "twin"]
@@ -66,15 +67,14 @@ def remove_repeats(documents: DataFrame, min_length: int = 100, max_group: int =
         groups = written(_groups(pieces))
         too_large = (F.col("pieces") > max_group) & F.lit(anchor_length < min_length)
         new.append(groups.where("pieces = 1").select(*unique.columns))
-        new.append(_first_occurrences(pieces, groups.where("pieces > 1").where(~too_large), min_length))
+        new.append(written(_first_occurrences(pieces, groups.where("pieces > 1").where(~too_large), min_length)))
         if groups.where(too_large).isEmpty():
             break
         passages = pieces.join(lookup_side(groups.where(too_large).select("anchor")), "anchor", "left_semi")
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    all_new = written(reduce(lambda some, more: some.union(more), new))
-    return _with_windows(texts, all_new).mapInArrow(partial(_cut_out_repeats, min_length), schema)
+    return _with_windows(texts, stacked(new)).mapInArrow(partial(_cut_out_repeats, min_length), schema)
 
 
 def _anchor_lengths(min_length: int) -> list[int]:
