@@ -25,6 +25,7 @@ _GRAM_LENGTHS = (1, 2, 3, 4, 5)
 # An n-gram is its length followed by 40 bits of its hash, so ties in a profile go to the shorter one.
 _HASH_BITS = 40
 _GRAM_BITS = _HASH_BITS + 3
+_PARTS = 256
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,10 @@ class LanguageProfiles:
             .groupBy("lang", "gram")
             .agg(F.sum("count").alias("count"))
         )
-        ranked = top_per_group(counts, ["lang"], [F.desc("count"), "gram"], size)
+        # A language's n-grams are first thinned out in parts, so that no task ranks all of them.
+        order = [F.desc("count"), "gram"]
+        contenders = top_per_group(counts.withColumn("part", F.col("gram") % _PARTS), ["lang", "part"], order, size)
+        ranked = top_per_group(contenders.drop("part"), ["lang"], order, size)
         table = ranked.limit(MAX_LANGUAGES * size + 1).toArrow().sort_by("gram")
         names, languages = np.unique(table["lang"].to_pylist(), return_inverse=True)
         if len(names) > MAX_LANGUAGES:
