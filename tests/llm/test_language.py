@@ -63,6 +63,12 @@ def test_a_tie_goes_to_the_first_name(spark):
     assert guesses(LanguageProfiles.learn(frame), frame) == [("bb", 1.0), ("bb", 1.0), ("und", 0.0)]
 
 
+def test_marks_digits_and_symbols_are_no_letters(spark):
+    profiles = LanguageProfiles.learn(documents(spark, TRAINING, LABELLED))
+    found = guesses(profiles, documents(spark, enumerate(["❤\ufe0f \u0301 42 ½ _", "42 語"])))
+    assert [lang for lang, _ in found] == ["und", "aa"]
+
+
 def test_an_empty_table_teaches_nothing(spark):
     nothing = documents(spark, [], LABELLED)
     profiles = LanguageProfiles.learn(nothing)

@@ -74,7 +74,8 @@ class LanguageProfiles:
         def nearest_language(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._nearest(texts[part], text_profile_size) for part in slices(texts)])
 
-        return nearest_language(text.cast("string"))
+        # Accents belong to words, but a text of accents alone has no letter.
+        return nearest_language(F.when(text.rlike(r"\p{L}"), text.cast("string")))
 
     def _nearest(self, texts: pa.Array, profile_size: int) -> pa.Array:
         owners, grams, ranks = _profiles(texts, min(profile_size, self.size))
