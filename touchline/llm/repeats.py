@@ -66,11 +66,12 @@ def remove_repeats(documents: DataFrame, min_length: int = 100, max_group: int =
         pieces = written(_distinct_pieces(passages, anchor_length, min_length))
         groups = written(_groups(pieces))
         too_large = (F.col("pieces") > max_group) & F.lit(anchor_length < min_length)
-        new.append(groups.where("pieces = 1").select(*unique.columns))
-        new.append(written(_first_occurrences(pieces, groups.where("pieces > 1").where(~too_large), min_length)))
-        if groups.where(too_large).isEmpty():
+        crowded = lookup_side(groups.where(too_large).select("anchor"))
+        sortable = pieces.join(crowded, "anchor", "left_anti").join(groups.where("pieces > 1"), "anchor", "left_semi")
+        new += [groups.where("pieces = 1").select(*unique.columns), written(_first_occurrences(sortable, min_length))]
+        if crowded.isEmpty():
             break
-        passages = pieces.join(lookup_side(groups.where(too_large).select("anchor")), "anchor", "left_semi")
+        passages = pieces.join(crowded, "anchor", "left_semi")
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -114,11 +115,10 @@ def _distinct_pieces(passages: DataFrame, anchor_length: int, min_length: int) -
     )
 
 
-def _first_occurrences(pieces: DataFrame, groups: DataFrame, min_length: int) -> DataFrame:
-    """The new windows of the given groups. Groups of like size are sorted side by side."""
+def _first_occurrences(pieces: DataFrame, min_length: int) -> DataFrame:
+    """The new windows of whole groups of pieces. Groups of like size are sorted side by side."""
     return (
-        pieces.join(groups, "anchor", "left_semi")
-        .groupBy("anchor")
+        pieces.groupBy("anchor")
         .agg(F.sort_array(F.collect_list(F.struct(*_DOCUMENT, "start", "data"))).alias("pieces"))
         .select("pieces")
         .sortWithinPartitions(F.size("pieces"))
