@@ -6,10 +6,14 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tests.support.comparison import assert_matches_sql
 from tests.support.rows import add_file, delivery, event, landed, make_unreadable, shot
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import lateness, live_tables, quality, sql
+from touchline.streaming.deliveries import EventTracker
 from touchline.streaming.feed_files import FEED_LINES, stream_bronze_ingest
 from touchline.streaming.match_figures import SCOREBOARD, stream_live_scoreboard
 from touchline.streaming.runner import StreamOptions
@@ -29,6 +33,19 @@ def test_a_goal_leaves_the_scoreboard_when_it_is_taken_back_or_moved(spark, feed
     assert after(delivery(shot(event_id="a", match_id=2, match_minute=8), arrived=90_000), goal) == [(2, 1, 0, 8)]
 
 
+def test_a_match_that_lost_its_last_event_just_before_a_stop_leaves_the_board(spark, feed, warehouse_dir, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    feed.deliver(delivery(shot(event_id="a")))
+    stream_live_scoreboard(spark, feed.data_dir, warehouse_dir)
+    feed.deliver(delivery(shot(event_id="a", match_id=2), arrived=90_000))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(EventTracker, "_recompute", stop)
+        stream_live_scoreboard(spark, feed.data_dir, warehouse_dir)
+    assert [row.match_id for row in stream_live_scoreboard(spark, feed.data_dir, warehouse_dir).collect()] == [2]
+
+
 def test_minute_counts_forget_old_minutes_and_report_dropped_rows(spark, feed, warehouse_dir, caplog):
     feed.deliver(delivery(shot(), 0), delivery(event(), happened=500, arrived=1))
     feed.deliver(delivery(event(), happened=0, arrived=10), delivery(event(), happened=0, arrived=10.01))

@@ -7,7 +7,7 @@ from pathlib import Path
 from tests.support.rows import add_file, delivery, event, pass_between, record, shot
 from touchline.plans.pitch.report import match_pitch_report, of_match
 from touchline.sources.tables import read_events
-from touchline.streaming import deliveries, lateness, live_pitch
+from touchline.streaming import deliveries, lateness, live_pitch, live_tables
 from touchline.streaming.runner import StreamOptions
 
 
@@ -66,6 +66,13 @@ def test_choosing_a_match_and_a_player_selects_rows_without_changing_them(spark,
     assert len(everyone) == 4 and chosen[0] in everyone
 
 
+def test_the_analysis_reads_the_table_of_the_live_job_as_it_stands(spark, feed, warehouse_dir):
+    feed.deliver(delivery(shot()))
+    live_tables.stream_live_match_tables(spark, feed.data_dir, warehouse_dir)
+    feed.deliver(delivery(shot(), 5))
+    assert [row.shots for row in live_pitch.live_pitch_analysis(spark, feed.data_dir, warehouse_dir).collect()] == [1]
+
+
 def test_the_choice_of_a_match_reaches_the_scan(spark, make_data, capsys):
     data_dir = make_data(match_records=[record(1), record(2)], match_events=[shot(), shot(match_id=2)])
     assert [row.match_id for row in match_pitch_report(spark, data_dir, match_id=2).collect()] == [2]

@@ -119,6 +119,13 @@ class BucketedTable(_PartitionedTable):
         """The numbers of the buckets to which ``rows`` belong."""
         return sorted(row.bucket for row in rows.select(self._bucket).distinct().collect())
 
+    def buckets_holding(self, keys: DataFrame) -> list[int]:
+        """The numbers of the buckets in which rows match ``keys``. This scans those columns of the whole table."""
+        reader = self.spark.read.schema(StructType(list(keys.schema)).add("bucket", "long"))
+        stored = reader.parquet(self.folder.path) if self.folder.exists() else reader.parquet()
+        matching = stored.join(keys, keys.columns, "left_semi")
+        return [row.bucket for row in matching.select("bucket").distinct().collect()]
+
     def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
         """The rows of some buckets; the other folders are not even listed."""
         return self._scan(self._stored(buckets))

@@ -115,19 +115,24 @@ class EventTracker:
             placed = lookup(batch.where("ingestion_ts IS NOT NULL").drop("cohort"), matches, ["match_id"])
             arrived = self._enrich(placed)
             self._events.rewrite(sorted(cohorts), lambda stored: current_events(stored.unionByName(arrived)))
-        self._recompute(self._events, self._views, sorted(cohorts))
+        self._recompute(sorted(cohorts))
 
     def _stored_cohorts(self, matches: DataFrame) -> list[int]:
-        return self._events.buckets_of(self._events.read().join(matches.select("match_id"), "match_id", "left_semi"))
+        """Where these matches lie. After a stop, a view may still hold one that has lost its last event."""
+        ids = matches.select("match_id")
+        return sorted({cohort for table in self._tables.values() for cohort in table.buckets_holding(ids)})
 
-    def _recompute(self, source: BucketedTable, views: Sequence[View], cohorts: list[int]) -> None:
-        def update(view: View) -> None:
-            places = self._events.read_buckets(cohorts).select("match_id", "cohort").distinct()
+    def _recompute(self, cohorts: list[int]) -> None:
+        def update(view: View, source: DataFrame) -> None:
             table = self._tables[view.table]
-            table.write_buckets(cohorts, lookup(view.derive(source.read_buckets(cohorts)), places, ["match_id"]))
-            self._recompute(table, view.feeds, cohorts)
+            table.write_buckets(cohorts, lookup(view.derive(source), places, ["match_id"]))
+            for dependent in view.feeds:
+                update(dependent, table.read_buckets(cohorts))
 
-        run_concurrently(self._job.spark, [partial(update, view) for view in views if cohorts])
+        if cohorts and self._views:
+            events = self._events.read_buckets(cohorts)
+            places = events.select("match_id", "cohort").distinct()
+            run_concurrently(self._job.spark, [partial(update, view, events) for view in self._views])
 
     def _follow_fixtures(self) -> None:
         """Recompute the matches whose fixture differs from the one that the views were last given."""
@@ -137,9 +142,9 @@ class EventTracker:
         given, given_version = state / "fixtures", state / "fixtures_version"
         now = self._fixtures.refreshed()
         if given_version.read_text() != self._fixtures.version:
-            before = now.sparkSession.read.schema(now.schema).parquet(*[given.path] * given.exists())
+            before = now.sparkSession.read.schema(now.schema).parquet(given.path) if given.exists() else now.limit(0)
             changed = now.exceptAll(before).union(before.exceptAll(now))
-            self._recompute(self._events, self._views, self._stored_cohorts(changed))
+            self._recompute(self._stored_cohorts(changed))
             now.write.mode("overwrite").parquet(given.path)
             given_version.write_text(self._fixtures.version)
 

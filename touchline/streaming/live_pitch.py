@@ -36,6 +36,7 @@ from touchline.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 XG_LINE = Table("live.gold_shot_map", "gold", "Each live shot's marker, with its team's running xG and goals")
 NETWORK_SNAPSHOTS = Table("live.gold_pass_networks", "gold", "Each team's pass network after every 15 minutes")
 COUNTED_EVENTS = Table("live.silver_counted_events", "silver", "Each event's last good delivery")
+OWN_PITCH_EVENTS = replace(PITCH_EVENTS, name="live.gold_report_pitch_events")
 
 SNAPSHOT_MINUTES = 15
 HALF_MINUTES = 45
@@ -152,24 +153,25 @@ def live_pitch_analysis(
     team_id: int | None = None,
     player_id: int | None = None,
 ) -> DataFrame:
-    """Run the pitch analysis on ``live.gold_pitch_events``, and return a row per match, team and player.
+    """Run the pitch analysis on the live pitch events, and return a row per match, team and player.
 
-    If the live job keeps that table in this warehouse, it is read as it stands; otherwise it is first
-    brought up to date with the feed. A chosen match is analysed alone. A chosen team or player only
-    selects rows, since their figures depend on the whole match.
+    If the live job keeps ``live.gold_pitch_events`` in this warehouse, that is read as it stands;
+    otherwise a table of the same kind is first brought up to date with the feed. A chosen match is
+    analysed alone. A chosen team or player only selects rows, since their figures depend on the match.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse.checkpoint(SILVER).exists():
+    source = PITCH_EVENTS if warehouse.checkpoint(SILVER).exists() else OWN_PITCH_EVENTS
+    if source is OWN_PITCH_EVENTS:
         job = StreamJob(spark, LIVE_FEED, data_dir, warehouse.root, CATCH_UP)
         stamped = job.input.withColumn("ingested_at", utc_now())
-        EventTracker(job, stamped, COUNTED_EVENTS, [View(PITCH_EVENTS, pitch_events)], prepare=_good).run()
+        EventTracker(job, stamped, COUNTED_EVENTS, [View(source, pitch_events)], prepare=_good).run()
 
     def store(table: Table, rows: DataFrame) -> DataFrame:
         return warehouse.replace(replace(table, name=table.name.replace("gold.", "live.gold_report_")), rows)
 
     schema = pitch_events(LIVE_FEED.empty(spark).withColumn("ingested_at", utc_now())).schema
     # A copy gives all parts of the report the same moment of a table that keeps changing.
-    events = materialize(of_match(warehouse.read(PITCH_EVENTS, schema), match_id))
+    events = materialize(of_match(warehouse.read(source, schema), match_id))
     events = events.withColumnRenamed("event_type", "event_type_name")
     matches = stored_matches(of_match(RECORDS.read(spark, data_dir), match_id))
     sheets = player_sheets(events, write_pitch_report(store, events, matches), matches)

@@ -41,7 +41,7 @@ class StreamOptions:
     interval: str | None = None
     files_per_batch: int | None = None
     partitions: int | None = None
-    cohort_hours: int = 6
+    cohort_hours: int = 12
     cohort_buckets: int | None = None
 
     @property
