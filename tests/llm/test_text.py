@@ -31,6 +31,11 @@ def test_invalid_utf8_is_read_as_a_replacement_character():
     assert len(Characters.of(pa.array([b"a\xff b"]), as_written).words().hashes) == 2
 
 
+def test_words_of_a_very_long_text_hash_as_in_a_short_one():
+    short, long = (Characters.of(pa.array(["a bé c " * times]), as_written).words() for times in (1, 200_000))
+    assert np.array_equal(long.hashes, np.tile(short.hashes, 200_000)) and long.ends[-1] == 7 * 200_000 - 1
+
+
 def test_character_grams_of_a_very_long_text_are_counted_once_each():
     text = prose(1, 100_000)
     expected = Counter(f" {word} "[at : at + 4] for word in text.split() for at in range(len(word) - 1))

@@ -61,7 +61,7 @@ def test_segments_count_together_only_if_that_is_more_telling():
 
 def test_every_passage_of_a_very_long_text_is_found(spark, model):
     first, second = "Grawlix, jarns é NITTLES", "quimped ka jarns"
-    text = f"é {prose(1, 60_000)} {first} {prose(2, 60_000)} {second}"
+    text = f"é {prose(1, 60_000)} {first} {prose(2, 240_000)} {second}"
     (found,) = assess(spark, model, [text])
     assert [text[passage.start : passage.end] for passage in found.passages] == [first, second]
     assert found.score > 0.7

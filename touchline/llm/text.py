@@ -19,7 +19,6 @@ from touchline.llm.arrays import HASH_BASE, batches, scramble, span_hashes
 SLICE_BYTES = 1 << 18
 # What a text counts for besides its bytes. It limits a slice to 4,096 texts, however short.
 _BYTES_PER_ROW = 64
-_POSITIONS_AT_ONCE = SLICE_BYTES
 _SPACE = ord(" ")
 
 Alphabet = Callable[[str], str]
@@ -30,6 +29,11 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return batches(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW, SLICE_BYTES)
 
 
+def portions(count: int) -> Iterator[slice]:
+    """Cut the characters or words of a slice into parts: one, unless the slice is a very long text."""
+    return (slice(first, first + SLICE_BYTES) for first in range(0, max(count, 1), SLICE_BYTES))
+
+
 def as_written(character: str) -> str:
     """The alphabet that keeps case and punctuation; only white space separates words."""
     return " " if character.isspace() else character
@@ -78,13 +82,12 @@ class Characters:
     @staticmethod
     def of(texts: pa.Array, alphabet: Alphabet) -> Characters:
         """Spell texts in an alphabet. Null counts as empty, and invalid UTF-8 as U+FFFD."""
-        encoded = texts.cast(pa.large_binary()).to_pylist()
-        padded = [f" {(text or b'').decode(errors='replace')} " for text in encoded]
-        points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-        spelling = np.bincount(points).astype(np.uint32)
-        present = spelling.nonzero()[0]
-        spelling[present] = [ord(alphabet(chr(point))) for point in present.tolist()]
-        return Characters(spelling.take(points), np.cumsum([0, *map(len, padded)]))
+        padded = [f" {(text.as_py() or b'').decode(errors='replace')} " for text in texts.cast(pa.large_binary())]
+        joined = "".join(padded)
+        points = np.empty(len(joined), np.uint32)
+        for part in portions(len(joined)):
+            points[part] = _spelled(joined[part], alphabet)
+        return Characters(points, np.cumsum([0, *map(len, padded)]))
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -96,13 +99,23 @@ class Characters:
         starts, ends = edges[::2], edges[1::2]
         bounds = starts.searchsorted(self.bounds)
         owners = np.arange(len(self)).repeat(np.diff(bounds))
+        hashes = np.empty(len(starts), np.uint64)
+        for part in portions(len(starts)):
+            hashes[part] = self.hashes(starts[part], ends[part])
         origins = self.bounds[owners] + 1
-        return Words(span_hashes(self.points, starts, ends), owners, starts - origins, ends - origins, bounds)
+        starts -= origins
+        ends -= origins
+        return Words(hashes, owners, starts, ends, bounds)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of each of these spans of ``points``. The work follows the stretch that they cover."""
+        first, end = starts.min(initial=len(self.points)), ends.max(initial=0)
+        return span_hashes(self.points[first:end], starts - first, ends - first)
 
     def grams(self, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Text and hash of every ``length`` characters of a word and the two spaces around it, in portions."""
-        for first in range(0, len(self.points), _POSITIONS_AT_ONCE):
-            points = self.points[first : first + _POSITIONS_AT_ONCE + length - 1]
+        for part in portions(len(self.points)):
+            points = self.points[part.start : part.stop + length - 1]
             count = max(len(points) - length + 1, 0)
             filled = points != _SPACE
             valid = filled[:count] | filled[length - 1 :] if length < 3 else np.ones(count, bool)
@@ -113,5 +126,14 @@ class Characters:
                 if 0 < shift < length - 1:
                     valid &= filled[shift : shift + count]
             places = valid.nonzero()[0]
-            owners = np.arange(len(self)).repeat(np.diff(places.searchsorted(self.bounds - first)))
+            owners = np.arange(len(self)).repeat(np.diff(places.searchsorted(self.bounds - part.start)))
             yield owners, scramble(hashes[places])
+
+
+def _spelled(text: str, alphabet: Alphabet) -> np.ndarray:
+    """The alphabet is asked once for each distinct character."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    spelling = np.bincount(points).astype(np.uint32)
+    present = spelling.nonzero()[0]
+    spelling[present] = [ord(alphabet(chr(point))) for point in present.tolist()]
+    return spelling.take(points)

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import equal_pairs, runs, scramble, span_hashes, tally
+from touchline.llm.arrays import Tally, equal_pairs, merged, runs, scramble, tally
 from touchline.llm.corpus import binary_labels, lookup_side, text_or_empty, written
-from touchline.llm.text import Characters, Words, letters_and_digits, slices
+from touchline.llm.text import Characters, Words, letters_and_digits, portions, slices
 
 TOXIC_FROM = 0.7
 
@@ -65,10 +65,12 @@ class _Lexicon:
 
     def look_up(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         """The words and the first entry of each. All ordinary words share one entry, the last."""
-        words, users, terms = _terms(texts, self.settings)
+        characters = Characters.of(texts, letters_and_digits)
+        words = characters.words()
         entries = np.full(len(words.hashes), len(self.terms))
-        found, known = equal_pairs(terms, self.terms)
-        np.minimum.at(entries, users[found], self.entries[known])
+        for users, terms in _terms(characters, words, self.settings):
+            found, known = equal_pairs(terms, self.terms)
+            np.minimum.at(entries, users[found], self.entries[known])
         return words, entries
 
 
@@ -185,18 +187,25 @@ def joint_log_e_value(margins: Sequence[float]) -> float:
     return least
 
 
-def _terms(texts: pa.Array, settings: ToxicitySettings) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words, and the word and the hash of each of their terms."""
+def _terms(characters: Characters, words: Words, settings: ToxicitySettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word and the hash of every term, in portions."""
+    stem_sizes = range(settings.shortest_stem, settings.longest_stem + 1)
+    for part in portions(len(words.hashes)):
+        sizes = words.ends[part] - words.starts[part]
+        stemmed = [np.flatnonzero(sizes >= size) for size in stem_sizes]
+        users = part.start + np.concatenate([np.arange(len(sizes)), *stemmed])
+        # A whole word takes in the space after it, which tells it from a stem.
+        lengths = np.concatenate([sizes + 1, *(np.full(len(some), size) for some, size in zip(stemmed, stem_sizes))])
+        starts = characters.bounds[words.owners[users]] + 1 + words.starts[users]
+        yield users, (characters.hashes(starts, starts + lengths) >> _OWNER_BITS).view(np.int64)
+
+
+def _term_counts(texts: pa.Array, settings: ToxicitySettings) -> Tally:
+    """Counts by a key of term and text."""
     characters = Characters.of(texts, letters_and_digits)
     words = characters.words()
-    sizes = words.ends - words.starts
-    stem_sizes = range(settings.shortest_stem, settings.longest_stem + 1)
-    stemmed = [np.flatnonzero(sizes >= size) for size in stem_sizes]
-    users = np.concatenate([np.arange(len(sizes)), *stemmed])
-    # A whole word takes in the space after it, which tells it from a stem.
-    lengths = np.concatenate([sizes + 1, *(np.full(len(some), size) for some, size in zip(stemmed, stem_sizes))])
-    starts = (characters.bounds[words.owners] + 1 + words.starts)[users]
-    return words, users, (span_hashes(characters.points, starts, starts + lengths) >> _OWNER_BITS).view(np.int64)
+    found = _terms(characters, words, settings)
+    return merged(tally(terms << _OWNER_BITS | words.owners[users]) for users, terms in found)
 
 
 def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -237,8 +246,7 @@ def _learn_lexicon(examples: DataFrame, settings: ToxicitySettings) -> _Lexicon:
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                words, users, terms = _terms(batch["text"][part], settings)
-                keys, counts = tally(terms << _OWNER_BITS | words.owners[users])
+                keys, counts = _term_counts(batch["text"][part], settings)
                 terms = (keys.view(np.uint64) >> _OWNER_BITS).view(np.int64)
                 is_toxic = batch["label"][part].to_numpy()[keys % (1 << _OWNER_BITS)].astype(float)
                 # Saying a word again within a text is weaker evidence than its use in another text.
