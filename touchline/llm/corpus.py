@@ -43,7 +43,9 @@ def row_key(*columns: str) -> Column:
     Rows with equal keys are repeats of each other. Rows that lack an id, or share one by mistake,
     are still told apart by their content.
     """
-    return F.struct("doc_id", F.xxhash64(F.isnull("text"), "text", *columns).alias("digest"))
+    key = F.struct("doc_id", F.xxhash64(F.isnull("text"), "text", *columns))
+    # This is the type that a written key comes back with. A join would cast any other, and shuffle again.
+    return key.cast("struct<doc_id: bigint, digest: bigint>")
 
 
 def packed(documents: DataFrame, key: Column) -> DataFrame:

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import batches, ranges
 from touchline.llm.components import LINKS, component_roots, contract
-from touchline.llm.corpus import packed, repeat_number, row_key, written
+from touchline.llm.corpus import packed, row_key, written
 from touchline.operators.joins import lookup
+from touchline.operators.ranking import top_per_group
 
 _BITS = 64
 _SHINGLES_AT_ONCE = 1 << 15
@@ -72,9 +73,9 @@ class SimHash:
 
     def deduplicated(self, documents: DataFrame) -> DataFrame:
         """One row, unchanged, of each component: that with the least ``doc_id``, once even if it is repeated."""
-        keepers = self.classes(documents).where("represents").select("key")
-        kept = packed(documents, row_key()).join(keepers, "key", "left_semi")
-        return kept.withColumn("repeat", repeat_number()).where("repeat = 0").select("row.*")
+        keepers = self.classes(documents).where("represents").select("key").distinct()
+        without_repeats = top_per_group(packed(documents, row_key()), ["key"], ["key"], 1)
+        return without_repeats.join(keepers, "key").select("row.*")
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Pairs of values of ``fingerprint`` that connect exactly those that a chain of near ones connects."""
