@@ -147,6 +147,8 @@ def test_late_leads_are_near_certain_and_worth_more_than_early_ones(spark, large
     early, late = (one_up.query(minutes).p_home_win.mean() for minutes in ("match_minute <= 5", "match_minute >= 90"))
     assert late > early + 0.1
     assert accuracy(tested) > leader_accuracy(tested)
+    ranking = evaluation.model_feature_importance(spark, large_sample_dir, warehouse_dir).orderBy("rank_no").collect()
+    assert ranking[0].feature == "current_score_diff"
 
 
 def test_live_scoring_survives_a_crash_between_batches(spark, odd_dir, model_dir, trained, tmp_path):
