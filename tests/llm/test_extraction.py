@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.llm.pages import STYLES, RandomPage
 from tests.llm.texts import documents, prose, with_clashing_columns
 from touchline.llm.extraction import article, main_text
 from touchline.llm.queries import page_texts
@@ -41,6 +42,12 @@ LAYOUTS = {
         <tr><td colspan=2>{NOTE}</table>""",
     "split by an advert": f"""<div class=top>{TITLE}</div><div class=part>{wrapped("<p>{}", BLOCKS[1:4])}</div>
         <div class=x><p>{ADVERT}</p></div><div class=part>{wrapped("<p>{}", BLOCKS[4:])}</div><div>{NOTE}</div>""",
+    "frame named after its sidebar": f"""<div>{NOTE}</div><div class="layout sidebar-right">
+        <div><h2>{BLOCKS[0]}</h2>{wrapped("<p>{}")}</div><div class=sidebar><p>{prose(7, 400)}</div></div>""",
+    "sidebar named like a frame": f"""<div class="sidebar-content"><h3>About</h3><p>{prose(7, 400)}</div>
+        <div><h2>{BLOCKS[0]}</h2>{wrapped("<p>{}</p><div class='ad-container'>Buy</div>")}</div>""",
+    "sections in bare boxes": f"""<div>{TITLE}<div>{wrapped("<p>{}", BLOCKS[1:4])}</div><div><p>{ADVERT}</div>
+        <div>{wrapped("<p>{}", BLOCKS[4:])}</div>{REMARKS}<div><b>A reader</b><p>{prose(9, 60)}</div></div>""",
     "furniture inside": TITLE + wrapped("<p>{}</p><div class='ad'>Buy</div><form><label>Mail<input></form>"),
     "page in a form": f"<form><nav>{MENU}</nav><div>{BODY}</div><footer>{NOTE}</footer></form>",
     "hidden": f"<div>{BODY}<p hidden>{NOTE}</p><p style='display: none'>{NOTE}</p><template><p>{NOTE}</template></div>",
@@ -54,6 +61,13 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert article(f"{head}<body class='nav-open'><!-- <p>no</p> -->{LAYOUTS[layout]}") == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_nine_in_ten_random_layouts_give_exactly_their_article(style):
+    pages = [RandomPage(style, seed) for seed in range(200)]
+    exact = sum(article(page.html) == "\n".join(page.blocks) for page in pages)
+    assert exact >= (200 if style in ("semantic", "named") else 180)
+
+
 @pytest.mark.parametrize("opening", ["<div><h1>{}</h1>", "<form><article><h2>{}</h2>"])
 def test_a_short_article_outweighs_a_longer_notice_and_comments(opening):
     headline, text = "Rain is expected in the north for the rest of the week", prose(1, 12)
@@ -78,6 +92,7 @@ def test_the_surge_decides_where_markup_says_nothing():
         ("<p>cut<a href='sh", "cut"),
         ("<p>open<script>var a", "open"),
         ("<nav>only a menu</nav>", ""),
+        ("<div class='ad-container'>only an advert</div>", ""),
         (f"<p>&#{'9' * 5000};", "�"),
     ],
     ids=lambda value: value[:16],

@@ -20,6 +20,9 @@ from touchline.llm.markup import Line, text_lines
 # Blank lines per edge of a box. A window of three spans a box inside the text, but not the way to a neighbour.
 _BLANKS_PER_EDGE = 2
 _WEIGHT_PER_EMPHASIS = 3
+# In characters: a section is longer than an advert, and its first line longer than a comment's signature.
+_SECTION_HEIGHT = 200
+_SIGNATURE_LENGTH = 80
 
 
 class _Hill(NamedTuple):
@@ -49,17 +52,25 @@ def main_text(html: Column, window: int = 3, surge_share: float = 0.5) -> Column
 
 def article(page: str, window: int = 3, surge_share: float = 0.5) -> str:
     """:func:`main_text` for one page."""
-    lines = text_lines(page)
+    lines = _settled(text_lines(page))
     hills = list(_hills(lines, window))
     if not hills:
         return ""
     surge = surge_share * max(hill.height for hill in hills)
     first = next(hill for hill in hills if hill.height >= surge)
+    frame = first.place[:-1]
+    opening = next(line for line in lines if line.place[: len(frame)] == frame)
+    under_one_heading = bool(frame) and opening.heading and opening.place == frame
 
     def goes_on(hill: _Hill) -> bool:
-        """After the dive at an inset, the text goes on in the same place, or next door with several long lines."""
-        next_door = hill.place[:-1] == first.place[:-1] and hill.height - hill.longest >= surge / 2
-        return hill.place == first.place or (next_door and hill.height >= surge)
+        """After the dive at an inset, the text goes on in the same place, or next door.
+
+        A box next door needs several long lines, or to be a section under the heading of both.
+        """
+        if hill.place == first.place:
+            return True
+        several_long_lines = hill.height >= surge and hill.height - hill.longest >= surge / 2
+        return hill.place[:-1] == frame and (several_long_lines or (under_one_heading and _is_section(hill, lines)))
 
     kept = [number for hill in hills if goes_on(hill) for number in hill.lines]
     above = first.lines[0] - 1
@@ -68,6 +79,25 @@ def article(page: str, window: int = 3, surge_share: float = 0.5) -> str:
     return "\n".join(lines[number].text for number in sorted(kept))
 
 
+def _settled(lines: list[Line]) -> list[Line]:
+    """Drop the doubtful lines, unless they are most of the text and the only ones to look like an article."""
+    sure, doubtful = ([line for line in lines if line.doubtful == kind] for kind in (False, True))
+
+    def has_marks(some: list[Line]) -> bool:
+        return any(line.heading or line.emphasis for line in some)
+
+    most = sum(map(_length, doubtful)) > sum(map(_length, sure))
+    return lines if most and has_marks(doubtful) and not has_marks(sure) else sure
+
+
+def _is_section(hill: _Hill, lines: list[Line]) -> bool:
+    """Whether a hill opens its box with a subheading or a paragraph, as no signed comment does."""
+    start = hill.lines[0]
+    opening = lines[start]
+    opens_box = start == 0 or lines[start - 1].box != opening.box
+    return opens_box and hill.height >= _SECTION_HEIGHT and (opening.heading or len(opening.text) > _SIGNATURE_LENGTH)
+
+
 def _length(line: Line) -> int:
     """What a line adds to the distribution. One that is mostly links, as in a menu, adds nothing."""
     if 2 * line.plain_length < len(line.text) and not (line.headline and line.emphasis > 1):

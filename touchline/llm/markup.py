@@ -56,20 +56,28 @@ _FURNITURE_WORDS = frozenset(
     notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
     widget""".split()
 )
+# Frames of a page, and the furniture that they are named after, as in "layout sidebar-right".
+_FRAME_WORDS = frozenset("body container content layout main page site wrap wrapper".split())
+_FRAMED_WORDS = frozenset("ad ads menu modal nav navbar sidebar".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Line(NamedTuple):
     """A block's text, how much of it is not link text, and where on the page it stands.
 
     ``place`` names the boxes around it from the outside in; boxes that are alike have the same name.
-    ``emphasis`` adds up the signs that it is main content.
+    ``box`` tells even those apart. ``emphasis`` adds up the signs that it is main content. A line is
+    ``doubtful`` inside a box whose name could mean furniture as well as a frame around the article.
     """
 
     text: str
     plain_length: int
     place: tuple
+    box: int
     emphasis: int
     headline: bool
+    heading: bool
+    doubtful: bool
 
 
 class _Element(NamedTuple):
@@ -79,9 +87,11 @@ class _Element(NamedTuple):
     block: str = ""
     place: tuple = ()
     own_place: tuple = ()
+    box: int = 0
     within: frozenset = frozenset()
     furniture: bool = False
     suspect: bool = False
+    doubtful: bool = False
 
 
 def text_lines(page: str) -> list[Line]:
@@ -120,9 +130,10 @@ class _Reader:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            within, place = self._open[-1].within, self._open[-1].own_place
-            emphasis = sum(_EMPHASIS[tag] for tag in within) + ("h1" in within and text.count(" ") >= _NAME_WORDS)
-            self.lines.append(Line(text, len(text) - self._link_length, place, emphasis, "h1" in within))
+            _, block, _, place, box, within, _, _, doubtful = self._open[-1]
+            headline, plain_length = "h1" in within, len(text) - self._link_length
+            emphasis = sum(_EMPHASIS[tag] for tag in within) + (headline and text.count(" ") >= _NAME_WORDS)
+            self.lines.append(Line(text, plain_length, place, box, emphasis, headline, block in _HEADINGS, doubtful))
         self._pieces, self._link_length = [], 0
 
     def open(self, tag: str, attributes: str, position: int) -> None:
@@ -147,23 +158,25 @@ class _Reader:
 
     def _clear_suspicion(self) -> None:
         for depth in reversed(range(len(self._open))):
-            if not self._open[depth].suspect:
+            if not (self._open[depth].suspect or self._open[depth].doubtful):
                 break
-            self._open[depth] = self._open[depth]._replace(suspect=False)
+            self._open[depth] = self._open[depth]._replace(suspect=False, doubtful=False)
 
     def _judged(self, tag: str, attributes: str) -> _Element:
-        _, block, place, own_place, within, furniture, suspect = self._open[-1]
+        _, block, place, own_place, box, within, furniture, suspect, doubtful = self._open[-1]
         if not furniture and tag not in ("html", "body", "main"):
             words = _name_words(attributes) if attributes else frozenset()
             # An article's own header holds its headline; an article inside an article is a comment on it.
             foreign = tag == "article" if "article" in within else tag == "header" or bool(words & _HEAD_WORDS)
             furniture = foreign or tag in _FURNITURE or bool(_INVISIBLE.search(attributes))
+            if tag in _BOXES and words & _FRAME_WORDS and words & _FRAMED_WORDS:
+                doubtful, words = True, words - _FRAMED_WORDS
             suspect = suspect or tag == "form" or bool(words & _FURNITURE_WORDS)
         if tag in _EMPHASIS:
             within = within | {tag}
         if tag in _BLOCKS:
             block, own_place = tag, place
-        return _Element(tag, block, place, own_place, within, furniture, suspect)
+        return _Element(tag, block, place, own_place, box, within, furniture, suspect, doubtful)
 
     def _placed(self, element: _Element, attributes: str, position: int) -> _Element:
         """Give a box its place. An article is one place, however it is divided."""
@@ -172,7 +185,7 @@ class _Reader:
         name = (element.tag, *_NAME_WORD.findall(attributes))
         # Bare boxes are alike only as paragraphs; around other blocks, each is a place of its own.
         as_wrapper = name if len(name) > 1 or element.tag == "section" else position
-        return element._replace(place=(*element.place, as_wrapper), own_place=(*element.place, name))
+        return element._replace(place=(*element.place, as_wrapper), own_place=(*element.place, name), box=position)
 
 
 def _name_words(attributes: str) -> frozenset[str]:
