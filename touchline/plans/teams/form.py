@@ -48,26 +48,25 @@ def team_form(results: DataFrame) -> DataFrame:
 def with_form_points(fixtures: DataFrame, played: DataFrame) -> DataFrame:
     """Add ``home_form_pts`` and ``away_form_pts``: 3 per win and 1 per draw in the last five matches.
 
-    Only matches of earlier dates count, or a match's own result would leak into its features.
+    ``fixtures`` has one row per match. Only matches of earlier dates count, or a match's own result
+    would leak into its features.
     """
     points = "CASE result WHEN 'W' THEN 3 WHEN 'D' THEN 1 ELSE 0 END"
     after_each_day = trailing_items(
         team_results(played), ["team_id"], "match_date", newest_first(), points, FORM_MATCHES
     ).selectExpr("team_id", "match_date", "aggregate(recent, 0L, (total, won) -> total + won) AS points")
-    match_days = team_results(fixtures).select("team_id", "match_date").distinct()
+    sides = team_results(fixtures).select("match_id", "venue", "team_id", "match_date").dropna()
     # A fixture's row has no points and so sorts before the form that its own day produced.
     so_far = Window.partitionBy("team_id").orderBy("match_date", F.asc_nulls_first("points"))
-    before_each_day = (
-        after_each_day.unionByName(match_days, allowMissingColumns=True)
+    at_venue = "max(form_pts) FILTER (WHERE venue = '{0}') AS {0}_form_pts"
+    before_each_match = (
+        after_each_day.unionByName(sides, allowMissingColumns=True)
         .withColumn("form_pts", F.zeroifnull(F.last("points", ignorenulls=True).over(so_far)))
         .where("points IS NULL")
+        .groupBy("match_id")
+        .agg(*(F.expr(at_venue.format(venue)) for venue in ("home", "away")))
     )
-    for venue in ("home", "away"):
-        form = before_each_day.selectExpr(
-            f"team_id AS {venue}_team_id", "match_date", f"form_pts AS {venue}_form_pts"
-        )
-        fixtures = fixtures.join(form, [f"{venue}_team_id", "match_date"], "left")
-    return fixtures
+    return fixtures.join(before_each_match, "match_id", "left")
 
 
 def write_team_form(warehouse: Warehouse, results: DataFrame) -> DataFrame:
