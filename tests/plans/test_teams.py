@@ -2,7 +2,7 @@
 
 from tests.support.comparison import assert_matches_sql
 from tests.support.rows import add_file, event, make_unreadable, record, shot
-from touchline.plans.teams import form, head_to_head, performance, refresh, sql
+from touchline.plans.teams import form, head_to_head, performance, refresh, results, sql
 
 # Team 1, oldest first: L, D, W, then L and W on one date, then W. Its last match is annulled.
 SEASON = [
@@ -37,6 +37,63 @@ def test_head_to_head_rows_mirror_each_other(spark, make_data):
     ]
 
 
+def test_home_and_away_form_are_kept_apart(spark, make_data):
+    table = form.team_home_away_form(spark, make_data(match_records=SEASON))
+    assert sorted(table.where("team_id = 1").collect()) == [
+        (1, "away", 2, 1, 1, 0, 3, 2, "W D"),
+        (1, "home", 4, 2, 0, 2, 5, 2, "W L W L"),
+    ]
+
+
+def test_form_history_has_one_row_for_a_day_of_two_matches(spark, make_data):
+    days = sorted(form.team_form_history(spark, make_data(match_records=SEASON)).where("team_id = 1").collect())
+    assert [days[0], *days[3:]] == [
+        (1, "2020-01-01", "L", "L", 0.0, 0.0, 0.0, 1.0, -1),
+        (1, "2020-01-04", "W L W D L", "W L W D L", 40.0, 40.0, 1.2, 0.8, 2),
+        (1, "2020-01-05", "W W L W D", "W W L W D L", 60.0, 50.0, 1.6, 0.6, 5),
+    ]
+
+
+def test_form_points_come_from_earlier_days_only(spark, make_data):
+    records = spark.read.parquet(f"{make_data(match_records=SEASON)}/match_records.parquet")
+    fixtures = form.with_form_points(results.current_matches(records), results.played_matches(records))
+    points = {row.match_id: (row.home_form_pts, row.away_form_pts) for row in fixtures.collect()}
+    assert points == {9: (0, 0), 8: (3, 0), 7: (1, 0), 5: (4, 4), 6: (4, 4), 4: (7, 7), 3: (10, 7)}
+
+
+def test_a_match_against_a_third_team_is_no_part_of_a_winning_run(spark, make_data):
+    streaks = head_to_head.h2h_streaks(spark, make_data(match_records=SEASON))
+    assert sorted(streaks.where("team_a_id + team_b_id = 3").collect()) == [
+        (1, 2, 5, 1.8, ["A", "A", "B", "D", "B"], 2, 1),
+        (2, 1, 5, 1.8, ["B", "B", "A", "D", "A"], 1, 2),
+    ]
+
+
+def test_the_directory_lists_each_name_of_the_teams_that_played(spark, make_data):
+    leagues = [{"team_id": team, "team_name": "Today", "league": "North", "league_order": 1} for team in (1, 9)]
+    assert sorted(results.team_directory(spark, make_data(match_records=SEASON, league_teams=leagues)).collect()) == [
+        (1, "Renamed", "North", 1),
+        (1, "Team 1", "North", 5),
+        (2, "Team 2", "Other", 5),
+        (3, "Team 3", "Other", 1),
+    ]
+
+
+def test_competitions_merge_by_name_and_country_and_unnamed_ones_rank_last(spark, make_data):
+    def cup(number, country):
+        return {"competition_id": number, "competition_name": "Cup", "country_name": country}
+
+    records = [
+        record(1, competition=cup(1, "South")),
+        record(2, score=(None, None), competition=cup(2, "South")),
+        record(3, competition=cup(1, "South"), last_updated="2019"),
+        record(3, competition=cup(3, "North")),
+        record(4),
+    ]
+    counts = results.competition_match_counts(spark, make_data(match_records=records))
+    assert sorted(counts.collect()) == [(1, "Cup", "South", 2), (2, "Cup", "North", 1), (3, None, None, 1)]
+
+
 def test_a_refresh_inserts_updates_and_deletes_pairs(spark, make_data, warehouse_dir):
     def refreshed(records):
         data_dir = make_data(match_records=records)
