@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, edited, odd_rows, prose, with_clashing_columns
 from touchline.llm.queries import document_toxicity
-from touchline.llm.toxicity import ToxicityModel, joint_log_e_value, maximal_segments
+from touchline.llm.toxicity import ToxicityModel, ToxicitySettings, _calibration, joint_log_e_value, maximal_segments
 
 # Made-up words that stand for insults in these tests.
 INSULTS = ["grawlix", "jarns", "nittles", "quimped"]
@@ -59,6 +59,14 @@ def test_segments_count_together_only_if_that_is_more_telling():
     assert joint_log_e_value([3, 3]) == pytest.approx(math.log(math.exp(-6) * (1 + 6) / 2))
 
 
+def test_a_few_harmless_texts_marked_toxic_do_not_flatten_the_calibration():
+    sound = [(-1, 0, 1500), (0, 0, 700), (3, 0, 50), (8, 1, 20), (15, 1, 200)]
+    scale, _ = _calibration(np.array(sound, float), ToxicitySettings.label_noise)
+    noisy_scale, location = _calibration(np.array([*sound, (-1, 1, 15)], float), ToxicitySettings.label_noise)
+    assert noisy_scale == pytest.approx(scale, rel=0.1)
+    assert 3 * noisy_scale + location < -2 and 8 * noisy_scale + location > 1
+
+
 def test_every_passage_of_a_very_long_text_is_found(spark, model):
     first, second = "Grawlix, jarns é NITTLES", "quimped ka jarns"
     text = f"é {prose(1, 60_000)} {first} {prose(2, 240_000)} {second}"

@@ -45,6 +45,7 @@ class ToxicitySettings:
     toxic texts use it, significantly more than ``min_odds`` times as often as clean ones. It must also
     make up ``min_share`` of the toxic texts' terms, so the lexicon has at most ``1 / min_share`` entries.
     The Dirichlet prior is half a count per entry plus ``prior_words`` words of the pooled texts.
+    The calibration expects ``label_noise`` of the labels to be wrong; it must lie between 0 and 0.5.
     """
 
     shortest_stem: int = 4
@@ -53,6 +54,7 @@ class ToxicitySettings:
     min_odds: float = 3.0
     min_share: float = 1e-6
     prior_words: float = 100.0
+    label_noise: float = 0.01
 
 
 @dataclass(frozen=True)
@@ -135,7 +137,7 @@ class ToxicityModel:
         log_odds = np.log(toxic / clean)
         # For log-odds the law's scale is 1, and with steady losses and rare gains K has a closed form.
         search = _SegmentSearch(lexicon, log_odds, (clean @ log_odds) ** 2 / max(toxic @ log_odds, 1e-12))
-        return ToxicityModel(search, *_calibration(examples, search))
+        return ToxicityModel(search, *_calibration(_surprise_counts(examples, search), settings.label_noise))
 
     def assess(self, text: Column) -> Column:
         """A struct of ``score``, from 0 to 1, and ``passages`` for each whole text.
@@ -292,19 +294,27 @@ def _entry_counts(examples: DataFrame, lexicon: _Lexicon) -> np.ndarray:
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), 2 * width).reshape(2, width)
 
 
-def _calibration(examples: DataFrame, search: _SegmentSearch) -> tuple[float, float]:
-    """Scale and location, by logistic regression on a histogram of the examples' surprises.
-
-    A normal prior around the theoretical values keeps the fit sound when examples are few.
-    """
+def _surprise_counts(examples: DataFrame, search: _SegmentSearch) -> np.ndarray:
+    """A histogram of the examples, as rows of surprise, label and count."""
     surprise = F.round(F.least(search.findings(F.col("text"))["surprise"], F.lit(_CERTAIN)), 1)
     histogram = examples.select(surprise.alias("surprise"), "label").groupBy("surprise", "label").count()
-    surprises, labels, counts = np.array(sorted(histogram.collect())).reshape(-1, 3).T
+    return np.array(sorted(histogram.collect())).reshape(-1, 3)
+
+
+def _calibration(histogram: np.ndarray, label_noise: float) -> tuple[float, float]:
+    """Scale and location, by logistic regression on a histogram of surprises.
+
+    A normal prior around the theoretical values keeps the fit sound when examples are few. A label
+    counts as evidence and not as proof, or a few harmless texts marked toxic would flatten the line.
+    """
+    surprises, labels, counts = histogram.T
+    label_evidence = (2 * labels - 1) * math.log(1 / label_noise - 1)
     inputs = np.column_stack([surprises, np.ones_like(surprises)])
     line = theory = np.array([1, math.log((counts @ labels + 1) / (counts @ (1 - labels) + 1))])
     for _ in range(_NEWTON_STEPS):
         chances = np.exp(-np.logaddexp(0, -inputs @ line))
-        gradient = inputs.T @ (counts * (chances - labels)) + line - theory
+        given_labels = np.exp(-np.logaddexp(0, -inputs @ line - label_evidence))
+        gradient = inputs.T @ (counts * (chances - given_labels)) + line - theory
         step = np.linalg.solve(inputs.T * (counts * chances * (1 - chances)) @ inputs + np.eye(2), gradient)
         line = line - step / (1 + 4 * np.abs(step).max())
     return max(float(line[0]), 0.0), min(float(line[1]), 0.0)
