@@ -77,6 +77,15 @@ def test_leaks_into_a_third_of_the_corpus_are_all_found(spark):
     assert [row.item_id for row in rows] == [[0, 1, None][seed % 3] for seed in range(1000, 1600)]
 
 
+@pytest.mark.parametrize("copies", [10, 11, 1000])
+def test_a_partial_leak_is_found_however_often_it_is_copied(spark, copies):
+    item = prose(40, 400)
+    passage = " ".join(item.split()[100:155])
+    rows = report(spark, [around(passage, seed, 20) for seed in range(1000, 1000 + copies)], [(0, item)])
+    assert sum(row.contaminated for row in rows) == copies
+    assert min(row.score for row in rows) == 55 / 400
+
+
 def test_a_template_that_many_items_share_is_no_leak(spark):
     template = prose(77, 15)
     items = [(number, f"{template} {text}") for number, text in ITEMS]

@@ -1,10 +1,10 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-Rare word n-grams of the items serve as seeds. Joined with a document's n-grams, they mark the
+The word n-grams of the items serve as seeds. Joined with a document's n-grams, they mark the
 passages worth a closer look, and Smith-Waterman alignment scores each against its item.
 
-The corpus is never shuffled: the items are sent to it, in blocks of bounded size. A block costs two
-scans, one to learn which of its n-grams are rare and one to align.
+The corpus is never shuffled: the items are sent to it, in blocks of bounded size. A block costs one
+scan.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.alignment import MATCH, Stretches, best_local_alignments
-from touchline.llm.arrays import Tally, equal_pairs, merged, ranges, runs, tally, union_of_spans
+from touchline.llm.arrays import equal_pairs, runs, union_of_spans
 from touchline.llm.corpus import lookup_side, packed, row_key, text_or_empty, written
 from touchline.llm.text import Characters, Words, letters_and_digits, slices
 from touchline.operators.joins import stacked
@@ -33,16 +33,13 @@ class LeakSettings:
     would. That bar is at least ``min_words`` words, or the whole of a shorter item, and at most
     ``sure_words``. An item of fewer than ``seed_words`` words says too little to be recognised.
 
-    An item's seeds are its n-grams of ``seed_words`` words, less two kinds. Those found in more than
-    ``rare_count`` items are a template, unless the item has no rarer ones. Of those found in more
-    than ``rare_count`` documents, the commonest go, but no more than ``common_share`` of the item's
-    n-grams: an item stays recognisable however often it has leaked.
+    An item's seeds are its n-grams of ``seed_words`` words, however many documents hold them. Those found
+    in more than ``rare_count`` items are a template and left out, unless the item has no rarer ones.
     """
 
     seed_words: int = 3
     min_seeds: int = 2
     rare_count: int = 10
-    common_share: float = 0.15
     min_share: float = 0.4
     min_words: int = 8
     sure_words: int = 13
@@ -68,9 +65,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     found = [documents.sparkSession.createDataFrame([], schema).limit(0)]
     for (block,) in blocked.select("block").distinct().collect():
         index = _SeedIndex.of(blocked.where(F.col("block") == block).toArrow().sort_by("digest"), settings)
-        counts = texts.select("text").mapInArrow(index.count_documents, "gram long, count long")
-        rare = index.rare(counts.groupBy("gram").sum("count").toArrow())
-        found.append(written(texts.mapInArrow(rare.align, schema)))
+        found.append(written(texts.mapInArrow(index.rare().align, schema)))
     return stacked(found)
 
 
@@ -127,34 +122,14 @@ class _SeedIndex:
         distinct = order[runs(hashes[order] + words.owners[first_words[order]].astype(np.uint64))[0]]
         return _SeedIndex(settings, items["item_id"].combine_chunks(), words, hashes[distinct], first_words[distinct])
 
-    def count_documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each n-gram that occurs in a batch, its number among the distinct ones and the texts with it."""
-        distinct = np.unique(self.hashes)
-
-        def count(texts: pa.Array) -> Tally:
-            words = _words(texts)
-            places, hashes = words.grams(self.settings.seed_words)
-            found, grams = equal_pairs(hashes, distinct)
-            return tally(tally(grams * len(texts) + words.owners[places[found]])[0] // len(texts))
-
-        for batch in batches:
-            grams, counts = merged(count(batch["text"][part]) for part in slices(batch["text"]))
-            yield pa.record_batch({"gram": grams, "count": counts})
-
-    def rare(self, document_counts: pa.Table) -> _SeedIndex:
-        """The index without template and common n-grams."""
+    def rare(self) -> _SeedIndex:
+        """The index without template n-grams."""
         _, sharing = runs(self.hashes)
-        grams, counts = (column.to_numpy() for column in document_counts.columns)
-        in_documents, in_items = np.bincount(grams, counts, len(sharing)).repeat(sharing), sharing.repeat(sharing)
+        in_items = sharing.repeat(sharing)
         items = self.words.owners[self.first_words]
         rarest = np.full(len(self.item_ids), len(self.item_ids))
         np.minimum.at(rarest, items, in_items)
-        own = np.flatnonzero(in_items <= np.maximum(rarest[items], self.settings.rare_count))
-
-        commonest_first = own[np.lexsort((-in_documents[own], items[own]))]
-        first, counts = runs(items[commonest_first])
-        doubtful = commonest_first[ranges(first, (counts * self.settings.common_share).astype(int))]
-        kept = np.setdiff1d(own, doubtful[in_documents[doubtful] > self.settings.rare_count])
+        kept = np.flatnonzero(in_items <= np.maximum(rarest[items], self.settings.rare_count))
         return replace(self, hashes=self.hashes[kept], first_words=self.first_words[kept])
 
     def align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
