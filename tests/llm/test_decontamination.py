@@ -92,6 +92,34 @@ def test_a_template_that_many_items_share_is_no_leak(spark):
     assert [row.item_id for row in report(spark, [around(template), around(items[5][1])], items)] == [None, 5]
 
 
+@pytest.mark.parametrize(("family", "question_words"), [(10, 8), (11, 8), (11, 200)])
+def test_a_reading_passage_leaks_all_the_items_that_share_it(spark, family, question_words):
+    passage = prose(78, 50)
+    items = [(number, f"{passage} q{number} {prose(600 + number, question_words - 1)}") for number in range(family)]
+    texts = [around(quote) for quote in (passage, edited(passage, 6), " ".join(passage.split()[20:35]))]
+    rows = report(spark, texts, items)
+    assert [row.n_items for row in rows] == [family] * 3
+    for row, text in zip(rows, texts):
+        best = max(smith_waterman(item.split(), text.split()) for _, item in items)
+        assert row.score == best / (2 * (50 + question_words))
+
+
+def test_a_large_family_is_found_in_many_documents(spark):
+    opening, ending = prose(79, 20), prose(80, 20)
+    items = [(number, f"{opening} {number} {ending}") for number in range(200)]
+    rows = report(spark, [around(f"{opening} 999 {ending}", seed, 5) for seed in range(1000, 1200)], items)
+    assert [row.n_items for row in rows] == [200] * 200
+
+
+def test_a_template_is_recognised_across_blocks_and_still_leads_to_edited_copies(spark):
+    template = prose(77, 15)
+    items = [(number, f"{template} {text}") for number, text in ITEMS]
+    texts = [around(template), around(f"{template} {edited(ITEMS[5][1], 3, 2)}")]
+    rows = report(spark, texts, items, LeakSettings(block_bytes=1500))
+    assert [(row.item_id, row.n_items) for row in rows] == [(None, 0), (5, 1)]
+    assert rows == report(spark, texts, items)
+
+
 def test_odd_rows_and_items(spark):
     items = [(7, ITEM), (3, ITEM), (3, ITEM), (None, ITEMS[1][1]), (4, None), (5, ""), (6, "ka")]
     leaking = [(None, ITEM), (9009, ITEMS[1][1]), (1, f"{prose(1, 120_000)} {ITEM}"), (2, ITEM), (2, ITEM)]

@@ -10,20 +10,22 @@ scan.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.alignment import MATCH, Stretches, best_local_alignments
-from touchline.llm.arrays import equal_pairs, runs, union_of_spans
+from touchline.llm.arrays import batches, equal_pairs, ranges, runs, union_of_spans
 from touchline.llm.corpus import lookup_side, packed, row_key, text_or_empty, written
 from touchline.llm.text import Characters, Words, letters_and_digits, slices
 from touchline.operators.joins import stacked
 from touchline.operators.sequences import sums_before
 
+_HITS_AT_ONCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -33,8 +35,14 @@ class LeakSettings:
     would. That bar is at least ``min_words`` words, or the whole of a shorter item, and at most
     ``sure_words``. An item of fewer than ``seed_words`` words says too little to be recognised.
 
-    An item's seeds are its n-grams of ``seed_words`` words, however many documents hold them. Those found
-    in more than ``rare_count`` items are a template and left out, unless the item has no rarer ones.
+    All of an item's n-grams of ``seed_words`` words are seeds, however many documents or items hold
+    them, and every passage with ``min_seeds`` of them is aligned.
+
+    N-grams found in more than ``rare_count`` items of the benchmark are not an item's own, unless it has
+    no rarer ones. They are a template, such as an instruction, if they cover less than ``min_share`` of
+    the item and fewer than ``template_words`` words. A template alone is no leak: a passage that is found
+    only through it must align as well as the lesser of these two amounts. Longer shared text, such as a
+    reading passage, leaks like any other.
     """
 
     seed_words: int = 3
@@ -44,6 +52,7 @@ class LeakSettings:
     min_words: int = 8
     sure_words: int = 13
     block_bytes: int = 8 << 20
+    template_words: int = 26
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -63,9 +72,11 @@ def leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     key_type, id_type = texts.schema["key"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
     schema = f"key {key_type}, item_id {id_type}, score double, start long, end long"
     found = [documents.sparkSession.createDataFrame([], schema).limit(0)]
+    shared = written(_shared_grams(blocked, settings))
     for (block,) in blocked.select("block").distinct().collect():
-        index = _SeedIndex.of(blocked.where(F.col("block") == block).toArrow().sort_by("digest"), settings)
-        found.append(written(texts.mapInArrow(index.rare().align, schema)))
+        block_items, block_shared = (frame.where(F.col("block") == block).toArrow() for frame in (blocked, shared))
+        index = _SeedIndex.of(block_items.sort_by("digest"), block_shared, settings)
+        found.append(written(texts.mapInArrow(index.align, schema)))
     return stacked(found)
 
 
@@ -103,62 +114,114 @@ def _words(texts: pa.Array) -> Words:
     return Characters.of(texts, letters_and_digits).words()
 
 
+def _first_uses(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the first use of each n-gram in each text, by ascending hash."""
+    first_words, hashes = words.grams(length)
+    order = hashes.argsort(kind="stable")
+    distinct = order[runs(hashes[order] + words.owners[first_words[order]].astype(np.uint64))[0]]
+    return first_words[distinct], hashes[distinct]
+
+
+def _shared_grams(blocked: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Per ``block``, each ``gram`` that more than ``rare_count`` ``items`` of the whole benchmark hold."""
+
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                words = _words(batch["text"][part])
+                first_words, hashes = _first_uses(words, settings.seed_words)
+                blocks = batch["block"][part].take(words.owners[first_words])
+                yield pa.record_batch({"block": blocks, "gram": hashes.view(np.int64)})
+
+    return (
+        blocked.select("block", "text")
+        .mapInArrow(list_grams, "block long, gram long")
+        .groupBy("block", "gram")
+        .count()
+        .select("block", "gram", F.sum("count").over(Window.partitionBy("gram")).alias("items"))
+        .where(F.col("items") > settings.rare_count)
+    )
+
+
 @dataclass(frozen=True)
 class _SeedIndex:
-    """A block of items, with the sorted ``hashes`` of their seeds and the word at which each seed starts."""
+    """A block of items, with their seeds' sorted ``hashes``, first words, and whether they are the item's ``own``."""
 
     settings: LeakSettings
     item_ids: pa.Array
     words: Words
     hashes: np.ndarray
     first_words: np.ndarray
+    own: np.ndarray
 
     @staticmethod
-    def of(items: pa.Table, settings: LeakSettings) -> _SeedIndex:
-        """Index the first use of each n-gram in each item."""
+    def of(items: pa.Table, shared: pa.Table, settings: LeakSettings) -> _SeedIndex:
+        """Index a block, given its rows of :func:`_shared_grams`."""
         words = _words(items["text"])
-        first_words, hashes = words.grams(settings.seed_words)
-        order = hashes.argsort(kind="stable")
-        distinct = order[runs(hashes[order] + words.owners[first_words[order]].astype(np.uint64))[0]]
-        return _SeedIndex(settings, items["item_id"].combine_chunks(), words, hashes[distinct], first_words[distinct])
-
-    def rare(self) -> _SeedIndex:
-        """The index without template n-grams."""
-        _, sharing = runs(self.hashes)
-        in_items = sharing.repeat(sharing)
-        items = self.words.owners[self.first_words]
-        rarest = np.full(len(self.item_ids), len(self.item_ids))
-        np.minimum.at(rarest, items, in_items)
-        kept = np.flatnonzero(in_items <= np.maximum(rarest[items], self.settings.rare_count))
-        return replace(self, hashes=self.hashes[kept], first_words=self.first_words[kept])
+        first_words, hashes = _first_uses(words, settings.seed_words)
+        grams, seeds = equal_pairs(shared["gram"].to_numpy().view(np.uint64), hashes)
+        sharing = np.zeros(len(hashes), int)
+        sharing[seeds] = shared["items"].to_numpy()[grams]
+        rarest = np.full(len(items), sharing.max(initial=0))
+        np.minimum.at(rarest, words.owners[first_words], sharing)
+        own = sharing == rarest[words.owners[first_words]]
+        return _SeedIndex(settings, items["item_id"].combine_chunks(), words, hashes, first_words, own)
 
     def align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows of :func:`leaks` for batches of ``key`` and ``text``."""
         patterns = Stretches(self.words.hashes, self.words.bounds[:-1], np.diff(self.words.bounds))
-        share = np.clip(patterns.lengths * self.settings.min_share, self.settings.min_words, self.settings.sure_words)
-        bars = MATCH * np.minimum(share, patterns.lengths)
-        seeds = np.bincount(self.words.owners[self.first_words], minlength=len(self.item_ids))
-        needed = np.minimum(seeds, self.settings.min_seeds)
+        bars, template_bars = self._bars(patterns.lengths)
+        needed = np.minimum(self._per_item(self.first_words[self.own]), self.settings.min_seeds)
         for batch in batches:
             for part in slices(batch["text"]):
                 words = _words(batch["text"][part])
-                items, passages = self._seeded_passages(words, patterns, needed)
-                scores, starts, ends = best_local_alignments(patterns.pick(items), passages)
-                hit = scores >= bars[items]
-                first, last = (passages.starts + starts)[hit], (passages.starts + ends - 1)[hit]
-                yield pa.record_batch({
-                    "key": batch["key"][part].take(words.owners[first]),
-                    "item_id": self.item_ids.take(items[hit]),
-                    "score": scores[hit] / (MATCH * patterns.lengths[items[hit]]),
-                    "start": words.starts[first],
-                    "end": words.ends[last],
-                })
-
-    def _seeded_passages(self, words: Words, patterns: Stretches, needed: np.ndarray) -> tuple[np.ndarray, Stretches]:
-        """Items, and passages with enough of their seeds: where the item would lie, and half its length around."""
+                for places, seeds in self._hits(words):
+                    items, passages, own = self._seeded_passages(words, places, seeds, patterns, needed)
+                    scores, starts, ends = best_local_alignments(patterns.pick(items), passages)
+                    hit = scores >= np.where(own, bars[items], template_bars[items])
+                    first, last = (passages.starts + starts)[hit], (passages.starts + ends - 1)[hit]
+                    yield pa.record_batch({
+                        "key": batch["key"][part].take(words.owners[first]),
+                        "item_id": self.item_ids.take(items[hit]),
+                        "score": scores[hit] / (MATCH * patterns.lengths[items[hit]]),
+                        "start": words.starts[first],
+                        "end": words.ends[last],
+                    })
+
+    def _per_item(self, word_numbers: np.ndarray) -> np.ndarray:
+        return np.bincount(self.words.owners[word_numbers], minlength=len(self.item_ids))
+
+    def _bars(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per item, the score that a passage must reach with enough of the item's own seeds, and without."""
+        share = lengths * self.settings.min_share
+        bars = np.minimum(np.clip(share, self.settings.min_words, self.settings.sure_words), lengths)
+        shared = np.zeros(len(self.words.hashes), bool)
+        for shift in range(self.settings.seed_words):
+            shared[self.first_words[~self.own] + shift] = True
+        limits = np.minimum(share, self.settings.template_words)
+        template = self._per_item(np.flatnonzero(shared)) < limits
+        return MATCH * bars, MATCH * np.where(template, np.maximum(bars, limits), bars)
+
+    def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Place and seed of every match, some items at a time, as an n-gram may belong to very many of them."""
         places, hashes = words.grams(self.settings.seed_words)
-        found, seeds = equal_pairs(hashes, self.hashes)
-        places = places[found]
+        order = hashes.argsort()
+        first, counts = runs(hashes[order])
+        grams, seeds = equal_pairs(hashes[order[first]], self.hashes)
+        by_item = self.first_words[seeds].argsort()
+        first, counts, seeds = first[grams[by_item]], counts[grams[by_item]], seeds[by_item]
+        starts, sizes = runs(self.words.owners[self.first_words[seeds]])
+        for items in batches(np.add.reduceat(counts, starts), _HITS_AT_ONCE):
+            some = ranges(starts[items], sizes[items])
+            yield places[order[ranges(first[some], counts[some])]], seeds[some].repeat(counts[some])
+
+    def _seeded_passages(
+        self, words: Words, places: np.ndarray, seeds: np.ndarray, patterns: Stretches, needed: np.ndarray
+    ) -> tuple[np.ndarray, Stretches, np.ndarray]:
+        """Items, passages with enough of their seeds, and whether the items' own seeds would have been enough.
+
+        A passage is where the item would lie, and half its length around.
+        """
         texts, items = words.owners[places], self.words.owners[self.first_words[seeds]]
         begins, lengths = places - (self.first_words[seeds] - patterns.starts[items]), patterns.lengths[items]
         starts = np.maximum(begins - lengths // 2, words.bounds[texts])
@@ -166,6 +229,10 @@ class _SeedIndex:
         # Each item gets a lane of its own. Ends are taken inclusive, so that neighbouring texts do not touch.
         lane = len(words.hashes) + 1
         firsts, lasts = union_of_spans(items * lane + starts, items * lane + ends - 1)
-        hits = np.bincount(lasts.searchsorted(items * lane + places), minlength=len(lasts))
-        enough = hits >= needed[firsts // lane]
-        return firsts[enough] // lane, Stretches(words.hashes, firsts[enough] % lane, (lasts - firsts + 1)[enough])
+        spans = lasts.searchsorted(items * lane + places)
+        enough, own = (
+            np.bincount(hits, minlength=len(lasts)) >= needed[firsts // lane]
+            for hits in (spans, spans[self.own[seeds]])
+        )
+        passages = Stretches(words.hashes, firsts[enough] % lane, (lasts - firsts + 1)[enough])
+        return firsts[enough] // lane, passages, own[enough]
