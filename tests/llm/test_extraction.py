@@ -75,6 +75,31 @@ def test_a_short_article_outweighs_a_longer_notice_and_comments(opening):
     assert article(f"{top}{opening.format(headline)}<p>{text}</article></div>{REMARKS}") == f"{headline}\n{text}"
 
 
+@pytest.mark.parametrize("paragraphs", [1, 3, 40])
+@pytest.mark.parametrize("depth", [2, 5])
+@pytest.mark.parametrize("box", ["<div>", "<div class=row>"])
+@pytest.mark.parametrize("headline", [BLOCKS[0], prose(30, 10), prose(30, 30)], ids=["short", "long", "very long"])
+def test_a_body_nested_far_below_its_headline_is_kept(headline, box, depth, paragraphs):
+    blocks = [prose(seed, 48) for seed in range(100, 100 + paragraphs)]
+    body = box * depth + wrapped("<p>{}</p>", blocks) + "</div>" * depth
+    page = f"<div class=post><h1>{headline}</h1>{body}</div><div>{REMARKS}</div><div>{NOTE}</div>"
+    assert article(page) == "\n".join([headline, *blocks])
+
+
+@pytest.mark.parametrize("top", ["<h1>{}</h1><p>{}</p>", "<div class=top><h1>{}</h1><p>{}</p></div>"])
+def test_a_lead_stays_with_a_body_in_several_nested_boxes(top):
+    blocks = [prose(30, 10), prose(31, 6), *(prose(seed, 48) for seed in range(100, 106))]
+    parts = wrapped("<div><div>{}</div></div>", [wrapped("<p>{}</p>", part) for part in (blocks[2:5], blocks[5:])])
+    assert article(f"<div class=post>{top.format(*blocks)}{parts}{REMARKS}</div>") == "\n".join(blocks)
+
+
+@pytest.mark.parametrize("tag", ["h1", "h2"])
+def test_a_lead_that_surges_first_does_not_hide_the_body(tag):
+    blocks = [BLOCKS[0], prose(31, 90), *(prose(seed, 48) for seed in range(100, 103))]
+    top = f"<div class=top><{tag}>{blocks[0]}</{tag}><p>{blocks[1]}</p></div>"
+    assert article(f"{top}<div><div>{wrapped('<p>{}</p>', blocks[2:])}</div></div>{REMARKS}") == "\n".join(blocks)
+
+
 def test_the_surge_decides_where_markup_says_nothing():
     page = f"<div><p>{NOTE}</p></div><div><p>{BLOCKS[1]}</p><p>{BLOCKS[3]}</p></div>"
     assert article(page) == f"{BLOCKS[1]}\n{BLOCKS[3]}"

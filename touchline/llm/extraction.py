@@ -26,10 +26,14 @@ _SIGNATURE_LENGTH = 80
 
 
 class _Hill(NamedTuple):
-    """A rise of the distribution up to its dive: its greatest sum, its longest line and the place of its text."""
+    """A rise of the distribution up to its dive: its greatest sum, its longest line and the place of its text.
+
+    ``body_height`` is its greatest sum without the headlines.
+    """
 
     lines: range
     height: int
+    body_height: int
     longest: int
     place: tuple
 
@@ -56,29 +60,76 @@ def article(page: str, window: int = 3, surge_share: float = 0.5) -> str:
     hills = list(_hills(lines, window))
     if not hills:
         return ""
-    surge = surge_share * max(hill.height for hill in hills)
-    first = next(hill for hill in hills if hill.height >= surge)
+    highest = max(hill.height for hill in hills)
+    surge = surge_share * highest
+    top = next(hill for hill in hills if hill.height >= surge)
+    first, surge = _body_start(top, hills, lines, surge, surge_share)
     frame = first.place[:-1]
-    opening = next(line for line in lines if line.place[: len(frame)] == frame)
+    opening = next(line for line in lines if _within(line.place, frame))
     under_one_heading = bool(frame) and opening.heading and opening.place == frame
+    headline = next((number for number in reversed(range(first.lines.stop)) if lines[number].headline), None)
+    story = () if headline is None else _story(headline, first, lines)
 
     def goes_on(hill: _Hill) -> bool:
-        """After the dive at an inset, the text goes on in the same place, or next door.
+        """After the dive at an inset, the text goes on in the same place, next door, or further away.
 
-        A box next door needs several long lines, or to be a section under the heading of both.
+        A box next door needs several long lines, or to be a section under the heading of both. One further
+        away must be a section that surges: within the story, with several long lines, or highest of all.
         """
-        if hill.place == first.place:
+        if hill == top or hill.place == first.place:
             return True
-        several_long_lines = hill.height >= surge and hill.height - hill.longest >= surge / 2
-        return hill.place[:-1] == frame and (several_long_lines or (under_one_heading and _is_section(hill, lines)))
-
-    kept = [number for hill in hills if goes_on(hill) for number in hill.lines]
-    above = first.lines[0] - 1
-    if above >= 0 and lines[above].headline and not any(lines[number].headline for number in kept):
-        kept.append(above)
+        several_long_lines, section = _has_long_lines(hill, surge), _is_section(hill, lines)
+        if hill.place[:-1] == frame and (several_long_lines or (under_one_heading and section)):
+            return True
+        in_story = bool(story) and _within(hill.place, story)
+        return section and hill.height >= surge and (in_story or several_long_lines or hill.height == highest)
+
+    kept = {number for hill in hills if goes_on(hill) for number in hill.lines}
+    if story or headline in top.lines:
+        kept.update(number for number in range(headline, first.lines[0]) if _length(lines[number]))
+    if (story or headline == first.lines[0] - 1) and not any(lines[number].headline for number in kept):
+        kept.add(headline)
     return "\n".join(lines[number].text for number in sorted(kept))
 
 
+def _body_start(top: _Hill, hills: list[_Hill], lines: list[Line], surge: float, share: float) -> tuple[_Hill, float]:
+    """The first surge of body text and its bar, given the page's first surge, which may be a headline's alone.
+
+    The body is looked for in the headline's box, then further out, and is measured against the text there.
+    Only several long lines take over from text that stands with the headline.
+    """
+    if top.body_height >= surge:
+        return top, surge
+    later = hills[hills.index(top) + 1 :]
+    for depth in reversed(range(len(top.place) + 1)):
+        near = [hill for hill in later if hill.body_height and _within(hill.place, top.place[:depth])]
+        bar = share * max(hill.body_height for hill in [top, *near])
+        if top.body_height and depth < len(top.place):
+            near = [hill for hill in near if _has_long_lines(hill, bar) and _is_section(hill, lines)]
+        elif top.body_height:
+            near = [hill for hill in near if _is_section(hill, lines)]
+        elif depth:
+            near = [hill for hill in near if hill.body_height > _SIGNATURE_LENGTH]
+        if surges := [hill for hill in near if hill.body_height >= bar]:
+            return top if top.body_height >= bar else surges[0], bar
+    return top, surge
+
+
+def _story(headline: int, first: _Hill, lines: list[Line]) -> tuple:
+    """The place of the box that holds both headline and body, if the headline opens it."""
+    place = first.place[: _shared_depth(lines[headline].place, first.place)]
+    before = (line for line in lines[:headline] if _within(line.place, place))
+    return () if any(len(line.text) > _SIGNATURE_LENGTH for line in before) else place
+
+
+def _within(place: tuple, frame: tuple) -> bool:
+    return place[: len(frame)] == frame
+
+
+def _has_long_lines(hill: _Hill, surge: float) -> bool:
+    return hill.height >= surge and hill.height - hill.longest >= surge / 2
+
+
 def _settled(lines: list[Line]) -> list[Line]:
     """Drop the doubtful lines, unless they are most of the text and the only ones to look like an article."""
     sure, doubtful = ([line for line in lines if line.doubtful == kind] for kind in (False, True))
@@ -117,14 +168,21 @@ def _hills(lines: list[Line], window: int) -> Iterator[_Hill]:
         line_at[len(lengths)] = number
         lengths.append(_length(line))
 
-    totals = [0] * window + list(accumulate(lengths))
-    blocks = [total - earlier for total, earlier in zip(totals[window:], totals)]
+    blocks = _window_sums(lengths, window)
+    body_lengths = [0 if length and lines[line_at[row]].headline else length for row, length in enumerate(lengths)]
+    body_blocks = _window_sums(body_lengths, window)
     for risen, stretch in groupby(range(len(blocks)), lambda row: blocks[row] > 0):
         if risen:
             rows = [row for row in stretch if lengths[row]]
             body = max((lines[line_at[row]] for row in rows), key=lambda line: (not line.headline, len(line.text)))
             numbers = range(line_at[rows[0]], line_at[rows[-1]] + 1)
-            yield _Hill(numbers, max(blocks[row] for row in rows), max(lengths[row] for row in rows), body.place)
+            heights = (max(values[row] for row in rows) for values in (blocks, body_blocks, lengths))
+            yield _Hill(numbers, *heights, body.place)
+
+
+def _window_sums(lengths: list[int], window: int) -> list[int]:
+    totals = [0] * window + list(accumulate(lengths))
+    return [total - earlier for total, earlier in zip(totals[window:], totals)]
 
 
 def _shared_depth(one: tuple, other: tuple) -> int:
