@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, edited, odd_rows, prose, with_clashing_columns
 from touchline.llm.queries import document_toxicity
-from touchline.llm.toxicity import ToxicityModel, ToxicitySettings, _calibration, joint_log_e_value, maximal_segments
+from touchline.llm.toxicity import (
+    ToxicityModel,
+    ToxicitySettings,
+    _calibration,
+    _examples,
+    joint_log_e_value,
+    maximal_segments,
+)
 
 # Made-up words that stand for insults in these tests.
 INSULTS = ["grawlix", "jarns", "nittles", "quimped"]
@@ -81,6 +88,15 @@ def test_unseen_inflections_count_but_the_words_of_a_much_copied_insult_do_not(s
     assert harmless.passages == []
 
 
+def test_texts_that_only_share_a_passage_are_examples_but_copies_are_not(spark):
+    distinct = [f"{prose(50, 100)} {insulting(seed, 50)}" for seed in range(100, 140)] + ["ka lo", "lo ka", ""]
+    copies = [distinct[0], edited(distinct[0], 100), distinct[7], "Ka, lo!", None]
+    texts = documents(spark, enumerate(distinct + copies))
+    examples = [row.text for row in _examples(texts, texts.select("doc_id", F.lit(1).alias("label"))).collect()]
+    assert len(examples) == len(distinct)
+    assert set(examples) == set(distinct)
+
+
 def test_odd_rows_are_clean(spark, model):
     found = assess(spark, model, [text for _, text in odd_rows()])
     assert all(0 <= each.score <= 0.5 for each in found)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import Tally, equal_pairs, merged, runs, scramble, tally
-from touchline.llm.corpus import binary_labels, lookup_side, text_or_empty, written
+from touchline.llm.corpus import binary_labels, lookup_side, row_key, text_or_empty, written
 from touchline.llm.text import Characters, Words, letters_and_digits, portions, slices
 
 TOXIC_FROM = 0.7
@@ -33,6 +34,9 @@ _CERTAIN = 50
 _OWNER_BITS = 13
 _SHINGLE_WORDS = 5
 _BANDS = 8
+_NEAR_COPY_FROM = 0.8
+# The comparisons with one much-copied text are dealt over this many join keys.
+_SALTS = 64
 _NEWTON_STEPS = 200
 
 
@@ -126,7 +130,8 @@ class ToxicityModel:
         """Learn from all documents whose ``toxic`` in ``labels`` is 0 or 1.
 
         Null and contradictory labels are ignored. Copies and near copies under other ids count once,
-        or the harmless words of a much-copied insult would be learned too. Without examples of both
+        or the harmless words of a much-copied insult would be learned too. Near copies have the same
+        label, and five-word shingles with a Jaccard similarity of at least 0.8. Without examples of both
         kinds, the lexicon is empty and nothing is toxic.
         """
         examples = _examples(documents, binary_labels(labels, "toxic"))
@@ -212,19 +217,56 @@ def _term_counts(texts: pa.Array, settings: ToxicitySettings) -> Tally:
 
 def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``label`` and ``text`` of the labelled documents that copy no earlier one."""
-    texts = documents.select("doc_id", text_or_empty().alias("text"))
+    texts = (
+        documents.select("doc_id", text_or_empty().alias("text"))
+        .join(lookup_side(labels), "doc_id")
+        .select(row_key().alias("key"), "label", "text")
+    )
     bands = F.arrow_udf(_shingle_bands, "array<long>")
-    originals = lookup_side(
-        texts.join(lookup_side(labels), "doc_id")
-        .select("doc_id", "label", F.posexplode(bands("text")).alias("band", "value"))
-        .groupBy("label", "band", "value")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id", "label")
-        .count()
-        .where(F.col("count") >= _BANDS)
-        .drop("count")
+    distinct = written(
+        texts.select("key", "label", bands("text").alias("bands"))
+        .groupBy("label", "key.digest", "bands")
+        .agg(F.min("key").alias("key"))
+    )
+    originals = lookup_side(distinct.select("key").join(_near_copies(texts, distinct), "key", "left_anti"))
+    return written(texts.join(originals, "key").drop("key"))
+
+
+def _near_copies(texts: DataFrame, banded: DataFrame) -> DataFrame:
+    """The ``key`` of each text that is a near copy of the first text in one of its bands."""
+    members = banded.select("key", "label", F.posexplode("bands").alias("band", "value"))
+    firsts = members.groupBy("label", "band", "value").agg(F.min("key").alias("first"), F.count("*").alias("size"))
+    pairs = written(
+        members.join(firsts.where("size > 1"), ["label", "band", "value"])
+        .where(F.col("key") != F.col("first"))
+        .select("key", "first", F.pmod(F.xxhash64("key"), F.lit(_SALTS)).alias("salt"))
+        .distinct()
+    )
+    wanted = lookup_side(pairs.select(F.explode(F.array("key", "first")).alias("key")).distinct())
+    paired = written(texts.join(wanted, "key").select("key", "text").distinct()).hint("merge")
+    first_texts = paired.toDF("first", "first_text").join(pairs.select("first", "salt").distinct(), "first")
+    similarity = F.arrow_udf(_shingle_similarity, "double")
+    return written(
+        paired.join(pairs, "key")
+        .join(first_texts.hint("merge"), ["first", "salt"])
+        .where(similarity("text", "first_text") >= _NEAR_COPY_FROM)
+        .select("key")
     )
-    return written(texts.join(originals, "doc_id").drop("doc_id"))
+
+
+def _shingle_similarity(texts: pa.Array, others: pa.Array) -> pa.Array:
+    """The exact Jaccard similarity of each pair's shingles."""
+    pairs = zip(_shingle_sets(texts), _shingle_sets(others))
+    return pa.array((len(one & other) / len(one | other) for one, other in pairs), pa.float64())
+
+
+def _shingle_sets(texts: pa.Array) -> Iterator[set]:
+    """The shingles of each text. One that is too short for any is its own only shingle."""
+    for part in slices(texts):
+        words = Characters.of(texts[part], letters_and_digits).words()
+        first_words, hashes = words.grams(_SHINGLE_WORDS)
+        for own_words, shingles in zip(pairwise(words.bounds), pairwise(first_words.searchsorted(words.bounds))):
+            yield set(hashes[slice(*shingles)].tolist()) or {words.hashes[slice(*own_words)].tobytes()}
 
 
 def _shingle_bands(texts: pa.Array) -> pa.Array:
