@@ -47,6 +47,13 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert docs.select("shard", "slot").distinct().count() == docs.count()
 
 
+def test_dropping_near_duplicates_never_broadcasts_the_variants(spark, simhash_joins):
+    docs = documents(spark, [(doc_id, prose(doc_id % 5, 50)) for doc_id in range(10)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(5))
+    assert {strategy for strategy, keys in simhash_joins if "variant" in keys} == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize("texts", [[], [(None, None)]], ids=["empty", "all null"])
 def test_a_corpus_without_words_gives_no_shards(spark, tmp_path, texts):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, [], []))

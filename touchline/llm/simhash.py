@@ -141,7 +141,9 @@ def _one_bit_apart(values: DataFrame, widths: list[int]) -> DataFrame:
         "segment", "wildcard", "value & ~shiftleft(1L, wildcard) AS variant", "bit_get(value, wildcard) AS bit", "tiles"
     )
     with_zero, with_one = (variants.where(F.col("bit") == bit).drop("bit") for bit in (0, 1))
-    joined = with_zero.join(with_one.withColumnRenamed("tiles", "other_tiles"), ["variant", "wildcard", "segment"])
+    # Spark sizes exploded rows like the values they came from, and would broadcast many times its threshold.
+    others = with_one.withColumnRenamed("tiles", "other_tiles").hint("merge")
+    joined = with_zero.join(others, ["variant", "wildcard", "segment"])
     return joined.selectExpr(
         "segment", "variant AS value", "tiles", "variant | shiftleft(1L, wildcard) AS other", "other_tiles"
     )
