@@ -69,6 +69,12 @@ def test_one_row_of_each_group_stays(spark):
     assert in_any_order(SimHash().deduplicated(frame).collect()) == in_any_order(expected)
 
 
+def test_the_segment_index_is_never_broadcast(spark, simhash_joins):
+    classes = SimHash().classes(documents(spark, [(doc_id, prose(doc_id % 5, 50)) for doc_id in range(10)]))
+    assert {row.doc_id: row.component_id for row in classes.collect()} == {doc_id: doc_id % 5 for doc_id in range(10)}
+    assert {strategy for strategy, keys in simhash_joins if "segment" in keys} == {"SortMergeJoin"}
+
+
 def test_an_empty_table(spark):
     assert SimHash().deduplicated(documents(spark, [])).collect() == []
 

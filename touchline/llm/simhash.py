@@ -86,11 +86,12 @@ class SimHash:
         members = members.select("fingerprint", F.posexplode(segments).alias("segment", "value"))
         values = members.groupBy("segment", "value").agg(F.count("*").alias("members"))
         values = written(values.withColumn("tiles", F.ceil(F.col("members") / self.tile_size)))
+        # Values and tiles grow with the corpus, and take far more room as a hash table than as files.
         tiles = written(
-            members.join(values, ["segment", "value"])
+            members.join(values.hint("merge"), ["segment", "value"])
             .groupBy("segment", "value", F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile"))
             .agg(F.collect_list("fingerprint").alias("some"))
-        )
+        ).hint("merge")
 
         equal = values.where("members > 1").select("segment", "value", "tiles", "value", "tiles")
         pairs = _one_bit_apart(values, [high - low for low, high in spans]).union(equal)
