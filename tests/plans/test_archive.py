@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.comparison import assert_matches_sql, run_sql
-from tests.support.rows import landed
+from tests.support.rows import event, landed
 from touchline.plans.archive import audits, ingestion, landing, layout, rebuild, sql
 from touchline.plans.players.careers import read_careers
 from touchline.plans.players.finishing import top_scorer_boards
+from touchline.sources import storage
 from touchline.sources.tables import EVENTS
 
 RAW_SHOT = {
@@ -99,6 +100,16 @@ def test_one_minute_of_the_clustered_copy_lies_in_few_files(spark, sample_dir):
     assert EVENTS.read(spark, sample_dir).exceptAll(copy).isEmpty()
 
 
+def test_events_that_compress_well_are_still_sorted_in_small_parts(spark, make_data, monkeypatch):
+    monkeypatch.setattr(storage, "TARGET_PARTITION_BYTES", 100_000)
+    events = [event(payload={"padding": "x" * 2000}, match_minute=number % 2 or None) for number in range(2000)]
+    timeline = layout.cluster_events_by_minute(spark, make_data(match_events=events))
+    copy = spark.table(layout.EVENTS_BY_MINUTE.name).selectExpr("_metadata.file_path", "length(raw_json) AS bytes")
+
+    assert set(timeline.collect()) == {(None, "Carry", 1000, 1), (1, "Carry", 1000, 1)}
+    assert max(size for _, size in copy.groupBy("file_path").sum("bytes").collect()) <= 100_000
+
+
 def test_a_reloaded_match_lies_in_the_only_bucket_that_was_written_again(spark, sample_dir, warehouse_dir):
     events = EVENTS.read(spark, sample_dir)
     match_id = events.first().match_id

@@ -17,6 +17,15 @@ EVENTS_BY_MATCH = Table("bronze.events_by_match", "bronze", "All events, buckete
 MIN_TIMELINE_FILES = 16
 MIN_MATCH_BUCKETS = 32
 
+_FIELD_BYTES = 8
+
+
+def decoded_size(events: DataFrame) -> int:
+    """About the bytes that the events take in a sort, which can be many times their stored bytes."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in events.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(events.columns)).cast("long"))
+    return events.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+
 
 def clustered_by_minute(events: DataFrame, files: int) -> DataFrame:
     """Events in ``files`` ranges of minute and type, so that Parquet statistics let readers skip most.
@@ -38,10 +47,10 @@ def cluster_events_by_minute(spark: SparkSession, data_dir: str, warehouse_dir:
     """Rewrite the events clustered by minute and type; return the timeline read from the copy.
 
     In ``gold.events_by_minute`` a query for a few minutes reads a few files. The timeline counts events
-    and matches per minute and type.
+    and matches per minute and type. A task sorts one file's events, so the files are counted by decoded size.
     """
-    files = partitions_for(EVENTS.size(spark, data_dir), MIN_TIMELINE_FILES)
-    clustered = clustered_by_minute(EVENTS.read(spark, data_dir), files)
+    events = EVENTS.read(spark, data_dir)
+    clustered = clustered_by_minute(events, partitions_for(decoded_size(events), MIN_TIMELINE_FILES))
     return (
         Warehouse(spark, warehouse_dir)
         .replace(EVENTS_BY_MINUTE, clustered)
