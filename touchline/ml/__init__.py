@@ -1 +1 @@
-"""The win model: match states, training, evaluation and monitoring, on Spark ML."""
+"""The win model: match states, training, evaluation and monitoring."""
