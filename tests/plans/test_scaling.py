@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparison import job_name
 from touchline.ml.states import read_training_states
+from touchline.operators.distribution import distribution_gaps
 from touchline.operators.joins import lookup
 from touchline.plans.archive import audits
 from touchline.plans.pitch import heatmaps, passing, shots
@@ -113,3 +114,13 @@ def test_the_bucket_of_a_hot_key_is_written_by_several_tasks(spark, warehouse_di
     BucketedTable.by("key", Warehouse(spark, warehouse_dir), table, skewed.schema, 8).overwrite(skewed)
     files = spark.read.parquet(str(Path(warehouse_dir, "silver/skewed"))).groupBy("_metadata.file_path").count()
     assert files.agg(F.max("count")).first()[0] < ROWS / 10
+
+
+def test_only_sampled_values_of_a_baseline_are_shuffled_to_meet_the_samples(spark, capsys):
+    baseline = spark.range(ROWS).selectExpr("'x' AS key", "double(id) AS value")
+    samples = spark.createDataFrame([("x", 1, ROWS / 4), ("x", 1, ROWS - 0.5)], "key string, day int, value double")
+    gaps = distribution_gaps(baseline, samples, "key", "day")
+    assert [(gap.n_baseline, gap.n_live, gap.distance) for gap in gaps.collect()] == [(ROWS, 2, 0.5)]
+    gaps.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)
+    assert ROWS <= sum(map(float, shuffled)) < 1.5 * ROWS
