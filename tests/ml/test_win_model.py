@@ -2,6 +2,7 @@
 
 import math
 import shutil
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -222,3 +223,13 @@ def test_a_single_match_is_enough_to_train_on(spark, make_data):
 )
 def test_an_empty_archive_is_no_error(spark, empty_dir, job, rows):
     assert len(job(spark, empty_dir).collect()) == rows
+
+
+def test_a_replay_that_trains_first_does_not_read_the_events_again(spark, make_data, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(training, "train", partial(training.train, boosting=FEW_ROUNDS))
+    data_dir = make_data(match_records=[record()], match_events=[shot()])
+    first, again = (prediction.win_probability_trajectories(spark, data_dir, warehouse_dir) for _ in "12")
+
+    assert not any("match_events" in path for path in first.inputFiles())
+    assert first.count() == 96 and first.orderBy(STATE).collect() == again.orderBy(STATE).collect()
+    assert training.latest_model(spark, data_dir, warehouse_dir).version == 1
